@@ -1,0 +1,146 @@
+"""Parquet tables whose changes appear all at once.
+
+Spark's overwrite removes the old files before the new ones exist. Here every write goes to a new
+folder, and then one small numbered file lists the folders that make up the table. Readers see the
+old list or the new one, and a job that stops halfway leaves only a folder that no list names.
+A table has one writer at a time.
+"""
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cardloom import storage
+from cardloom.workspace import unique_name
+
+
+class RowCountError(RuntimeError):
+    """A write holds another number of rows than its source."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """The folders of one state of a table, and what its writers noted with it."""
+
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+
+class VersionedTable:
+    """A table under ``root``. Partition values are non-null numbers, dates or plain words.
+
+    Every write takes ``notes``, such as the days or the stream batch that it covers. They become
+    visible in the same step as the rows, which is what lets a restarted job skip finished work.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition_by = tuple(partition_by)
+        self._known: Version | None = None
+
+    @property
+    def version(self) -> Version:
+        """The newest version; number 0 with no rows before the first write."""
+        if self._known is None:
+            files = storage.find(self.spark, f"{self.root}/_versions", "[0-9]*.json")
+            self._known = self._load(int(files[-1].removesuffix(".json"))) if files else Version()
+        while storage.exists(self.spark, self._version_file(self._known.number + 1)):
+            self._known = self._load(self._known.number + 1)
+        return self._known
+
+    @property
+    def notes(self) -> dict:
+        return self.version.notes
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The current rows, or those of the given partitions without listing any others."""
+        folders = self.version.folders
+        if partitions is not None:
+            wanted = self._partition_paths(partitions)
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        return self._scan(folders)
+
+    def overwrite(
+        self, rows: DataFrame, notes: Mapping | None = None, expected_rows: int | None = None
+    ) -> None:
+        """Replace all rows, unless what was written differs in number from ``expected_rows``."""
+        base = self.version
+        written = self._write(rows)
+        if expected_rows is not None and (found := self._scan(written).count()) != expected_rows:
+            raise RowCountError(f"{self.root}: wrote {found} rows instead of {expected_rows}")
+        self._commit(base, written, notes)
+
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        base = self.version
+        self._commit(base, base.folders + self._write(rows), notes)
+
+    def overwrite_partitions(
+        self, rows: DataFrame, partitions: Iterable, notes: Mapping | None = None
+    ) -> None:
+        """Make the rows the whole content of the given partitions; the others stay untouched."""
+        base, replaced = self.version, self._partition_paths(partitions)
+        written = self._write(rows)
+        if strays := {_partition_of(folder) for folder in written} - replaced:
+            raise ValueError(f"{self.root}: rows fall outside the replaced partitions: {strays}")
+        kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
+        self._commit(base, kept + written, notes)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders outside the current version, for a retention job to remove once nobody reads."""
+        pattern = "/".join(f"{key}=*" for key in ("_write", *self.partition_by))
+        stored = set(storage.find(self.spark, f"{self.root}/data", pattern))
+        return [f"{self.root}/data/{name}" for name in sorted(stored - set(self.version.folders))]
+
+    def _partition_paths(self, partitions: Iterable) -> set[str]:
+        keys = (values if isinstance(values, tuple) else (values,) for values in partitions)
+        return {
+            "/".join(f"{key}={value}" for key, value in zip(self.partition_by, values, strict=True))
+            for values in keys
+        }
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
+        return reader.parquet(*(f"{self.root}/data/{name}" for name in folders)).selectExpr(
+            *(f"`{name}`" for name in self.schema.names)
+        )
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        name = f"_write={unique_name('v')}"
+        folder = f"{self.root}/data/{name}"
+        rows.to(self.schema).write.partitionBy(*self.partition_by).parquet(folder)
+        if not self.partition_by:
+            return [name]
+        pattern = "/".join(f"{key}=*" for key in self.partition_by)
+        return [f"{name}/{partition}" for partition in storage.find(self.spark, folder, pattern)]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.root}/_versions/{number:012d}.json"
+
+    def _load(self, number: int) -> Version:
+        return Version(**json.loads(storage.read_text(self.spark, self._version_file(number))))
+
+    def _commit(self, base: Version, folders: list[str], notes: Mapping | None) -> None:
+        version = Version(base.number + 1, folders, base.notes | dict(notes or {}))
+        text = json.dumps(asdict(version))
+        storage.create_text(self.spark, self._version_file(version.number), text)
+        self._known = version
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
