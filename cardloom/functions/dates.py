@@ -28,6 +28,12 @@ def partition_values(day: date) -> tuple[int, int, int]:
     return day.year, day.month, day.day
 
 
+def in_partition(day: date) -> Column:
+    """A filter on the partition columns that lets a scan skip all other days."""
+    year, month, day_of_month = map(F.col, PARTITION_FIELDS)
+    return (year == day.year) & (month == day.month) & (day_of_month == day.day)
+
+
 def snapshot_path(root: str, day: Column, stem: str | None = None) -> Column:
     """``root/YYYY/MM/DD``, followed by ``stem_YYYY-MM-DD.csv`` if a stem is given."""
     parts = date_parts(day, padded=True)

@@ -3,10 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardloom.functions.dates import partition_values
+from cardloom.functions.dates import in_partition, partition_values
 from cardloom.schema import PARTITION_FIELDS, with_partition_keys
 from cardloom.sources.delimited import dialect
 
@@ -70,10 +69,7 @@ def partition_register(spark: SparkSession, table: str, run_date: date, location
 
 
 def table_scan(spark: SparkSession, table: str, run_date: date | None = None) -> DataFrame:
-    """All columns of the table as its files are now; given a day, only that day's folder is read."""
+    """All columns of the table as its files are now. Given a day, only its folder is read."""
     spark.catalog.refreshTable(_name(table))
     rows = spark.table(_name(table))
-    if run_date is not None:
-        for key, value in zip(PARTITION_FIELDS, partition_values(run_date)):
-            rows = rows.where(F.col(key) == value)
-    return rows
+    return rows if run_date is None else rows.where(in_partition(run_date))

@@ -16,7 +16,7 @@ from cardloom.operators.cleanse import conform_schema
 from cardloom.schema import SERVING_TABLE
 from cardloom.session import runs_locally
 from cardloom.sinks.versioned import RowCountError
-from cardloom.workspace import materialize, unique_name
+from cardloom.workspace import empty_frame, unique_name
 
 SETTINGS_PREFIX = "spark.cardloom.jdbc."
 STAGING_ATTEMPTS = 3
@@ -101,8 +101,7 @@ def _transaction(spark: SparkSession, database: Database) -> Iterator[_Transacti
 
 
 def _write(rows: DataFrame, database: Database, table: str, mode: str, **options: str) -> None:
-    limits = {"numPartitions": database.max_connections, "batchsize": database.batch_size}
-    writer = rows.write.options(**limits, **options)
+    writer = rows.write.options(batchsize=database.batch_size, **options)
     writer.jdbc(database.url, table, mode=mode, properties=dict(database.properties))
 
 
@@ -114,15 +113,15 @@ def jdbc_create_table(
     **options: str,
 ) -> None:
     """Create the table if it is absent. An existing table keeps its definition and its rows."""
-    _write(conform_schema(spark.range(0), schema), database, table, "ignore", **options)
+    _write(empty_frame(spark, schema), database, table, "ignore", **options)
 
 
 @contextmanager
 def _staged(rows: DataFrame, database: Database, table: str) -> Iterator[str]:
     """A new table that holds each of the rows exactly once, and is dropped afterwards."""
-    spark = rows.sparkSession
-    export = materialize(rows, "export")
-    expected = export.count()
+    spark, expected = rows.sparkSession, rows.count()
+    # The shuffle keeps the work before it parallel, however few connections the database allows.
+    export = rows.repartition(database.max_connections)
     for _ in range(STAGING_ATTEMPTS):
         staging = unique_name(table)
         jdbc_create_table(spark, database, staging, export.schema)
@@ -165,7 +164,8 @@ def jdbc_append(rows: DataFrame, database: Database, table: str, load: str | Non
     jdbc_create_table(spark, database, table, rows.schema)
     if load is not None:
         schema = StructType().add("name", "string")
-        jdbc_create_table(spark, database, ledger, schema, createTableColumnTypes="name VARCHAR(200)")
+        comparable = {"createTableColumnTypes": "name VARCHAR(200)"}
+        jdbc_create_table(spark, database, ledger, schema, **comparable)
         with _transaction(spark, database) as transaction:
             name = transaction.column("name")
             if transaction.number(f"SELECT COUNT(*) FROM {ledger} WHERE {name} = ?", load):

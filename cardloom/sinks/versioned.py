@@ -11,11 +11,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardloom import storage
-from cardloom.workspace import unique_name
+from cardloom.workspace import empty_frame, unique_name
 
 
 class RowCountError(RuntimeError):
@@ -113,8 +112,7 @@ class VersionedTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
         return reader.parquet(*(f"{self.root}/data/{name}" for name in folders)).selectExpr(
             *(f"`{name}`" for name in self.schema.names)

@@ -1,0 +1,77 @@
+"""Reading one large multiline CSV file with many tasks.
+
+Spark gives such a file to a single task, because a line break in the middle of it may or may not
+lie inside quotes. That depends only on whether the number of quotes before it is odd. So a first
+pass looks at fixed byte ranges in parallel and notes where a record would end in either case, and
+a running sum of the ranges' quotes picks the right one. Only these notes are shuffled. The method
+needs balanced quotes: a stray one in an unquoted field misplaces the cuts after it.
+"""
+
+import codecs
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cardloom import storage
+from cardloom.session import shuffle_partitions
+from cardloom.sources.content import map_content
+
+PIECE_BYTES = 16 * 1024 * 1024
+
+
+def _read(path: str, *ranges: tuple[int, int]) -> bytes:
+    filesystem, location = storage.connect_in_task(path)
+    with filesystem.open_input_file(location) as file:
+        return b"".join(file.read_at(end - start, start) for start, end in ranges)
+
+
+def _note_line_ends(row: dict) -> Iterator[dict]:
+    data = _read(row["path"], (row["start"], row["end"]))
+    octets = np.frombuffer(data, np.uint8)
+    quotes, line_ends = (np.flatnonzero(octets == ord(mark)) for mark in '"\n')
+    if row["start"] == 0:
+        before_header = len(data) - len(data.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n"))
+        line_ends = line_ends[line_ends >= before_header]
+    after_odd = np.searchsorted(quotes, line_ends) % 2 == 1
+    cuts = {"cut_if_even": line_ends[~after_odd], "cut_if_odd": line_ends[after_odd]}
+    first_cuts = {name: row["start"] + int(at[0]) + 1 for name, at in cuts.items() if len(at)}
+    yield {"quotes": len(quotes), **first_cuts}
+
+
+def _read_piece(row: dict) -> Iterator[dict]:
+    yield {"content": _read(row["path"], (0, row["header_end"]), (row["start"], row["end"]))}
+
+
+def read_in_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Turn files (``path``, ``length``) into pieces (``path``, ``content``) of whole records.
+
+    Each piece begins with its file's header, and so can be read like any small file.
+    """
+    tasks, start = shuffle_partitions(files.sparkSession), F.col("start")
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))
+    ranges = files.withColumn("start", F.explode(starts)).withColumn(
+        "end", F.least(start + piece_bytes, "length")
+    )
+    notes = map_content(
+        ranges.repartition(tasks),
+        _note_line_ends,
+        "quotes bigint, cut_if_even bigint, cut_if_odd bigint",
+    )
+
+    in_file = Window.partitionBy("path").orderBy("start")
+    quotes_before = F.sum("quotes").over(in_file) - F.col("quotes")
+    cut = F.when(quotes_before % 2 == 0, F.col("cut_if_even")).otherwise(F.col("cut_if_odd"))
+    pieces = (
+        notes.select("path", "length", cut.alias("start"))
+        .where(start.isNotNull())
+        .select(
+            "path",
+            F.first(start).over(in_file).alias("header_end"),
+            start,
+            F.coalesce(F.lead(start).over(in_file), "length").alias("end"),
+        )
+    )
+    read = map_content(pieces.repartition(tasks), _read_piece, "content binary")
+    return read.select("path", "content")

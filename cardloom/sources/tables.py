@@ -30,6 +30,9 @@ TABLE_SCHEMAS = {
 
 TASK_BYTES = 128 * 1024 * 1024
 
+# The run date of an empty table.
+DAY_WITHOUT_ROWS = date(1970, 1, 1)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -58,10 +61,7 @@ def snapshot_days(rows: DataFrame) -> list[date]:
 
 def latest_day(rows: DataFrame) -> date:
     """The greatest snapshot date, which is the run date of jobs that are not given one."""
-    day = rows.agg(F.max("snapshot_date")).first()[0]
-    if day is None:
-        raise ValueError("there is no snapshot to work on: the input is empty")
-    return day
+    return rows.agg(F.max("snapshot_date")).first()[0] or DAY_WITHOUT_ROWS
 
 
 def on_day(rows: DataFrame, day: date) -> DataFrame:

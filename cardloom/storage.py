@@ -1,7 +1,10 @@
 """Listings and small metadata files, on whichever file system the session is set up for."""
 
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +19,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def connect_in_task(qualified: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a qualified path and the path within it, for use in Python tasks."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", qualified), safe=":/@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardloom.session import runs_locally
 
@@ -34,6 +35,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cardloom-{application}/{unique_name(label)}"
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that the optimiser removes instead of running."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Compute the rows once and continue from the written table.
 
