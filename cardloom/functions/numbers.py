@@ -50,5 +50,5 @@ def numeric_at_most(value: Column, limit: int) -> Column:
     """Whether the text is numeric and its exact value is at most ``limit``; false for null."""
     rounded = value.try_cast("double")
     exactly = numeric_sort_key(value) <= numeric_sort_key(F.lit(str(limit)))
-    # Only a value that rounds to the limit itself needs the exact comparison.
+    # Only a value whose nearest double is the limit itself needs the exact comparison.
     return is_numeric(value) & ((rounded < limit) | ((rounded == limit) & exactly))

@@ -34,7 +34,7 @@ def _least_connected(links: pa.Table) -> pa.Table:
 def _contract(links: DataFrame, chunk_links: int) -> DataFrame:
     """Shorten the chains inside each partition, as a combiner would before a shuffle."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held = [], 0
         for batch in batches:
             chunk.append(batch)
@@ -46,12 +46,12 @@ def _contract(links: DataFrame, chunk_links: int) -> DataFrame:
             yield from _least_connected(pa.Table.from_batches(chunk)).to_batches()
 
     node_type = links.schema["node"].dataType.simpleString()
-    return links.mapInArrow(contract, f"node {node_type}, root {node_type}")
+    return links.mapInArrow(shorten, f"node {node_type}, root {node_type}")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to the least of its neighbourhood."""
-    least = links.groupBy("node").agg(F.min("root").alias("_least")).withColumnRenamed("node", "root")
+    least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("_least"))
     moved = salted_join(links, least, ["root"], "left")
     return moved.select("node", F.coalesce("_least", "root").alias("root"))
 
@@ -74,7 +74,7 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, chunk_links: int = CONTRACTION_LINKS) -> DataFrame:
-    """For undirected edges ``a`` to ``b``: each ``node`` with the least node of its group as ``root``.
+    """For undirected edges ``a`` to ``b``: each ``node`` and the least of its group as ``root``.
 
     The roots themselves have no row. This alternates the large-star and small-star steps of
     Kiveris et al. (2014), which need about a logarithmic number of passes however long the chains.
@@ -90,7 +90,7 @@ def connected_components(edges: DataFrame, chunk_links: int = CONTRACTION_LINKS)
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
-    """For directed edges: each ``source`` with every other ``target`` it leads to, and the ``hops``.
+    """For directed edges: each ``source``, each other ``target`` it leads to, and the ``hops``.
 
     Each pass extends the pairs at the greatest known distance by the known pairs up to a stride.
     Along chains the stride doubles, so passes are logarithmic in the depth. Where paths fan out it

@@ -44,9 +44,9 @@ def salted_join(
     tasks = shuffle_partitions(many.sparkSession)
     bucket = F.pmod(F.xxhash64(*on), tasks * BUCKETS_PER_TASK).cast("int")
     sizes = dict(many.groupBy(bucket).count().collect())
-    fair_share = max(sum(sizes.values()) / tasks, min_hot_rows)
+    share = max(sum(sizes.values()) / tasks, min_hot_rows)
     # Pieces of a quarter share keep tasks even although several may hash to the same one.
-    hot = {key: math.ceil(4 * size / fair_share) for key, size in sizes.items() if size > fair_share}
+    hot = {key: math.ceil(4 * size / share) for key, size in sizes.items() if size > share}
     if not hot:
         return many.join(other, on, how)
 
@@ -72,11 +72,13 @@ def as_of_join(
 
     Times are integers; negating both looks forward instead of back. No request is paired with
     versions. Both are put on one timeline that is cut into slots, and a running maximum inside
-    each slot is combined with the maximum of the key's earlier slots. A hot key thus spreads over
-    its slots, and the window across them has one row per slot.
+    each slot is combined with the maximum of the key's earlier slots. A hot key thus has one
+    version per instant, spreads over its slots, and has one row per slot in the window across them.
     """
-    known = versions.where(F.col(key).isNotNull()).select(
-        key, known_at.alias("_at"), value.alias("_value")
+    known = (
+        versions.where(F.col(key).isNotNull())
+        .groupBy(key, known_at.alias("_at"))
+        .agg(F.max(value).alias("_value"))
     )
     asked = requests.select(key, asked_at.alias("_at"), F.struct("*").alias("_request"))
     timeline = known.unionByName(asked, allowMissingColumns=True).withColumn(

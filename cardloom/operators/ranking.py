@@ -21,7 +21,8 @@ def top_k(
     Spark applies the limit on the map side too (for ``k`` up to its
     ``windowGroupLimitThreshold``), so a hot group sends at most ``k`` rows per input partition.
     """
-    ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    in_order = Window.partitionBy(*by).orderBy(*order)
+    ranked = rows.withColumn("position", F.row_number().over(in_order))
     return ranked if k is None else ranked.where(F.col("position") <= k)
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardloom.functions.dates import epoch_micros
@@ -20,7 +20,7 @@ def merge_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
     session by the time span instead of by its number of requests.
     """
 
-    def fold(rows: DataFrame, key) -> DataFrame:
+    def fold(rows: DataFrame, key: Column | str) -> DataFrame:
         return rows.groupBy("session_id", key).agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
@@ -61,10 +61,10 @@ def count_following(leaders: DataFrame, followers: DataFrame, within: timedelta)
     after = same_slot.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
     up_to = same_slot.orderBy("_offset")
 
-    def total(slots_ahead: int, frame: Window):
+    def total(slots_ahead: int, frame: WindowSpec) -> Column:
         return F.sum(F.when(ahead == slots_ahead, F.col("_count")).otherwise(0)).over(frame)
 
-    def first(slots_ahead: int, frame: Window):
+    def first(slots_ahead: int, frame: WindowSpec) -> Column:
         return F.min(F.when(ahead == slots_ahead, F.struct("_offset", "_id"))).over(frame)["_id"]
 
     counted = led.unionByName(followed, allowMissingColumns=True).select(
@@ -72,4 +72,5 @@ def count_following(leaders: DataFrame, followers: DataFrame, within: timedelta)
         (F.coalesce(total(0, after), F.lit(0)) + total(1, up_to)).alias("followers"),
         F.coalesce(first(0, after), first(1, up_to)).alias("first_follower"),
     )
-    return counted.where(F.col("_leader").isNotNull()).select("_leader.*", "followers", "first_follower")
+    answered = counted.where(F.col("_leader").isNotNull())
+    return answered.select("_leader.*", "followers", "first_follower")

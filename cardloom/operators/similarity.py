@@ -29,7 +29,8 @@ def _proposals(sets: DataFrame, orders: int, reach: int, threshold: float) -> Da
         .select("order", shuffled.alias("hashes"), "set_id")
     )
     numbered, _ = with_position(permuted, ["order", "hashes", "set_id"])
-    stretch = Window.partitionBy("order", floor_divide(F.col("position"), STRETCH)).orderBy("position")
+    position = F.col("position")
+    stretch = Window.partitionBy("order", floor_divide(position, STRETCH)).orderBy(position)
     following = F.collect_list(F.struct("set_id", "hashes")).over(stretch.rowsBetween(1, reach))
     shared = F.size(F.array_intersect("hashes", "other.hashes"))
     similarity = shared / (F.size("hashes") + F.size("other.hashes") - shared)
@@ -69,7 +70,8 @@ def most_similar(
     first_keys = top_k(members, ["set_id"], ["key"], k + 1).select(
         F.col("set_id").alias("other_id"), F.col("key").alias("other_key")
     )
-    best = top_k(neighbours.join(first_keys, "other_id"), ["set_id"], [F.desc("similarity"), "other_key"], k + 1)
+    offers = neighbours.join(first_keys, "other_id")
+    best = top_k(offers, ["set_id"], [F.desc("similarity"), "other_key"], k + 1)
     candidates = best.groupBy("set_id").agg(
         F.sort_array(F.collect_list(F.struct("position", "other_key", "similarity"))).alias("best")
     )
@@ -77,5 +79,6 @@ def most_similar(
     return (
         salted_join(members.select("key", "set_id"), candidates, ["set_id"])
         .select("key", F.posexplode(others).alias("index", "other"))
-        .select("key", "other.other_key", (F.col("index") + 1).alias("position"), "other.similarity")
+        .withColumn("position", F.col("index") + 1)
+        .select("key", "other.other_key", "position", "other.similarity")
     )

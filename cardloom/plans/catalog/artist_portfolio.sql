@@ -10,7 +10,8 @@ WITH main_sets AS (
     WHERE name IS NOT NULL AND rank IS NOT NULL
     GROUP BY artist
 ), totals AS (
-    SELECT artist, count(*) AS cards, count(DISTINCT name) AS names, count(DISTINCT setCode) AS "sets"
+    SELECT artist, count(*) AS cards, count(DISTINCT name) AS names,
+        count(DISTINCT setCode) AS "sets"
     FROM served_cards
     WHERE artist IS NOT NULL
     GROUP BY artist

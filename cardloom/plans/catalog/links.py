@@ -65,7 +65,7 @@ def follow_mentions(cards: DataFrame) -> DataFrame:
     mentions = cards.select(F.col("name").alias("source"), targets).distinct()
     names = cards.select(F.col("name").alias("target")).distinct()
     paths = shortest_hops(salted_join(mentions, names, ["target"], "left_semi"))
-    return paths.select(F.col("source").alias("name"), F.col("target").alias("related_name"), "hops")
+    return paths.withColumnsRenamed({"source": "name", "target": "related_name"})
 
 
 def card_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

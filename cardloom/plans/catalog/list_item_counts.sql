@@ -1,6 +1,8 @@
 -- The records and names that carry each list item on each day.
 WITH list_values AS (
-    SELECT DISTINCT unnest([availability, colors, finishes, keywords, subtypes, supertypes, types]) AS raw
+    SELECT DISTINCT unnest([
+        availability, colors, finishes, keywords, subtypes, supertypes, types
+    ]) AS raw
     FROM raw_cards
 ), list_items AS (
     SELECT raw,

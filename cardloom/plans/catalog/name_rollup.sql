@@ -1,5 +1,6 @@
 -- One entry per name over all days.
-SELECT name, count(*) AS records, count(DISTINCT id) AS printings, count(DISTINCT setCode) AS "sets",
+SELECT name, count(*) AS records, count(DISTINCT id) AS printings,
+    count(DISTINCT setCode) AS "sets",
     count(DISTINCT artist) AS artists,
     min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen,
     list_sort(list_distinct(list(rarity))) AS rarities,

@@ -4,7 +4,7 @@ Records are first reduced to one per day and key, so the windows over a key hold
 there are days.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import plain_int
@@ -14,6 +14,8 @@ from cardloom.operators.ranking import last_word_per_id, top_k
 from cardloom.schema import DETAIL_FIELDS
 from cardloom.sources.tables import read_table, snapshot_days
 
+PRINTING_FIELDS = ("setCode", "number", "name")
+
 
 def diff_snapshots(records: DataFrame) -> DataFrame:
     """The ids ``added``, ``removed`` and ``changed`` from each snapshot to the next."""
@@ -28,7 +30,7 @@ def diff_snapshots(records: DataFrame) -> DataFrame:
         }
     )
 
-    def event(on, since, change, fields=F.array().cast("array<string>")):
+    def event(on: Column, since: Column, change: str, fields: Column) -> Column:
         return F.struct(
             on.alias("snapshot_date"),
             since.alias("previous_date"),
@@ -36,17 +38,17 @@ def diff_snapshots(records: DataFrame) -> DataFrame:
             fields.alias("changed_fields"),
         )
 
-    card, before = F.col("card"), F.col("before")
-    arrival = F.when(previous.isNotNull() & before.isNull(), event(day, previous, "added")).when(
-        before != card, event(day, previous, "changed", differing_fields(before, card, DETAIL_FIELDS))
-    )
-    departure = F.when(~F.col("stays"), event(following, day, "removed"))
+    card, before, no_fields = F.col("card"), F.col("before"), F.array().cast("array<string>")
+    added = event(day, previous, "added", no_fields)
+    changed = event(day, previous, "changed", differing_fields(before, card, DETAIL_FIELDS))
+    arrival = F.when(previous.isNotNull() & before.isNull(), added).when(before != card, changed)
+    departure = F.when(~F.col("stays"), event(following, day, "removed", no_fields))
     events = neighbours.select("id", F.inline(F.array_compact(F.array(arrival, departure))))
     return events.select("snapshot_date", "id", "previous_date", "change", "changed_fields")
 
 
 def greatest_rank_moves(records: DataFrame, k: int = 20) -> DataFrame:
-    """Per day, the ``k`` names whose rank rose most since the last snapshot and the ``k`` that fell."""
+    """Per day, the ``k`` names whose rank rose most, and the ``k`` whose rank fell most."""
     day, gain = F.col("snapshot_date"), F.col("gain")
     by_day = Window.partitionBy("name").orderBy(day)
     consecutive = F.lag(day).over(by_day) == previous_snapshot(day, snapshot_days(records))
@@ -64,6 +66,29 @@ def greatest_rank_moves(records: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def find_renumberings(records: DataFrame) -> DataFrame:
+    """The printings whose id differs from the one that they had when last seen.
+
+    A printing is known by its set, its number in the set and its name. Days on which it has
+    several ids prove nothing and are passed over.
+    """
+    by_day = Window.partitionBy(*PRINTING_FIELDS).orderBy("snapshot_date")
+    return (
+        records.dropna(subset=["id", *PRINTING_FIELDS])
+        .groupBy("snapshot_date", *PRINTING_FIELDS)
+        .agg(F.min("id").alias("id"), (F.min("id") == F.max("id")).alias("is_clear"))
+        .where("is_clear")
+        .select(
+            "snapshot_date",
+            *PRINTING_FIELDS,
+            "id",
+            F.lag("id").over(by_day).alias("previous_id"),
+            F.lag("snapshot_date").over(by_day).alias("previous_date"),
+        )
+        .where(F.col("id") != F.col("previous_id"))
+    )
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards added, removed and changed from each daily snapshot to the next."""
     return diff_snapshots(read_table(spark, data_dir, "raw_cards"))
@@ -72,3 +97,8 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty names that rose most and the twenty that fell most on each day."""
     return greatest_rank_moves(read_table(spark, data_dir, "raw_cards"))
+
+
+def renumbered_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old and new id of every renumbered printing, so that saved links can be redirected."""
+    return find_renumberings(read_table(spark, data_dir, "raw_cards"))

@@ -11,14 +11,17 @@ WITH days AS (
     FROM raw_cards
     GROUP BY ALL
 ), moves AS (
-    SELECT days.snapshot_date, today.name, earlier.rank AS previous_rank, today.rank AS current_rank,
+    SELECT days.snapshot_date, today.name, earlier.rank AS previous_rank,
+        today.rank AS current_rank,
         earlier.rank - today.rank AS gain, CASE WHEN gain > 0 THEN 'up' ELSE 'down' END AS direction
     FROM days JOIN ranks today USING (snapshot_date)
     JOIN ranks earlier ON earlier.name = today.name AND earlier.snapshot_date = previous_date
     WHERE gain <> 0
 )
 SELECT snapshot_date, direction,
-    (row_number() OVER (PARTITION BY snapshot_date, direction ORDER BY abs(gain) DESC, name))::INTEGER
+    (row_number() OVER (
+        PARTITION BY snapshot_date, direction ORDER BY abs(gain) DESC, name
+    ))::INTEGER
         AS position,
     name, previous_rank, current_rank, gain
 FROM moves

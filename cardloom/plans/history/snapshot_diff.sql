@@ -15,10 +15,12 @@ WITH days AS (
     SELECT snapshot_date, id, cards.row_id AS today, moved.row_id AS before,
         list_filter([
             CASE WHEN cards.artist IS DISTINCT FROM moved.artist THEN 'artist' END,
-            CASE WHEN cards.availability IS DISTINCT FROM moved.availability THEN 'availability' END,
+            CASE WHEN cards.availability IS DISTINCT FROM moved.availability
+                THEN 'availability' END,
             CASE WHEN cards.borderColor IS DISTINCT FROM moved.borderColor THEN 'borderColor' END,
             CASE WHEN cards.colors IS DISTINCT FROM moved.colors THEN 'colors' END,
-            CASE WHEN cards.convertedManaCost IS DISTINCT FROM moved.convertedManaCost THEN 'convertedManaCost' END,
+            CASE WHEN cards.convertedManaCost IS DISTINCT FROM moved.convertedManaCost
+                THEN 'convertedManaCost' END,
             CASE WHEN cards.edhrecRank IS DISTINCT FROM moved.edhrecRank THEN 'edhrecRank' END,
             CASE WHEN cards.finishes IS DISTINCT FROM moved.finishes THEN 'finishes' END,
             CASE WHEN cards.flavorText IS DISTINCT FROM moved.flavorText THEN 'flavorText' END,
@@ -26,7 +28,8 @@ WITH days AS (
             CASE WHEN cards.layout IS DISTINCT FROM moved.layout THEN 'layout' END,
             CASE WHEN cards.manaCost IS DISTINCT FROM moved.manaCost THEN 'manaCost' END,
             CASE WHEN cards.manaValue IS DISTINCT FROM moved.manaValue THEN 'manaValue' END,
-            CASE WHEN cards.multiverseId IS DISTINCT FROM moved.multiverseId THEN 'multiverseId' END,
+            CASE WHEN cards.multiverseId IS DISTINCT FROM moved.multiverseId
+                THEN 'multiverseId' END,
             CASE WHEN cards.name IS DISTINCT FROM moved.name THEN 'name' END,
             CASE WHEN cards.number IS DISTINCT FROM moved.number THEN 'number' END,
             CASE WHEN cards.power IS DISTINCT FROM moved.power THEN 'power' END,

@@ -6,7 +6,7 @@ open versions and that day's partition, and never the closed past.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.operators.calendar import next_snapshot, previous_snapshot
@@ -69,13 +69,12 @@ def merge_snapshot(records: DataFrame, day: date, table: VersionedTable) -> None
         raise ValueError(f"{day} lies before {merged[-1]}, so the history must be rebuilt")
 
     before_today = F.col("valid_from") < today
-    standing = table.read([OPEN, day]).where(before_today).select(
-        "id", F.struct("valid_from", F.struct(*DETAIL_FIELDS).alias("card")).alias("old")
-    )
+    as_it_stood = F.struct("valid_from", F.struct(*DETAIL_FIELDS).alias("card")).alias("old")
+    standing = table.read([OPEN, day]).where(before_today).select("id", as_it_stood)
     numbers = table.read().where(before_today).groupBy("id").agg(F.max("version").alias("number"))
     paired = standing.join(_cards(on_day(records, day)), "id", "full").join(numbers, "id", "left")
 
-    def version(number, valid_from, valid_to, card):
+    def version(number: Column, valid_from: Column, valid_to: Column, card: Column) -> Column:
         return F.struct(
             number.alias("version"),
             valid_from.alias("valid_from"),

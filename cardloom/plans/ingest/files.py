@@ -1,6 +1,8 @@
 """Reading, inspecting and compacting the raw CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.delimited import decode_utf8, raw_fields, split_records
@@ -69,27 +71,29 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
+def _count_where(values: Column, condition: Callable[[Column], Column]) -> Column:
+    return F.size(F.filter(values, condition)).cast("bigint")
+
+
 def check_headers(files: DataFrame) -> DataFrame:
     """Per file, how its header and record lengths depart from the warehouse's column order."""
     content, header, widths = F.col("content"), F.col("header"), F.col("widths")
-    expected = F.lit(list(CARD_FIELDS))
+    records = split_records(decode_utf8(content))
     measured = files.select(
         "file_id",
         csv_files.csv_header(content).alias("header"),
-        F.transform(split_records(decode_utf8(content)), lambda r: F.size(raw_fields(r))).alias(
-            "widths"
-        ),
+        F.transform(records, lambda record: F.size(raw_fields(record))).alias("widths"),
     )
+    expected = F.lit(list(CARD_FIELDS))
+    reordered = F.array_intersect(header, expected) != F.array_intersect(expected, header)
     return measured.select(
         "file_id",
         F.array_except(expected, header).alias("missing"),
         F.filter(header, lambda name: name.isNull() | ~name.isin(*CARD_FIELDS)).alias("extra"),
-        (F.array_intersect(header, expected) != F.array_intersect(expected, header)).alias(
-            "reordered"
-        ),
+        reordered.alias("reordered"),
         F.greatest(F.size(widths) - 1, F.lit(0)).cast("bigint").alias("records"),
-        F.size(F.filter(widths, lambda n: n < F.size(header))).cast("bigint").alias("short_records"),
-        F.size(F.filter(widths, lambda n: n > F.size(header))).cast("bigint").alias("long_records"),
+        _count_where(widths, lambda width: width < F.size(header)).alias("short_records"),
+        _count_where(widths, lambda width: width > F.size(header)).alias("long_records"),
     )
 
 
@@ -97,15 +101,16 @@ def audit_encodings(files: DataFrame) -> DataFrame:
     """Per file, whether it holds invalid UTF-8 or arrived with replacement characters in it."""
     octets = F.decode("content", "ISO-8859-1")
     broken = ~F.is_valid_utf8(F.col("content").cast("string"))
-    invalid = F.when(broken, F.length(F.regexp_replace(octets, _WELL_FORMED + "++", ""))).otherwise(0)
-    valid_start = F.length(F.regexp_extract(octets, rf"\A{_WELL_FORMED}*+", 0))
+    invalid = F.regexp_replace(octets, f"{_WELL_FORMED}++", "")
+    valid_start = F.regexp_extract(octets, rf"\A{_WELL_FORMED}*+", 0)
+    replacements = F.regexp_count(octets, F.lit(_STORED_REPLACEMENT))
     audited = files.select(
         "file_id",
         F.length("content").cast("bigint").alias("size"),
         octets.startswith(_BYTE_ORDER_MARK).alias("has_bom"),
-        invalid.cast("bigint").alias("invalid_bytes"),
-        F.when(broken, valid_start).cast("bigint").alias("first_invalid"),
-        F.regexp_count(octets, F.lit(_STORED_REPLACEMENT)).cast("bigint").alias("stored_replacements"),
+        F.when(broken, F.length(invalid)).otherwise(0).cast("bigint").alias("invalid_bytes"),
+        F.when(broken, F.length(valid_start)).cast("bigint").alias("first_invalid"),
+        replacements.cast("bigint").alias("stored_replacements"),
     )
     verdict = (
         F.when(F.col("invalid_bytes") > 0, "invalid")
@@ -115,15 +120,16 @@ def audit_encodings(files: DataFrame) -> DataFrame:
     return audited.withColumn("verdict", verdict)
 
 
-def compact_days(files: DataFrame, target_root: str) -> DataFrame:
+def compact_days(files: DataFrame, target_root: str, files_per_day: int = 1) -> DataFrame:
     """Rewrite each day's files as one, check that it has every record, and describe the result.
 
-    Parsing is spread over all files. Only the writing of a day is one task, as a single file
-    requires; the target must not be the folder that the files come from.
+    Parsing is spread over all files, but a file is written by one task. Days too large for that
+    take a greater ``files_per_day``. The target must not be the folder that the files come from.
     """
     files = files.select("snapshot_date", "content")
-    records = csv_files.csv_scan(files).drop("record_no")
-    raw_landing(records.repartition("snapshot_date"), target_root)
+    records = csv_files.csv_scan(files)
+    part = F.pmod(F.xxhash64("record_no", "id"), files_per_day)
+    raw_landing(records.repartition("snapshot_date", part).drop("record_no"), target_root)
 
     in_file = F.greatest(F.size(split_records(decode_utf8(F.col("content")))) - 1, F.lit(0))
     before = files.groupBy("snapshot_date").agg(

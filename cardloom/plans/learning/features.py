@@ -22,13 +22,14 @@ def current_cards(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def is_held_out(key: Column) -> Column:
-    """A fixed quarter of all keys, kept from training so that a model can be judged on them."""
+    """A fixed quarter of all keys, kept from training so that a model can be tested on them."""
     return F.md5(key).substr(1, 1).isin(*HELD_OUT_DIGITS)
 
 
 def tagged(tag: str | Column, items: Column) -> Column:
     """Items as ``tag=item`` tokens; none for a null list."""
-    return F.coalesce(F.transform(items, lambda item: F.concat(F.lit(tag), F.lit("="), item)), F.array())
+    tokens = F.transform(items, lambda item: F.concat(F.lit(tag), F.lit("="), item))
+    return F.coalesce(tokens, F.array())
 
 
 def list_tokens(*fields: str) -> Column:
@@ -63,9 +64,9 @@ def hash_tokens(rows: DataFrame, dimensions: int) -> DataFrame:
 
 
 def fit_and_reload(estimator: Estimator, training: DataFrame, path: str) -> Model | None:
-    """Fit, save, and return the model as loaded from ``path``; None if there is nothing to fit."""
+    """Fit a model, save it at a new ``path`` and return it as loaded; None with nothing to fit."""
     if training.isEmpty():
         return None
     model = estimator.fit(training)
-    model.write().overwrite().save(path)
+    model.save(path)
     return type(model).load(path)

@@ -8,6 +8,7 @@ from cardloom.functions.text import words
 from cardloom.operators.joins import salted_join
 from cardloom.operators.similarity import most_similar
 from cardloom.plans.learning.features import current_cards, hash_tokens, list_tokens
+from cardloom.sinks.versioned import publish
 from cardloom.sources.tables import read_table
 from cardloom.workspace import materialize, scratch_folder
 
@@ -16,7 +17,7 @@ VECTORS_PER_TASK = 250_000
 
 
 def find_similar(records: DataFrame, k: int = 5, threshold: float = 0.5) -> DataFrame:
-    """For each name, up to ``k`` others that share at least ``threshold`` of their words with it."""
+    """For each name, up to ``k`` others that share at least ``threshold`` of their words."""
     texts = current_cards(records, ["text"]).select(
         F.col("name").alias("key"), words(F.col("text")).alias("items")
     )
@@ -29,7 +30,8 @@ def _assign_clusters(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     if count < 2:
         return vectors.withColumn("cluster", F.lit(0))
     # The first centres are drawn by position, so the layout must follow from the content alone.
-    arranged = vectors.repartition(1 + count // VECTORS_PER_TASK, "tokens").sortWithinPartitions("tokens")
+    tasks = 1 + count // VECTORS_PER_TASK
+    arranged = vectors.repartition(tasks, "tokens").sortWithinPartitions("tokens")
     hashed = hash_tokens(arranged, 2**14)
     model = KMeans(k=k, seed=seed, weightCol="names", predictionCol="cluster").fit(hashed)
     return model.transform(hashed).drop("features")
@@ -48,12 +50,12 @@ def find_families(records: DataFrame, root: str, k: int = 8, seed: int = 0) -> D
 
     # A null token stands for the empty vector, which keeps a cluster of such cards in the table.
     coordinates = vectors.withColumn("token", F.explode_outer("tokens"))
+    # The sizes here and the norms below have one row per cluster.
     sizes = F.broadcast(vectors.groupBy("cluster").agg(F.sum("names").alias("size")))
     mean = F.when(F.col("token").isNotNull(), F.col("names") / F.col("size")).otherwise(0.0)
     totals = coordinates.groupBy("cluster", "token").agg(F.sum("names").alias("names"))
     families = totals.join(sizes, "cluster").select("cluster", "size", "token", mean.alias("mean"))
-    families.write.mode("overwrite").parquet(f"{root}/families")
-    means = records.sparkSession.read.schema(families.schema).parquet(f"{root}/families")
+    means = publish(families, f"{root}/families")
 
     norms = F.broadcast(means.groupBy("cluster").agg(F.sum(F.col("mean") ** 2).alias("norm")))
     distance = F.greatest(F.size("tokens") - 2 * F.col("product") + F.col("norm"), F.lit(0.0))

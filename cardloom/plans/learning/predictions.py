@@ -7,7 +7,7 @@ saved. With nothing to train on, every card gets the same neutral answer.
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.lists import parse_list
@@ -32,7 +32,7 @@ RARITIES = ("common", "uncommon", "rare", "mythic")
 MAX_RANK = 999_999_999
 
 
-def _examples(cards: DataFrame, *columns) -> DataFrame:
+def _examples(cards: DataFrame, *columns: Column | str) -> DataFrame:
     held_out = is_held_out(F.col("name")).alias("held_out")
     return materialize(cards.select("name", held_out, *columns), "examples")
 
@@ -50,7 +50,8 @@ def learn_colors(records: DataFrame, model_path: str) -> DataFrame:
     cards = current_cards(records, ["colors", "text"]).select(
         "name", parse_list(F.col("colors")).alias("colors"), words(F.col("text")).alias("words")
     )
-    examples = _examples(cards, "colors", "words").withColumn("color", F.explode(F.lit(list(COLORS))))
+    each_color = F.explode(F.lit(list(COLORS)))
+    examples = _examples(cards, "colors", "words").withColumn("color", each_color)
     examples = examples.withColumns(
         {
             "label": F.coalesce(F.array_contains("colors", color), F.lit(False)),
@@ -72,7 +73,8 @@ def learn_rarity(records: DataFrame, model_path: str) -> DataFrame:
     cards = current_cards(records, ["rarity", *DESCRIBING_FIELDS])
     label = F.when(rarity.isin(*RARITIES), rarity).alias("label")
     examples = hash_tokens(_examples(cards, label, card_tokens().alias("tokens")), 2**14)
-    training = _training(examples).withColumn("target", F.array_position(rarities, F.col("label")) - 1.0)
+    target = F.array_position(rarities, F.col("label")) - 1.0
+    training = _training(examples).withColumn("target", target)
     learner = LogisticRegression(
         labelCol="target", family="multinomial", regParam=0.03, elasticNetParam=0.8, maxIter=20
     )

@@ -1,10 +1,12 @@
 """Ordering autocomplete suggestions by what visitors went on to open.
 
 Sessions fall into three fixed parts. One supplies the popularity of names, one trains the model
-that weighs popularity against the way a name matches, and one is held out to judge the result
+that weighs popularity against the way a name matches, and one is held out to test the result
 against alphabetical order.
 """
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +20,7 @@ from cardloom.operators.substrings import substring_join
 from cardloom.plans.learning.features import fit_and_reload
 from cardloom.plans.search.requests import LOOKUP_ROUTES, on_routes, once_each, terms_of
 from cardloom.plans.search.suggestions import SUGGESTIONS
+from cardloom.sinks.versioned import publish
 from cardloom.sources.tables import read_table
 from cardloom.workspace import materialize, scratch_folder
 
@@ -31,8 +34,9 @@ def _part_of(session: Column) -> Column:
 
 
 def opened_names(log: DataFrame, cards: DataFrame) -> DataFrame:
-    """The requests that lead to one name: a lookup that finds a card, or a search for a whole name."""
-    keys = cards.select("id", "multiverseId", F.lower("name").alias("name"), F.lower("name").alias("haystack"))
+    """The requests that open a name: lookups that find a card, and searches for a whole name."""
+    lowered = F.lower("name")
+    keys = cards.select(*LOOKUP_ROUTES, lowered.alias("name"), lowered.alias("haystack"))
     names = keys.unpivot("haystack", [*LOOKUP_ROUTES, "name"], "route", "key")
     resolved = names.groupBy("route", "key").agg(F.min("haystack").alias("haystack"))
     term = F.col("term")
@@ -45,7 +49,8 @@ def opened_names(log: DataFrame, cards: DataFrame) -> DataFrame:
 def choices(log: DataFrame, opened: DataFrame) -> DataFrame:
     """Per part, typed ``needle`` and opened ``haystack``: how often the one led to the other."""
     typed = on_routes(log, "autocomplete").where(F.col("session_id").isNotNull())
-    keystrokes = once_each(typed.withColumn("needle", F.lower("term")), "session_id", "requested_at", "needle")
+    lowered = typed.withColumn("needle", F.lower("term"))
+    keystrokes = once_each(lowered, "session_id", "requested_at", "needle")
     backwards = -epoch_micros(F.col("requested_at"))
     soonest = F.struct(backwards.alias("at"), "haystack")
     followed = as_of_join(keystrokes, opened, "session_id", backwards, backwards, soonest)
@@ -66,7 +71,11 @@ def _candidates(terms: DataFrame, cards: DataFrame, opened: DataFrame) -> DataFr
     )
     names = (
         cards.groupBy(F.lower("name").alias("haystack"))
-        .agg(F.min("name").alias("name"), F.count("*").alias("cards"), F.min("edhrecRank").alias("rank"))
+        .agg(
+            F.min("name").alias("name"),
+            F.count("*").alias("cards"),
+            F.min("edhrecRank").alias("rank"),
+        )
         .join(visits, "haystack", "left")
     )
     pairs = materialize(substring_join(names, terms.select("needle")), "candidates")
@@ -116,10 +125,12 @@ def _evaluate(ranked: dict[str, DataFrame], chosen: DataFrame) -> DataFrame:
                 F.try_divide(earned, F.sum("chosen")).alias("mean_reciprocal_rank"),
             )
         )
-    return scores[0].union(scores[1])
+    return reduce(DataFrame.union, scores)
 
 
-def rank_suggestions(log: DataFrame, cards: DataFrame, root: str, k: int = SUGGESTIONS) -> DataFrame:
+def rank_suggestions(
+    log: DataFrame, cards: DataFrame, root: str, k: int = SUGGESTIONS
+) -> DataFrame:
     """For every typed text, the ``k`` matching names that a visitor is most likely to open.
 
     The model is saved in ``root/model``, and ``root/evaluation`` compares it with alphabetical
@@ -140,8 +151,7 @@ def rank_suggestions(log: DataFrame, cards: DataFrame, root: str, k: int = SUGGE
     learned = materialize(top_k(scored, ["needle"], [F.desc("score"), "name"], k), "suggestions")
 
     orderings = {"learned": learned, "alphabetical": top_k(candidates, ["needle"], ["name"], k)}
-    evaluation = _evaluate(orderings, chosen.where(part == "held_out"))
-    evaluation.write.mode("overwrite").parquet(f"{root}/evaluation")
+    publish(_evaluate(orderings, chosen.where(part == "held_out")), f"{root}/evaluation")
     return learned.join(terms, "needle").select("term", "position", "name", "score")
 
 

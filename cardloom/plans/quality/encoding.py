@@ -9,6 +9,7 @@ from cardloom.functions import text
 from cardloom.functions.text import REPLACEMENT_CHARACTER
 from cardloom.operators.joins import salted_join
 from cardloom.schema import CARD_FIELDS
+from cardloom.sinks.versioned import publish
 from cardloom.sources.tables import read_table
 from cardloom.workspace import materialize, scratch_folder
 
@@ -55,33 +56,38 @@ def find_repairs(records: DataFrame, fields: Sequence[str] = REPAIRED_FIELDS) ->
         .select(*shape, value.alias("repaired"), "donor_row_id")
     )
     masked = F.zip_with(
-        F.split("repaired", ""), F.split("mask", ""), lambda own, at: F.when(at == mark, at).otherwise(own)
+        F.split("repaired", ""),
+        F.split("mask", ""),
+        lambda own, masking: F.when(masking == mark, mark).otherwise(own),
     )
     donors = (
         salted_join(materialize(sound), masks, ["id", "field", "length"])
         .groupBy("id", "field", F.array_join(masked, "").alias("value"))
-        .agg(F.max_by("repaired", "donor_row_id").alias("repaired"), F.max("donor_row_id").alias("donor_row_id"))
+        .agg(
+            F.max_by("repaired", "donor_row_id").alias("repaired"),
+            F.max("donor_row_id").alias("donor_row_id"),
+        )
     )
     repairs = salted_join(damaged, donors, ["id", "field", "value"], "left")
     return repairs.select("row_id", "field", value.alias("damaged"), "repaired", "donor_row_id")
 
 
-def repair_records(records: DataFrame, root: str, fields: Sequence[str] = REPAIRED_FIELDS) -> DataFrame:
+def repair_records(
+    records: DataFrame, root: str, fields: Sequence[str] = REPAIRED_FIELDS
+) -> DataFrame:
     """Store all records, repaired where possible, in ``root/records``; return the repairs.
 
     The repairs themselves are kept in ``root/repairs``.
     """
-    found = find_repairs(records, fields)
-    found.write.mode("overwrite").parquet(f"{root}/repairs")
-    repairs = records.sparkSession.read.schema(found.schema).parquet(f"{root}/repairs")
+    repairs = publish(find_repairs(records, fields), f"{root}/repairs")
     by_record = (
         repairs.where(F.col("repaired").isNotNull())
         .groupBy("row_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("field", "repaired"))).alias("_repairs"))
     )
     mended = {name: F.coalesce(F.try_element_at("_repairs", F.lit(name)), name) for name in fields}
-    repaired = records.join(by_record, "row_id", "left").withColumns(mended).select(*records.columns)
-    repaired.write.mode("overwrite").parquet(f"{root}/records")
+    repaired = records.join(by_record, "row_id", "left").withColumns(mended)
+    publish(repaired.select(*records.columns), f"{root}/records")
     return repairs
 
 
@@ -92,4 +98,5 @@ def utf8_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damaged names, artists, prose and type lines, repaired from other copies of the card."""
-    return repair_records(read_table(spark, data_dir, "raw_cards"), scratch_folder(spark, "repaired"))
+    records = read_table(spark, data_dir, "raw_cards")
+    return repair_records(records, scratch_folder(spark, "repaired"))

@@ -1,6 +1,6 @@
 """Per-day statistics that show drift in the source."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import plain_int
@@ -22,7 +22,7 @@ def profile_columns(records: DataFrame) -> DataFrame:
     """Per day and card field: gaps, variety, length, the top value, and hazards to # text."""
     value, count = F.col("value"), F.col("count")
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0))
 
     values = records.unpivot("snapshot_date", list(CARD_FIELDS), "field", "value")
@@ -46,7 +46,8 @@ def profile_columns(records: DataFrame) -> DataFrame:
 
 def sketch_table(spark: SparkSession, root: str) -> VersionedTable:
     """Where the daily sketches are kept: one small row per day and field."""
-    return VersionedTable(spark, root, "snapshot_date date, field string, filled bigint, sketch binary")
+    schema = "snapshot_date date, field string, filled bigint, sketch binary"
+    return VersionedTable(spark, root, schema)
 
 
 def store_sketches(records: DataFrame, table: VersionedTable) -> None:

@@ -1,6 +1,8 @@
 -- The rules that each raw record breaks.
 WITH list_values AS (
-    SELECT DISTINCT unnest([availability, colors, finishes, keywords, subtypes, supertypes, types]) AS raw
+    SELECT DISTINCT unnest([
+        availability, colors, finishes, keywords, subtypes, supertypes, types
+    ]) AS raw
     FROM raw_cards
 ), list_items AS (
     SELECT raw,
@@ -17,7 +19,8 @@ WITH list_values AS (
     WHERE NOT is_json AND (starts_with(raw, '[') OR starts_with(raw, '"['))
 ), checked AS (
     SELECT row_id, snapshot_date, list_filter([
-        CASE WHEN id IS NULL OR NOT regexp_full_match(id, '[+-]?[0-9]+(\.[0-9]*)?') THEN 'bad_id' END,
+        CASE WHEN id IS NULL OR NOT regexp_full_match(id, '[+-]?[0-9]+(\.[0-9]*)?')
+            THEN 'bad_id' END,
         CASE WHEN name IS NULL OR regexp_full_match(name, ' *') THEN 'no_name' END,
         CASE WHEN len([v FOR v IN [convertedManaCost, edhrecRank] IF v IS NOT NULL
             AND TRY_CAST(regexp_extract(v, '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER) IS NULL

@@ -6,7 +6,8 @@ WITH cards AS (
             unnest([id, multiverseId, name, artist]) AS value
         FROM served_cards)
 ), terms AS (
-    SELECT DISTINCT route, term, lower(term) AS needle, replace(route, 'autocomplete', 'name') AS field
+    SELECT DISTINCT route, term, lower(term) AS needle,
+        replace(route, 'autocomplete', 'name') AS field
     FROM api_requests
 ), hits AS (
     SELECT route, term, id, name FROM terms JOIN cards USING (field)
@@ -22,7 +23,8 @@ WITH cards AS (
         CASE WHEN page IS NULL THEN 1
             WHEN regexp_full_match(page, '[0-9]{1,9}') THEN nullif(page::INTEGER, 0) END AS page_no,
         CASE WHEN pageSize IS NULL THEN 100
-            WHEN regexp_full_match(pageSize, '[0-9]{1,9}') THEN nullif(pageSize::INTEGER, 0) END AS page_size,
+            WHEN regexp_full_match(pageSize, '[0-9]{1,9}')
+                THEN nullif(pageSize::INTEGER, 0) END AS page_size,
         (SELECT count(*) FROM served_cards) AS total
     FROM api_requests
 )
@@ -34,7 +36,8 @@ SELECT request_id, route,
         ELSE 'unknown_route' END AS status,
     CASE WHEN status <> 'ok' THEN NULL
         WHEN route = 'list' AND unpaged THEN total
-        WHEN route = 'list' THEN greatest(least(total - (page_no::BIGINT - 1) * page_size, page_size), 0)
+        WHEN route = 'list'
+            THEN greatest(least(total - (page_no::BIGINT - 1) * page_size, page_size), 0)
         WHEN route = 'autocomplete' THEN coalesce(names, 0)
         ELSE coalesce(cards, 0) END AS results
 FROM requests LEFT JOIN sizes USING (route, term)

@@ -6,7 +6,8 @@ WITH cards AS (
             unnest([id, multiverseId, name, artist]) AS value
         FROM served_cards)
 ), terms AS (
-    SELECT DISTINCT route, term, lower(term) AS needle, replace(route, 'autocomplete', 'name') AS field
+    SELECT DISTINCT route, term, lower(term) AS needle,
+        replace(route, 'autocomplete', 'name') AS field
     FROM api_requests
 ), hits AS (
     SELECT route, term, id, name FROM terms JOIN cards USING (field)
@@ -17,7 +18,8 @@ WITH cards AS (
     WHERE contains(haystack, needle)
 ), sizes AS (
     SELECT route, term, count(*) AS cards, count(*) FILTER (
-        CASE WHEN regexp_full_match(id, '[+-]?[0-9]+(\.[0-9]*)?') THEN TRY_CAST(id AS DECIMAL(38, 12)) END
+        CASE WHEN regexp_full_match(id, '[+-]?[0-9]+(\.[0-9]*)?')
+            THEN TRY_CAST(id AS DECIMAL(38, 12)) END
         <= 1000
     ) AS capped
     FROM hits

@@ -1,6 +1,7 @@
 """Tables that answer one request without reading every card.
 
-Both are stored in key order, so Parquet's statistics lead a lookup to a few row groups.
+Both are stored in key order, so Parquet's statistics lead a lookup to a few row groups, and a
+rebuild replaces them in one step.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from cardloom.operators.joins import salted_join
 from cardloom.operators.ranking import top_k_of_matches
 from cardloom.plans.search.searching import value_counts
 from cardloom.plans.search.suggestions import SUGGESTIONS
+from cardloom.sinks.versioned import publish
 from cardloom.sources.tables import read_table
 from cardloom.workspace import materialize, scratch_folder
 
@@ -18,11 +20,6 @@ PREFIX_LENGTH = 5
 GRAM_LENGTH = 3
 
 
-def _store_sorted(rows: DataFrame, path: str, *order: str) -> DataFrame:
-    rows.orderBy(*order).write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def build_prefix_table(cards: DataFrame, path: str, k: int = SUGGESTIONS) -> DataFrame:
     """Store and return the ``k`` most popular names for every short lower-cased prefix."""
     lowered = F.lower("name")
@@ -36,7 +33,7 @@ def build_prefix_table(cards: DataFrame, path: str, k: int = SUGGESTIONS) -> Dat
     )
     popular = top_k_of_matches(prefixes, ["prefix"], [F.asc_nulls_last("best_rank"), "name"], k)
     table = popular.select("prefix", "position", "name", "best_rank", "matches")
-    return _store_sorted(table, path, "prefix", "position")
+    return publish(table.orderBy("prefix", "position"), path)
 
 
 def suggest_by_prefix(prefix_table: DataFrame, typed: str) -> DataFrame:
@@ -53,11 +50,12 @@ def _grams(lowered: Column) -> Column:
 def build_substring_index(cards: DataFrame, path: str) -> DataFrame:
     """Store and return every name and artist under each of its three-character pieces."""
     values = materialize(value_counts(cards).withColumn("lowered", F.lower("value")), "values")
-    postings = values.select("field", F.explode(_grams(F.col("lowered"))).alias("gram"), "value", "cards")
+    gram = F.explode(_grams(F.col("lowered"))).alias("gram")
+    postings = values.select("field", gram, "value", "cards")
     sizes = postings.groupBy("field", "gram").agg(F.count("*").alias("gram_values"))
     # Spark underestimates both exploded sides, so neither is left for it to broadcast.
     index = salted_join(postings, sizes.hint("merge"), ["field", "gram"])
-    return _store_sorted(index, path, "field", "gram", "value")
+    return publish(index.orderBy("field", "gram", "value"), path)
 
 
 def search_index(index: DataFrame, field: str, term: str) -> DataFrame:

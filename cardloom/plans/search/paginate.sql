@@ -1,7 +1,8 @@
 -- The cards on each distinct page that was asked for.
 WITH listed AS (
     SELECT *, row_number() OVER (ORDER BY
-        CASE WHEN regexp_full_match(id, '[+-]?[0-9]+(\.[0-9]*)?') THEN TRY_CAST(id AS DECIMAL(38, 12)) END,
+        CASE WHEN regexp_full_match(id, '[+-]?[0-9]+(\.[0-9]*)?')
+            THEN TRY_CAST(id AS DECIMAL(38, 12)) END,
         id, artist, availability, borderColor, colors, convertedManaCost, edhrecRank, finishes,
         flavorText, keywords, layout, manaCost, manaValue, multiverseId, name, number, power,
         rarity, setCode, subtypes, supertypes, text, toughness, type, types, partition_year,
@@ -11,9 +12,11 @@ WITH listed AS (
 ), pages AS (
     SELECT DISTINCT
         CASE WHEN r.page IS NULL THEN 1
-            WHEN regexp_full_match(r.page, '[0-9]{1,9}') THEN nullif(r.page::INTEGER, 0) END AS page,
+            WHEN regexp_full_match(r.page, '[0-9]{1,9}')
+                THEN nullif(r.page::INTEGER, 0) END AS page,
         CASE WHEN r.pageSize IS NULL THEN 100
-            WHEN regexp_full_match(r.pageSize, '[0-9]{1,9}') THEN nullif(r.pageSize::INTEGER, 0) END AS page_size
+            WHEN regexp_full_match(r.pageSize, '[0-9]{1,9}')
+                THEN nullif(r.pageSize::INTEGER, 0) END AS page_size
     FROM api_requests r
     WHERE route = 'list' AND (r.page IS NOT NULL OR r.pageSize IS NOT NULL)
 )

@@ -1,4 +1,4 @@
--- Searches on text without accents. strip_accents also drops spacing marks, which we keep.
+-- Searches on text without accents. For Latin letters strip_accents is the same folding.
 WITH terms AS (
     SELECT DISTINCT route, term, strip_accents(lower(term)) AS needle
     FROM api_requests

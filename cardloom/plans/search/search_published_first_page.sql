@@ -1,13 +1,16 @@
 -- The first hundred published cards of the latest day whose name contains 'ring'.
 WITH hits AS (
     SELECT *,
-        CASE WHEN regexp_full_match(id, '[+-]?[0-9]+(\.[0-9]*)?') THEN TRY_CAST(id AS DECIMAL(38, 12)) END
+        CASE WHEN regexp_full_match(id, '[+-]?[0-9]+(\.[0-9]*)?')
+            THEN TRY_CAST(id AS DECIMAL(38, 12)) END
             AS id_value
     FROM raw_cards
     WHERE snapshot_date = (SELECT max(snapshot_date) FROM raw_cards)
         AND id_value <= 1000 AND contains(lower(name), 'ring')
 ), list_values AS (
-    SELECT DISTINCT unnest([availability, colors, finishes, keywords, subtypes, supertypes, types]) AS raw
+    SELECT DISTINCT unnest([
+        availability, colors, finishes, keywords, subtypes, supertypes, types
+    ]) AS raw
     FROM hits
 ), list_items AS (
     SELECT raw,

@@ -41,7 +41,7 @@ def search_folded(log: DataFrame, cards: DataFrame) -> DataFrame:
     ``plain_hit`` is false for those that the ordinary search misses.
     """
     term, value = F.col("term"), F.col("value")
-    asked = on_routes(log, *SEARCH_ROUTES).where(term.isNotNull()).select("route", "term").distinct()
+    asked = on_routes(log, *SEARCH_ROUTES).select("route", "term").distinct()
     values = value_counts(cards).withColumnRenamed("field", "route")
     hits = substring_join(
         values.withColumn("haystack", fold_accents(value)),
@@ -77,7 +77,9 @@ def score_rules_text(cards: DataFrame, query: Sequence[str]) -> DataFrame:
         mentions |= F.lower(text).contains(word)
     # The substring test spares most texts a second tokenising.
     return documents.where(mentions & F.arrays_overlap(tokens, F.lit(wanted))).select(
-        *cards.columns, reduce(add, matched).alias("matched_words"), reduce(add, scores).alias("score")
+        *cards.columns,
+        reduce(add, matched).alias("matched_words"),
+        reduce(add, scores).alias("score"),
     )
 
 

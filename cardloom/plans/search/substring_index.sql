@@ -5,6 +5,7 @@ WITH stored AS (
     GROUP BY field, value
 ), postings AS (
     SELECT DISTINCT field, substring(lowered, start, 3) AS gram, value, cards
-    FROM (SELECT *, unnest(generate_series(1, greatest(length(lowered) - 2, 1))) AS start FROM stored)
+    FROM (SELECT *, unnest(generate_series(1, greatest(length(lowered) - 2, 1))) AS start
+        FROM stored)
 )
 SELECT *, count(*) OVER (PARTITION BY field, gram) AS gram_values FROM postings

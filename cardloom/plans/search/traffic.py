@@ -20,6 +20,8 @@ from cardloom.schema import DEFAULT_ID_CAP
 from cardloom.sources.tables import read_table
 from cardloom.workspace import materialize
 
+_MATCH_COUNTS = ("cards", "capped", "values")
+
 
 def _with_match_counts(requests: DataFrame, cards: DataFrame, cap: int) -> DataFrame:
     """Add how many ``cards`` match each request, how many are ``capped``, and their ``values``.
@@ -28,8 +30,10 @@ def _with_match_counts(requests: DataFrame, cards: DataFrame, cap: int) -> DataF
     a much reprinted name multiplies rows. The counts are 0 where nothing matches.
     """
     route, term, field = F.col("route"), F.col("term"), F.col("field")
-    keyed = requests.withColumn("field", F.when(route == "autocomplete", "name").otherwise(route))
-    keyed = keyed.withColumn("needle", F.when(field.isin(*SEARCH_ROUTES), F.lower(term)).otherwise(term))
+    is_search = field.isin(*SEARCH_ROUTES)
+    keyed = requests.withColumn(
+        "field", F.when(route == "autocomplete", "name").otherwise(route)
+    ).withColumn("needle", F.when(is_search, F.lower(term)).otherwise(term))
     flagged = cards.withColumn("under_cap", numeric_at_most(F.col("id"), cap))
 
     def values_of(fields: tuple[str, ...]) -> DataFrame:
@@ -37,18 +41,18 @@ def _with_match_counts(requests: DataFrame, cards: DataFrame, cap: int) -> DataF
             flagged.unpivot("under_cap", list(fields), "field", "value")
             .groupBy("field", "value")
             .agg(F.count("*").alias("cards"), F.count_if("under_cap").alias("capped"))
+            .withColumn("values", F.lit(1))
         )
 
-    equal = values_of(LOOKUP_ROUTES).withColumnRenamed("value", "needle").withColumn("values", F.lit(1))
-    texts = values_of(SEARCH_ROUTES).select("field", F.lower("value").alias("haystack"), "cards", "capped")
-    searches = keyed.where(field.isin(*SEARCH_ROUTES)).select("field", "needle")
+    equal = values_of(LOOKUP_ROUTES).withColumnRenamed("value", "needle")
+    texts = values_of(SEARCH_ROUTES).withColumn("haystack", F.lower("value")).drop("value")
     containing = (
-        substring_join(texts, searches, on=["field"])
+        substring_join(texts, keyed.where(is_search).select("field", "needle"), on=["field"])
         .groupBy("field", "needle")
-        .agg(F.sum("cards").alias("cards"), F.sum("capped").alias("capped"), F.count("*").alias("values"))
+        .agg(*(F.sum(name).alias(name) for name in _MATCH_COUNTS))
     )
     counted = salted_join(keyed, equal.unionByName(containing), ["field", "needle"], "left")
-    return counted.fillna(0, ["cards", "capped", "values"])
+    return counted.fillna(0, _MATCH_COUNTS)
 
 
 def answer_all(log: DataFrame, cards: DataFrame) -> DataFrame:
@@ -85,7 +89,10 @@ def measure_cap(log: DataFrame, cards: DataFrame, cap: int = DEFAULT_ID_CAP) ->
         "reduced": (capped > 0) & (capped < matches),
         "lost": (matches > 0) & (capped == 0),
     }
-    totals = [F.sum(F.when(fits, F.col("count")).otherwise(0)).alias(n) for n, fits in outcomes.items()]
+    totals = [
+        F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(outcome)
+        for outcome, applies in outcomes.items()
+    ]
     return _with_match_counts(materialize(terms, "terms"), cards, cap).groupBy("route").agg(*totals)
 
 

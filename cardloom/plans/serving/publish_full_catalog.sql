@@ -3,7 +3,9 @@ WITH source AS (
     SELECT * FROM raw_cards
     WHERE snapshot_date = (SELECT max(snapshot_date) FROM raw_cards)
 ), list_values AS (
-    SELECT DISTINCT unnest([availability, colors, finishes, keywords, subtypes, supertypes, types]) AS raw
+    SELECT DISTINCT unnest([
+        availability, colors, finishes, keywords, subtypes, supertypes, types
+    ]) AS raw
     FROM source
 ), list_items AS (
     SELECT raw,
@@ -34,6 +36,7 @@ SELECT
     replace(text, chr(10), ' ') AS text,
     toughness, type,
     (SELECT to_json(items)::VARCHAR FROM list_items WHERE raw = types) AS types,
-    year(snapshot_date)::INTEGER AS partition_year, month(snapshot_date)::INTEGER AS partition_month,
+    year(snapshot_date)::INTEGER AS partition_year,
+    month(snapshot_date)::INTEGER AS partition_month,
     day(snapshot_date)::INTEGER AS partition_day
 FROM source

@@ -1,6 +1,8 @@
 -- Each id of the latest snapshot or the serving table, and how the two agree on it.
 WITH source AS (
-    SELECT * REPLACE (replace(text, chr(10), ' ') AS text, replace(flavorText, chr(10), ' ') AS flavorText)
+    SELECT * REPLACE (
+        replace(text, chr(10), ' ') AS text, replace(flavorText, chr(10), ' ') AS flavorText
+    )
     FROM raw_cards
     WHERE id IS NOT NULL AND snapshot_date = (SELECT max(snapshot_date) FROM raw_cards)
     QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY row_id DESC) = 1

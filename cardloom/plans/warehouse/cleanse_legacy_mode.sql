@@ -1,5 +1,8 @@
 -- Null prose is the word None, and lists are cut at U+0002 only.
-WITH lists AS (SELECT row_id, availability, colors, finishes, keywords, subtypes, supertypes, types FROM raw_cards),
+WITH lists AS (
+    SELECT row_id, availability, colors, finishes, keywords, subtypes, supertypes, types
+    FROM raw_cards
+),
 repaired AS (
     SELECT row_id,
         CASE WHEN starts_with(COLUMNS(* EXCLUDE (row_id)), '"[\"')

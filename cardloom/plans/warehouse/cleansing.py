@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.cleaners import scalar_udf, tidy_text
 from cardloom.operators import cleanse
-from cardloom.schema import CARD_FIELDS, LIST_FIELDS, PROSE_FIELDS, TEXT_CARD, WAREHOUSE_CARD, with_key
+from cardloom.schema import (
+    CARD_FIELDS,
+    LIST_FIELDS,
+    PROSE_FIELDS,
+    TEXT_CARD,
+    WAREHOUSE_CARD,
+    with_key,
+)
 from cardloom.sinks import files
 from cardloom.sinks.raw_zone import land_files
 from cardloom.sources.delimited import delimited_text_scan

@@ -1,6 +1,8 @@
 -- Raw records in the types of the warehouse.
 WITH list_values AS (
-    SELECT DISTINCT unnest([availability, colors, finishes, keywords, subtypes, supertypes, types]) AS raw
+    SELECT DISTINCT unnest([
+        availability, colors, finishes, keywords, subtypes, supertypes, types
+    ]) AS raw
     FROM raw_cards
 ), list_items AS (
     SELECT raw,
@@ -30,6 +32,7 @@ SELECT
     (SELECT items FROM list_items WHERE raw = supertypes) AS supertypes,
     text, toughness, type,
     (SELECT items FROM list_items WHERE raw = types) AS types,
-    year(snapshot_date)::INTEGER AS partition_year, month(snapshot_date)::INTEGER AS partition_month,
+    year(snapshot_date)::INTEGER AS partition_year,
+    month(snapshot_date)::INTEGER AS partition_month,
     day(snapshot_date)::INTEGER AS partition_day
 FROM raw_cards

@@ -61,7 +61,8 @@ def load_lines(lines: DataFrame, run_date: date, root: str, table: str) -> DataF
     verdicts = lines.groupBy("export_id").agg(F.bool_or(is_expected).alias("accepted"))
     accepted = F.col("accepted")
     report = write_report(verdicts, f"{root}/headers", ~accepted, "files have a wrong header")
-    good_lines = salted_join(_record_lines(lines), report.where(accepted), ["export_id"], "left_semi")
+    good_files = report.where(accepted)
+    good_lines = salted_join(_record_lines(lines), good_files, ["export_id"], "left_semi")
     records = good_lines.select(line_fields(F.col("line")).alias("fields")).select(
         *bind_by_position(F.col("fields"), CARD_FIELDS)
     )
@@ -125,9 +126,13 @@ def delimited_scan_unquoted(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of the raw zone, loaded into the history table and read from it."""
     history = history_table(spark, scratch_folder(spark, "history"))
-    if days := snapshot_days(read_table(spark, data_dir, "raw_files")):
-        csv = only_csv(read_table(spark, data_dir, "raw_files", spread=True))
-        load_days(lambda some: csv.where(F.col("snapshot_date").isin(*some)), history, days[0], days[-1])
+    csv_files = only_csv(read_table(spark, data_dir, "raw_files", spread=True))
+
+    def files_of(days: Sequence[date]) -> DataFrame:
+        return csv_files.where(F.col("snapshot_date").isin(*days))
+
+    if present := snapshot_days(read_table(spark, data_dir, "raw_files")):
+        load_days(files_of, history, present[0], present[-1])
     return history.read()
 
 
@@ -164,4 +169,5 @@ def partition_register(spark: SparkSession, data_dir: str) -> DataFrame:
             catalog.partition_register(spark, table, day, folder)
     if folders:
         catalog.partition_register(spark, table, min(folders), folders[max(folders)])
-    return catalog.table_scan(spark, table).select("row_id", "id", "name", "setCode", *PARTITION_FIELDS)
+    registered = catalog.table_scan(spark, table)
+    return registered.select("row_id", "id", "name", "setCode", *PARTITION_FIELDS)

@@ -9,7 +9,8 @@ WITH lines AS (
         || 'number#power#rarity#setCode#subtypes#supertypes#text#toughness#type#types'
 ), cut AS (
     SELECT snapshot_date, [
-        nullif(CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END,
+        nullif(CASE WHEN starts_with(field, '"')
+            THEN replace(field[2:-2], '""', '"') ELSE field END,
             '\N')
         FOR field IN regexp_extract_all(line || '#', '("(?:[^"]|"")*"|[^#]*)#', 1)
     ] AS f
@@ -25,7 +26,9 @@ WITH lines AS (
         f[22] AS text, f[23] AS toughness, f[24] AS type, f[25] AS types
     FROM cut
 ), list_values AS (
-    SELECT DISTINCT unnest([availability, colors, finishes, keywords, subtypes, supertypes, types]) AS raw
+    SELECT DISTINCT unnest([
+        availability, colors, finishes, keywords, subtypes, supertypes, types
+    ]) AS raw
     FROM records
 ), list_items AS (
     SELECT raw,
@@ -55,6 +58,7 @@ SELECT
     (SELECT items FROM list_items WHERE raw = supertypes) AS supertypes,
     text, toughness, type,
     (SELECT items FROM list_items WHERE raw = types) AS types,
-    year(snapshot_date)::INTEGER AS partition_year, month(snapshot_date)::INTEGER AS partition_month,
+    year(snapshot_date)::INTEGER AS partition_year,
+    month(snapshot_date)::INTEGER AS partition_month,
     day(snapshot_date)::INTEGER AS partition_day
 FROM records

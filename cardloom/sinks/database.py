@@ -177,10 +177,15 @@ def jdbc_append(rows: DataFrame, database: Database, table: str, load: str | Non
 
 
 def jdbc_transfer(
-    spark: SparkSession, sql: str, database: Database, table: str, load: str | None = None
+    spark: SparkSession,
+    query: str | DataFrame,
+    database: Database,
+    table: str,
+    load: str | None = None,
 ) -> None:
     """Append the result of a warehouse query to the serving table, with lists as JSON text."""
-    jdbc_append(conform_schema(spark.sql(sql), SERVING_TABLE), database, table, load)
+    rows = spark.sql(query) if isinstance(query, str) else query
+    jdbc_append(conform_schema(rows, SERVING_TABLE), database, table, load)
 
 
 def jdbc_scan(

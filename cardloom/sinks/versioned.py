@@ -23,11 +23,12 @@ class RowCountError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """The folders of one state of a table, and what its writers noted with it."""
+    """The folders and columns of one state of a table, and what its writers noted with it."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    schema: dict | None = None
 
 
 class VersionedTable:
@@ -134,7 +135,8 @@ class VersionedTable:
         return Version(**json.loads(storage.read_text(self.spark, self._version_file(number))))
 
     def _commit(self, base: Version, folders: list[str], notes: Mapping | None) -> None:
-        version = Version(base.number + 1, folders, base.notes | dict(notes or {}))
+        all_notes = base.notes | dict(notes or {})
+        version = Version(base.number + 1, folders, all_notes, self.schema.jsonValue())
         text = json.dumps(asdict(version))
         storage.create_text(self.spark, self._version_file(version.number), text)
         self._known = version
@@ -142,3 +144,18 @@ class VersionedTable:
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
+
+
+def publish(rows: DataFrame, root: str) -> DataFrame:
+    """Make the rows the whole content of the table under ``root``, and return them as stored."""
+    table = VersionedTable(rows.sparkSession, root, rows.schema)
+    table.overwrite(rows)
+    return table.read()
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of any versioned table, with the columns that it was written with."""
+    schema = VersionedTable(spark, root, StructType()).version.schema
+    if schema is None:
+        raise FileNotFoundError(f"{root} holds no table")
+    return VersionedTable(spark, root, StructType.fromJson(schema)).read()

@@ -66,8 +66,8 @@ def refresh_on_arrival(downloads: DataFrame, root: str) -> DataStreamWriter:
         if not days or has_batch(ledger, batch_id):
             return
         identity = ["snapshot_date", "digest"]
-        archives = batch.select("archive_id", "snapshot_date", "content", F.sha2("content", 256).alias("digest"))
-        unseen = latest(archives, identity, ["archive_id"]).join(ledger.read(days), identity, "left_anti")
+        archives = latest(batch, identity, ["archive_id"])
+        unseen = archives.join(ledger.read(days), identity, "left_anti")
         members = materialize(archive_extract(unseen, CARD_MEMBER, last_only=True), "members")
 
         newest, current = days[-1].isoformat(), served.notes.get("day", "")
@@ -78,7 +78,9 @@ def refresh_on_arrival(downloads: DataFrame, root: str) -> DataStreamWriter:
         # The ledger comes last, so that a repeated batch finds the same archives unseen.
         ledger.append(members, {"batch": batch_id})
 
-    return for_each_batch(downloads, root, apply)
+    digest = F.sha2("content", 256).alias("digest")
+    labelled = downloads.select("archive_id", "snapshot_date", "content", digest)
+    return for_each_batch(labelled, root, apply)
 
 
 def current_card_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -99,7 +101,8 @@ def keep_latest(records: DataFrame, root: str, buckets: int = 8) -> DataStreamWr
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = [row.bucket for row in batch.select("bucket").distinct().collect()]
         if touched and not has_batch(table, batch_id):
-            winners = latest(batch.unionByName(table.read(touched)), ["id"], ["snapshot_date", "row_id"])
+            known = batch.unionByName(table.read(touched))
+            winners = latest(known, ["id"], ["snapshot_date", "row_id"])
             table.overwrite_partitions(winners, touched, {"batch": batch_id, "buckets": buckets})
 
     cards = cleanse(records.where(F.col("id").isNotNull())).select(*CURRENT_FIELDS)
@@ -126,7 +129,8 @@ def track_quality(records: DataFrame, root: str, cap: int = DEFAULT_ID_CAP) -> D
         F.count_if(numeric_at_most(F.col("id"), cap)).alias("publishable"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    return for_each_batch(counts, root, lambda days, _: table.overwrite(days)).outputMode("complete")
+    writer = for_each_batch(counts, root, lambda days, _: table.overwrite(days))
+    return writer.outputMode("complete")
 
 
 def stream_cleanse_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,31 +120,37 @@ def burst_table(spark: SparkSession, root: str) -> VersionedTable:
     return _daily_table(spark, f"{root}/bursts", columns)
 
 
+def _merge_keystrokes(
+    keystrokes: DataFrame, bursts: VersionedTable, days: list[date], batch_id: int
+) -> None:
+    """Merge new keystrokes into the stored bursts that begin on these days or reach into them."""
+    began, ended = F.col("day"), F.col("ended_at").cast("date")
+    overnight = bursts.read().where((began < ended) & (began < days[-1]) & (ended >= days[0]))
+    affected = {*days, *_days(overnight)}
+    singles = keystrokes.select(
+        "session_id",
+        F.col("requested_at").alias("started_at"),
+        F.col("requested_at").alias("ended_at"),
+        F.lit(1).alias("keystrokes"),
+        F.struct("request_id", "term").alias("last"),
+    )
+    merged = merge_bursts(bursts.read(affected).drop("day").union(singles), BURST_GAP)
+    dated = merged.withColumn("day", F.col("started_at").cast("date"))
+    bursts.overwrite_partitions(dated, affected, {"batch": batch_id})
+
+
 def group_bursts(log: DataFrame, root: str) -> DataStreamWriter:
     """Keep the bursts of each session's keystrokes; a late keystroke may join two into one."""
-    keystrokes, bursts = request_table(log.sparkSession, root, "keystrokes"), burst_table(log.sparkSession, root)
+    keystrokes = request_table(log.sparkSession, root, "keystrokes")
+    bursts = burst_table(log.sparkSession, root)
     at, gap = F.col("requested_at"), F.lit(BURST_GAP)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not (days := _days(batch, at - gap, at, at + gap)):
+        if not (days := _days(batch, at - gap, at + gap)):
             return
         unseen = _unseen(batch, keystrokes, days)
         if not has_batch(bursts, batch_id):
-            # A burst that reaches into these days may have begun on any day before them.
-            reaching = bursts.read().where(
-                (F.col("day") < F.lit(days[-1])) & (F.col("ended_at") >= F.lit(days[0]).cast("timestamp_ntz"))
-            )
-            affected = {*days, *_days(reaching.where(F.col("ended_at").cast("date") > F.col("day")))}
-            singles = unseen.select(
-                "session_id",
-                at.alias("started_at"),
-                at.alias("ended_at"),
-                F.lit(1).alias("keystrokes"),
-                F.struct("request_id", "term").alias("last"),
-            )
-            merged = merge_bursts(bursts.read(affected).drop("day").union(singles), BURST_GAP)
-            dated = merged.withColumn("day", F.col("started_at").cast("date"))
-            bursts.overwrite_partitions(dated, affected, {"batch": batch_id})
+            _merge_keystrokes(unseen, bursts, days, batch_id)
         # The keystrokes come last, so that a repeated batch finds the same ones unseen.
         keystrokes.append(unseen)
 
@@ -159,7 +165,8 @@ def outcome_table(spark: SparkSession, root: str) -> VersionedTable:
 
 def follow_searches(log: DataFrame, root: str) -> DataStreamWriter:
     """Keep, for each search, the lookups that its session made within the next minute."""
-    seen, outcomes = request_table(log.sparkSession, root, "requests"), outcome_table(log.sparkSession, root)
+    seen = request_table(log.sparkSession, root, "requests")
+    outcomes = outcome_table(log.sparkSession, root)
     at = F.col("requested_at")
 
     def apply(batch: DataFrame, _: int) -> None:
@@ -173,8 +180,8 @@ def follow_searches(log: DataFrame, root: str) -> DataStreamWriter:
         with_next_days = {*days, *(day + timedelta(days=1) for day in days)}
         lookups = on_routes(seen.read(with_next_days), *LOOKUP_ROUTES)
         followed = count_following(searches, lookups, FOLLOW_WITHIN)
-        renamed = followed.withColumnsRenamed({"followers": "lookups", "first_follower": "first_lookup_id"})
-        outcomes.overwrite_partitions(renamed, days)
+        names = {"followers": "lookups", "first_follower": "first_lookup_id"}
+        outcomes.overwrite_partitions(followed.withColumnsRenamed(names), days)
 
     return for_each_batch(_dated(on_routes(log, *SEARCH_ROUTES, *LOOKUP_ROUTES)), root, apply)
 

@@ -18,16 +18,22 @@ ARRIVAL_COLUMNS = {
     "api_requests": "logged_at",
 }
 
+# Cutting a table finer than this only makes more files, not shorter batches.
+MIN_FILE_BYTES = 512 * 1024
+
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """An input table as a stream that takes about this many batches.
 
-    A table of enough files is streamed where it lies. Any other is first cut by arrival time.
+    A table of enough files is streamed where it lies. Any other is first cut by arrival time, into
+    files that give each batch work for all cores.
     """
     rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     files = len(rows.inputFiles())
     if files < batches:
-        files = max(batches, storage.usage(spark, folder)[1] // TASK_BYTES)
+        batch_bytes = storage.usage(spark, folder)[1] // batches
+        busy = min(spark.sparkContext.defaultParallelism, batch_bytes // MIN_FILE_BYTES)
+        files = batches * max(1, busy, batch_bytes // TASK_BYTES)
         folder = scratch_folder(spark, "arrivals")
         rows.repartitionByRange(files, ARRIVAL_COLUMNS[name]).write.parquet(folder)
     reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / batches))
@@ -38,11 +44,12 @@ def for_each_batch(
     stream: DataFrame, root: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that hands each batch to ``apply`` and keeps its checkpoint under ``root``."""
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
+    return writer.foreachBatch(apply)
 
 
 def has_batch(table: VersionedTable, batch_id: int) -> bool:
-    """Whether the table was already written with ``{"batch": batch_id}`` or a later one as a note."""
+    """Whether a write to the table has noted this ``batch`` or a later one."""
     return table.notes.get("batch", -1) >= batch_id
 
 

@@ -7,6 +7,7 @@ WITH requests AS (
     FROM api_requests
 )
 SELECT hour_start, route, count(*) FILTER (NOT late) AS requests,
-    count(DISTINCT session_id) FILTER (NOT late) AS sessions, count(*) FILTER (late) AS late_requests
+    count(DISTINCT session_id) FILTER (NOT late) AS sessions,
+    count(*) FILTER (late) AS late_requests
 FROM requests
 GROUP BY ALL

@@ -10,7 +10,8 @@ SELECT snapshot_date, count(*) AS records,
         ), chr(65533))
     ) AS damaged,
     count(*) FILTER (
-        CASE WHEN regexp_full_match(id, '[+-]?[0-9]+(\.[0-9]*)?') THEN TRY_CAST(id AS DECIMAL(38, 12)) END
+        CASE WHEN regexp_full_match(id, '[+-]?[0-9]+(\.[0-9]*)?')
+            THEN TRY_CAST(id AS DECIMAL(38, 12)) END
         <= 1000
     ) AS publishable,
     max(landed_at) AS last_landed_at

@@ -1,7 +1,8 @@
 -- Each session's keystrokes, cut wherever more than three seconds pass.
 WITH requests AS (SELECT DISTINCT * FROM api_requests),
 marked AS (
-    SELECT *, coalesce(requested_at > lag(requested_at) OVER typing + INTERVAL 3 SECOND, true) AS opens
+    SELECT *,
+        coalesce(requested_at > lag(requested_at) OVER typing + INTERVAL 3 SECOND, true) AS opens
     FROM requests
     WHERE route = 'autocomplete' AND session_id IS NOT NULL
     WINDOW typing AS (PARTITION BY session_id ORDER BY requested_at, request_id)

@@ -27,10 +27,12 @@ NAMES = [None, "", "  ", "A", "Ab", "Ring", "ring", "Spring Tide", "Sprung Tide"
 NAMES += ["Café", "Cafe\u0301", "Caf\ufffd", "Æther", "🕯 Wick", "\uffee Dot", "aaaa", LONG_NAME]
 ARTISTS = [None, "", " ", "Zoë Ann", "Zoe Ann", "Zoe Anne", " zoe anne ", "Zo\ufffd Ann", "Bo", "B"]
 PROSE = [None, "", "\\N", "a\nb", "a\r\nb", "a\rb", "a\n\nb\\n", ' "q" #1, x ', "tab\t ", '"\0']
-PROSE += ["Siphon vigor, siphon!", "rivals' 3vigor", "caf\ufffd 🕯", "café 🕯", "cafe 🕯", "\ufffd\ufffd"]
+PROSE += ["Siphon vigor, siphon!", "rivals' 3vigor"]
+PROSE += ["caf\ufffd 🕯", "café 🕯", "cafe 🕯", "\ufffd\ufffd"]
 PROSE += [f'Fetch one named "{name}" or named "Ring".' for name in ("A", "Ab", "ring", "Nobody")]
 LISTS = [None, "", "[]", '"[]"', "W", "W,U", "a,,a", " a, b", "a\x02\x02b", '["a,b","é🕯"]', "[1]"]
-LISTS += ['"[\\"W\\",\\"G\\"]"', '"[\\"a\\b\\"]"', '"[\\"a', '"["R"]"', "['a']", '["a"] x', '[ "a" , "" ]']
+LISTS += ['"[\\"W\\",\\"G\\"]"', '"[\\"a\\b\\"]"', '"[\\"a', '"["R"]"']
+LISTS += ["['a']", '["a"] x', '[ "a" , "" ]']
 LISTS += ['["a",null]', '["\\u00e9\\n\\"q"]', '"[\\"a\\",b\\"]"', "\\N"]
 INTEGERS = [None, "", "0", "007", "3.0", "3.", ".5", "0.5", "-2.7", "+4", " 2", "2\n", "1e1", "٣"]
 INTEGERS += ["17", "250", "2147483647", "2147483648", "-2147483648.9", "9223372036854775808"]
@@ -64,9 +66,10 @@ def raw_cards(rng):
         for name in ("Mover", "mover", "Steady"):
             rank = "5" if name == "Steady" else rng.choice(["0", "08", "90", "999999999", None])
             dated = {"snapshot_date": day, "landed_at": _arrival(rng, day)}
-            rows.append(card(rng) | dated | {"name": name, "edhrecRank": rank})
+            printing = {"setCode": "SET", "number": "1", "name": name}
+            rows.append(card(rng) | dated | printing | {"edhrecRank": rank})
     numbers = rng.sample(range(-50, 1000), len(rows))
-    return [row | {"row_id": number, "uuid": rng.choice(OTHER)} for row, number in zip(rows, numbers)]
+    return [row | {"row_id": n, "uuid": rng.choice(OTHER)} for row, n in zip(rows, numbers)]
 
 
 def _field(value, sep, null):
@@ -151,9 +154,10 @@ def warehouse_lines(rng):
     header, rows = "#".join(CARD_FIELDS), []
     first_lines = [header, header, header.upper(), header + "#x", None, header]
     for export, first in enumerate(first_lines):
-        lines = [first, *(record() for _ in range(8)), "", " ", "1#short", record() + "#long", header]
+        odd_lines = ["", " ", "1#short", record() + "#long", header]
+        lines = [first, *(record() for _ in range(8)), *odd_lines]
         day = DAYS[0] if export == 5 else DAYS[1]
-        rows += [(export, n, day, line) for n, line in enumerate(lines, start=1) if line is not None]
+        rows += [(export, n + 1, day, line) for n, line in enumerate(lines) if line is not None]
     return rows
 
 
@@ -168,7 +172,8 @@ def api_requests(rng):
     terms = {"id": IDS, "multiverseId": VALUES["multiverseId"]}
     routes = ["list", "id", "id", "multiverseId", "name", "name", "artist", "NAME", None]
     routes += ["autocomplete"] * 4
-    starts = [datetime(2024, 2, 28, 23, 58), datetime(2024, 3, 10, 1, 59), datetime(2024, 3, 9, 2, 30)]
+    starts = [datetime(2024, 2, 28, 23, 58), datetime(2024, 3, 10, 1, 59)]
+    starts += [datetime(2024, 3, 9, 2, 30)]
     steps = [0, 0, 0.000001, 1, 2, 3, 3, 3.000001, 30, 60]
     rows = []
     for session in (None, 1, 2, 3):

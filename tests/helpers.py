@@ -37,7 +37,8 @@ def bag(rows):
 
 def assert_rows(result, expected):
     """The DataFrame holds the expected rows, in any order. Dicts are matched by column name."""
-    rows = [[row[name] for name in result.columns] if isinstance(row, dict) else row for row in expected]
+    names = result.columns
+    rows = [[row[name] for name in names] if isinstance(row, dict) else row for row in expected]
     found, wanted = bag(result.collect()), bag(rows)
     assert not (found - wanted), f"unexpected rows; missing are {list(wanted - found)[:3]}"
     assert not (wanted - found), "missing rows"

@@ -102,7 +102,8 @@ def test_paths_are_zero_padded(spark):
 def test_timestamps_ignore_the_session_zone(spark):
     skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 1)
     moments = [skipped_hour, datetime(1969, 12, 31, 23, 59, 59)]
-    assert evaluate(spark, dates.hour_start, moments, "timestamp_ntz")[0] == datetime(2024, 3, 10, 2)
+    hours = evaluate(spark, dates.hour_start, moments, "timestamp_ntz")
+    assert hours == [datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23)]
     assert evaluate(spark, dates.epoch_micros, moments, "timestamp_ntz") == [
         1710037800_000001,
         -1_000000,
@@ -150,6 +151,5 @@ def test_very_long_values_do_not_exhaust_the_stack(spark):
     field = '"' + 'a""\n,' * 200_000 + '"'
     fields = evaluate(spark, lambda c: delimited.split_fields(delimited.first_record(c)), [field])
     assert fields == [['a"\n,' * 200_000]]
-    assert evaluate(spark, lambda c: F.size(lists.parse_list(c)), ["[" + '"a",' * 10**5 + '""]']) == [
-        10**5 + 1
-    ]
+    long_list = "[" + '"a",' * 100_000 + '""]'
+    assert evaluate(spark, lambda c: F.size(lists.parse_list(c)), [long_list]) == [100_001]

@@ -13,7 +13,7 @@ from cardloom.plans.ingest import files, landing
 from cardloom.schema import CARD_FIELDS
 from cardloom.sinks.raw_zone import land_files, raw_landing, read_landed
 from cardloom.sources.archives import CARD_MEMBER, archive_extract, scan_archives
-from cardloom.sources.csv_files import csv_scan, read_uniform_csv
+from cardloom.sources.csv_files import csv_scan, only_csv, read_uniform_csv
 from cardloom.sources.raw_zone import scan_raw_files, snapshot_scan
 from cardloom.sources.tables import read_table
 from tests import awkward, expected
@@ -223,7 +223,8 @@ def encoding_report(number, content):
 
 
 def test_file_encoding_audit(spark, data_dir):
-    wanted = [encoding_report(f["file_id"], f["content"]) for f in stored_rows(data_dir, "raw_files")]
+    stored = stored_rows(data_dir, "raw_files")
+    wanted = [encoding_report(file["file_id"], file["content"]) for file in stored]
     assert_rows(files.file_encoding_audit(spark, data_dir), wanted)
 
 
@@ -245,6 +246,13 @@ def test_compact_files(spark, data_dir, csv_files):
     assert_rows(files.compact_files(spark, data_dir), wanted)
 
 
+def test_large_days_can_be_compacted_into_several_files(spark, awkward_dir, tmp_path, as_if_large):
+    delivered = only_csv(read_table(spark, awkward_dir, "raw_files"))
+    days = files.compact_days(delivered, str(tmp_path), files_per_day=3).collect()
+    assert 1 < max(day.files_after for day in days) <= 3
+    assert sum(day.records for day in days) == csv_scan(delivered).count()
+
+
 def test_the_last_member_of_a_name_is_landed(spark, tmp_path):
     content = awkward.archive((CARD_MEMBER, b"first"), (CARD_MEMBER, b"last\r\n\xe9"))
     schema = "archive_id long, snapshot_date date, content binary"

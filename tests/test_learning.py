@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardloom.plans.learning import neighbours, predictions, suggestions
 from cardloom.plans.learning.features import is_held_out
+from cardloom.sinks.versioned import read_published
 from cardloom.sources.tables import read_table
 from tests import expected
 from tests.helpers import assert_rows, stored_rows
@@ -41,25 +42,26 @@ def split(rows):
 
 
 def test_colors_are_learnt(spark, sized_dir):
-    _, judged = split(predictions.predict_colors(spark, sized_dir).collect())
-    counts = Counter((row.label, row.probability >= 0.5) for row in judged)
-    f1 = 2 * counts[True, True] / (2 * counts[True, True] + counts[True, False] + counts[False, True])
-    assert f1 >= (0.65 if len(judged) >= 5000 else 0.5)
+    _, tested = split(predictions.predict_colors(spark, sized_dir).collect())
+    counts = Counter((row.label, row.probability >= 0.5) for row in tested)
+    hits, errors = counts[True, True], counts[True, False] + counts[False, True]
+    f1 = 2 * hits / (2 * hits + errors)
+    assert f1 >= (0.65 if len(tested) >= 5000 else 0.5)
 
 
 def test_rarity_beats_the_commonest_guess(spark, sized_dir):
-    training, judged = split(predictions.predict_rarity(spark, sized_dir).collect())
+    training, tested = split(predictions.predict_rarity(spark, sized_dir).collect())
     guess = mode(row.label for row in training)
-    gain = fmean((row.predicted == row.label) - (guess == row.label) for row in judged)
-    assert gain > (0.08 if len(judged) >= 1000 else 0)
+    gain = fmean((row.predicted == row.label) - (guess == row.label) for row in tested)
+    assert gain > (0.08 if len(tested) >= 1000 else 0)
 
 
 def test_ranks_beat_the_mean(spark, sized_dir):
-    training, judged = split(predictions.estimate_rank(spark, sized_dir).collect())
+    training, tested = split(predictions.estimate_rank(spark, sized_dir).collect())
     guess = fmean(math.log(row.label) for row in training)
-    error = fmean(math.log(row.estimate / row.label) ** 2 for row in judged)
-    baseline = fmean((guess - math.log(row.label)) ** 2 for row in judged)
-    assert math.sqrt(error / baseline) < (0.8 if len(judged) >= 500 else 1)
+    error = fmean(math.log(row.estimate / row.label) ** 2 for row in tested)
+    baseline = fmean((guess - math.log(row.label)) ** 2 for row in tested)
+    assert math.sqrt(error / baseline) < (0.8 if len(tested) >= 500 else 1)
 
 
 def plain_rank(text):
@@ -140,9 +142,10 @@ def test_similar_cards_among_thousands(spark, large_dir):
 
 def test_clusters_are_tight_exact_and_repeatable(spark, data_dir, tmp_path):
     cards = current_cards(data_dir)
+    fields = neighbours.FAMILY_FIELDS
     matrix = indicator_matrix(
         [
-            {(field, item) for field in neighbours.FAMILY_FIELDS for item in expected.items(card[field]) or []}
+            {(field, item) for field in fields for item in expected.items(card[field]) or []}
             for card in cards.values()
         ]
     )
@@ -157,23 +160,27 @@ def test_clusters_are_tight_exact_and_repeatable(spark, data_dir, tmp_path):
 
     scattered = read_table(spark, data_dir, "raw_cards").repartition(5)
     assert_rows(neighbours.find_families(scattered, str(tmp_path)), result.collect())
-    sizes = spark.read.parquet(f"{tmp_path}/families").select("cluster", "size").distinct()
+    sizes = read_published(spark, f"{tmp_path}/families").select("cluster", "size").distinct()
     assert_rows(sizes, Counter(assigned.values()).items())
 
 
 def test_learnt_suggestions_beat_the_alphabet_on_held_out_sessions(spark, large_dir, tmp_path):
     log, cards = (read_table(spark, large_dir, name) for name in ("api_requests", "served_cards"))
     suggestions.rank_suggestions(log, cards, str(tmp_path))
-    scores = {row.ordering: row for row in spark.read.parquet(f"{tmp_path}/evaluation").collect()}
+    evaluation = read_published(spark, f"{tmp_path}/evaluation")
+    scores = {row.ordering: row for row in evaluation.collect()}
     assert scores["learned"].keystrokes > 1000
-    assert scores["learned"].mean_reciprocal_rank > 1.1 * scores["alphabetical"].mean_reciprocal_rank
+    baseline = scores["alphabetical"].mean_reciprocal_rank
+    assert scores["learned"].mean_reciprocal_rank > 1.1 * baseline
 
 
 def test_learnt_suggestions_offer_the_names_that_match(spark, awkward_dir):
-    names = {card["name"].lower() for card in stored_rows(awkward_dir, "served_cards") if card["name"] is not None}
+    served = stored_rows(awkward_dir, "served_cards")
+    names = {card["name"].lower() for card in served if card["name"] is not None}
     log = stored_rows(awkward_dir, "api_requests")
     offered = defaultdict(list)
-    for row in suggestions.learned_suggestion_ranking(spark, awkward_dir).sort("position").collect():
+    result = suggestions.learned_suggestion_ranking(spark, awkward_dir)
+    for row in result.orderBy("position").collect():
         offered[row.term].append(row)
     for term in {request["term"] for request in log if request["route"] == "autocomplete"} - {None}:
         matching = {name for name in names if term.lower() in name}

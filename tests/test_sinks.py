@@ -12,7 +12,7 @@ from cardloom.operators.cleanse import stamp_day
 from cardloom.schema import SERVING_TABLE
 from cardloom.sinks import catalog, files
 from cardloom.sinks import database as jdbc
-from cardloom.sinks.versioned import RowCountError, VersionedTable
+from cardloom.sinks.versioned import RowCountError, VersionedTable, read_published
 from cardloom.sources.delimited import delimited_text_scan
 from cardloom.workspace import unique_name
 from tests.helpers import assert_rows, frame, plan_of
@@ -27,7 +27,8 @@ def ids(spark, *values):
 
 def failing(rows):
     """The same rows, except that computing the one with id 'bad' fails."""
-    return rows.withColumn("id", F.when(F.col("id") == "bad", F.raise_error("stop")).otherwise(F.col("id")))
+    id_ = F.col("id")
+    return rows.withColumn("id", F.when(id_ == "bad", F.raise_error("stop")).otherwise(id_))
 
 
 def test_every_short_text_survives_delimited_files(spark, tmp_path):
@@ -131,6 +132,7 @@ def test_partitions_are_replaced_and_read_alone(spark, tmp_path):
         table.overwrite_partitions(frame(spark, schema, [("stray", NEXT_DAY)]), [DAY])
     table.overwrite_partitions(frame(spark, schema, []), [DAY])
     assert table.read().inputFiles() == kept_files
+    assert_rows(read_published(spark, str(tmp_path)), [("kept", NEXT_DAY)])
 
 
 def test_a_cluster_must_name_its_shared_folder_and_database(spark, monkeypatch):

@@ -11,7 +11,7 @@ from cardloom.plans.history import versions
 from cardloom.plans.quality import encoding, profiles, validation
 from cardloom.plans.serving import audits, publishing
 from cardloom.schema import SERVING_FIELDS
-from cardloom.sinks.versioned import VersionedTable
+from cardloom.sinks.versioned import VersionedTable, read_published
 from cardloom.sources.tables import on_day, read_table
 from tests.awkward import DAYS
 from tests.helpers import assert_rows, frame, stored_rows
@@ -39,7 +39,7 @@ def test_merging_day_by_day_equals_a_rebuild(spark, records, tmp_path):
         versions.merge_snapshot(records, date(2024, 3, 1), merged)
 
 
-def test_merging_into_the_serving_table_twice_changes_no_card(spark, awkward_dir, records, tmp_path):
+def test_a_second_serving_merge_changes_no_card(spark, awkward_dir, records, tmp_path):
     table = VersionedTable(spark, str(tmp_path), publishing.SERVING_WITH_ACTION)
     table.overwrite(read_table(spark, awkward_dir, "served_cards"))
     publishing.merge_day(on_day(records, DAYS[-1]), table)
@@ -66,13 +66,13 @@ def test_repairs_are_applied_to_the_stored_records(spark, tmp_path):
     source = frame(spark, "row_id long, snapshot_date date, id string, name string", rows)
     repairs = encoding.repair_records(source, str(tmp_path), ["name"])
     assert_rows(repairs.select("row_id", "donor_row_id"), [(0, 2), (4, None), (9, None)])
-    stored = spark.read.parquet(f"{tmp_path}/records")
+    stored = read_published(spark, f"{tmp_path}/records")
     assert_rows(stored, [(0, DAYS[0], "1", "Cafe 🕯"), *rows[1:]])
 
 
 def test_approx_distinct_counts(spark, data_dir):
-    stored, estimates = stored_rows(data_dir, "raw_cards"), profiles.approx_distinct_counts(spark, data_dir)
-    rows = estimates.collect()
+    stored = stored_rows(data_dir, "raw_cards")
+    rows = profiles.approx_distinct_counts(spark, data_dir).collect()
     assert len(rows) == 3 * len({record["snapshot_date"] for record in stored})
     for row in rows:
         known = [(r["snapshot_date"], r[row.field]) for r in stored if r[row.field] is not None]
@@ -85,8 +85,9 @@ def test_approx_distinct_counts(spark, data_dir):
 
 def test_a_new_day_is_added_to_the_sketches_alone(spark, tmp_path):
     def day_of_ids(day, first):
-        columns = {"snapshot_date": F.lit(day), "name": F.lit(""), "artist": F.lit(None).cast("string")}
-        return spark.range(first, first + 200_000).selectExpr("CAST(id AS string)").withColumns(columns)
+        ids = spark.range(first, first + 200_000).selectExpr("CAST(id AS string)")
+        nobody = F.lit(None).cast("string")
+        return ids.withColumns({"snapshot_date": F.lit(day), "name": F.lit(""), "artist": nobody})
 
     table = profiles.sketch_table(spark, str(tmp_path))
     for day, first in [(DAYS[0], 0), (DAYS[1], 900_000), (DAYS[1], 100_000)]:
@@ -104,7 +105,8 @@ def test_approx_rank_quantiles(spark, data_dir):
         if rank.isascii() and rank.isdigit() and len(rank) <= 9:
             ranks[record["snapshot_date"], record["rarity"]].append(int(rank))
     rows = profiles.approx_rank_quantiles(spark, data_dir).collect()
-    assert {(r.snapshot_date, r.rarity): r.ranked for r in rows} == {k: len(v) for k, v in ranks.items()}
+    sizes = {(row.snapshot_date, row.rarity): row.ranked for row in rows}
+    assert sizes == {key: len(group) for key, group in ranks.items()}
     for row in rows:
         group = ranks[row.snapshot_date, row.rarity]
         for name, quantile in profiles.RANK_QUANTILES.items():

@@ -124,10 +124,12 @@ def test_a_newer_day_replaces_and_an_older_one_is_ignored(spark, tmp_path):
 
 
 def test_each_late_request_is_set_aside_once(spark, awkward_dir, tmp_path):
-    log, inbox = stored_rows(awkward_dir, "api_requests"), Inbox(spark, tmp_path / "in", "api_requests")
+    log = stored_rows(awkward_dir, "api_requests")
+    inbox = Inbox(spark, tmp_path / "in", "api_requests")
     inbox.deliver(log)
     inbox.deliver(log[::2])
     catch_up(requests.count_traffic(inbox.stream, str(tmp_path)))
-    late = {r["request_id"] for r in log if r["logged_at"] - r["requested_at"] > requests.LATE_AFTER}
+    delays = {row["request_id"]: row["logged_at"] - row["requested_at"] for row in log}
+    late = [number for number, delay in delays.items() if delay > requests.LATE_AFTER]
     stored = requests.request_table(spark, str(tmp_path), "late").read()
     assert_rows(stored.select("request_id"), [(number,) for number in late])

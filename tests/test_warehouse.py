@@ -12,6 +12,7 @@ from cardloom.plans.warehouse import cleansing, loading, refresh
 from cardloom.schema import CARD_FIELDS, WAREHOUSE_CARD
 from cardloom.sinks.catalog import table_scan
 from cardloom.sinks.database import Database, jdbc_scan
+from cardloom.sinks.versioned import read_published
 from cardloom.sources.archives import CARD_MEMBER
 from cardloom.sources.csv_files import only_csv
 from cardloom.sources.tables import on_day, read_table
@@ -31,7 +32,8 @@ def history_rows(data_dir):
 
 
 def test_columns_are_kept_in_source_order_and_conformed_by_name(spark):
-    rows = frame(spark, "name string, `a.b` string, id string, Artist string", [("A", "", "7", "B")])
+    schema = "name string, `a.b` string, id string, Artist string"
+    rows = frame(spark, schema, [("A", "", "7", "B")])
     kept = cleanse.keep_columns(rows)
     assert kept.columns == ["name", "id"]
     conformed = cleanse.conform_schema(cleanse.cleanse(rows), WAREHOUSE_CARD)
@@ -74,8 +76,8 @@ def test_a_stopped_backfill_loads_only_the_remaining_days(spark, awkward_dir, tm
 
     def files_of(days):
         asked.append(days)
-        stop = F.raise_error("stop") if len(asked) == 2 else F.col("content")
-        return files.where(F.col("snapshot_date").isin(*days)).withColumn("content", stop.cast("binary"))
+        content = F.raise_error("stop").cast("binary") if len(asked) == 2 else F.col("content")
+        return files.where(F.col("snapshot_date").isin(*days)).withColumn("content", content)
 
     def load(**options):
         history = loading.history_table(spark, str(tmp_path))
@@ -96,17 +98,30 @@ def test_rejected_files_are_reported_and_older_runs_vanish(spark, awkward_dir, t
     for day in awkward.DAYS[:2]:
         loading.load_lines(on_day(lines, day), day, str(tmp_path), table)
     assert_rows(table_scan(spark, table).select("partition_day").distinct(), [(29,)])
-    rejected = spark.read.parquet(f"{tmp_path}/headers").where("NOT accepted")
+    rejected = read_published(spark, f"{tmp_path}/headers").where("NOT accepted")
     assert_rows(rejected.select("export_id"), [(2,), (3,), (4,)])
     assert list(tmp_path.glob("final/2024/02/28/*.parquet"))
 
 
 def test_daily_refresh(spark, data_dir):
     day, cards = expected.latest_archive_cards(stored_rows(data_dir, "card_archives"))
-    wanted = [expected.warehouse_row(c, day) | {"served": expected.under_cap(c["id"])} for c in cards]
+    wanted = [
+        expected.warehouse_row(card, day) | {"served": expected.under_cap(card["id"])}
+        for card in cards
+    ]
     assert_rows(refresh.daily_refresh(spark, data_dir), wanted)
 
 
+def test_rebuild_from_archives(spark, data_dir):
+    downloads = {(a["snapshot_date"], a["content"]) for a in stored_rows(data_dir, "card_archives")}
+    wanted = [
+        expected.warehouse_row(card, day)
+        for day, content in downloads
+        for card in expected.csv_cards(expected.card_file(content) or b"")
+    ]
+    assert_rows(refresh.rebuild_from_archives(spark, data_dir), wanted)
+
+
 class TestRepeatedRefresh:
     @pytest.fixture
     def run(self, spark, tmp_path):
@@ -128,6 +143,12 @@ class TestRepeatedRefresh:
         assert run(NEXT_DAY, ["2", "1001"], keep_history=True) == [["1", "1001", "2"], ["2"]]
         assert run(NEXT_DAY, ["2", "1001"], cap=None) == [["1001", "2"], ["1001", "2"]]
 
+    def test_a_day_without_cards_leaves_the_tables_alone(self, run):
+        run(DAY, ["1"])
+        with pytest.raises(ValueError, match="no card has landed"):
+            run(NEXT_DAY, [])
+        assert run(NEXT_DAY, ["2"], keep_history=True) == [["1", "2"], ["2"]]
+
     @pytest.mark.parametrize("step", ["sinks.catalog.partition_register", "sinks.database._copy"])
     def test_a_stop_is_mended_by_running_again(self, run, monkeypatch, step):
         def stop(*arguments):
@@ -147,7 +168,8 @@ def test_the_command_line_runs_the_jobs(spark, awkward_dir, tmp_path, capsys):
         f"refresh --run-date 2024-01-05 --archives {tmp_path}/*.tar.gz --raw-root {raw} "
         f"--warehouse-root {tmp_path}/warehouse --warehouse-table {table}",
         f"cleanse --year 2024 --month 01 --day 05 --source-dir {raw} --target-dir {tmp_path}/final",
-        f"backfill --first 2024-01-04 --last 2024-01-06 --raw-root {raw} --history-root {tmp_path}/h",
+        f"backfill --first 2024-01-04 --last 2024-01-06 --raw-root {raw} "
+        f"--history-root {tmp_path}/h",
         f"query snapshot_gate --data-dir {awkward_dir} --output {tmp_path}/gate",
         "list",
     ]
