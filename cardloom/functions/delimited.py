@@ -1,8 +1,8 @@
 """Records and fields of delimited text that is held in a column rather than in files.
 
 Spark's CSV reader applies one header to all files, rewrites line breaks inside quotes and hides
-how many fields a record had. These expressions do none of that, and they stay in the JVM. Every
-quantifier is possessive, so matching takes linear time and constant stack at any length.
+how many fields a record had. These expressions do none of that, and they stay in the JVM. Groups
+repeat possessively, so matching takes linear time and constant stack at any length.
 """
 
 import re
@@ -10,10 +10,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A doubled quote ends one quoted run and begins the next.
+_QUOTED = r'(?:"[^"]*")++'
 # Quotes count only at the start of a field, so a stray one cannot swallow the lines after it.
-_QUOTED = r'(?:"[^"]*+")*+'
-_FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?:\A\uFEFF)?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD_BODY = rf'(?:{_QUOTED})?+(?:[^"\r\n]+|(?<=,){_QUOTED}|"|\r(?!\n))*+'
+_RECORD = rf"(?:\A\ufeff)?+(?!\r?\n|\z)({_RECORD_BODY})"
 
 
 def decode_utf8(content: Column) -> Column:
@@ -34,7 +35,7 @@ def first_record(text: Column) -> Column:
 def raw_fields(record: Column, sep: str = ",") -> Column:
     """The fields of one record as they are written, quotes included."""
     separator = re.escape(sep)
-    pattern = rf"({_QUOTED}[^{separator}]*+){separator}"
+    pattern = rf"({_QUOTED}[^{separator}]*|[^{separator}]*){separator}"
     return F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(pattern), 1)
 
 
@@ -45,8 +46,6 @@ def split_fields(record: Column, sep: str = ",", null_marker: str = "") -> Colum
 
 def _field_value(field: Column, null_marker: str) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin(null_marker, f'"{null_marker}"'), None)
-        .when(field.startswith('"') & field.endswith('"'), inner)
-        .otherwise(field)
-    )
+    unquoted = F.when(field.endswith('"'), inner).otherwise(field)
+    quoted_value = F.when(field != f'"{null_marker}"', unquoted)
+    return F.when(field.startswith('"'), quoted_value).when(field != null_marker, field)

@@ -30,7 +30,8 @@ _STORED_REPLACEMENT = "\xef\xbf\xbd"
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that holds all values, and whether it drops zeros."""
-    records = csv_files.csv_records(files.select("file_id", "content"), with_header_row=True)
+    headed = files.withColumn("header", csv_files.csv_header(F.col("content")))
+    records = csv_files.csv_records(headed, with_header_row=True)
     cells = records.select(
         "file_id", "fields", F.posexplode_outer("header").alias("index", "column_name")
     ).where(F.col("index").isNotNull())

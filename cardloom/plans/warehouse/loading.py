@@ -30,7 +30,12 @@ EXPECTED_HEADER = SEPARATOR.join(CARD_FIELDS)
 
 
 def expose_day(
-    cards: DataFrame, run_date: date, root: str, table: str, keep_history: bool = False
+    cards: DataFrame,
+    run_date: date,
+    root: str,
+    table: str,
+    keep_history: bool = False,
+    allow_empty: bool = True,
 ) -> DataFrame:
     """Store a day's typed cards and make them the day's partition of an external table.
 
@@ -40,6 +45,8 @@ def expose_day(
     """
     spark = cards.sparkSession
     folder = files.format_sink(cards, f"{root}/final", run_date)
+    if not allow_empty and spark.read.schema(cards.schema).parquet(folder).isEmpty():
+        raise ValueError(f"there are no cards for {run_date}, so {table} is left as it is")
     if not keep_history:
         catalog.table_drop(spark, table)
     catalog.external_table_create(spark, table, WAREHOUSE_CARD, f"{root}/table")

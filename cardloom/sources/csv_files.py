@@ -25,34 +25,35 @@ def csv_header(content: Column) -> Column:
 
 
 def csv_records(files: DataFrame, with_header_row: bool = False) -> DataFrame:
-    """One row per record, with the file's ``header``, a ``record_no`` from 1 and its ``fields``.
+    """One row per record, with a ``record_no`` from 1 and its ``fields``.
 
     ``with_header_row`` adds a row numbered 0 with null fields for every file, so that files
     without records show up too.
     """
-    passed = [name for name in files.columns if name != "content"]
-    content = F.col("content")
-    records = files.withColumn("header", csv_header(content)).select(
-        *passed,
-        "header",
-        F.posexplode_outer(split_records(decode_utf8(content))).alias("record_no", "record"),
-    )
+    passed = files.drop("content").columns
+    numbered = F.posexplode_outer(split_records(decode_utf8(F.col("content"))))
+    records = files.select(*passed, numbered.alias("record_no", "record"))
     number = F.coalesce("record_no", F.lit(0)).cast("bigint")
     if not with_header_row:
         records = records.where(number > 0)
     fields = F.when(number > 0, split_fields(F.col("record")))
-    return records.select(*passed, "header", number.alias("record_no"), fields.alias("fields"))
+    return records.select(*passed, number.alias("record_no"), fields.alias("fields"))
 
 
 def csv_scan(files: DataFrame, columns: Sequence[str] = CARD_FIELDS) -> DataFrame:
     """The wanted columns of every record as text, bound by their exact names in the header.
 
-    Empty fields, columns that a file lacks and the tail of a short record are null.
+    Empty fields, columns that a file lacks and the tail of a short record are null. Names are
+    looked up once per file. That also keeps the code generated for a record small enough for the
+    JVM to compile, which makes typing it several times faster.
     """
-    records = csv_records(files)
-    header, fields = F.col("header"), F.col("fields")
-    values = [F.get(fields, F.array_position(header, name) - 1).alias(name) for name in columns]
-    return records.select(*records.columns[:-3], "record_no", *values)
+    header, places = F.col("header"), F.col("places")
+    found = F.array(*(F.array_position(header, name) for name in columns))
+    indexes = F.transform(found, lambda position: position.cast("int") - 1)
+    located = files.withColumn("header", csv_header(F.col("content"))).withColumn("places", indexes)
+    values = [F.get("fields", places[index]).alias(name) for index, name in enumerate(columns)]
+    records = csv_records(located.drop("header"))
+    return records.select(*files.drop("content").columns, "record_no", *values)
 
 
 def read_uniform_csv(

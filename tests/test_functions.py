@@ -147,6 +147,11 @@ def test_csv_splits_as_in_python(spark, values):
     assert evaluate(spark, split, values) == [expected.csv_rows(v.encode()) for v in values]
 
 
+def test_a_stray_quote_harms_no_other_record(spark):
+    found = evaluate(spark, delimited.split_records, ['1,6" tall\n2,"a\nb"\n3,"open\n4,x'])
+    assert found == [['1,6" tall', '2,"a\nb"', '3,"open', "4,x"]]
+
+
 def test_very_long_values_do_not_exhaust_the_stack(spark):
     field = '"' + 'a""\n,' * 200_000 + '"'
     fields = evaluate(spark, lambda c: delimited.split_fields(delimited.first_record(c)), [field])

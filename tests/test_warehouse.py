@@ -14,7 +14,7 @@ from cardloom.sinks.catalog import table_scan
 from cardloom.sinks.database import Database, jdbc_scan
 from cardloom.sinks.versioned import read_published
 from cardloom.sources.archives import CARD_MEMBER
-from cardloom.sources.csv_files import only_csv
+from cardloom.sources.csv_files import csv_scan, only_csv
 from cardloom.sources.tables import on_day, read_table
 from cardloom.workspace import unique_name
 from tests import awkward, expected
@@ -48,6 +48,13 @@ def test_cleansing_needs_no_python_and_no_shuffle(spark, awkward_dir):
     assert "EqualTo(snapshot_date" in plan
 
 
+def test_the_code_for_loading_a_record_is_small_enough_to_be_compiled(spark, awkward_dir, capsys):
+    cleanse.to_serving(csv_scan(read_table(spark, awkward_dir, "raw_files"))).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)
+    # The JVM leaves longer methods to its interpreter.
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_cleaner_skips_columns_that_are_absent(spark):
     rows = frame(spark, "a string, b string", [("x", "y"), ("X", None)])
     cleaned = cleansing.apply_cleaner(rows, ["a", "absent"], str.upper)
@@ -145,7 +152,7 @@ class TestRepeatedRefresh:
 
     def test_a_day_without_cards_leaves_the_tables_alone(self, run):
         run(DAY, ["1"])
-        with pytest.raises(ValueError, match="no card has landed"):
+        with pytest.raises(ValueError, match="no cards for 2024-01-06"):
             run(NEXT_DAY, [])
         assert run(NEXT_DAY, ["2"], keep_history=True) == [["1", "2"], ["2"]]
 
