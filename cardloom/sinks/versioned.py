@@ -65,9 +65,9 @@ class VersionedTable:
     def notes(self) -> dict:
         return self.version.notes
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows, or those of the given partitions without listing any others."""
-        folders = self.version.folders
+    def read(self, partitions: Iterable | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the newest. Other partitions are not even listed."""
+        folders = (version or self.version).folders
         if partitions is not None:
             wanted = self._partition_paths(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]

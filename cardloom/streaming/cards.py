@@ -25,8 +25,6 @@ from cardloom.sources.tables import on_day, snapshot_days
 from cardloom.streaming.runner import catch_up, for_each_batch, has_batch, replay_table
 from cardloom.workspace import materialize, scratch_folder
 
-CURRENT_FIELDS = ("id", "row_id", "snapshot_date", *DETAIL_FIELDS)
-
 
 def cleanse_arrivals(files: DataFrame, root: str) -> DataStreamWriter:
     """Append the typed records of arriving CSV files to ``root/cards``, partitioned by day.
@@ -84,30 +82,43 @@ def refresh_on_arrival(downloads: DataFrame, root: str) -> DataStreamWriter:
 
 
 def current_card_table(spark: SparkSession, root: str) -> VersionedTable:
-    details = "".join(f"{name} string, " for name in DETAIL_FIELDS)
-    schema = f"id string, row_id bigint, snapshot_date date, {details}bucket int"
-    return VersionedTable(spark, f"{root}/cards", schema, ["bucket"])
+    details = ", ".join(f"{name} string" for name in DETAIL_FIELDS)
+    schema = f"id string, row_id bigint, snapshot_date date, {details}"
+    return VersionedTable(spark, f"{root}/cards", schema)
+
+
+def _newest_per_id(records: DataFrame) -> DataFrame:
+    return latest(records, ["id"], ["snapshot_date", "row_id"])
 
 
-def keep_latest(records: DataFrame, root: str, buckets: int = 8) -> DataStreamWriter:
+def keep_latest(records: DataFrame, root: str, merge_share: float = 0.25) -> DataStreamWriter:
     """Upsert each id's newest record: that of the latest snapshot, however late the others arrive.
 
-    The table is cut into hash ``buckets`` of ids, and a batch rewrites those that it touches. More
-    buckets suit smaller batches. Their number is fixed by the first write.
+    Merging every small batch would rewrite a large table again and again. Batches are therefore
+    appended until the pending records reach ``merge_share`` of the table, and merged then, which
+    keeps the writing in proportion to what arrives. ``current_cards`` is exact at any time.
     """
     table = current_card_table(records.sparkSession, root)
-    buckets = table.notes.get("buckets", buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = [row.bucket for row in batch.select("bucket").distinct().collect()]
-        if touched and not has_batch(table, batch_id):
-            known = batch.unionByName(table.read(touched))
-            winners = latest(known, ["id"], ["snapshot_date", "row_id"])
-            table.overwrite_partitions(winners, touched, {"batch": batch_id, "buckets": buckets})
+        if has_batch(table, batch_id):
+            return
+        stored, pending = table.read(), table.notes.get("pending", 0) + batch.count()
+        if pending < merge_share * stored.count():
+            table.append(_newest_per_id(batch), {"batch": batch_id, "pending": pending})
+        else:
+            table.overwrite(_newest_per_id(batch.union(stored)), {"batch": batch_id, "pending": 0})
+
+    cards = cleanse(records.where(F.col("id").isNotNull())).select(*table.schema.names)
+    return for_each_batch(cards, root, apply)
+
 
-    cards = cleanse(records.where(F.col("id").isNotNull())).select(*CURRENT_FIELDS)
-    # The same hash as Spark's shuffle uses, so that a task writes to few buckets.
-    return for_each_batch(cards.withColumn("bucket", F.pmod(F.hash("id"), buckets)), root, apply)
+def current_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One row per id from the table of ``keep_latest``, with any pending records applied."""
+    table = current_card_table(spark, root)
+    version = table.version
+    rows = table.read(version=version)
+    return _newest_per_id(rows) if version.notes.get("pending") else rows
 
 
 def quality_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -151,7 +162,7 @@ def stream_latest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest record of every id after all raw records have been streamed in."""
     root = scratch_folder(spark, "latest")
     catch_up(keep_latest(replay_table(spark, data_dir, "raw_cards"), root))
-    return current_card_table(spark, root).read().drop("bucket")
+    return current_cards(spark, root)
 
 
 def stream_snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs give one result, however their input is cut, ordered and interrupted."""
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -123,6 +124,25 @@ def test_a_newer_day_replaces_and_an_older_one_is_ignored(spark, tmp_path):
     assert_rows(set_aside.select("archive_id", "problem"), [(4, "unreadable")])
 
 
+def test_small_batches_are_appended_until_a_merge_pays(spark, tmp_path):
+    inbox, root = Inbox(spark, tmp_path / "in", "raw_cards"), str(tmp_path)
+    table, (older, newer) = cards.current_card_table(spark, root), awkward.DAYS[:2]
+
+    def deliver(ids, day, name):
+        record = {"row_id": inbox.files, "snapshot_date": day, "name": name}
+        inbox.deliver([record | {"id": str(id_)} for id_ in ids])
+        catch_up(cards.keep_latest(inbox.stream, root))
+        return Counter(row.name for row in cards.current_cards(spark, root).collect())
+
+    assert deliver(range(20), newer, "first") == {"first": 20}
+    first_files = set(table.read().inputFiles())
+    assert deliver([0, 20], newer, "second") == {"first": 19, "second": 2}
+    assert deliver([1], older, "late") == {"first": 19, "second": 2}
+    assert first_files < set(table.read().inputFiles())
+    assert deliver([0, 2, 3], newer, "third") == {"first": 17, "second": 1, "third": 3}
+    assert table.read().count() == 21
+
+
 def test_each_late_request_is_set_aside_once(spark, awkward_dir, tmp_path):
     log = stored_rows(awkward_dir, "api_requests")
     inbox = Inbox(spark, tmp_path / "in", "api_requests")
