@@ -3,23 +3,20 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _shifted(day: Column, days: Sequence[date], shifted: dict[date, date]) -> Column:
-    if not shifted:
-        return F.lit(None).cast("date")
-    span = range(days[0].toordinal(), days[-1].toordinal() + 1)
-    by_offset = F.lit([shifted.get(date.fromordinal(ordinal)) for ordinal in span])
-    return F.get(by_offset, F.datediff(day, F.lit(days[0])))
+def with_neighbour_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Add the ``previous_date`` and ``next_date`` of each row's snapshot among the sorted ``days``.
 
-
-def previous_snapshot(day: Column, days: Sequence[date]) -> Column:
-    """Among the sorted ``days``, the one before ``day``; null for the first."""
-    return _shifted(day, days, dict(zip(days[1:], days)))
-
-
-def next_snapshot(day: Column, days: Sequence[date]) -> Column:
-    """Among the sorted ``days``, the one after ``day``; null for the last."""
-    return _shifted(day, days, dict(zip(days, days[1:])))
+    They are null at the ends. The calendar that is broadcast has one row per day.
+    """
+    columns = {
+        "snapshot_date": days,
+        "previous_date": [None, *days][:-1],
+        "next_date": [*days, None][1:],
+    }
+    calendar = pa.table({name: pa.array(dates, pa.date32()) for name, dates in columns.items()})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(calendar)), "snapshot_date")

@@ -48,7 +48,7 @@ def _proposals(sets: DataFrame, orders: int, reach: int, threshold: float) -> Da
 
 
 def most_similar(
-    rows: DataFrame, k: int, threshold: float, orders: int = 24, reach: int = 5
+    rows: DataFrame, k: int, threshold: float, orders: int = 16, reach: int = 5
 ) -> DataFrame:
     """For each ``key`` with a set of ``items``, up to ``k`` others at or above the threshold.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import plain_int
 from cardloom.functions.records import differing_fields
-from cardloom.operators.calendar import next_snapshot, previous_snapshot
+from cardloom.operators.calendar import with_neighbour_days
 from cardloom.operators.ranking import last_word_per_id, top_k
 from cardloom.schema import DETAIL_FIELDS
 from cardloom.sources.tables import read_table, snapshot_days
@@ -19,11 +19,10 @@ PRINTING_FIELDS = ("setCode", "number", "name")
 
 def diff_snapshots(records: DataFrame) -> DataFrame:
     """The ids ``added``, ``removed`` and ``changed`` from each snapshot to the next."""
-    day, days = F.col("snapshot_date"), snapshot_days(records)
-    previous, following = previous_snapshot(day, days), next_snapshot(day, days)
+    day, previous, following = map(F.col, ("snapshot_date", "previous_date", "next_date"))
     by_day = Window.partitionBy("id").orderBy(day)
     cards = last_word_per_id(records).select("id", day, F.struct(*DETAIL_FIELDS).alias("card"))
-    neighbours = cards.withColumns(
+    neighbours = with_neighbour_days(cards, snapshot_days(records)).withColumns(
         {
             "before": F.when(F.lag(day).over(by_day) == previous, F.lag("card").over(by_day)),
             "stays": F.lead(day).over(by_day).eqNullSafe(following),
@@ -51,11 +50,12 @@ def greatest_rank_moves(records: DataFrame, k: int = 20) -> DataFrame:
     """Per day, the ``k`` names whose rank rose most, and the ``k`` whose rank fell most."""
     day, gain = F.col("snapshot_date"), F.col("gain")
     by_day = Window.partitionBy("name").orderBy(day)
-    consecutive = F.lag(day).over(by_day) == previous_snapshot(day, snapshot_days(records))
+    consecutive = F.lag(day).over(by_day) == F.col("previous_date")
     moves = (
         records.where(F.col("name").isNotNull())
         .groupBy("name", day)
         .agg(F.min(plain_int(F.col("edhrecRank"))).alias("current_rank"))
+        .transform(with_neighbour_days, snapshot_days(records))
         .withColumn("previous_rank", F.when(consecutive, F.lag("current_rank").over(by_day)))
         .withColumn("gain", F.col("previous_rank") - F.col("current_rank"))
         .where(gain != 0)

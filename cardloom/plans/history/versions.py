@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardloom.operators.calendar import next_snapshot, previous_snapshot
+from cardloom.operators.calendar import with_neighbour_days
 from cardloom.operators.ranking import last_word_per_id
 from cardloom.schema import DETAIL_FIELDS
 from cardloom.sinks.versioned import VersionedTable
@@ -42,16 +42,15 @@ def rebuild_history(records: DataFrame, table: VersionedTable) -> None:
     """Replace the history with the one that these snapshots give."""
     day, days = F.col("snapshot_date"), snapshot_days(records)
     by_day = Window.partitionBy("id").orderBy(day)
-    continues = (F.lag(day).over(by_day) == previous_snapshot(day, days)) & (
-        F.lag("card").over(by_day) == F.col("card")
-    )
+    follows = F.lag(day).over(by_day) == F.col("previous_date")
+    continues = follows & (F.lag("card").over(by_day) == F.col("card"))
+    valid_to = F.max_by("next_date", day).over(Window.partitionBy("id", "version"))
     versions = (
-        _cards(records)
+        with_neighbour_days(_cards(records), days)
         .withColumn("starts", F.when(continues, 0).otherwise(1))
         .withColumn("version", F.sum("starts").over(by_day).cast("int"))
-        .withColumn("last_day", F.max(day).over(Window.partitionBy("id", "version")))
+        .withColumns({"valid_from": day, "valid_to": valid_to})
         .where(F.col("starts") == 1)
-        .withColumns({"valid_from": day, "valid_to": next_snapshot(F.col("last_day"), days)})
     )
     table.overwrite(_as_stored(versions), {"days": [known.isoformat() for known in days]})
 

@@ -11,7 +11,7 @@ from cardloom.functions.lists import is_broken_list
 from cardloom.functions.numbers import is_numeric, lenient_integer
 from cardloom.functions.records import fingerprint, labels_that_apply
 from cardloom.functions.text import any_damaged
-from cardloom.operators.calendar import previous_snapshot
+from cardloom.operators.calendar import with_neighbour_days
 from cardloom.operators.cleanse import stamp_day
 from cardloom.schema import CARD_FIELDS, INTEGER_FIELDS, LIST_FIELDS, PARTITION_FIELDS
 from cardloom.sinks.versioned import VersionedTable
@@ -64,20 +64,19 @@ def load_validated(records: DataFrame, root: str) -> tuple[DataFrame, DataFrame]
 
 def gate_snapshots(records: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
     """Per day, whether it keeps enough of the previous snapshot's ids to replace that snapshot."""
-    day, days = F.col("snapshot_date"), snapshot_days(records)
-    previous = previous_snapshot(day, days)
+    day, previous = F.col("snapshot_date"), F.col("previous_date")
     seen_before = F.lag(day).over(Window.partitionBy("id").orderBy(day))
     totals = (
         records.groupBy(day, "id")
         .count()
+        .transform(with_neighbour_days, snapshot_days(records))
         .withColumn("kept", F.col("id").isNotNull() & (seen_before == previous))
-        .groupBy(day)
+        .groupBy(day, previous)
         .agg(
             F.sum("count").alias("records"),
             F.count("id").alias("ids"),
             F.count_if("kept").alias("kept_ids"),
         )
-        .withColumn("previous_date", previous)
     )
     earlier = totals.select(day.alias("previous_date"), F.col("ids").alias("previous_ids"))
     share = F.try_divide("kept_ids", "previous_ids")
@@ -86,7 +85,7 @@ def gate_snapshots(records: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) -
         "records",
         "ids",
         "previous_date",
-        F.when(F.col("previous_date").isNotNull(), F.col("kept_ids")).alias("kept_ids"),
+        F.when(previous.isNotNull(), F.col("kept_ids")).alias("kept_ids"),
         share.alias("kept_share"),
         ((F.col("ids") > 0) & (share.isNull() | (share >= min_kept_share))).alias("passed"),
     )
@@ -143,7 +142,7 @@ def integer_losses(records: DataFrame) -> DataFrame:
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record, loaded or quarantined, with the reasons."""
-    records = read_table(spark, data_dir, "raw_cards")
+    records = read_table(spark, data_dir, "raw_cards", spread=True)
     valid, quarantined = load_validated(records, scratch_folder(spark, "validated"))
     outcome = quarantined.select("row_id", "snapshot_date", F.lit(False).alias("valid"), "reasons")
     return outcome.union(valid.select("row_id", "snapshot_date", F.lit(True), F.array()))

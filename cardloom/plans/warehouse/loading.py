@@ -1,6 +1,6 @@
 """Warehouse tables: the latest run alone, or a history with one partition per day."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from datetime import date, timedelta
 from itertools import batched
 
@@ -101,16 +101,19 @@ def load_days(
     last: date,
     days_per_commit: int = 7,
     reload: bool = False,
+    delivered: Container[date] | None = None,
 ) -> list[date]:
     """Load the days from ``first`` to ``last`` into the history, and return those it loaded.
 
     ``files_of`` gives the CSV files of some days, as ``sources.raw_zone.scan_raw_files`` does. A
     group of days becomes visible and is recorded as finished in one step. Finished days are
-    skipped unless ``reload`` is set, and then replaced.
+    skipped unless ``reload`` is set, and then replaced. Where it is known on which days files were
+    ``delivered``, the others are left for a later run.
     """
     finished = set(history.notes.get("finished_days", ()))
     span = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-    pending = [day for day in span if reload or day.isoformat() not in finished]
+    wanted = (day for day in span if delivered is None or day in delivered)
+    pending = [day for day in wanted if reload or day.isoformat() not in finished]
     for days in batched(pending, days_per_commit):
         cards = to_dated_warehouse(csv_scan(files_of(days).select("snapshot_date", "content")))
         finished.update(day.isoformat() for day in days)
@@ -139,7 +142,7 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
         return csv_files.where(F.col("snapshot_date").isin(*days))
 
     if present := snapshot_days(read_table(spark, data_dir, "raw_files")):
-        load_days(files_of, history, present[0], present[-1])
+        load_days(files_of, history, present[0], present[-1], delivered=present)
     return history.read()
 
 

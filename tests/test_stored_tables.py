@@ -39,6 +39,13 @@ def test_merging_day_by_day_equals_a_rebuild(spark, records, tmp_path):
         versions.merge_snapshot(records, date(2024, 3, 1), merged)
 
 
+def test_snapshots_far_apart_are_still_neighbours(spark):
+    days = [date(1900, 1, 1), date(2024, 1, 5), date(9999, 12, 31)]
+    rows = frame(spark, "snapshot_date date, id string", [(day, "1") for day in days])
+    gate = validation.gate_snapshots(rows).select("snapshot_date", "previous_date", "kept_ids")
+    assert_rows(gate, zip(days, [None, *days], [None, 1, 1]))
+
+
 def test_a_second_serving_merge_changes_no_card(spark, awkward_dir, records, tmp_path):
     table = VersionedTable(spark, str(tmp_path), publishing.SERVING_WITH_ACTION)
     table.overwrite(read_table(spark, awkward_dir, "served_cards"))
