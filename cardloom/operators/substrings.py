@@ -4,12 +4,12 @@ Testing every term on every text is a cross join, and an index of short pieces s
 term with all texts that share a common piece. Here a term is anchored by its opening piece, whose
 width is a power of two. Each text offers its pieces of those widths, learns from the anchors which
 term lengths can start there, and cuts exactly those substrings to join with the terms. No text is
-ever paired with a term that it does not contain, so the work is linear in input plus output.
+paired with a term that merely resembles it, so the rows are linear in input plus output.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import BROADCAST_BYTES, fits_broadcast, salted_join
@@ -18,9 +18,48 @@ from cardloom.workspace import materialize
 
 ANCHOR_WIDTHS = (0, 1, 2, 4, 8, 16, 32)
 
+# Finding a character in UTF-8 means scanning up to it, so pieces are cut from overlapping sections.
+SECTION = 256
+OVERLAP = 2 * max(ANCHOR_WIDTHS)
 
-def _widths_up_to(length: Column) -> Column:
-    return F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda width: width <= length)
+
+def _anchors(needles: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each opening ``_piece``, with the ``_lengths`` of the needles that open with it."""
+    length = F.length("needle")
+    width = F.array_max(F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda width: width <= length))
+    piece = F.left("needle", width).alias("_piece")
+    return needles.groupBy(*on, piece).agg(F.collect_set(length).alias("_lengths"))
+
+
+def _pieces(texts: DataFrame) -> DataFrame:
+    """Every ``_piece`` of an anchor's width, with its ``_section`` and its ``_start`` in that."""
+    haystack, offset, width = F.col("haystack"), F.col("_offset"), F.col("_width")
+    sections = (
+        texts.withColumn("_size", F.length(haystack))
+        .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_size", F.lit(SECTION))))
+        .withColumn("_section", haystack.substr(offset + 1, F.lit(SECTION + OVERLAP)))
+        .repartition(shuffle_partitions(texts.sparkSession))
+    )
+    starts = F.least(F.col("_size") - offset - width + 1, F.when(width == 0, 1).otherwise(SECTION))
+    return (
+        sections.withColumn("_width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
+        .where(starts > 0)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), starts)))
+        .withColumn("_piece", F.substr("_section", "_start", width))
+    )
+
+
+def _candidates(anchored: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Per piece and length that may start there, the place ``_at`` and the text's ``_hash``."""
+    length, at = F.col("_length"), F.col("_offset") + F.col("_start")
+    substring = F.when(length <= OVERLAP, F.substr("_section", "_start", length)).otherwise(
+        F.substr("haystack", at, length)
+    )
+    return (
+        anchored.withColumn("_length", F.explode("_lengths"))
+        .where(at + length - 1 <= F.col("_size"))
+        .select(*kept, at.alias("_at"), length, F.xxhash64(substring).alias("_hash"))
+    )
 
 
 def substring_join(
@@ -31,45 +70,27 @@ def substring_join(
 ) -> DataFrame:
     """Each row of ``texts`` with each distinct row of ``terms`` whose needle it contains.
 
-    The texts are in a column ``haystack`` and the terms in a column ``needle``.
-
-    Both sides must agree in the ``on`` columns. The match is literal, a pair appears once however
-    often the needle occurs, the empty needle is in every text, and nulls match nothing. The
-    needles are broadcast if they measure at most ``broadcast_bytes``, and shuffled otherwise.
+    The texts are in a column ``haystack`` and the terms in a column ``needle``, and both sides must
+    agree in the ``on`` columns. The match is literal, a pair appears once however often the needle
+    occurs, the empty needle is in every text, and nulls match nothing. The needles are broadcast
+    if they measure at most ``broadcast_bytes``, and shuffled otherwise.
     """
-    needle, haystack = F.col("needle"), F.col("haystack")
+    needle = F.col("needle")
     needles = materialize(terms.where(needle.isNotNull()).distinct(), "needles")
     fits = fits_broadcast(needles, broadcast_bytes)
 
-    def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    def look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
         if fits:
-            return rows.join(F.broadcast(table), [*on, key])
+            return rows.join(F.broadcast(table), [*on, *keys])
         # The hint keeps Spark from broadcasting the exploded side, whose size it underestimates.
-        return salted_join(rows, table.hint("merge"), [*on, key])
-
-    anchor = needle.substr(F.lit(1), F.array_max(_widths_up_to(F.length(needle))))
-    anchors = needles.groupBy(*on, anchor.alias("_piece")).agg(
-        F.collect_set(F.length(needle)).alias("_lengths")
-    )
+        return salted_join(rows, table.hint("merge"), [*on, *keys])
 
-    start, width, length = F.col("_start"), F.col("_width"), F.col("_length")
-    last_start = F.when(width == 0, 1).otherwise(F.length(haystack) - width + 1)
-    pieces = (
-        texts.where(haystack.isNotNull())
-        .repartition(shuffle_partitions(texts.sparkSession))
-        .withColumn("_width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
-        .where(width <= F.length(haystack))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(*texts.columns, "_start", haystack.substr(start, width).alias("_piece"))
-    )
-    candidates = (
-        look_up(pieces, anchors, "_piece")
-        .withColumn("_length", F.explode("_lengths"))
-        .where(start + length - 1 <= F.length(haystack))
-        .withColumn("needle", haystack.substr(start, length))
-        .where(F.position(needle, haystack) == start)
-        .select(*texts.columns, "needle")
-    )
+    anchored = look_up(_pieces(texts), _anchors(needles, on), "_piece")
+    candidates = _candidates(anchored, texts.columns)
     if not fits:
         candidates = materialize(candidates, "substrings")
-    return look_up(candidates, needles, "needle")
+    hashed = needles.withColumns({"_length": F.length(needle), "_hash": F.xxhash64(needle)})
+    # Only a needle's first occurrence counts. The same test rules out a collision of hashes.
+    is_first = F.position(needle, "haystack") == F.col("_at")
+    matches = look_up(candidates, hashed, "_length", "_hash").where(is_first)
+    return matches.select(*texts.columns, *needles.drop(*on).columns)
