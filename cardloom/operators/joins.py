@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from cardloom.functions.dates import MICROS_PER_SECOND
 from cardloom.functions.numbers import floor_divide
 from cardloom.session import shuffle_partitions
+from cardloom.workspace import materialize
 
 # Fewer rows than this are no burden for a single task, whatever their share.
-MIN_HOT_ROWS = 100_000
+MIN_HOT_ROWS = 10_000
 BUCKETS_PER_TASK = 16
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -59,6 +60,23 @@ def salted_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def measured_join(
+    many: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    limit: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Join with a computed table that is usually small: broadcast if it proves so, else salted.
+
+    Spark alone learns such a table's size only after it has begun to shuffle ``many``.
+    """
+    table = materialize(table, "lookup")
+    if fits_broadcast(table, limit):
+        return many.join(F.broadcast(table), list(on), how)
+    return salted_join(many, table, on, how)
+
+
 def as_of_join(
     requests: DataFrame,
     versions: DataFrame,

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import floor_divide
-from cardloom.operators.joins import salted_join
+from cardloom.operators.joins import measured_join
 
-# Draws are counted in 2**16 bins per group.
-_BIN_SHIFT = 64 - 16
+# Draws are counted in 2**12 bins per group.
+_BIN_SHIFT = 64 - 12
 
 
 def stratified_sample(rows: DataFrame, by: str, key: str, one_in: int, seed: int) -> DataFrame:
@@ -30,7 +30,7 @@ def stratified_sample(rows: DataFrame, by: str, key: str, one_in: int, seed: int
         .where(F.col("_places").between(1, size))
         .select("_group", F.col("_bin").alias("_last_bin"), "_places", "group_rows")
     )
-    placed = salted_join(drawn, last_bins, ["_group"])
+    placed = measured_join(drawn, last_bins, ["_group"])
     place = F.row_number().over(Window.partitionBy("_group").orderBy("_draw", key))
     contested = (
         placed.where(F.col("_bin") == F.col("_last_bin"))

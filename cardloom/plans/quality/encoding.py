@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions import text
 from cardloom.functions.text import REPLACEMENT_CHARACTER
 from cardloom.operators.joins import salted_join
+from cardloom.operators.ranking import latest
 from cardloom.schema import CARD_FIELDS
 from cardloom.sinks.versioned import publish
 from cardloom.sources.tables import read_table
@@ -36,39 +37,43 @@ def find_damage(records: DataFrame, fields: Sequence[str] = CARD_FIELDS) -> Data
     )
 
 
+def _damaged_places(value: Column) -> Column:
+    marks = F.transform(
+        F.split(value, ""), lambda char, index: F.when(char == REPLACEMENT_CHARACTER, index + 1)
+    )
+    return F.array_compact(marks)
+
+
+def _damage(value: Column, places: Column) -> Column:
+    mark = F.lit(REPLACEMENT_CHARACTER)
+    return F.aggregate(places, value, lambda so_far, place: F.overlay(so_far, mark, place, 1))
+
+
 def find_repairs(records: DataFrame, fields: Sequence[str] = REPAIRED_FIELDS) -> DataFrame:
     """Each damaged value with the latest sound value of the same card that it could have been.
 
     Damaged and sound values are never compared in pairs. A card's sound values are damaged in the
-    same places as its damaged ones, and then joined on equality.
+    same places as its damaged ones of that length, and then joined on equality.
     """
-    value, mark = F.col("value"), F.lit(REPLACEMENT_CHARACTER)
-    damaged = materialize(find_damage(records, fields).select("row_id", "id", "field", "value"))
+    value, key = F.col("value"), ["id", "field", "value"]
+    damaged = materialize(find_damage(records, fields).select("row_id", *key), "damaged")
     shape = ["id", "field", F.length(value).alias("length")]
-    mask = F.regexp_replace(value, f"[^{REPLACEMENT_CHARACTER}]", ".").alias("mask")
-    masks = damaged.select(*shape, mask).distinct()
+    patterns = damaged.select(*shape, _damaged_places(value).alias("places")).distinct()
 
+    affected = salted_join(records, damaged.select("id").distinct(), ["id"], "left_semi")
     sound = (
-        _values(salted_join(records, damaged.select("id").distinct(), ["id"], "left_semi"), fields)
+        _values(affected, fields)
         .where(~text.utf8_check(value))
         .groupBy(F.col("card_id").alias("id"), "field", value)
         .agg(F.max("row_id").alias("donor_row_id"))
         .select(*shape, value.alias("repaired"), "donor_row_id")
     )
-    masked = F.zip_with(
-        F.split("repaired", ""),
-        F.split("mask", ""),
-        lambda own, masking: F.when(masking == mark, mark).otherwise(own),
-    )
     donors = (
-        salted_join(materialize(sound), masks, ["id", "field", "length"])
-        .groupBy("id", "field", F.array_join(masked, "").alias("value"))
-        .agg(
-            F.max_by("repaired", "donor_row_id").alias("repaired"),
-            F.max("donor_row_id").alias("donor_row_id"),
-        )
+        salted_join(materialize(sound, "sound"), patterns, ["id", "field", "length"])
+        .withColumn("value", _damage(F.col("repaired"), F.col("places")))
+        .join(damaged.select(*key).distinct(), key, "left_semi")
     )
-    repairs = salted_join(damaged, donors, ["id", "field", "value"], "left")
+    repairs = salted_join(damaged, latest(donors, key, ["donor_row_id"]), key, "left")
     return repairs.select("row_id", "field", value.alias("damaged"), "repaired", "donor_row_id")
 
 

@@ -132,7 +132,12 @@ def edit_distance(first, second):
 
 
 def within(first, second, edits):
-    return abs(len(first) - len(second)) <= edits and edit_distance(first, second) <= edits
+    """Whether the edit distance is at most ``edits``. The first two tests only save time."""
+    return (
+        abs(len(first) - len(second)) <= edits
+        and len(set(first) - set(second)) <= edits
+        and edit_distance(first, second) <= edits
+    )
 
 
 def groups(nodes, links):
