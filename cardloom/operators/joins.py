@@ -42,6 +42,8 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
     on = list(on)
+    if many.select(*on).dtypes != other.select(*on).dtypes:
+        raise ValueError(f"{on} must have the same types on both sides, or they hash differently")
     tasks = shuffle_partitions(many.sparkSession)
     bucket = F.pmod(F.xxhash64(*on), tasks * BUCKETS_PER_TASK).cast("int")
     sizes = dict(many.groupBy(bucket).count().collect())
