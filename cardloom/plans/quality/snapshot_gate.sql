@@ -6,10 +6,12 @@ WITH days AS (
     FROM (SELECT DISTINCT snapshot_date FROM raw_cards)
 ), sizes AS (
     SELECT snapshot_date, count(*) AS records, count(DISTINCT id) AS ids FROM raw_cards GROUP BY ALL
+), present AS (
+    SELECT DISTINCT snapshot_date, id FROM raw_cards
 ), kept AS (
-    SELECT days.snapshot_date, count(DISTINCT a.id) AS ids
-    FROM days JOIN raw_cards a USING (snapshot_date)
-    JOIN raw_cards b ON b.id = a.id AND b.snapshot_date = previous_date
+    SELECT days.snapshot_date, count(*) AS ids
+    FROM days JOIN present a USING (snapshot_date)
+    JOIN present b ON b.id = a.id AND b.snapshot_date = previous_date
     GROUP BY ALL
 )
 SELECT snapshot_date, today.records, today.ids, previous_date,
