@@ -16,7 +16,7 @@ from cardloom.workspace import materialize
 CONTRACTION_LINKS = 1_000_000
 
 
-def _least_connected(links: pa.Table) -> pa.Table:
+def least_connected(links: pa.Table) -> pa.Table:
     """Link every node to the least one that these links connect it with."""
     ends = pa.chunked_array(links["node"].chunks + links["root"].chunks)
     nodes = pc.unique(ends).sort()
@@ -40,10 +40,10 @@ def _contract(links: DataFrame, chunk_links: int) -> DataFrame:
             chunk.append(batch)
             held += batch.num_rows
             if held >= chunk_links:
-                yield from _least_connected(pa.Table.from_batches(chunk)).to_batches()
+                yield from least_connected(pa.Table.from_batches(chunk)).to_batches()
                 chunk, held = [], 0
         if held:
-            yield from _least_connected(pa.Table.from_batches(chunk)).to_batches()
+            yield from least_connected(pa.Table.from_batches(chunk)).to_batches()
 
     node_type = links.schema["node"].dataType.simpleString()
     return links.mapInArrow(shorten, f"node {node_type}, root {node_type}")

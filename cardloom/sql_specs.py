@@ -6,10 +6,10 @@ views named like the input tables, with no regard for scale, and the tests compa
 
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 
 def sql_spec(query: Callable) -> str | None:
     """The statement that describes a query function, or None if it has none."""
-    spec = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
+    spec = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return spec.read_text(encoding="utf-8") if spec.is_file() else None
