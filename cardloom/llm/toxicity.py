@@ -4,10 +4,14 @@ Toxic text is mostly ordinary text, so dictionaries of what is merely frequent i
 out alike. Training is therefore by contrast. The toxic dictionary gets the words whose stems are
 far commoner in toxic documents, and the ordinary one gets the words of ordinary documents that
 could be mistaken for them. The bytes saved are turned into a probability on all labelled rows.
+
+Words are respelled before they are compressed, so that a match can only run from the start of a
+word. Otherwise the endings that toxic words share with harmless ones would drown the signal.
 """
 
 import math
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import LETTERS_AND_DIGITS, fold, over_texts
+from cardloom.llm.arrays import LETTERS_AND_DIGITS, find_words, fold, over_texts, scramble
 from cardloom.llm.tables import labelled_sample, settled_labels
 from cardloom.operators.joins import measured_join
 from cardloom.operators.ranking import top_k
@@ -27,17 +31,18 @@ MIN_RATIO = 25
 THRESHOLD = 0.3
 
 WINDOW_BYTES = 256
-_OVERLAP_BYTES = 12
+_OVERLAP_BYTES = 16
 _WINDOWS_COUNTED = 3
-_MAX_SAVING = 40
+_MAX_SAVING = 60
 
-# With this mark before each word, the shortest match is the first four bytes of a word.
-_WORD_START = b"^^^"
+_MIN_MATCH = 6
+_LETTER_CODES = bytes(np.argsort(scramble(np.arange(256, dtype=np.uint64))).tolist())
+_NO_LETTERS = bytes(b for b in range(256) if LETTERS_AND_DIGITS[b] == 32)
 _STEM_BYTES = range(4, 13)
 _MAX_WORD_BYTES = 40
 _LOOK_ALIKES = 100
 # A stem counts when its toxic uses would be this improbable by chance, in nats.
-_SURPRISE = 11
+_SURPRISE = 10
 # Zstandard stores a block as it is unless it shrinks by some bytes; this tail makes sure it does.
 _PADDING = b"\x03" * 32
 
@@ -47,10 +52,26 @@ def _words(texts: pa.Array) -> list[list[bytes]]:
     return [text.translate(LETTERS_AND_DIGITS).split() for text in encoded]
 
 
+def _respelled(texts: pa.Array) -> list[bytes]:
+    """Each letter as a running sum from the start of its word, and each word ended by its hash."""
+    words = find_words(fold(texts), LETTERS_AND_DIGITS)
+    lengths = words.ends - words.starts
+    codes = np.frombuffer(words.data.tobytes().translate(_LETTER_CODES, _NO_LETTERS), np.uint8)
+    sums, firsts = np.cumsum(codes, dtype=np.uint8), np.cumsum(lengths) - lengths
+    sums -= np.repeat(sums[firsts] - codes[firsts], lengths)
+    parts = np.column_stack([lengths, np.full_like(lengths, 8)]).ravel()
+    is_letter = np.repeat(np.resize([True, False], len(parts)), parts)
+    spelled = np.empty(len(is_letter), np.uint8)
+    spelled[is_letter], spelled[~is_letter] = sums, words.hashes.astype("<u8").view(np.uint8)
+    first_words = np.searchsorted(words.text, np.arange(len(texts) + 1))
+    bounds = np.concatenate([[0], np.cumsum(lengths + 8)])[first_words]
+    return [spelled[begin:end].tobytes() for begin, end in pairwise(bounds)]
+
+
 def _dictionary(words: list[bytes]) -> bytes:
     """Raw dictionary content. No match can run from one entry into the next."""
     margin = b"\x02" * 16
-    return margin + b"".join(_WORD_START + word + b" \x01" for word in words) + margin
+    return margin + b"\x01".join(_respelled(pa.array(words, pa.string()))) + margin
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -58,7 +79,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_FAST,
         target_length=1,
-        min_match=len(_WORD_START) + _STEM_BYTES[0],
+        min_match=_MIN_MATCH,
         hash_log=17,
         window_log=18,
         write_content_size=False,
@@ -80,11 +101,10 @@ class ToxicityModel:
         """What the toxic dictionary saves over the ordinary one in each text's best few windows."""
         toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
         saved = []
-        for words in _words(texts):
-            marked = _WORD_START + (b" " + _WORD_START).join(words) + b" "
+        for text in _respelled(texts):
             windows = (
-                marked[begin : begin + WINDOW_BYTES + _OVERLAP_BYTES] + _PADDING
-                for begin in range(0, len(marked), WINDOW_BYTES)
+                text[begin : begin + WINDOW_BYTES + _OVERLAP_BYTES] + _PADDING
+                for begin in range(0, len(text), WINDOW_BYTES)
             )
             margins = sorted(len(ordinary(window)) - len(toxic(window)) for window in windows)
             # A single byte may come from the cost of an offset alone.
