@@ -21,7 +21,7 @@ def prose(rng: random.Random, words: int) -> str:
 
 def odd_documents(first_id: int = 9000) -> list[tuple]:
     """Null, empty, blank and very long texts, repeated rows and ids, and null ids."""
-    rng = random.Random(1)
+    rng = random.Random("odd documents")
     twice = prose(rng, 30)
     texts = [None, "", " \t\n\x0b", "one", "Two  WORDS", "ÉÀ ß 😀 x\r\n", prose(rng, 250_000)]
     rows = [(first_id + n, text, None, None) for n, text in enumerate(texts)]
