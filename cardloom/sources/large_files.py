@@ -1,16 +1,20 @@
 """Reading one large multiline CSV file with many tasks.
 
 Spark gives such a file to a single task, because a line break in the middle of it may or may not
-lie inside quotes. That depends only on whether the number of quotes before it is odd. So a first
-pass looks at fixed byte ranges in parallel and notes where a record would end in either case, and
-a running sum of the ranges' quotes picks the right one. Only these notes are shuffled. The method
-needs balanced quotes: a stray one in an unquoted field misplaces the cuts after it.
+lie inside quotes. A first pass looks at ranges of whole lines in parallel and notes where a record
+would end in either case, and a running sum over these notes picks the right one.
+
+The quotes mean what they do in ``functions.delimited``, so the records are the same however a file
+is cut. An even run of quotes changes nothing. An odd run at the start of a field opens or closes
+quoting, and an odd run anywhere else leaves it closed, whether it ends a field or is a stray.
 """
 
 import codecs
+import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,29 +23,64 @@ from cardloom.session import shuffle_partitions
 from cardloom.sources.content import map_content
 
 PIECE_BYTES = 16 * 1024 * 1024
+_LOOK_AHEAD = 64 * 1024
+_HEADER = re.compile(
+    rb'(?:\xef\xbb\xbf)?+(?:\r?\n)*+(?:(?:"[^"]*+")++|(?!"))'
+    rb'(?:[^"\n]++|(?<=,)(?:"[^"]*+")++|(?<!,)")*+\n'
+)
 
 
-def _read(path: str, *ranges: tuple[int, int]) -> bytes:
+def _open(path: str) -> pa.NativeFile:
     filesystem, location = storage.connect_in_task(path)
-    with filesystem.open_input_file(location) as file:
-        return b"".join(file.read_at(end - start, start) for start, end in ranges)
+    return filesystem.open_input_file(location)
+
+
+def _line_start(file: pa.NativeFile, place: int) -> int:
+    """The first place from ``place`` on at which a line begins, or the end of the file."""
+    while 0 < place < file.size():
+        if (found := file.read_at(_LOOK_AHEAD, place - 1).find(b"\n")) >= 0:
+            return place + found
+        place += _LOOK_AHEAD
+    return min(place, file.size())
 
 
 def _note_line_ends(row: dict) -> Iterator[dict]:
-    data = _read(row["path"], (row["start"], row["end"]))
-    octets = np.frombuffer(data, np.uint8)
-    quotes, line_ends = (np.flatnonzero(octets == ord(mark)) for mark in '"\n')
+    """Whether a range ``closes`` quoting, how often it ``toggles`` after that, and its cuts."""
+    with _open(row["path"]) as file:
+        start, end = (_line_start(file, row[name]) for name in ("start", "end"))
+        data = file.read_at(end - start, start)
     if row["start"] == 0:
-        before_header = len(data) - len(data.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n"))
-        line_ends = line_ends[line_ends >= before_header]
-    after_odd = np.searchsorted(quotes, line_ends) % 2 == 1
-    cuts = {"cut_if_even": line_ends[~after_odd], "cut_if_odd": line_ends[after_odd]}
-    first_cuts = {name: row["start"] + int(at[0]) + 1 for name, at in cuts.items() if len(at)}
-    yield {"quotes": len(quotes), **first_cuts}
+        data = data.removeprefix(codecs.BOM_UTF8)
+    octets = np.frombuffer(b"\n" + data, np.uint8)
+    runs, run_ends = np.flatnonzero(np.diff(octets == ord('"'), append=False)).reshape(-1, 2).T
+    odd = runs[(run_ends - runs) % 2 == 1]
+    closing = ~np.isin(octets[odd], list(b",\n"))
+    # The odd runs before each line end, and how many of them came before the last that closes.
+    line_ends = np.flatnonzero(octets[1:] == ord("\n"))
+    passed = np.searchsorted(odd, line_ends)
+    closed_at = np.maximum.accumulate(np.r_[0, closing * np.arange(1, len(odd) + 1)])
+    is_quoted, is_settled = (passed - closed_at[passed]) % 2 == 1, closed_at[passed] > 0
+    notes = {"closes": int(closing.any()), "toggles": len(odd) - int(closed_at[-1])}
+    for name, inside in (("cut_if_outside", is_quoted), ("cut_if_inside", is_quoted == is_settled)):
+        if len(cuts := line_ends[~inside]):
+            notes[name] = end - len(data) + int(cuts[0]) + 1
+    yield notes
 
 
 def _read_piece(row: dict) -> Iterator[dict]:
-    yield {"content": _read(row["path"], (0, row["header_end"]), (row["start"], row["end"]))}
+    with _open(row["path"]) as file:
+        body = file.read_at(row["end"] - row["start"], row["start"])
+        header = _header(file)
+    # Blank lines before the header may fill whole pieces, which then need no copy of it.
+    yield {"content": header + body if row["start"] >= len(header) else body}
+
+
+def _header(file: pa.NativeFile) -> bytes:
+    """The file up to the end of its first record."""
+    size = _LOOK_AHEAD
+    while not (found := _HEADER.match(data := file.read_at(size, 0))) and len(data) == size:
+        size *= 2
+    return found[0] if found else b""
 
 
 def read_in_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -51,27 +90,24 @@ def read_in_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFram
     """
     tasks, start = shuffle_partitions(files.sparkSession), F.col("start")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))
-    ranges = files.withColumn("start", F.explode(starts)).withColumn(
-        "end", F.least(start + piece_bytes, "length")
-    )
+    ranges = files.withColumn("start", F.explode(starts)).withColumn("end", start + piece_bytes)
     notes = map_content(
         ranges.repartition(tasks),
         _note_line_ends,
-        "quotes bigint, cut_if_even bigint, cut_if_odd bigint",
+        "closes bigint, toggles bigint, cut_if_outside bigint, cut_if_inside bigint",
     )
 
     in_file = Window.partitionBy("path").orderBy("start")
-    quotes_before = F.sum("quotes").over(in_file) - F.col("quotes")
-    cut = F.when(quotes_before % 2 == 0, F.col("cut_if_even")).otherwise(F.col("cut_if_odd"))
+    since_closing = Window.partitionBy("path", "closings").orderBy("start")
+    ends_inside = F.sum("toggles").over(since_closing) % 2 == 1
+    cut = F.when(F.lag("ends_inside").over(in_file), F.col("cut_if_inside"))
+    cut = cut.otherwise(F.col("cut_if_outside"))
     pieces = (
-        notes.select("path", "length", cut.alias("start"))
+        notes.withColumn("closings", F.sum("closes").over(in_file))
+        .withColumn("ends_inside", ends_inside)
+        .select("path", "length", F.when(start == 0, start).otherwise(cut).alias("start"))
         .where(start.isNotNull())
-        .select(
-            "path",
-            F.first(start).over(in_file).alias("header_end"),
-            start,
-            F.coalesce(F.lead(start).over(in_file), "length").alias("end"),
-        )
+        .withColumn("end", F.coalesce(F.lead(start).over(in_file), "length"))
     )
     read = map_content(pieces.repartition(tasks), _read_piece, "content binary")
     return read.select("path", "content")
