@@ -1,55 +1,81 @@
-"""Nearest neighbours among sets, by Jaccard similarity.
+"""Nearest neighbours among sets, by Jaccard similarity, with a recall bound at every size.
 
-Where texts share a small vocabulary, the similar pairs alone grow with the square of the data, and
-so would any bucket of them. The search therefore follows Charikar (2002): under a random order of
-the items, sets that agree much tend to sort next to each other. Each of several orders proposes
-the sets nearby, and every proposal gets its exact similarity. The work is linear in the number of
-sets; more orders buy more recall.
+Each of many MinHash bands puts two sets of similarity ``s`` in one bucket with probability ``s`` to
+the power of its depth. Where texts share a small vocabulary the similar pairs alone grow with the
+square of the data, so the search begins with deep bands, whose buckets are small. A set goes on to
+shallower ones only while a better neighbour than those it has could still have been missed, and
+the last depth is shallow enough for the threshold itself. No bucket is ever cut short.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.numbers import floor_divide
 from cardloom.operators.joins import salted_join
-from cardloom.operators.ranking import top_k, with_position
+from cardloom.operators.ranking import top_k
 from cardloom.session import shuffle_partitions
 from cardloom.workspace import materialize
 
-# The sorted sets are compared in stretches of this many, which is all that one window holds.
-STRETCH = 4096
+BANDS = 80
+# The greatest chance that a set misses any one of its best neighbours.
+MISS_RATE = 0.08
 
+_DEPTH_FACTORS = (8, 4, 2, 1)
+_ITEMS_AT_ONCE = 128
 
-def _proposals(sets: DataFrame, orders: int, reach: int, threshold: float) -> DataFrame:
-    """Pairs ``set_id`` and ``other_id``, in both directions, that reach the threshold."""
-    shuffled = F.sort_array(F.transform("items", lambda item: F.xxhash64("order", item)))
-    permuted = (
-        sets.repartition(shuffle_partitions(sets.sparkSession))
-        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .select("order", shuffled.alias("hashes"), "set_id")
-    )
-    numbered, _ = with_position(permuted, ["order", "hashes", "set_id"])
-    position = F.col("position")
-    stretch = Window.partitionBy("order", floor_divide(position, STRETCH)).orderBy(position)
-    following = F.collect_list(F.struct("set_id", "hashes")).over(stretch.rowsBetween(1, reach))
-    shared = F.size(F.array_intersect("hashes", "other.hashes"))
-    similarity = shared / (F.size("hashes") + F.size("other.hashes") - shared)
-    pair = F.col("set_id"), F.col("other.set_id")
-    both_ways = F.array(
-        *(F.struct(a.alias("set_id"), b.alias("other_id")) for a, b in (pair, pair[::-1]))
-    )
-    return (
-        numbered.withColumn("following", following)
-        .withColumn("other", F.explode("following"))
-        .select(F.inline(both_ways), similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .distinct()
-    )
+
+def _buckets(depth: int, bands: int) -> Column:
+    """A set's bucket in each band: a digest of ``depth`` minimum hashes of its ``hashes``."""
+
+    def digests(sets: pa.Array) -> pa.Array:
+        factors = np.random.default_rng(depth).integers(2**32, size=(depth, bands), dtype=np.uint32)
+        factors |= 1
+        items = sets.values.to_numpy(zero_copy_only=False).astype(np.uint32)
+        least = np.empty((depth, bands), np.uint32)
+        buckets = np.empty((len(sets), bands), np.int64)
+        for row, (begin, end) in enumerate(pairwise(sets.offsets.to_numpy())):
+            least.fill(2**32 - 1)
+            for first in range(begin, end, _ITEMS_AT_ONCE):
+                hashes = items[first : min(first + _ITEMS_AT_ONCE, end), None, None] * factors
+                np.minimum(least, hashes.min(axis=0), out=least)
+            buckets[row] = (least.astype(np.int64) * factors).sum(axis=0)
+        offsets = np.arange(0, buckets.size + 1, bands, dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, buckets.ravel())
+
+    return F.explode(F.arrow_udf(digests, "array<bigint>")(F.col("hashes")))
+
+
+def _neighbours(sets: DataFrame, k: int, threshold: float, bands: int) -> DataFrame:
+    """For each ``set_id`` up to ``k`` of ``other_id`` with their ``similarity``, and itself."""
+    least_chance = 1 - MISS_RATE ** (1 / bands)
+    shallowest = max(1, int(math.log(least_chance) / math.log(min(threshold, 0.9))))
+    others = sets.select(F.col("set_id").alias("other_id"), F.col("hashes").alias("other"))
+    shared = F.size(F.array_intersect("hashes", "other"))
+    similarity = shared / (F.size("hashes") + F.size("other") - shared)
+    found = sets.select("set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("similarity"))
+    searching = sets.select("set_id")
+    for depth in (shallowest * factor for factor in _DEPTH_FACTORS):
+        spread = sets.repartition(shuffle_partitions(sets.sparkSession))
+        index = spread.select("set_id", _buckets(depth, bands).alias("bucket"))
+        index = materialize(index, "bands")
+        probes = index.join(searching, "set_id", "left_semi")
+        pairs = salted_join(index.toDF("other_id", "bucket"), probes.hint("merge"), ["bucket"])
+        pairs = pairs.where(F.col("set_id") != F.col("other_id")).select("set_id", "other_id")
+        scored = pairs.distinct().join(sets, "set_id").join(others, "other_id")
+        scored = scored.select("set_id", "other_id", similarity.alias("similarity"))
+        offers = scored.where(F.col("similarity") >= threshold).union(found).distinct()
+        found = top_k(offers, ["set_id"], [F.desc("similarity"), "other_id"], k + 1)
+        found = materialize(found.drop("position"), "neighbours")
+        settled = (F.count("*") > k) & (F.min("similarity") ** depth >= least_chance)
+        searching = found.groupBy("set_id").agg(settled.alias("settled")).where("NOT settled")
+    return found
 
 
-def most_similar(
-    rows: DataFrame, k: int, threshold: float, orders: int = 16, reach: int = 5
-) -> DataFrame:
+def most_similar(rows: DataFrame, k: int, threshold: float, bands: int = BANDS) -> DataFrame:
     """For each ``key`` with a set of ``items``, up to ``k`` others at or above the threshold.
 
     The result has ``key``, ``other_key``, ``position`` and the exact ``similarity``. Equal sets are
@@ -59,12 +85,12 @@ def most_similar(
     members = materialize(
         rows.where(F.size("items") > 0)
         .select("key", items.alias("items"))
-        .withColumn("set_id", F.unhex(F.sha2(F.to_json("items"), 224))),
+        .withColumn("set_id", F.xxhash64("items")),
         "sets",
     )
-    sets = members.select("set_id", "items").distinct()
-    itself = members.select("set_id", F.col("set_id").alias("other_id"), F.lit(1.0)).distinct()
-    neighbours = _proposals(sets, orders, reach, threshold).union(itself)
+    hashes = F.transform("items", lambda item: F.xxhash64(item)).alias("hashes")
+    sets = materialize(members.select("set_id", hashes).distinct(), "sets")
+    neighbours = _neighbours(sets, k, threshold, bands)
 
     # One more than k, because a key is among the candidates of its own set.
     first_keys = top_k(members, ["set_id"], ["key"], k + 1).select(
