@@ -1,8 +1,12 @@
 """Texts within a small edit distance of each other, found exactly and by equality of signatures."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardloom.operators.joins import salted_join
 from cardloom.session import shuffle_partitions
 
 # Up to this length a text is known by its deletions, whose number grows with the length squared.
@@ -10,20 +14,27 @@ from cardloom.session import shuffle_partitions
 SHORT_TEXT = 48
 
 
+def text_key(text: Column) -> Column:
+    """A short stand-in for a text of any length."""
+    return F.unhex(F.sha2(text, 224))
+
+
 def _distinct_texts(rows: DataFrame, column: str) -> DataFrame:
+    """Each non-null text once, with its ``_key``."""
     texts = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    return texts.repartition(shuffle_partitions(rows.sparkSession))
+    spread = texts.repartition(shuffle_partitions(rows.sparkSession))
+    return spread.withColumn("_key", text_key(F.col(column)))
 
 
 def _deletions(texts: DataFrame, column: str, edits: int) -> DataFrame:
-    """Sign each text with everything that up to ``edits`` deletions turn it into."""
+    """Sign each text's key with everything that up to ``edits`` deletions turn the text into."""
     rest, place = F.col("_rest"), F.col("_place")
-    variants = texts.select(column, F.col(column).alias("_rest"), F.lit(1).alias("_place"))
+    variants = texts.select("_key", F.col(column).alias("_rest"), F.lit(1).alias("_place"))
     for _ in range(edits):
         # The place after the last character deletes nothing.
         places = variants.withColumn("_place", F.explode(F.sequence(place, F.length(rest) + 1)))
         variants = places.withColumn("_rest", F.overlay(rest, F.lit(""), place, 1))
-    return variants.select(column, F.xxhash64(rest).alias("_signature"))
+    return variants.select("_key", F.xxhash64(rest).alias("_signature"))
 
 
 def _segments(texts: DataFrame, column: str, edits: int, slack: int) -> DataFrame:
@@ -43,7 +54,7 @@ def _segments(texts: DataFrame, column: str, edits: int, slack: int) -> DataFram
         texts.withColumn("_growth", F.explode(offsets))
         .withColumn("_shift", F.explode(offsets))
         .withColumn("_segment", F.explode(F.lit(list(range(edits + 1)))))
-        .select(column, F.xxhash64(length, "_segment", segment).alias("_signature"))
+        .select("_key", F.xxhash64(length, "_segment", segment).alias("_signature"))
     )
 
 
@@ -51,7 +62,7 @@ def near_matches(terms: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """All distinct pairs of ``needle`` and ``haystack`` within ``edits``, with their ``distance``.
 
     Two such texts always share a signature, so none is overlooked, and each candidate is checked
-    on the whole of both texts.
+    on the whole of both texts. Signatures travel with keys, and common ones are split over tasks.
     """
     needles, haystacks = _distinct_texts(terms, "needle"), _distinct_texts(texts, "haystack")
     typed, stored = F.length("needle"), F.length("haystack")
@@ -62,14 +73,31 @@ def near_matches(terms: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
         _segments(haystacks.where(stored > SHORT_TEXT), "haystack", edits, slack=0)
     )
     # Spark underestimates both exploded sides, so neither is left for it to broadcast.
-    pairs = index.join(probes.hint("merge"), "_signature").select("needle", "haystack").distinct()
-    distance = F.levenshtein("needle", "haystack", edits)
-    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
+    probes = probes.withColumnRenamed("_key", "_typed").hint("merge")
+    keys = salted_join(index, probes, ["_signature"]).select("_key", "_typed").distinct()
+    pairs = keys.join(haystacks, "_key").join(needles.withColumnRenamed("_key", "_typed"), "_typed")
+    distance = F.levenshtein("needle", "haystack", edits).alias("distance")
+    return pairs.select("needle", "haystack", distance).where(F.col("distance") >= 0)
 
 
-def text_key(text: Column) -> Column:
-    """A short stand-in for a text of any length."""
-    return F.unhex(F.sha2(text, 224))
+def _running_digests(text: str) -> list[bytes]:
+    """A digest of every prefix, the empty one first, each from the state of the one before."""
+    state = hashlib.blake2s(digest_size=16)
+    digests = [state.digest()]
+    for character in text:
+        state.update(character.encode())
+        digests.append(state.digest())
+    return digests
+
+
+def _patterns(texts: pa.Array) -> pa.Array:
+    """Each way to leave one place of a text open, as digests of what stands before and after."""
+
+    def of(text: str) -> list[bytes]:
+        before, after = _running_digests(text), _running_digests(text[::-1])[::-1]
+        return [*map(bytes.__add__, before, after), *map(bytes.__add__, before, after[1:])]
+
+    return pa.array(map(of, texts.to_pylist()), pa.list_(pa.binary()))
 
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
@@ -77,16 +105,10 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
 
     Texts that fit the same pattern with one open place, filled by a character or by nothing, are
     all neighbours. Each is linked to the least of them instead of to all, which connects the same
-    groups. A pattern fits no more texts than there are characters.
+    groups. A pattern fits no more texts than there are characters, and a text's patterns take
+    time in proportion to its length.
     """
-    text, place, filled = F.col(column), F.col("_place"), F.col("_filled")
-    pattern = F.concat_ws(":", place.cast("string"), F.overlay(text, F.lit(""), place, filled))
-    patterns = (
-        _distinct_texts(texts, column)
-        .withColumn("a", text_key(text))
-        .withColumn("_place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        .withColumn("_filled", F.explode(F.lit([0, 1])))
-        .select("a", text_key(pattern).alias("_pattern"))
-    )
+    opened = F.explode(F.arrow_udf(_patterns, "array<binary>")(column)).alias("_pattern")
+    patterns = _distinct_texts(texts, column).select(F.col("_key").alias("a"), opened)
     links = patterns.select("a", F.min("a").over(Window.partitionBy("_pattern")).alias("b"))
     return links.where(F.col("a") != F.col("b")).distinct()

@@ -9,7 +9,7 @@ paired with a term that merely resembles it, so the rows are linear in input plu
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import BROADCAST_BYTES, fits_broadcast, salted_join
@@ -31,14 +31,23 @@ def _anchors(needles: DataFrame, on: Sequence[str]) -> DataFrame:
     return needles.groupBy(*on, piece).agg(F.collect_set(length).alias("_lengths"))
 
 
+def _hashed(needles: DataFrame) -> DataFrame:
+    return needles.withColumns({"_length": F.length("needle"), "_hash": F.xxhash64("needle")})
+
+
+def _section() -> Column:
+    """The section at ``_offset``. Generating it keeps it from being cut anew for every piece."""
+    return F.explode(F.array(F.substr("haystack", F.col("_offset") + 1, F.lit(SECTION + OVERLAP))))
+
+
 def _pieces(texts: DataFrame) -> DataFrame:
     """Every ``_piece`` of an anchor's width, with its ``_section`` and its ``_start`` in that."""
     haystack, offset, width = F.col("haystack"), F.col("_offset"), F.col("_width")
     sections = (
-        texts.withColumn("_size", F.length(haystack))
+        texts.repartition(shuffle_partitions(texts.sparkSession))
+        .withColumn("_size", F.length(haystack))
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_size", F.lit(SECTION))))
-        .withColumn("_section", haystack.substr(offset + 1, F.lit(SECTION + OVERLAP)))
-        .repartition(shuffle_partitions(texts.sparkSession))
+        .withColumn("_section", _section())
     )
     starts = F.least(F.col("_size") - offset - width + 1, F.when(width == 0, 1).otherwise(SECTION))
     return (
@@ -62,6 +71,50 @@ def _candidates(anchored: DataFrame, kept: Sequence[str]) -> DataFrame:
     )
 
 
+def _broadcast_join(texts: DataFrame, needles: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Texts with the needles whose hash they hold ``_at`` some place. No piece is shuffled."""
+    anchored = _pieces(texts).join(F.broadcast(_anchors(needles, on)), [*on, "_piece"])
+    hashed = F.broadcast(_hashed(needles))
+    return _candidates(anchored, texts.columns).join(hashed, [*on, "_length", "_hash"])
+
+
+def _shuffled_join(texts: DataFrame, needles: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The same for any number of needles. Pieces travel as a text's key, a place and a hash.
+
+    Each text is shuffled twice in all: to cut the substrings at its anchors, and to meet its hits.
+    """
+    keyed = texts.where(F.col("haystack").isNotNull()).withColumn(
+        "_text", F.unhex(F.sha2(F.to_json(F.struct(*on, "haystack")), 224))
+    )
+    keyed = materialize(keyed, "texts")
+    distinct = keyed.select("_text", *on, "haystack").distinct()
+    anchor, at = F.xxhash64(*on, "_piece").alias("_anchor"), F.col("_offset") + F.col("_start")
+    pieces = materialize(_pieces(distinct).select("_text", at.alias("_at"), anchor), "pieces")
+    # The hints keep Spark from broadcasting the exploded side, whose size it underestimates.
+    anchors = _anchors(needles, on).select(anchor, "_lengths").hint("merge")
+    section = ((F.col("_at") - 1) / SECTION).cast("int") * SECTION
+    starts = F.struct((F.col("_at") - F.col("_offset")).alias("_start"), "_lengths")
+    by_text = (
+        salted_join(pieces, anchors, ["_anchor"])
+        .withColumn("_offset", section)
+        .groupBy("_text", "_offset")
+        .agg(F.collect_list(starts).alias("_starts"))
+        .groupBy("_text")
+        .agg(F.collect_list(F.struct("_offset", "_starts")).alias("_sections"))
+    )
+    anchored = (
+        distinct.join(by_text, "_text")
+        .withColumn("_size", F.length("haystack"))
+        .select("_text", *on, "haystack", "_size", F.inline("_sections"))
+        .withColumn("_section", _section())
+        .select("_text", *on, "haystack", "_size", "_offset", "_section", F.inline("_starts"))
+    )
+    candidates = _candidates(anchored, ["_text", *on]).groupBy("_text", *on, "_length", "_hash")
+    candidates = materialize(candidates.agg(F.min("_at").alias("_at")), "substrings")
+    found = salted_join(candidates, _hashed(needles).hint("merge"), [*on, "_length", "_hash"])
+    return salted_join(keyed, found.drop(*on), ["_text"])
+
+
 def substring_join(
     texts: DataFrame,
     terms: DataFrame,
@@ -77,20 +130,7 @@ def substring_join(
     """
     needle = F.col("needle")
     needles = materialize(terms.where(needle.isNotNull()).distinct(), "needles")
-    fits = fits_broadcast(needles, broadcast_bytes)
-
-    def look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-        if fits:
-            return rows.join(F.broadcast(table), [*on, *keys])
-        # The hint keeps Spark from broadcasting the exploded side, whose size it underestimates.
-        return salted_join(rows, table.hint("merge"), [*on, *keys])
-
-    anchored = look_up(_pieces(texts), _anchors(needles, on), "_piece")
-    candidates = _candidates(anchored, texts.columns)
-    if not fits:
-        candidates = materialize(candidates, "substrings")
-    hashed = needles.withColumns({"_length": F.length(needle), "_hash": F.xxhash64(needle)})
+    join = _broadcast_join if fits_broadcast(needles, broadcast_bytes) else _shuffled_join
     # Only a needle's first occurrence counts. The same test rules out a collision of hashes.
-    is_first = F.position(needle, "haystack") == F.col("_at")
-    matches = look_up(candidates, hashed, "_length", "_hash").where(is_first)
+    matches = join(texts, needles, on).where(F.position(needle, "haystack") == F.col("_at"))
     return matches.select(*texts.columns, *needles.drop(*on).columns)

@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions import text
 from cardloom.functions.text import REPLACEMENT_CHARACTER
 from cardloom.operators.joins import salted_join
-from cardloom.operators.ranking import latest
+from cardloom.operators.ranking import latest, top_k
 from cardloom.schema import CARD_FIELDS
 from cardloom.sinks.versioned import publish
 from cardloom.sources.tables import read_table
 from cardloom.workspace import materialize, scratch_folder
 
 REPAIRED_FIELDS = ("name", "artist", "flavorText", "text", "type")
+BLOCK_CHARS = 8
 
 
 def _values(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -49,16 +50,53 @@ def _damage(value: Column, places: Column) -> Column:
     return F.aggregate(places, value, lambda so_far, place: F.overlay(so_far, mark, place, 1))
 
 
+def _blocks(values: DataFrame) -> DataFrame:
+    """Each distinct ``value`` of a card's field, as ``key``, cut into numbered blocks."""
+    blocks = F.regexp_extract_all("value", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0)
+    shaped = values.withColumn("shape", F.xxhash64("id", "field", F.length("value")))
+    return shaped.select("key", "shape", F.posexplode(blocks).alias("number", "block"))
+
+
+def _candidates(damaged: DataFrame, sound: DataFrame) -> DataFrame:
+    """Pairs of a damaged ``key`` and a ``donor`` that agree in the former's rarest block.
+
+    A damaged value offers its least damaged blocks. The sound values' blocks get the same holes,
+    of which a block has only so many patterns, and are counted.
+    """
+    holes = F.regexp_count("block", F.lit(REPLACEMENT_CHARACTER))
+    offered = (
+        _blocks(damaged)
+        .withColumn("fewest", F.min(holes).over(Window.partitionBy("key")))
+        .where(holes <= F.greatest("fewest", F.lit(1)))
+        .withColumn("places", _damaged_places(F.col("block")))
+    )
+    offered = materialize(offered, "blocks")
+    patterns = offered.select("shape", "number", "places").distinct()
+
+    def anchor(block: Column) -> Column:
+        return F.xxhash64("shape", "number", block).alias("anchor")
+
+    holed = salted_join(_blocks(sound), patterns, ["shape", "number"]).select(
+        F.col("key").alias("donor"), anchor(_damage(F.col("block"), F.col("places")))
+    )
+    holed = materialize(holed, "blocks")
+    anchors = offered.select("key", anchor(F.col("block")))
+    counted = salted_join(anchors, holed.groupBy("anchor").count(), ["anchor"], "left")
+    rarest = top_k(counted, ["key"], [F.asc_nulls_first("count"), "anchor"], 1)
+    return salted_join(holed, rarest.select("key", "anchor"), ["anchor"])
+
+
 def find_repairs(records: DataFrame, fields: Sequence[str] = REPAIRED_FIELDS) -> DataFrame:
     """Each damaged value with the latest sound value of the same card that it could have been.
 
-    Damaged and sound values are never compared in pairs. A card's sound values are damaged in the
-    same places as its damaged ones of that length, and then joined on equality.
+    A damaged value is compared only with the sound ones of its card, field and length that share
+    its rarest block, so a card with very many values costs little more than their number.
     """
-    value, key = F.col("value"), ["id", "field", "value"]
-    damaged = materialize(find_damage(records, fields).select("row_id", *key), "damaged")
-    shape = ["id", "field", F.length(value).alias("length")]
-    patterns = damaged.select(*shape, _damaged_places(value).alias("places")).distinct()
+    value = F.col("value")
+    key = F.unhex(F.sha2(F.to_json(F.struct("id", "field", "value")), 224))
+    damaged = find_damage(records, fields).select("row_id", "id", "field", value, key.alias("key"))
+    damaged = materialize(damaged, "damaged")
+    distinct = damaged.where(F.col("id").isNotNull()).drop("row_id").distinct()
 
     affected = salted_join(records, damaged.select("id").distinct(), ["id"], "left_semi")
     sound = (
@@ -66,14 +104,17 @@ def find_repairs(records: DataFrame, fields: Sequence[str] = REPAIRED_FIELDS) ->
         .where(~text.utf8_check(value))
         .groupBy(F.col("card_id").alias("id"), "field", value)
         .agg(F.max("row_id").alias("donor_row_id"))
-        .select(*shape, value.alias("repaired"), "donor_row_id")
     )
+    sound = materialize(sound.withColumn("key", key), "sound")
+    repaired = sound.select(F.col("key").alias("donor"), value.alias("repaired"), "donor_row_id")
     donors = (
-        salted_join(materialize(sound, "sound"), patterns, ["id", "field", "length"])
-        .withColumn("value", _damage(F.col("repaired"), F.col("places")))
-        .join(damaged.select(*key).distinct(), key, "left_semi")
+        _candidates(distinct, sound)
+        .join(distinct.select("key", value, _damaged_places(value).alias("places")), "key")
+        .join(repaired, "donor")
+        .where(_damage(F.col("repaired"), F.col("places")) == value)
+        .select("key", "repaired", "donor_row_id")
     )
-    repairs = salted_join(damaged, latest(donors, key, ["donor_row_id"]), key, "left")
+    repairs = salted_join(damaged, latest(donors, ["key"], ["donor_row_id"]), ["key"], "left")
     return repairs.select("row_id", "field", value.alias("damaged"), "repaired", "donor_row_id")
 
 
