@@ -7,6 +7,7 @@ A table has one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from cardloom import storage
 from cardloom.workspace import empty_frame, unique_name
 
+FOLDERS_PER_TIER = 8
+
 
 class RowCountError(RuntimeError):
     """A write holds another number of rows than its source."""
@@ -84,8 +87,9 @@ class VersionedTable:
         self._commit(base, written, notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Add rows. Small appends are merged in tiers, so folders and rewriting both stay few."""
         base = self.version
-        self._commit(base, base.folders + self._write(rows), notes)
+        self._commit(base, self._compacted(base.folders + self._write(rows)), notes)
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Iterable, notes: Mapping | None = None
@@ -119,8 +123,18 @@ class VersionedTable:
             *(f"`{name}`" for name in self.schema.names)
         )
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"_write={unique_name('v')}"
+    def _compacted(self, folders: list[str], tier: int = 0) -> list[str]:
+        """Merge a partition's folders of one tier into one of the next, once there are enough."""
+        in_tier = [folder for folder in folders if folder.startswith(f"_write=t{tier}_")]
+        counts = Counter(map(_partition_of, in_tier))
+        full = [folder for folder in in_tier if counts[_partition_of(folder)] >= FOLDERS_PER_TIER]
+        if not full:
+            return folders
+        merged = self._write(self._scan(full).hint("rebalance", *self.partition_by), tier + 1)
+        return self._compacted([f for f in folders if f not in full] + merged, tier + 1)
+
+    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
+        name = f"_write={unique_name(f't{tier}')}"
         folder = f"{self.root}/data/{name}"
         rows.to(self.schema).write.partitionBy(*self.partition_by).parquet(folder)
         if not self.partition_by:

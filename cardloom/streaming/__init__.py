@@ -4,6 +4,6 @@ A job takes a streaming DataFrame and a root folder, and returns a writer that l
 trigger. Its tables and its checkpoint lie together under that root.
 
 Input may come in any order and arbitrarily late, so no watermark drops anything. What a job must
-remember is kept in its tables rather than in ever-growing operator state, and no job goes over its
-whole history for each batch. Every batch can be applied twice.
+remember is kept in its tables rather than in ever-growing operator state, and a batch reads and
+rewrites only the part of them that it touches. Every batch can be applied twice.
 """

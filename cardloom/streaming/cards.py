@@ -18,10 +18,12 @@ from cardloom.schema import (
     WAREHOUSE_TABLE,
     with_key,
 )
+from cardloom.sinks.raw_zone import land_members
 from cardloom.sinks.versioned import VersionedTable
-from cardloom.sources.archives import CARD_MEMBER, archive_extract
+from cardloom.sources.archives import CARD_MEMBER, archive_extract, distinct_archives
 from cardloom.sources.csv_files import csv_scan, only_csv
-from cardloom.sources.tables import on_day, snapshot_days
+from cardloom.sources.raw_zone import scan_raw_files
+from cardloom.sources.tables import snapshot_days
 from cardloom.streaming.runner import catch_up, for_each_batch, has_batch, replay_table
 from cardloom.workspace import materialize, scratch_folder
 
@@ -56,29 +58,30 @@ def download_ledger(spark: SparkSession, root: str) -> VersionedTable:
 
 def refresh_on_arrival(downloads: DataFrame, root: str) -> DataStreamWriter:
     """Keep the newest day's cards served: a newer day replaces them, the same day adds to them."""
-    served = refreshed_cards(downloads.sparkSession, root)
-    ledger = download_ledger(downloads.sparkSession, root)
+    spark = downloads.sparkSession
+    served, ledger = refreshed_cards(spark, root), download_ledger(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = snapshot_days(batch)
         if not days or has_batch(ledger, batch_id):
             return
-        identity = ["snapshot_date", "digest"]
-        archives = latest(batch, identity, ["archive_id"])
-        unseen = archives.join(ledger.read(days), identity, "left_anti")
-        members = materialize(archive_extract(unseen, CARD_MEMBER, last_only=True), "members")
-
+        unseen = distinct_archives(batch, ledger.read(days))
         newest, current = days[-1].isoformat(), served.notes.get("day", "")
+        # Only the day to be served is landed. The other archives are opened just for the ledger.
+        is_served = (F.col("snapshot_date") == F.lit(days[-1])) & F.lit(newest >= current)
+        landing = f"{root}/landed/{batch_id}"
+        landed = land_members(unseen.where(is_served), landing)
+        passed_over = archive_extract(unseen.where(~is_served), CARD_MEMBER, last_only=True)
+        columns = ledger.schema.names
+        entries = materialize(landed.select(columns).union(passed_over.select(columns)), "ledger")
         if newest >= current and not has_batch(served, batch_id):
-            files = on_day(members, days[-1]).select("snapshot_date", "content")
+            files = scan_raw_files(spark, landing, days[-1:]).drop("path")
             write = served.append if newest == current else served.overwrite
             write(to_serving(csv_scan(files)), {"batch": batch_id, "day": newest})
         # The ledger comes last, so that a repeated batch finds the same archives unseen.
-        ledger.append(members, {"batch": batch_id})
+        ledger.append(entries, {"batch": batch_id})
 
-    digest = F.sha2("content", 256).alias("digest")
-    labelled = downloads.select("archive_id", "snapshot_date", "content", digest)
-    return for_each_batch(labelled, root, apply)
+    return for_each_batch(downloads.select("archive_id", "snapshot_date", "content"), root, apply)
 
 
 def current_card_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -103,11 +106,12 @@ def keep_latest(records: DataFrame, root: str, merge_share: float = 0.25) -> Dat
     def apply(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):
             return
-        stored, pending = table.read(), table.notes.get("pending", 0) + batch.count()
-        if pending < merge_share * stored.count():
+        pending = table.notes.get("pending", 0) + batch.count()
+        if pending < merge_share * table.notes.get("merged", 0):
             table.append(_newest_per_id(batch), {"batch": batch_id, "pending": pending})
         else:
-            table.overwrite(_newest_per_id(batch.union(stored)), {"batch": batch_id, "pending": 0})
+            cards = materialize(_newest_per_id(batch.union(table.read())), "cards")
+            table.overwrite(cards, {"batch": batch_id, "pending": 0, "merged": cards.count()})
 
     cards = cleanse(records.where(F.col("id").isNotNull())).select(*table.schema.names)
     return for_each_batch(cards, root, apply)

@@ -1,17 +1,20 @@
 """Streams of logged requests.
 
-All tables here are partitioned by the ``day`` on which the requests were made. A request that is
-logged again is an exact copy, so only its own day has to be searched for it.
+All tables here are partitioned by the ``slot`` of time in which the requests were made, an hour
+unless a job is told otherwise. A request that is logged again is an exact copy, so only its own
+slot has to be searched for it, and a batch rewrites only the slots that it touches. The width
+must be whole hours and must stay the same for the life of a root folder.
 """
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardloom.functions.dates import hour_start
+from cardloom.functions.dates import epoch_micros, hour_start
+from cardloom.functions.numbers import floor_divide
 from cardloom.operators.joins import salted_join
 from cardloom.operators.sessions import count_following, merge_bursts
 from cardloom.plans.search.requests import LOOKUP_ROUTES, ROUTES, SEARCH_ROUTES, on_routes
@@ -20,40 +23,52 @@ from cardloom.sources.tables import TABLE_SCHEMAS, read_table
 from cardloom.streaming.runner import catch_up, for_each_batch, has_batch, replay_table
 from cardloom.workspace import materialize, scratch_folder
 
+HOUR = timedelta(hours=1)
+# A replay takes in whole days at a time, and so gains nothing from narrower slots.
+REPLAY_SLOT = timedelta(days=1)
+
 LATE_AFTER = timedelta(hours=1)
 BURST_GAP = timedelta(seconds=3)
 FOLLOW_WITHIN = timedelta(seconds=60)
 
 
-def _daily_table(spark: SparkSession, path: str, columns: str) -> VersionedTable:
-    return VersionedTable(spark, path, f"{columns}, day date", ["day"])
+def _slotted_table(spark: SparkSession, path: str, columns: str) -> VersionedTable:
+    return VersionedTable(spark, path, f"{columns}, slot bigint", ["slot"])
 
 
 def request_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
     """Requests that a job has taken in, each once."""
-    return _daily_table(spark, f"{root}/{name}", TABLE_SCHEMAS["api_requests"])
+    return _slotted_table(spark, f"{root}/{name}", TABLE_SCHEMAS["api_requests"])
+
+
+def _slot(moment: Column, width: timedelta) -> Column:
+    if width < HOUR or width % HOUR:
+        raise ValueError("a slot must be a whole number of hours")
+    return floor_divide(epoch_micros(moment), width // timedelta(microseconds=1))
 
 
-def _dated(log: DataFrame) -> DataFrame:
-    return log.withColumn("day", F.col("requested_at").cast("date"))
+def _slotted(log: DataFrame, width: timedelta) -> DataFrame:
+    return log.withColumn("slot", _slot(F.col("requested_at"), width))
 
 
-def _days(rows: DataFrame, *moments: Column) -> list[date]:
-    """The days of the rows, or those on which any of the moments fall."""
-    days = F.explode(F.array(*(moment.cast("date") for moment in moments or [F.col("day")])))
-    return sorted(day for (day,) in rows.select(days).distinct().collect())
+def _slots(rows: DataFrame, *slots: Column) -> list[int]:
+    """The slots of the rows, or all that the given expressions take."""
+    numbers = F.explode(F.array(*slots or [F.col("slot")]))
+    return sorted(slot for (slot,) in rows.select(numbers).distinct().collect())
 
 
-def _unseen(batch: DataFrame, table: VersionedTable, days: Iterable[date]) -> DataFrame:
-    return batch.distinct().join(table.read(days), "request_id", "left_anti")
+def _unseen(batch: DataFrame, table: VersionedTable, slots: Iterable[int]) -> DataFrame:
+    return batch.distinct().join(table.read(slots), "request_id", "left_anti")
 
 
 def answer_table(spark: SparkSession, root: str) -> VersionedTable:
     columns = "request_id bigint, route string, term string, matches bigint, name string"
-    return _daily_table(spark, f"{root}/answers", columns)
+    return _slotted_table(spark, f"{root}/answers", columns)
 
 
-def answer_lookups(log: DataFrame, cards: DataFrame, root: str) -> DataStreamWriter:
+def answer_lookups(
+    log: DataFrame, cards: DataFrame, root: str, width: timedelta = HOUR
+) -> DataStreamWriter:
     """Append one answer per lookup: how many cards have the key, and the least of their names.
 
     The cards are summarised by key once, when the job starts.
@@ -67,12 +82,12 @@ def answer_lookups(log: DataFrame, cards: DataFrame, root: str) -> DataStreamWri
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        if days := _days(batch):
+        if slots := _slots(batch):
             answered = salted_join(batch, keys, ["route", "term"], "left").fillna({"matches": 0})
-            answers.append(_unseen(answered, answers, days))
+            answers.append(_unseen(answered, answers, slots))
 
-    lookups = _dated(on_routes(log, *LOOKUP_ROUTES)).select("request_id", "route", "term", "day")
-    return for_each_batch(lookups, root, apply)
+    lookups = _slotted(on_routes(log, *LOOKUP_ROUTES), width)
+    return for_each_batch(lookups.select("request_id", "route", "term", "slot"), root, apply)
 
 
 def traffic_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -80,10 +95,10 @@ def traffic_table(spark: SparkSession, root: str) -> VersionedTable:
         "hour_start timestamp_ntz, route string, requests bigint, sessions bigint, "
         "late_requests bigint"
     )
-    return _daily_table(spark, f"{root}/traffic", columns)
+    return _slotted_table(spark, f"{root}/traffic", columns)
 
 
-def count_traffic(log: DataFrame, root: str) -> DataStreamWriter:
+def count_traffic(log: DataFrame, root: str, width: timedelta = HOUR) -> DataStreamWriter:
     """Keep counts per hour and route; requests that reached the log late go to ``root/late``."""
     spark = log.sparkSession
     on_time, late = request_table(spark, root, "on_time"), request_table(spark, root, "late")
@@ -92,41 +107,45 @@ def count_traffic(log: DataFrame, root: str) -> DataStreamWriter:
     route = F.when(F.col("route").isin(*ROUTES), F.col("route")).otherwise("other").alias("route")
 
     def apply(batch: DataFrame, _: int) -> None:
-        if not (days := _days(batch)):
+        if not (slots := _slots(batch)):
             return
-        on_time.append(_unseen(batch.where(~is_late), on_time, days))
-        late.append(_unseen(batch.where(is_late), late, days))
+        on_time.append(_unseen(batch.where(~is_late), on_time, slots))
+        late.append(_unseen(batch.where(is_late), late, slots))
         counts = (
-            on_time.read(days)
-            .union(late.read(days))
-            .groupBy("day", hour_start(F.col("requested_at")).alias("hour_start"), route)
+            on_time.read(slots)
+            .union(late.read(slots))
+            .groupBy("slot", hour_start(F.col("requested_at")).alias("hour_start"), route)
             .agg(
                 F.count_if(~is_late).alias("requests"),
                 F.count_distinct(F.when(~is_late, F.col("session_id"))).alias("sessions"),
                 F.count_if(is_late).alias("late_requests"),
             )
         )
-        traffic.overwrite_partitions(counts, days)
+        traffic.overwrite_partitions(counts, slots)
 
-    return for_each_batch(_dated(log), root, apply)
+    return for_each_batch(_slotted(log, width), root, apply)
 
 
 def burst_table(spark: SparkSession, root: str) -> VersionedTable:
-    """Typing bursts, partitioned by the day on which they began."""
+    """Typing bursts, partitioned by the slot in which they began."""
     columns = (
         "session_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, keystrokes bigint, "
         "last struct<request_id: bigint, term: string>"
     )
-    return _daily_table(spark, f"{root}/bursts", columns)
+    return _slotted_table(spark, f"{root}/bursts", columns)
 
 
 def _merge_keystrokes(
-    keystrokes: DataFrame, bursts: VersionedTable, days: list[date], batch_id: int
+    keystrokes: DataFrame, bursts: VersionedTable, slots: list[int], width: timedelta, batch_id: int
 ) -> None:
-    """Merge new keystrokes into the stored bursts that begin on these days or reach into them."""
-    began, ended = F.col("day"), F.col("ended_at").cast("date")
-    overnight = bursts.read().where((began < ended) & (began < days[-1]) & (ended >= days[0]))
-    affected = {*days, *_days(overnight)}
+    """Merge new keystrokes into the stored bursts that begin in these slots or reach into them.
+
+    The table notes over how many slots its longest burst reaches, which bounds the look back.
+    """
+    ends_in, reach = _slot(F.col("ended_at"), width), bursts.notes.get("reach", 0)
+    earlier = {slot - back for slot in slots for back in range(1, reach + 1)} - set(slots)
+    reaches_in = F.arrays_overlap(F.sequence("slot", ends_in), F.lit(slots).cast("array<bigint>"))
+    affected = {*slots, *_slots(bursts.read(earlier).where(reaches_in))}
     singles = keystrokes.select(
         "session_id",
         F.col("requested_at").alias("started_at"),
@@ -134,82 +153,85 @@ def _merge_keystrokes(
         F.lit(1).alias("keystrokes"),
         F.struct("request_id", "term").alias("last"),
     )
-    merged = merge_bursts(bursts.read(affected).drop("day").union(singles), BURST_GAP)
-    dated = merged.withColumn("day", F.col("started_at").cast("date"))
-    bursts.overwrite_partitions(dated, affected, {"batch": batch_id})
+    merged = merge_bursts(bursts.read(affected).drop("slot").union(singles), BURST_GAP)
+    merged = materialize(merged.withColumn("slot", _slot(F.col("started_at"), width)), "bursts")
+    reach = max(reach, merged.agg(F.max(ends_in - F.col("slot"))).first()[0] or 0)
+    bursts.overwrite_partitions(merged, affected, {"batch": batch_id, "reach": reach})
 
 
-def group_bursts(log: DataFrame, root: str) -> DataStreamWriter:
+def group_bursts(log: DataFrame, root: str, width: timedelta = HOUR) -> DataStreamWriter:
     """Keep the bursts of each session's keystrokes; a late keystroke may join two into one."""
     keystrokes = request_table(log.sparkSession, root, "keystrokes")
     bursts = burst_table(log.sparkSession, root)
     at, gap = F.col("requested_at"), F.lit(BURST_GAP)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not (days := _days(batch, at - gap, at + gap)):
+        if not (slots := _slots(batch, _slot(at - gap, width), _slot(at + gap, width))):
             return
-        unseen = _unseen(batch, keystrokes, days)
+        unseen = _unseen(batch, keystrokes, slots)
         if not has_batch(bursts, batch_id):
-            _merge_keystrokes(unseen, bursts, days, batch_id)
+            _merge_keystrokes(unseen, bursts, slots, width, batch_id)
         # The keystrokes come last, so that a repeated batch finds the same ones unseen.
         keystrokes.append(unseen)
 
     typed = on_routes(log, "autocomplete").where(F.col("session_id").isNotNull())
-    return for_each_batch(_dated(typed), root, apply)
+    return for_each_batch(_slotted(typed, width), root, apply)
 
 
 def outcome_table(spark: SparkSession, root: str) -> VersionedTable:
     columns = "request_id bigint, route string, term string, lookups bigint, first_lookup_id bigint"
-    return _daily_table(spark, f"{root}/outcomes", columns)
+    return _slotted_table(spark, f"{root}/outcomes", columns)
 
 
-def follow_searches(log: DataFrame, root: str) -> DataStreamWriter:
+def follow_searches(log: DataFrame, root: str, width: timedelta = HOUR) -> DataStreamWriter:
     """Keep, for each search, the lookups that its session made within the next minute."""
     seen = request_table(log.sparkSession, root, "requests")
     outcomes = outcome_table(log.sparkSession, root)
     at = F.col("requested_at")
 
     def apply(batch: DataFrame, _: int) -> None:
-        # A lookup just after midnight also changes searches of the day before.
-        if not (days := _days(batch, at, at - F.lit(FOLLOW_WITHIN))):
+        # A lookup at the start of a slot also changes searches of the slot before.
+        if not (slots := _slots(batch, F.col("slot"), _slot(at - F.lit(FOLLOW_WITHIN), width))):
             return
-        seen.append(_unseen(batch, seen, days))
-        searches = on_routes(seen.read(days), *SEARCH_ROUTES).select(
-            "request_id", "session_id", "requested_at", "route", "term", "day"
+        seen.append(_unseen(batch, seen, slots))
+        searches = on_routes(seen.read(slots), *SEARCH_ROUTES).select(
+            "request_id", "session_id", "requested_at", "route", "term", "slot"
         )
-        with_next_days = {*days, *(day + timedelta(days=1) for day in days)}
-        lookups = on_routes(seen.read(with_next_days), *LOOKUP_ROUTES)
+        with_next = {*slots, *(slot + 1 for slot in slots)}
+        lookups = on_routes(seen.read(with_next), *LOOKUP_ROUTES)
         followed = count_following(searches, lookups, FOLLOW_WITHIN)
         names = {"followers": "lookups", "first_follower": "first_lookup_id"}
-        outcomes.overwrite_partitions(followed.withColumnsRenamed(names), days)
+        outcomes.overwrite_partitions(followed.withColumnsRenamed(names), slots)
 
-    return for_each_batch(_dated(on_routes(log, *SEARCH_ROUTES, *LOOKUP_ROUTES)), root, apply)
+    requests = on_routes(log, *SEARCH_ROUTES, *LOOKUP_ROUTES)
+    return for_each_batch(_slotted(requests, width), root, apply)
 
 
 def stream_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all id and multiverse id lookups after the log has been streamed in."""
     root, cards = scratch_folder(spark, "lookups"), read_table(spark, data_dir, "served_cards")
-    catch_up(answer_lookups(replay_table(spark, data_dir, "api_requests"), cards, root))
-    return answer_table(spark, root).read().drop("day")
+    log = replay_table(spark, data_dir, "api_requests")
+    catch_up(answer_lookups(log, cards, root, REPLAY_SLOT))
+    return answer_table(spark, root).read().drop("slot")
 
 
 def stream_route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests per hour and route after the log has been streamed in."""
     root = scratch_folder(spark, "traffic")
-    catch_up(count_traffic(replay_table(spark, data_dir, "api_requests"), root))
-    return traffic_table(spark, root).read().drop("day")
+    catch_up(count_traffic(replay_table(spark, data_dir, "api_requests"), root, REPLAY_SLOT))
+    return traffic_table(spark, root).read().drop("slot")
 
 
 def stream_typing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All typing bursts, with what was finally typed, after the log has been streamed in."""
     root = scratch_folder(spark, "bursts")
-    catch_up(group_bursts(replay_table(spark, data_dir, "api_requests"), root))
+    catch_up(group_bursts(replay_table(spark, data_dir, "api_requests"), root, REPLAY_SLOT))
     bursts = burst_table(spark, root).read()
-    return bursts.withColumn("final_term", F.col("last.term")).drop("last", "day")
+    return bursts.withColumn("final_term", F.col("last.term")).drop("last", "slot")
 
 
 def stream_search_to_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search with the lookups that followed it, after the log has been streamed in."""
     root = scratch_folder(spark, "outcomes")
-    catch_up(follow_searches(replay_table(spark, data_dir, "api_requests"), root))
-    return outcome_table(spark, root).read().drop("day")
+    catch_up(follow_searches(replay_table(spark, data_dir, "api_requests"), root, REPLAY_SLOT))
+    return outcome_table(spark, root).read().drop("slot")

@@ -1,6 +1,7 @@
 """The streaming jobs give one result, however their input is cut, ordered and interrupted."""
 
 import random
+from datetime import datetime
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -153,3 +154,18 @@ def test_each_late_request_is_set_aside_once(spark, awkward_dir, tmp_path):
     late = [number for number, delay in delays.items() if delay > requests.LATE_AFTER]
     stored = requests.request_table(spark, str(tmp_path), "late").read()
     assert_rows(stored.select("request_id"), [(number,) for number in late])
+
+
+@pytest.mark.parametrize("job", [requests.count_traffic, requests.group_bursts])
+def test_a_small_batch_rewrites_only_its_hour(spark, tmp_path, job):
+    def typed(number, hour):
+        moment = datetime(2024, 1, 5, hour, 30, number)
+        return number, moment, moment, 1, "autocomplete", "a"
+
+    inbox, table = Inbox(spark, tmp_path / "in", "api_requests"), JOBS[job][1](spark, str(tmp_path))
+    inbox.deliver([typed(hour, hour) for hour in range(4)])
+    catch_up(job(inbox.stream, str(tmp_path)))
+    before = set(table.version.folders)
+    inbox.deliver([typed(9, 2)])
+    catch_up(job(inbox.stream, str(tmp_path)))
+    assert (len(before), len(before - set(table.version.folders))) == (4, 1)
