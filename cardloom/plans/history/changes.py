@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from cardloom.functions.numbers import plain_int
 from cardloom.functions.records import differing_fields
 from cardloom.operators.calendar import with_neighbour_days
-from cardloom.operators.ranking import last_word_per_id, top_k
+from cardloom.operators.joins import salted_join
+from cardloom.operators.ranking import last_word_per_id, latest, top_k
 from cardloom.schema import DETAIL_FIELDS
-from cardloom.sources.tables import read_table, snapshot_days
+from cardloom.sources.tables import latest_day, on_day, read_table, snapshot_days
 
 PRINTING_FIELDS = ("setCode", "number", "name")
 
@@ -67,25 +68,36 @@ def greatest_rank_moves(records: DataFrame, k: int = 20) -> DataFrame:
 
 
 def find_renumberings(records: DataFrame) -> DataFrame:
-    """The printings whose id differs from the one that they had when last seen.
+    """Every id that a printing once had and no longer has, with where to send its visitors.
 
-    A printing is known by its set, its number in the set and its name. Days on which it has
-    several ids prove nothing and are passed over.
+    A printing is known by its set, its number in the set and its name. ``current_id`` is its id on
+    the last day on which it was seen, ``seen_until``; ``last_date`` is the last day of the old
+    id. If the printing has several ids on its last day, it is ``ambiguous`` and the least is given.
+    An old id is ``reused`` if any record of the latest snapshot has it, so that a redirect would
+    hide another card.
     """
-    by_day = Window.partitionBy(*PRINTING_FIELDS).orderBy("snapshot_date")
-    return (
+    day = F.col("snapshot_date")
+    holdings = (
         records.dropna(subset=["id", *PRINTING_FIELDS])
-        .groupBy("snapshot_date", *PRINTING_FIELDS)
-        .agg(F.min("id").alias("id"), (F.min("id") == F.max("id")).alias("is_clear"))
-        .where("is_clear")
-        .select(
-            "snapshot_date",
-            *PRINTING_FIELDS,
-            "id",
-            F.lag("id").over(by_day).alias("previous_id"),
-            F.lag("snapshot_date").over(by_day).alias("previous_date"),
-        )
-        .where(F.col("id") != F.col("previous_id"))
+        .groupBy(*PRINTING_FIELDS, "id")
+        .agg(F.max(day).alias("last_date"))
+    )
+    by_day = holdings.groupBy(*PRINTING_FIELDS, F.col("last_date").alias("seen_until")).agg(
+        F.min("id").alias("current_id"), (F.count("*") > 1).alias("ambiguous")
+    )
+    current = latest(by_day, PRINTING_FIELDS, ["seen_until"])
+    newest = on_day(records, latest_day(records))
+    in_use = newest.select("id", F.lit(True).alias("reused")).distinct()
+    former = salted_join(holdings, current, PRINTING_FIELDS)
+    former = former.where(F.col("last_date") < F.col("seen_until"))
+    return former.join(in_use, "id", "left").select(
+        *PRINTING_FIELDS,
+        F.col("id").alias("old_id"),
+        "last_date",
+        "current_id",
+        "seen_until",
+        "ambiguous",
+        F.col("reused").isNotNull().alias("reused"),
     )
 
 
@@ -100,5 +112,5 @@ def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renumbered_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Old and new id of every renumbered printing, so that saved links can be redirected."""
+    """Each former id of a printing with its current one, so that saved links can be redirected."""
     return find_renumberings(read_table(spark, data_dir, "raw_cards"))
