@@ -36,14 +36,18 @@ def cleanse_job(
     source_dir: str,
     target_dir: str,
     target_format: str = "csv",
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Turn one day's raw files into its cleansed snapshot, row for row, and return that as stored.
 
-    The snapshot replaces the folder ``YYYY/MM/DD`` below ``target_dir``.
+    The snapshot replaces the folder ``YYYY/MM/DD`` below ``target_dir``. A day without records,
+    as a mistyped source gives, fails before anything is replaced, unless ``allow_empty`` is set.
     """
     files.check_format(target_format)
     run_date = date(int(year), int(month), int(day))
     records = cleanse.keep_columns(snapshot_scan(spark, source_dir, run_date))
+    if not allow_empty and records.isEmpty():
+        raise ValueError(f"{source_dir} has no cards for {run_date}; nothing was replaced")
     folder = files.format_sink(cleanse.cleanse(records), target_dir, run_date, target_format)
     return files.read_format(spark, folder, TEXT_CARD, target_format)
 
@@ -64,7 +68,9 @@ def cleanse_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "cleansing")
     day, delivered = read_latest(spark, data_dir, "raw_files", spread=True)
     land_files(delivered, f"{folder}/raw")
-    return cleanse_job(spark, day.year, day.month, day.day, f"{folder}/raw", f"{folder}/final")
+    return cleanse_job(
+        spark, day.year, day.month, day.day, f"{folder}/raw", f"{folder}/final", allow_empty=True
+    )
 
 
 def format_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Warehouse tables: the latest run alone, or a history with one partition per day."""
 
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.dates import arrived_late, partition_values
+from cardloom.functions.dates import arrived_late, in_partition, partition_values
 from cardloom.operators.cleanse import conform_schema, stamp_day, to_dated_warehouse
 from cardloom.operators.joins import salted_join
 from cardloom.schema import (
@@ -36,21 +36,29 @@ def expose_day(
     table: str,
     keep_history: bool = False,
     allow_empty: bool = True,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Store a day's typed cards and make them the day's partition of an external table.
+    """Store a day's cards and make them the day's partition of an external table.
 
-    The files go to ``root/final/YYYY/MM/DD``, outside the table's own ``root/table``. Unless
-    ``keep_history`` is set the table is recreated, and so shows this run only. Every step can be
-    repeated. Returns the day's rows as the table gives them.
+    Each run writes a new folder below ``root/final`` and checks it before the partition is pointed
+    there, so readers never see a day vanish and a refused run changes nothing. Unless
+    ``keep_history`` is set the other days are then detached. Every step can be repeated.
+
+    With ``fmt="csv"`` the only data is #-separated text, declared as ``<table>_text``, and
+    ``table`` is a view that types it. Returns the day's rows as ``table`` gives them.
     """
-    spark = cards.sparkSession
-    folder = files.format_sink(cards, f"{root}/final", run_date)
-    if not allow_empty and spark.read.schema(cards.schema).parquet(folder).isEmpty():
+    spark, is_text = cards.sparkSession, fmt == "csv"
+    stored, schema = (f"{table}_text", TEXT_CARD) if is_text else (table, WAREHOUSE_CARD)
+    folder = files.format_sink(cards, f"{root}/final/{unique_name('run')}", run_date, fmt)
+    if not allow_empty and files.read_format(spark, folder, schema, fmt).isEmpty():
         raise ValueError(f"there are no cards for {run_date}, so {table} is left as it is")
+    catalog.external_table_create(spark, stored, schema, f"{root}/table", fmt)
+    catalog.partition_repoint(spark, stored, run_date, folder)
     if not keep_history:
-        catalog.table_drop(spark, table)
-    catalog.external_table_create(spark, table, WAREHOUSE_CARD, f"{root}/table")
-    catalog.partition_register(spark, table, run_date, folder)
+        catalog.partitions_detach(spark, stored, keep=run_date)
+    if is_text:
+        view = catalog.typed_view_create(spark, table, stored, WAREHOUSE_CARD)
+        return view.where(in_partition(run_date))
     return catalog.table_scan(spark, table, run_date)
 
 
@@ -101,25 +109,24 @@ def load_days(
     last: date,
     days_per_commit: int = 7,
     reload: bool = False,
-    delivered: Container[date] | None = None,
 ) -> list[date]:
     """Load the days from ``first`` to ``last`` into the history, and return those it loaded.
 
     ``files_of`` gives the CSV files of some days, as ``sources.raw_zone.scan_raw_files`` does. A
     group of days becomes visible and is recorded as finished in one step. Finished days are
-    skipped unless ``reload`` is set, and then replaced. Where it is known on which days files were
-    ``delivered``, the others are left for a later run.
+    skipped unless ``reload`` is set, and then replaced. A day without files is left as it is, for a
+    later run to load.
     """
     finished = set(history.notes.get("finished_days", ()))
     span = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-    wanted = (day for day in span if delivered is None or day in delivered)
-    pending = [day for day in wanted if reload or day.isoformat() not in finished]
-    for days in batched(pending, days_per_commit):
+    pending = [day for day in span if reload or day.isoformat() not in finished]
+    delivered = snapshot_days(files_of(pending)) if pending else []
+    for days in batched(delivered, days_per_commit):
         cards = to_dated_warehouse(csv_scan(files_of(days).select("snapshot_date", "content")))
         finished.update(day.isoformat() for day in days)
         notes = {"finished_days": sorted(finished)}
         history.overwrite_partitions(cards, map(partition_values, days), notes)
-    return pending
+    return delivered
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +149,7 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
         return csv_files.where(F.col("snapshot_date").isin(*days))
 
     if present := snapshot_days(read_table(spark, data_dir, "raw_files")):
-        load_days(files_of, history, present[0], present[-1], delivered=present)
+        load_days(files_of, history, present[0], present[-1])
     return history.read()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardloom.functions.dates import in_partition, partition_values
+from cardloom.operators.cleanse import conform_schema
 from cardloom.schema import PARTITION_FIELDS, with_partition_keys
 from cardloom.sources.delimited import dialect
 
@@ -24,12 +25,16 @@ def _partition(run_date: date) -> str:
     return "PARTITION (" + ", ".join(f"{key} = {value}" for key, value in values) + ")"
 
 
+def _require_external(spark: SparkSession, table: str) -> None:
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table")
+
+
 def table_drop(spark: SparkSession, table: str) -> None:
     """Drop the table if present. A managed table is refused, as its files would go with it."""
     if not spark.catalog.tableExists(table):
         return
-    if spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{table} is not an external table")
+    _require_external(spark, table)
     spark.sql(f"DROP TABLE IF EXISTS {_name(table)}")
 
 
@@ -43,7 +48,7 @@ def external_table_create(
 ) -> None:
     """Declare, if absent, a table of the given columns and the three partition keys.
 
-    The format ``csv`` stands for #-separated text and takes no array columns.
+    The format ``csv`` stands for #-separated text; ``typed_view_create`` gives it lists.
     """
     options = ", ".join(f"{key} {_literal(value)}" for key, value in dialect().items())
     spark.sql(
@@ -68,6 +73,30 @@ def partition_register(spark: SparkSession, table: str, run_date: date, location
     return is_new
 
 
+def partition_repoint(spark: SparkSession, table: str, run_date: date, location: str) -> None:
+    """Make a folder the day's partition in one step, leaving the files of an earlier one alone."""
+    if not partition_register(spark, table, run_date, location):
+        spark.sql(
+            f"ALTER TABLE {_name(table)} {_partition(run_date)} SET LOCATION {_literal(location)}"
+        )
+
+
+def partitions_detach(spark: SparkSession, table: str, keep: date) -> None:
+    """Take all days but one out of an external table. Their files stay."""
+    _require_external(spark, table)
+    for (path,) in spark.sql(f"SHOW PARTITIONS {_name(table)}").collect():
+        day = date(*(int(part.partition("=")[2]) for part in path.split("/")))
+        if day != keep:
+            spark.sql(f"ALTER TABLE {_name(table)} DROP {_partition(day)}")
+
+
+def typed_view_create(spark: SparkSession, view: str, table: str, schema: StructType) -> DataFrame:
+    """Name for this session a text table's rows in the types of ``schema``. Nothing is copied."""
+    typed = conform_schema(table_scan(spark, table), with_partition_keys(schema))
+    typed.createOrReplaceTempView(view)
+    return spark.table(view)
+
+
 def table_scan(spark: SparkSession, table: str, run_date: date | None = None) -> DataFrame:
     """All columns of the table as its files are now. Given a day, only its folder is read."""
     spark.catalog.refreshTable(_name(table))

@@ -5,6 +5,7 @@ some behind. Executors therefore load a staging table. Once its row count is rig
 transaction inside the database moves the rows into the table that readers use.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -16,7 +17,7 @@ from cardloom.operators.cleanse import conform_schema
 from cardloom.schema import SERVING_TABLE
 from cardloom.session import runs_locally
 from cardloom.sinks.versioned import RowCountError
-from cardloom.workspace import empty_frame, unique_name
+from cardloom.workspace import empty_frame, materialize, unique_name
 
 SETTINGS_PREFIX = "spark.cardloom.jdbc."
 STAGING_ATTEMPTS = 3
@@ -58,6 +59,13 @@ class Database:
         return cls(url, {key: value for key, value in settings.items() if value})
 
 
+def checked_name(table: str) -> str:
+    """A table name, with or without its schema, that is safe to put into a statement as it is."""
+    if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", table, re.ASCII):
+        raise ValueError(f"{table!r} is not a plain table name")
+    return table
+
+
 class _Transaction:
     """Statements on one connection, which take effect together."""
 
@@ -113,14 +121,15 @@ def jdbc_create_table(
     **options: str,
 ) -> None:
     """Create the table if it is absent. An existing table keeps its definition and its rows."""
-    _write(empty_frame(spark, schema), database, table, "ignore", **options)
+    _write(empty_frame(spark, schema), database, checked_name(table), "ignore", **options)
 
 
 @contextmanager
 def _staged(rows: DataFrame, database: Database, table: str) -> Iterator[str]:
     """A new table that holds each of the rows exactly once, and is dropped afterwards."""
+    checked_name(table)
+    rows = materialize(rows, "export")
     spark, expected = rows.sparkSession, rows.count()
-    # The shuffle keeps the work before it parallel, however few connections the database allows.
     export = rows.repartition(database.max_connections)
     for _ in range(STAGING_ATTEMPTS):
         staging = unique_name(table)
@@ -191,12 +200,18 @@ def jdbc_transfer(
 def jdbc_scan(
     spark: SparkSession, database: Database, table: str, split_on: str = "edhrecRank"
 ) -> DataFrame:
-    """Read a table over several connections, each taking a range of one integer column."""
+    """Read a table over several connections, each taking one remainder of an integer column.
+
+    Remainders share out the rows evenly where ranges of a skewed column would not. Rows in which
+    the column is null have a connection of their own.
+    """
     with _transaction(spark, database) as transaction:
         column = transaction.column(split_on)
-        low = transaction.number(f"SELECT MIN({column}) FROM {table}")
-        high = transaction.number(f"SELECT MAX({column}) FROM {table}")
-    properties = {"fetchsize": str(database.batch_size), **database.properties}
+    parts = max(database.max_connections - 1, 1)
+    predicates = [f"ABS(MOD({column}, {parts})) = {part}" for part in range(parts)]
     return spark.read.jdbc(
-        database.url, table, split_on, low, high, database.max_connections, properties=properties
+        database.url,
+        checked_name(table),
+        predicates=[*predicates, f"{column} IS NULL"],
+        properties={"fetchsize": str(database.batch_size), **database.properties},
     )

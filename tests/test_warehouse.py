@@ -15,7 +15,7 @@ from cardloom.sinks.database import Database, jdbc_scan
 from cardloom.sinks.versioned import read_published
 from cardloom.sources.archives import CARD_MEMBER
 from cardloom.sources.csv_files import csv_scan, only_csv
-from cardloom.sources.tables import on_day, read_table
+from cardloom.sources.tables import on_day, read_table, snapshot_days
 from cardloom.workspace import unique_name
 from tests import awkward, expected
 from tests.helpers import assert_rows, frame, plan_of, stored_rows
@@ -80,23 +80,24 @@ def test_backfill_history(spark, data_dir):
 def test_a_stopped_backfill_loads_only_the_remaining_days(spark, awkward_dir, tmp_path):
     files = only_csv(read_table(spark, awkward_dir, "raw_files"))
     first, last, asked = awkward.DAYS[0], awkward.DAYS[-1], []
+    delivered = snapshot_days(files)
 
     def files_of(days):
         asked.append(days)
-        content = F.raise_error("stop").cast("binary") if len(asked) == 2 else F.col("content")
+        content = F.raise_error("stop").cast("binary") if len(asked) == 3 else F.col("content")
         return files.where(F.col("snapshot_date").isin(*days)).withColumn("content", content)
 
     def load(**options):
         history = loading.history_table(spark, str(tmp_path))
-        return loading.load_days(files_of, history, first, last, days_per_commit=6, **options)
+        return loading.load_days(files_of, history, first, last, days_per_commit=2, **options)
 
     with pytest.raises(Exception, match="stop"):
         load()
     stored = loading.history_table(spark, str(tmp_path))
     assert {row.partition_day for row in stored.read().collect()} == {29, 2}
-    assert load() == list(asked[1])
+    assert load() == delivered[2:]
     assert load() == []
-    assert len(load(reload=True)) == 12
+    assert load(reload=True) == delivered
     assert_rows(stored.read(), history_rows(awkward_dir))
 
 
@@ -107,7 +108,7 @@ def test_rejected_files_are_reported_and_older_runs_vanish(spark, awkward_dir, t
     assert_rows(table_scan(spark, table).select("partition_day").distinct(), [(29,)])
     rejected = read_published(spark, f"{tmp_path}/headers").where("NOT accepted")
     assert_rows(rejected.select("export_id"), [(2,), (3,), (4,)])
-    assert list(tmp_path.glob("final/2024/02/28/*.parquet"))
+    assert list(tmp_path.glob("final/*/2024/02/28/*.parquet"))
 
 
 def test_daily_refresh(spark, data_dir):
@@ -186,7 +187,7 @@ def test_the_command_line_runs_the_jobs(spark, awkward_dir, tmp_path, capsys):
     assert printed[:3] == [
         "2024-01-05: 2 cards in the warehouse, 1 served",
         "2 cards cleansed",
-        "3 days loaded",
+        "1 days loaded",
     ]
     assert any(line.startswith("daily_refresh: ") for line in printed)
     assert "#a b#" in "".join(path.read_text() for path in tmp_path.glob("final/2024/01/05/*.csv"))
