@@ -20,6 +20,8 @@ from cardloom.llm.arrays import over_texts
 WINDOW_LINES = 4
 # A surge reaches this share of the page's highest window.
 SURGE_SHARE = 0.35
+# Text counts this much less outside the box that the page's heading shares with other text.
+AWAY_FROM_HEADING = 5
 
 # Comments, elements whose content is not markup, tags, and declarations. Each may run to the end of
 # the page, so that a broken one is scanned once.
@@ -64,12 +66,15 @@ class _Element(NamedTuple):
     furniture: bool = False
     banned: bool = False
     link: bool = False
+    first_line: int = 0
+    blocks_before: int = 0
 
 
 class _Line(NamedTuple):
     text: str = ""
     zone: int = _PAGE
     unlinked: int = 0
+    with_heading: bool = False
 
 
 def _hints(attributes: str) -> set[str]:
@@ -100,13 +105,18 @@ def _enter(parent: _Element, tag: str, attributes: str) -> _Element:
 
 
 class _Page:
-    """Collects a page's lines while its tags and texts go by, forgiving tags left open."""
+    """Collects a page's lines while its tags and texts go by, forgiving tags left open.
 
-    def __init__(self, window: int):
-        self.lines: list[_Line] = []
-        self._window, self._open, self._depths = window, [_Element()], Counter()
+    Each edge of a box leaves a blank line. ``_wide`` has those that set their box well apart, and
+    ``_home`` spans the innermost box that holds the first heading and more.
+    """
+
+    def __init__(self):
+        self._lines: list[_Line] = []
+        self._open, self._depths, self._wide = [_Element()], Counter(), set()
         self._parts: list[str] = []
-        self._zone = self._unlinked = 0
+        self._zone = self._unlinked = self._blocks = 0
+        self._heading, self._home = -1, range(0)
 
     def text(self, raw: str) -> None:
         element = self._open[-1]
@@ -122,7 +132,11 @@ class _Page:
         if tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
             self.end(tag)
         element = _enter(self._open[-1], tag, attributes)
-        self._border(element)
+        if is_block:
+            self._end_line()
+            element = element._replace(first_line=len(self._lines), blocks_before=self._blocks)
+        if self._leaves_blank(element):
+            self._lines.append(_Line())
         if tag not in _VOID and (is_block or tag == "a" or not attributes.endswith("/")):
             self._open.append(element)
             self._depths[tag] += 1
@@ -130,27 +144,53 @@ class _Page:
     def end(self, tag: str) -> None:
         depth = self._depths[tag]
         if not depth and tag in _LINE:
-            self.end_line()
+            self._end_line()
         while depth and self._depths[tag] == depth:
-            element = self._open.pop()
-            self._depths[element.tag] -= 1
-            self._border(element)
-
-    def end_line(self) -> None:
+            self._close()
+
+    def finish(self, window: int) -> list[_Line]:
+        """All lines, with a whole window of blank ones at each wide edge."""
+        while len(self._open) > 1:
+            self._close()
+        self._end_line()
+        lines, inside = [], self._home[1:-1]
+        for number, line in enumerate(self._lines):
+            if number in inside:
+                lines.append(line._replace(with_heading=True))
+            else:
+                lines += [line] * (window if number in self._wide else 1)
+        return lines
+
+    def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(_Line(text, self._zone, self._unlinked))
+            if self._heading < 0 and self._depths["h1"] and self._unlinked:
+                self._heading = len(self._lines)
+            self._lines.append(_Line(text, self._zone, self._unlinked))
+            self._blocks += 1
         self._parts, self._unlinked = [], 0
 
-    def _border(self, element: _Element) -> None:
-        """Leave as many blank lines as the edge of this element sets its content apart."""
-        if element.tag in _LINE or element.tag in _BOX:
-            self.end_line()
-        if element.tag in _BOX and self._open[-1].zone != _ARTICLE and not element.furniture:
-            self.lines += [_Line()] * (self._window if element.tag in ("article", "main") else 1)
+    def _leaves_blank(self, element: _Element) -> bool:
+        return element.tag in _BOX and self._open[-1].zone != _ARTICLE and not element.furniture
+
+    def _close(self) -> None:
+        if self._open[-1].tag in _LINE or self._open[-1].tag in _BOX:
+            self._end_line()
+        element = self._open.pop()
+        self._depths[element.tag] -= 1
+        if not self._leaves_blank(element):
+            return
+        self._lines.append(_Line())
+        span = range(element.first_line, len(self._lines))
+        blocks = self._blocks - element.blocks_before
+        several = blocks > 1 and element.tag not in ("body", "section")
+        if several or element.tag in ("article", "main"):
+            self._wide.update((span[0], span[-1]))
+        if several and self._heading in span and not self._home:
+            self._home = span
 
 
 def _strip_markup(page: str, window: int) -> list[_Line]:
-    reader, place = _Page(window), 0
+    reader, place = _Page(), 0
     for match in _MARKUP.finditer(page):
         reader.text(page[place : match.start()])
         place = match.end()
@@ -160,19 +200,19 @@ def _strip_markup(page: str, window: int) -> list[_Line]:
         elif tag:
             reader.start(tag.lower(), attributes)
     reader.text(page[place:])
-    reader.end_line()
-    return reader.lines
+    return reader.finish(window)
 
 
 def _weights(lines: list[_Line]) -> np.ndarray:
     """Each line's length, if it is in the innermost zone that has text and is not mostly links."""
     zone = max(line.zone for line in lines if line.text)
-    return np.array(
-        [
-            len(text) if where == zone and (zone == _ARTICLE or 2 * unlinked >= len(text)) else 0
-            for text, where, unlinked in lines
-        ]
-    )
+
+    def weight(line: _Line) -> int:
+        if line.zone != zone or zone != _ARTICLE and 2 * line.unlinked < len(line.text):
+            return 0
+        return len(line.text) * (AWAY_FROM_HEADING if line.with_heading else 1)
+
+    return np.array(list(map(weight, lines)))
 
 
 def main_text(page: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:

@@ -43,7 +43,7 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
 
 
 def unpacked(rows: DataFrame, **fields: Column) -> DataFrame:
-    """The columns of ``row`` again, with the given ones added or put in place of their namesakes."""
+    """The columns of ``row`` again; the given ones are added, or replace their namesakes."""
     row = F.col("row")
     for name, column in fields.items():
         row = row.withField(name, column)

@@ -140,8 +140,11 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One whole row of each group of ``simhash_groups``: that with the least ``doc_id``."""
+    """One whole row of each group of ``simhash_groups``: that with the least ``doc_id``.
+
+    Of rows that agree in both id and text, any one stays.
+    """
     grouped = _grouped(docs, shingle_words, max_distance, TREE_SIZE)
     firsts = grouped.where(F.col("key") == F.col("first")).select("key")
-    once = top_k(packed(docs, key=document_key()), ["key"], [F.xxhash64("row")], 1)
+    once = top_k(packed(docs, key=document_key()), ["key"], ["key"], 1)
     return unpacked(once.join(firsts, "key", "left_semi"))

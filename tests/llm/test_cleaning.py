@@ -37,10 +37,8 @@ def plain_line_dedup(rows, choose):
 def test_shared_lines_stay_in_one_document(spark, keep, choose, filter_bytes):
     rng, shared = random.Random(0), ["a" * 40, "é" * 39, "é" * 40, "É" * 40, "the Same " * 6]
     forms = [str, lambda line: f" \x0b{line}\r", lambda line: line.replace("a", "A")]
-    rows = [
-        (n, "\n".join(rng.choice(forms)(rng.choice([*shared, prose(rng, 12), ""])) for _ in range(5)))
-        for n in range(40)
-    ]
+    lines = [rng.choice(forms)(rng.choice([*shared, prose(rng, 12), ""])) for _ in range(200)]
+    rows = [(n, "\n".join(lines[n::40])) for n in range(40)]
     rows += [(100 + n, "in four documents only, however often " * 2) for n in [0, 1, 2, 3, 3, 3]]
     rows += [(None, shared[0]), rows[3], rows[-1], *odd_documents()]
     result = dedup_lines(documents(spark, rows), keep=keep, filter_bytes=filter_bytes)
@@ -112,6 +110,12 @@ MENU = "<ul><li><a href='/'>Home</a><li><a href='/a>b'>About us</a></ul>"
             "<div><div>Short unmarked small print</div></div>",
             f"Head {STORY}Ok.",
         ),
+        (
+            f"<div>Unmarked notice</div><div><div><h1>Head</h1></div><div><p>{STORY}<p>More</div>"
+            f"<div><p>Last<p>part</div></div><div><p>A reader<p>{STORY}</div><div>Small print",
+            f"Head {STORY}More Last part",
+        ),
+        (f"<article><h1>Head</h1><p>{STORY}</article><article>{STORY}", f"Head {STORY.strip()}"),
         (f"<form><div class='with-sidebar'><main><p>Hi</main></div></form><p>{STORY}", "Hi"),
         (f"<p class=cookie-notice>We use cookies<p>{STORY}<aside>{STORY}</aside>", STORY.strip()),
         (f"<body>{MENU}</body>", ""),
@@ -129,4 +133,5 @@ def test_pages_with_odd_rows(spark):
     long = "<article>" + "<p>many words</p>" * 100_000
     rows = [(1, None, "old"), (2, "", None), (None, "<p>x", "old"), (3, long, None), (2, "", None)]
     expected = [(1, ""), (2, ""), (None, "x"), (3, " ".join(["many words"] * 100_000)), (2, "")]
-    assert_rows(extract_pages(frame(spark, "page_id int, html string, text string", rows)), expected)
+    pages = frame(spark, "page_id int, html string, text string", rows)
+    assert_rows(extract_pages(pages), expected)

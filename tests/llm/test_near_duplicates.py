@@ -95,7 +95,8 @@ def test_embedding_groups_with_crowds_chains_and_odd_rows(spark):
     scattered = rng.standard_normal((150, 24))
     pairs = scattered[:30] + 0.25 * rng.standard_normal((30, 24))
     crowd = scattered[40] + 0.22 * rng.standard_normal((120, 24))
-    chain = np.pad(np.c_[np.cos(0.1 * np.arange(50)), np.sin(0.1 * np.arange(50))], [(0, 0), (0, 22)])
+    angles = 0.1 * np.arange(50)
+    chain = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((50, 22))])
     vectors = np.concatenate([scattered, pairs, crowd, chain, scattered[[50] * 20]]).tolist()
     rows = [(n, vector, 1) for n, vector in enumerate(vectors)]
     odd = [None, [], [0.0] * 24, [np.nan] * 24, [np.inf] * 24, [None] * 24, [1.0, 2.0], [2.0, 4.0]]

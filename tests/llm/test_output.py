@@ -30,7 +30,8 @@ def test_sources_reach_their_targets_with_tilted_rates(spark):
     sized = mixing.measure(docs)
     plan = mixing.plan_mix(sized, weights)
     mixed = mixing.assign_copies(sized, plan).collect()
-    assert sum(source.target for source in plan.sources) == pytest.approx(sum(r.size for r in mixed))
+    total = sum(row.size for row in mixed)
+    assert sum(source.target for source in plan.sources) == pytest.approx(total)
     for source in plan.sources:
         own = [row for row in mixed if row.source == source.source]
         assert abs(sum(row.copies * row.size for row in own) - source.target) <= 60
@@ -68,7 +69,7 @@ def test_shards_are_even_gapless_and_whole(spark, shards):
     sizes = Counter(row.shard for row in placed)
     assert set(sizes) <= set(range(shards))
     assert {sizes[n] - len(rows) // shards for n in range(shards)} <= {0, 1}
-    assert sorted(row[-2:] for row in placed) == [(n, k) for n in sorted(sizes) for k in range(sizes[n])]
+    assert {row[-2:] for row in placed} == {(n, slot) for n in sizes for slot in range(sizes[n])}
 
 
 def test_stored_shards_are_narrow_in_every_dimension(spark, tmp_path):
