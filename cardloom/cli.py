@@ -33,6 +33,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         args.serving_table,
         args.cap,
         args.keep_history,
+        fmt=args.format,
     )
     stored, served = cards.agg(F.count("*"), F.count_if("served")).first()
     print(f"{args.run_date}: {stored} cards in the warehouse, {served} served")
@@ -74,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--cap", type=int, default=DEFAULT_ID_CAP, help="greatest id to serve")
     refresh.add_argument("--no-cap", dest="cap", action="store_const", const=None)
     refresh.add_argument("--keep-history", action="store_true", help="keep earlier partitions")
+    refresh.add_argument("--format", choices=FORMATS, default="parquet", help="of the warehouse")
     refresh.set_defaults(run=_refresh)
 
     cleanse = commands.add_parser("cleanse", help="cleanse one day of the raw zone")

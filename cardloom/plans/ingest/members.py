@@ -43,7 +43,8 @@ def member_tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
 def _load_member(
     files: DataFrame, root: str, member: str, header: set[str], days: Sequence[date]
 ) -> None:
-    spark, folder = files.sparkSession, f"{root}/tables/{hashlib.sha256(member.encode()).hexdigest()}"
+    spark = files.sparkSession
+    folder = f"{root}/tables/{hashlib.sha256(member.encode()).hexdigest()}"
     known = _table(spark, folder).notes.get("columns", [])
     columns = known + sorted(header - set(known))
     table = _table(spark, folder, len(columns))

@@ -92,5 +92,5 @@ def export_for_bulk_load(
 
 def serving_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day's whole catalog as MySQL load lines, with the rows that do not fit marked."""
-    records = read_table(spark, data_dir, "raw_cards")
-    return export_for_bulk_load(records, latest_day(records), scratch_folder(spark, "bulk"), "cards")
+    records, target = read_table(spark, data_dir, "raw_cards"), scratch_folder(spark, "bulk")
+    return export_for_bulk_load(records, latest_day(records), target, "cards")

@@ -74,9 +74,8 @@ def refresh_if_sound(
         outcome = served.notes["outcome"]
     else:
         outcome = _decide_and_publish(on_day(records, day), day, root, min_share)
-    entry = served.read().agg(
-        F.max(F.make_date(*PARTITION_FIELDS)).alias("served_date"), F.count("*").alias("served_rows")
-    )
+    served_date = F.max(F.make_date(*PARTITION_FIELDS)).alias("served_date")
+    entry = served.read().agg(served_date, F.count("*").alias("served_rows"))
     facts = {"snapshot_date": day, **outcome}
     entry = entry.withColumns({name: F.lit(value) for name, value in facts.items()})
     log.overwrite_partitions(entry, [day], {"days": [*logged, str(day)]})

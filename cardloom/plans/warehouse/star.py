@@ -53,7 +53,8 @@ class Star:
     def read(self) -> DataFrame:
         """Each fact's ``id`` and keys, with those of its list items in order as ``item_keys``."""
         listed = F.sort_array(F.collect_list("item_key")).alias("item_keys")
-        facts = self.facts.read().join(self.links.read().groupBy("row_id").agg(listed), "row_id", "left")
+        items = self.links.read().groupBy("row_id").agg(listed)
+        facts = self.facts.read().join(items, "row_id", "left")
         item_keys = F.coalesce("item_keys", F.array().cast("array<bigint>")).alias("item_keys")
         return facts.select("row_id", "snapshot_date", "id", *KEYS.values(), item_keys)
 
@@ -68,10 +69,12 @@ class Star:
 def _extend(dimension: VersionedTable, rows: DataFrame, entry: list[str], key: str) -> DataFrame:
     """Number the entries that the dimension lacks, and return all entries with their ``key``."""
     seen = rows.dropna(subset=entry).groupBy(*entry).agg(F.min("snapshot_date").alias("first_day"))
-    new, count = with_position(seen.join(dimension.read(), entry, "left_anti"), ["first_day", *entry])
+    unknown = materialize(seen.join(dimension.read(), entry, "left_anti"), "entries")
+    new, count = with_position(unknown, ["first_day", *entry])
     if count:
         stored = dimension.notes.get("entries", 0)
-        dimension.append(new.withColumn("key", F.col("position") + stored), {"entries": stored + count})
+        numbered = new.withColumn("key", F.col("position") + stored)
+        dimension.append(numbered, {"entries": stored + count})
     return dimension.read().select(*entry, F.col("key").alias(key))
 
 

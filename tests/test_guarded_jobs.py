@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -41,7 +42,7 @@ def test_stray_quotes_read_the_same_in_pieces(spark, tmp_path, piece_bytes):
     # Deliberately broken CSV, made up for the test.
     rng, folder = random.Random(piece_bytes), tmp_path / "2024/01/01"
     folder.mkdir(parents=True)
-    starts = [b"id,name\n", b'\xef\xbb\xbf\r\n\n\n"id",name\r\n', b'id,name,"a\nb"\n', b'id,"name\n']
+    starts = b"id,name\n", b'\xef\xbb\xbf\r\n\n\n"id",name\r\n', b'id,name,"a\nb"\n', b'id,"name\n'
     parts = [b'"', b'"', b'""', b",", b",", b"\n", b"\n", b"\r\n", b'5" disk', b"x"]
     for number in range(60):
         body = b"".join(rng.choices(parts, k=rng.randrange(80)))
@@ -58,7 +59,7 @@ def test_a_late_day_is_loaded_and_a_corrected_file_replaces_the_old(spark, tmp_p
     raw, history = tmp_path / "raw", loading.history_table(spark, f"{tmp_path}/history")
 
     def load():
-        return loading.load_days(lambda days: scan_raw_files(spark, str(raw), days), history, *DAYS[:2])
+        return loading.load_days(partial(scan_raw_files, spark, str(raw)), history, *DAYS[:2])
 
     deliver(spark, raw, DAYS[0], b"id\n1\n")
     assert load() == DAYS[:1]
@@ -90,8 +91,11 @@ def test_the_text_warehouse_gives_the_typed_rows(spark, data_dir):
     files = stored_rows(data_dir, "raw_files")
     day = max(file["snapshot_date"] for file in files)
     contents = [f["content"] for f in expected.csv_files(files) if f["snapshot_date"] == day]
-    rows = [expected.warehouse_row(card, day) for text in contents for card in expected.csv_cards(text)]
-    wanted = [{name: None if value == "\\N" else value for name, value in row.items()} for row in rows]
+    wanted = [
+        {name: None if v == "\\N" else v for name, v in expected.warehouse_row(card, day).items()}
+        for content in contents
+        for card in expected.csv_cards(content)
+    ]
     assert_rows(refresh.text_warehouse_refresh(spark, data_dir), wanted)
 
 
@@ -129,9 +133,10 @@ def test_short_deliveries_are_held_back_also_across_a_stop(spark, tmp_path, monk
 def test_bulk_files_escape_values_and_leave_out_long_rows(spark, tmp_path):
     card = {"id": "﻿7", "name": "a\\\tb\r\n\0", "text": "x\ny", "colors": "é,", "type": ""}
     long = {"id": "8", "text": "é" * 32_768, "artist": "a" * 65_536, "name": "a" * 65_535}
-    records = raw_cards(spark, [card | {"edhrecRank": "-2.9", "convertedManaCost": "3000000000"}, long])
+    numbers = {"edhrecRank": "-2.9", "convertedManaCost": "3000000000"}
+    records = raw_cards(spark, [card | numbers, long])
     values = {"name": r"a\\\tb\r\n\0", "text": "x y", "colors": '["é",""]', "edhrecRank": "-2"}
-    line = "\t".join([*((card | values).get(name, r"\N") for name in CARD_FIELDS), "2024", "1", "1"])
+    line = "\t".join((card | values).get(name, r"\N") for name in CARD_FIELDS) + "\t2024\t1\t1"
     for _ in range(2):
         lines = bulk.export_for_bulk_load(records, DAYS[0], str(tmp_path), "shop.cards")
     assert_rows(lines, [(0, line, []), (1, None, ["artist", "text"])])
@@ -198,7 +203,8 @@ def test_redirects_lead_to_the_current_id(spark):
         ("b", "2", DAYS[0], "3", DAYS[2], False, True),
         ("c", "5", DAYS[0], "6", DAYS[1], True, False),
     ]
-    assert_rows(changes.find_renumberings(raw_cards(spark, *days)).drop("setCode", "number"), wanted)
+    found = changes.find_renumberings(raw_cards(spark, *days))
+    assert_rows(found.drop("setCode", "number"), wanted)
 
 
 def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
