@@ -6,6 +6,7 @@ shard becomes BK-trees of bounded size. A tree travels to each block of probes o
 through the shuffle, so no machine ever holds the fingerprints of the whole corpus.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, pairwise
 
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardloom.llm.bk_trees import BKForest
 from cardloom.llm.blocks import map_blocks, tiled
@@ -31,13 +33,16 @@ _SHARD_SIZE = 64
 _PROBES_AT_ONCE = 2048
 
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    values = hashes.values.to_numpy(zero_copy_only=False).astype("<i8", copy=False)
-    majority = np.zeros((len(hashes), 64), bool)
-    for row, (begin, end) in enumerate(pairwise(hashes.offsets.to_numpy())):
-        bits = np.unpackbits(values[begin:end].view(np.uint8), bitorder="little")
-        majority[row] = bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32) > (end - begin) // 2
-    return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
+def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = batch["hashes"]
+        values = hashes.values.to_numpy(zero_copy_only=False).astype("<i8", copy=False)
+        majority = np.zeros((len(hashes), 64), bool)
+        for row, (begin, end) in enumerate(pairwise(hashes.offsets.to_numpy())):
+            bits = np.unpackbits(values[begin:end].view(np.uint8), bitorder="little")
+            majority[row] = bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32) > (end - begin) // 2
+        bits = np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
+        yield pa.record_batch({"key": batch["key"], "bits": bits})
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -54,10 +59,13 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             F.concat_ws(" ", word, *(F.get(words, place + n) for n in range(1, shingle_words)))
         ),
     )
-    return docs.select(
+    hashed = docs.select(
         document_key().alias("key"),
         F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0).alias("words"),
-    ).select("key", F.arrow_udf(_majority_bits, "bigint")(hashes).alias("bits"))
+    ).select("key", hashes.alias("hashes"))
+    # A scalar function would make Spark hold every batch's words until its results came back.
+    schema = StructType([hashed.schema["key"]]).add("bits", "long")
+    return hashed.mapInArrow(_majority_bits, schema)
 
 
 def shard_masks(fingerprints: int, max_distance: int) -> list[int]:
@@ -109,7 +117,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tree_size:
         raise ValueError("max_distance must be from 0 to 63")
     prints = materialize(_fingerprints(docs, shingle_words), "prints")
     distinct = materialize(prints.groupBy("bits").agg(F.min("key").alias("first")), "prints")
-    roots = connected_components(near_links(distinct, max_distance, tree_size))
+    links = materialize(near_links(distinct, max_distance, tree_size), "links")
+    roots = connected_components(links)
     rooted = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "bits")), "groups")
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
@@ -146,5 +155,7 @@ def drop_near_duplicates(
     """
     grouped = _grouped(docs, shingle_words, max_distance, TREE_SIZE)
     firsts = grouped.where(F.col("key") == F.col("first")).select("key")
-    once = top_k(packed(docs, key=document_key()), ["key"], ["key"], 1)
+    # With keys of exactly the stored type, the window and the join share one shuffle of the texts.
+    key = document_key().cast(firsts.schema["key"].dataType)
+    once = top_k(packed(docs, key=key), ["key"], ["key"], 1)
     return unpacked(once.join(firsts, "key", "left_semi"))

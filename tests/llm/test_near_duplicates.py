@@ -10,7 +10,7 @@ from cardloom.llm import simhash
 from cardloom.llm.bk_trees import BKForest
 from cardloom.llm.embedding_dedup import Search, embedding_duplicates
 from cardloom.operators.graphs import connected_components
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, plan_of
 from tests.llm.corpus import documents, groups, odd_documents, padded, prose
 
 VECTORS = "vec_id bigint, embedding array<float>, label int, node string, copies string"
@@ -44,6 +44,14 @@ def test_simhash_groups_and_survivors(spark):
     assert_rows(simhash.drop_near_duplicates(docs), padded([rows[n] for n in set(group)]))
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, settings, tmp_path):
+    settings(autoBroadcastJoinThreshold=-1, adaptive_enabled="false")
+    documents(spark, [(1, "a b c"), (2, "a b c")]).write.parquet(f"{tmp_path}/docs")
+    kept = simhash.drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+    texts_side = plan_of(kept).partition("FileScan")[0]
+    assert texts_side.count("Exchange hashpartitioning") == 1
+
+
 def test_crowded_shards_are_split_without_losing_links(spark):
     rng = random.Random(2)
     flips = (sum(1 << bit for bit in rng.sample(range(40), 3)) for _ in range(300))
