@@ -44,16 +44,20 @@ def last_word_per_id(records: DataFrame) -> DataFrame:
     return latest(records.where(F.col("id").isNotNull()), ["snapshot_date", "id"])
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], keep: Sequence[str] | None = None
+) -> tuple[DataFrame, int]:
     """Number all rows from 1 as ``position``, and also return how many there are.
 
     The rows are sorted in ranges and written with their place in the range. Only the size of each
     range is collected, to give its offset. Equal rows are ordered by the partition that they came
-    from, so that a mass of copies is cut into ranges like anything else.
+    from, so that a mass of copies is cut into ranges like anything else. If ``keep`` names
+    columns, only those are stored and returned.
     """
+    keep = keep or rows.columns
     in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
     stored = materialize(
-        in_order.drop("_origin").withColumn("_place", F.monotonically_increasing_id()), "sorted"
+        in_order.select(*keep, F.monotonically_increasing_id().alias("_place")), "sorted"
     ).withColumn("_range", F.shiftright("_place", _PLACE_BITS))
     sizes = dict(sorted(stored.groupBy("_range").count().collect()))
     *starts, total = accumulate(sizes.values(), initial=0)
@@ -62,4 +66,4 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataF
     )
     position = F.col("_offset") + F.col("_place") % (1 << _PLACE_BITS) + 1
     numbered = stored.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_range")
-    return numbered.select(position.alias("position"), *rows.columns), total
+    return numbered.select(position.alias("position"), *keep), total

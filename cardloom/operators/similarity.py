@@ -24,7 +24,7 @@ BANDS = 80
 # The greatest chance that a set misses any one of its best neighbours.
 MISS_RATE = 0.08
 
-_DEPTH_FACTORS = (8, 4, 2, 1)
+_DEPTH_FACTORS = (6, 2, 1)
 _ITEMS_AT_ONCE = 128
 
 
@@ -54,20 +54,29 @@ def _neighbours(sets: DataFrame, k: int, threshold: float, bands: int) -> DataFr
     least_chance = 1 - MISS_RATE ** (1 / bands)
     shallowest = max(1, int(math.log(least_chance) / math.log(min(threshold, 0.9))))
     others = sets.select(F.col("set_id").alias("other_id"), F.col("hashes").alias("other"))
-    shared = F.size(F.array_intersect("hashes", "other"))
-    similarity = shared / (F.size("hashes") + F.size("other") - shared)
+    sizes = F.size("hashes") + F.size("other")
+    shared = F.array(F.size(F.array_intersect("hashes", "other")))
+    # Wrapped in an array, the intersection is computed once for both the value and its test.
+    similarity = F.transform(shared, lambda common: common / (sizes - common))
+    qualifying = F.explode(F.filter(similarity, lambda value: value >= threshold))
     found = sets.select("set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("similarity"))
-    searching = sets.select("set_id")
+    searching, ends = sets.select("set_id"), (F.col("set_id"), F.col("other_id"))
+    both_ways = F.array(
+        *(F.struct(a.alias("set_id"), b.alias("other_id")) for a, b in (ends, ends[::-1]))
+    )
     for depth in (shallowest * factor for factor in _DEPTH_FACTORS):
         spread = sets.repartition(shuffle_partitions(sets.sparkSession))
         index = spread.select("set_id", _buckets(depth, bands).alias("bucket"))
         index = materialize(index, "bands")
         probes = index.join(searching, "set_id", "left_semi")
         pairs = salted_join(index.toDF("other_id", "bucket"), probes.hint("merge"), ["bucket"])
-        pairs = pairs.where(F.col("set_id") != F.col("other_id")).select("set_id", "other_id")
+        # A pair is compared once and offered to both its sets.
+        pairs = pairs.where(F.col("set_id") != F.col("other_id")).select(
+            F.least(*ends).alias("set_id"), F.greatest(*ends).alias("other_id")
+        )
         scored = pairs.distinct().join(sets, "set_id").join(others, "other_id")
-        scored = scored.select("set_id", "other_id", similarity.alias("similarity"))
-        offers = scored.where(F.col("similarity") >= threshold).union(found).distinct()
+        scored = scored.select(*ends, qualifying.alias("similarity"))
+        offers = scored.select(F.inline(both_ways), "similarity").union(found).distinct()
         found = top_k(offers, ["set_id"], [F.desc("similarity"), "other_id"], k + 1)
         found = materialize(found.drop("position"), "neighbours")
         settled = (F.count("*") > k) & (F.min("similarity") ** depth >= least_chance)

@@ -130,7 +130,8 @@ def compact_days(files: DataFrame, target_root: str, files_per_day: int = 1) ->
     files = files.select("snapshot_date", "content")
     records = csv_files.csv_scan(files)
     part = F.pmod(F.xxhash64("record_no", "id"), files_per_day)
-    raw_landing(records.repartition("snapshot_date", part).drop("record_no"), target_root)
+    gathered = records.repartition("snapshot_date", part).drop("record_no")
+    raw_landing(gathered, target_root, records_per_file=0)
 
     in_file = F.greatest(F.size(split_records(decode_utf8(F.col("content")))) - 1, F.lit(0))
     before = files.groupBy("snapshot_date").agg(

@@ -91,12 +91,16 @@ class _Transaction:
         return statement
 
 
-@contextmanager
-def _transaction(spark: SparkSession, database: Database) -> Iterator[_Transaction]:
+def _connect(spark: SparkSession, database: Database):
     login = spark._jvm.java.util.Properties()
     for key, value in database.properties.items():
         login.setProperty(key, value)
-    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, login)
+    return spark._jvm.java.sql.DriverManager.getConnection(database.url, login)
+
+
+@contextmanager
+def _transaction(spark: SparkSession, database: Database) -> Iterator[_Transaction]:
+    connection = _connect(spark, database)
     try:
         connection.setAutoCommit(False)
         yield _Transaction(connection)

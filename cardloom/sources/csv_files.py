@@ -30,9 +30,17 @@ def csv_records(files: DataFrame, with_header_row: bool = False) -> DataFrame:
     ``with_header_row`` adds a row numbered 0 with null fields for every file, so that files
     without records show up too.
     """
-    passed = files.drop("content").columns
-    numbered = F.posexplode_outer(split_records(decode_utf8(F.col("content"))))
-    records = files.select(*passed, numbered.alias("record_no", "record"))
+    return _records(_split(files), with_header_row)
+
+
+def _split(files: DataFrame) -> DataFrame:
+    """Put the list of a file's records in place of its ``content``."""
+    return files.withColumn("content", split_records(decode_utf8(F.col("content"))))
+
+
+def _records(split: DataFrame, with_header_row: bool) -> DataFrame:
+    passed = split.drop("content").columns
+    records = split.select(*passed, F.posexplode_outer("content").alias("record_no", "record"))
     number = F.coalesce("record_no", F.lit(0)).cast("bigint")
     if not with_header_row:
         records = records.where(number > 0)
@@ -43,16 +51,16 @@ def csv_records(files: DataFrame, with_header_row: bool = False) -> DataFrame:
 def csv_scan(files: DataFrame, columns: Sequence[str] = CARD_FIELDS) -> DataFrame:
     """The wanted columns of every record as text, bound by their exact names in the header.
 
-    Empty fields, columns that a file lacks and the tail of a short record are null. Names are
-    looked up once per file. That also keeps the code generated for a record small enough for the
-    JVM to compile, which makes typing it several times faster.
+    Empty fields, columns that a file lacks and the tail of a short record are null. A file is
+    decoded once, and names are looked up once per file. That also keeps the code generated for a
+    record small enough for the JVM to compile, which makes typing it several times faster.
     """
     header, places = F.col("header"), F.col("places")
     found = F.array(*(F.array_position(header, name) for name in columns))
     indexes = F.transform(found, lambda position: position.cast("int") - 1)
-    located = files.withColumn("header", csv_header(F.col("content"))).withColumn("places", indexes)
+    headed = _split(files).withColumn("header", split_fields(F.get("content", 0)))
     values = [F.get("fields", places[index]).alias(name) for index, name in enumerate(columns)]
-    records = csv_records(located.drop("header"))
+    records = _records(headed.withColumn("places", indexes).drop("header"), with_header_row=False)
     return records.select(*files.drop("content").columns, "record_no", *values)
 
 

@@ -3,16 +3,19 @@
 import random
 from datetime import date
 from functools import partial
+from unittest.mock import DEFAULT, MagicMock
 
 import pytest
 
 from cardloom.plans.history import changes
 from cardloom.plans.ingest import members
+from cardloom.plans.ingest.files import compact_days
 from cardloom.plans.serving import bulk, guarded
 from cardloom.plans.warehouse import cleansing, loading, refresh
 from cardloom.plans.warehouse.star import Star
 from cardloom.schema import CARD_FIELDS
 from cardloom.sinks import database
+from cardloom.sinks.files import RECORDS_PER_FILE
 from cardloom.sinks.raw_zone import land_files
 from cardloom.sinks.versioned import VersionedTable, read_published
 from cardloom.sources.csv_files import csv_scan
@@ -154,6 +157,30 @@ def test_table_names_must_be_plain(name):
         database.checked_name(name)
 
 
+def test_a_reload_sends_mysql_only_statements_that_it_can_roll_back(spark, monkeypatch):
+    connection, sent = MagicMock(), []
+    connection.getMetaData().getIdentifierQuoteString.return_value = "`"
+    connection.prepareStatement().executeQuery().getLong.return_value = 1
+    connection.prepareStatement.side_effect = lambda sql: sent.append(sql) or DEFAULT
+    connection.commit.side_effect = lambda: sent.append("COMMIT")
+    monkeypatch.setattr(database, "_connect", lambda *arguments: connection)
+    monkeypatch.setattr(database, "_write", MagicMock())
+    monkeypatch.setattr(database, "unique_name", lambda table: f"{table}_new")
+    rows = frame(spark, "id string, type string", [("1", "x")])
+    database.jdbc_truncate_reload(rows, database.Database("jdbc:mysql://made-up/shop"), "cards")
+    assert "; ".join(sent) == (
+        "SELECT COUNT(*) FROM cards_new; COMMIT; DELETE FROM cards; "
+        "INSERT INTO cards (`id`, `type`) SELECT `id`, `type` FROM cards_new; COMMIT; "
+        "DROP TABLE cards_new; COMMIT"
+    )
+
+
+def test_compaction_gives_one_file_however_many_records(spark, tmp_path):
+    content = b"id\n" + b"1\n" * (RECORDS_PER_FILE + 1)
+    files = frame(spark, "snapshot_date date, content binary", [(DAYS[0], content)])
+    assert compact_days(files, str(tmp_path)).first().files_after == 1
+
+
 def test_star_keys_are_the_same_day_by_day(spark, tmp_path):
     first = [{"name": "b", "types": "X,X", "colors": "W,"}, {"name": "B", "artist": ""}, {}]
     records = raw_cards(spark, first, [{"name": "a", "setCode": "s", "colors": "U,W"}])
