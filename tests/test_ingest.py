@@ -1,6 +1,7 @@
 """Archives and raw files. The damaged archives and corrupted text here are made up."""
 
 import hashlib
+import io
 import random
 import re
 from collections import Counter
@@ -11,8 +12,8 @@ import pytest
 
 from cardloom.plans.ingest import files, landing
 from cardloom.schema import CARD_FIELDS
-from cardloom.sinks.raw_zone import land_files, raw_landing, read_landed
-from cardloom.sources.archives import CARD_MEMBER, archive_extract, scan_archives
+from cardloom.sinks.raw_zone import land_files, land_members, raw_landing, read_landed
+from cardloom.sources.archives import CARD_MEMBER, archive_extract, regular_files, scan_archives
 from cardloom.sources.csv_files import csv_scan, only_csv, read_uniform_csv
 from cardloom.sources.raw_zone import scan_raw_files, snapshot_scan
 from cardloom.sources.tables import read_table
@@ -63,6 +64,31 @@ def test_a_member_is_picked_from_archive_files(spark, tmp_path, caplog):
     assert_rows(last.select("size", "problem"), [(1, None), (2, None), (None, "unreadable")])
 
 
+def test_an_archive_is_read_in_one_pass():
+    class Counted(io.BytesIO):
+        consumed = 0
+
+        def read(self, size=-1):
+            chunk = super().read(size)
+            self.consumed += len(chunk)
+            return chunk
+
+    rng = random.Random(0)
+    members = [(name, rng.randbytes(300_001)) for name in ("x", "y" * 200, "x")]
+    source = Counted(awkward.archive(*members))
+    assert [(name, file.read()) for name, file in regular_files(source)] == members
+    assert source.consumed == len(source.getvalue())
+
+
+def test_a_member_is_not_landed_if_the_checksum_fails_after_it(spark, tmp_path):
+    sound = awkward.archive((CARD_MEMBER, b"id\n1\n"), ("more", random.Random(0).randbytes(10**6)))
+    damaged = sound[:-8] + bytes(4) + sound[-4:]
+    downloads = frame(spark, "snapshot_date date, content binary", [(DAY, damaged)])
+    assert_rows(land_members(downloads, str(tmp_path)).select("problem"), [("unreadable",)])
+    assert list(stored_files(tmp_path).values()) == [damaged]
+    assert not (tmp_path / "2024").exists()
+
+
 def test_land_archives(spark, data_dir):
     wanted, seen = [], set()
     for archive in sorted(stored_rows(data_dir, "card_archives"), key=lambda a: a["archive_id"]):
