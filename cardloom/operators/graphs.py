@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.operators.joins import salted_join
+from cardloom.operators.joins import grid_join, salted_join
 from cardloom.workspace import materialize
 
 # The most links that a task contracts at a time.
@@ -94,7 +94,8 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 
     Each pass extends the pairs at the greatest known distance by the known pairs up to a stride.
     Along chains the stride doubles, so passes are logarithmic in the depth. Where paths fan out it
-    stays short, because a long one would find each pair many times over.
+    stays short, because a long one would find each pair many times over. A hub is split over
+    tasks whether its many links lead in or out.
     """
     source, target, hops = F.col("source"), F.col("target"), F.col("hops")
     direct = edges.where(source != target).select(source, target).distinct()
@@ -109,7 +110,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         frontier = newest.where(hops == reach).select(source, target.alias("via"))
         onward = known.where(hops <= stride).select(source.alias("via"), target, hops)
         longer = (
-            salted_join(frontier, onward, ["via"])
+            grid_join(frontier, onward, ["via"])
             .where(source != target)
             .groupBy(source, target)
             .agg((F.min(hops) + reach).alias("hops"))

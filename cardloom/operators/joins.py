@@ -25,6 +25,35 @@ def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _salts(rows: DataFrame, on: Sequence[str], min_hot_rows: int) -> Column | None:
+    """Into how many pieces a row's key must be cut, or None if no key of these rows is hot."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*on), tasks * BUCKETS_PER_TASK).cast("int")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    share = max(sum(sizes.values()) / tasks, min_hot_rows)
+    # Pieces of a quarter share keep tasks even although several may hash to the same one.
+    hot = {key: math.ceil(4 * size / share) for key, size in sizes.items() if size > share}
+    if not hot:
+        return None
+    salts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))
+
+
+def _scatter(
+    many: DataFrame, other: DataFrame, salts: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of ``many`` one of its key's salts, and each row of ``other`` all of them."""
+    # The input partition tells exact copies apart, and stays the same when a task is retried.
+    scatter = F.xxhash64(F.spark_partition_id(), *many.columns)
+    salted = many.withColumn(name, F.pmod(scatter, salts).cast("int"))
+    return salted, other.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _require_equal_types(first: DataFrame, second: DataFrame, on: Sequence[str]) -> None:
+    if first.select(*on).dtypes != second.select(*on).dtypes:
+        raise ValueError(f"{on} must have the same types on both sides, or they hash differently")
+
+
 def salted_join(
     many: DataFrame,
     other: DataFrame,
@@ -41,27 +70,33 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
-    on = list(on)
-    if many.select(*on).dtypes != other.select(*on).dtypes:
-        raise ValueError(f"{on} must have the same types on both sides, or they hash differently")
-    tasks = shuffle_partitions(many.sparkSession)
-    bucket = F.pmod(F.xxhash64(*on), tasks * BUCKETS_PER_TASK).cast("int")
-    sizes = dict(many.groupBy(bucket).count().collect())
-    share = max(sum(sizes.values()) / tasks, min_hot_rows)
-    # Pieces of a quarter share keep tasks even although several may hash to the same one.
-    hot = {key: math.ceil(4 * size / share) for key, size in sizes.items() if size > share}
-    if not hot:
-        return many.join(other, on, how)
-
-    salts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    salts = F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))
-    # The input partition tells exact copies apart, and stays the same when a task is retried.
-    scatter = F.xxhash64(F.spark_partition_id(), *many.columns)
-    salted = many.withColumn("_salt", F.pmod(scatter, salts).cast("int"))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    _require_equal_types(many, other, on)
+    salts = _salts(many, on, min_hot_rows)
+    if salts is None:
+        return many.join(other, list(on), how)
+    salted, repeated = _scatter(many, other, salts, "_salt")
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def grid_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
+    """An inner ``salted_join`` whose hot keys may be on either side.
+
+    A key that is hot on both is cut into a grid, and each of its pairs meets in exactly one cell.
+    """
+    _require_equal_types(left, right, on)
+    left_salts, right_salts = (_salts(side, on, min_hot_rows) for side in (left, right))
+    cell = []
+    if left_salts is not None:
+        left, right = _scatter(left, right, left_salts, "_left_salt")
+        cell.append("_left_salt")
+    if right_salts is not None:
+        right, left = _scatter(right, left, right_salts, "_right_salt")
+        cell.append("_right_salt")
+    return left.join(right, [*on, *cell]).drop(*cell)
+
+
 def measured_join(
     many: DataFrame,
     table: DataFrame,
