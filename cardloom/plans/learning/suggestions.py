@@ -3,13 +3,15 @@
 Sessions fall into three fixed parts. One supplies the popularity of names, one trains the model
 that weighs popularity against the way a name matches, and one is held out to test the result
 against alphabetical order.
+
+The model learns from comparisons of an opened name with rivals that also matched. The matches of a
+typed text are cut to a short list in the tasks that find them, so they are never stored in full.
 """
 
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from cardloom.workspace import materialize, scratch_folder
 
 # How long after a keystroke an opened card still counts as its outcome.
 PATIENCE_SECONDS = 120
+# How many of the names that match a typed text are drawn to compare the opened ones with.
+RIVALS = 16
 
 
 def _part_of(session: Column) -> Column:
@@ -62,14 +66,14 @@ def choices(log: DataFrame, opened: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(terms: DataFrame, cards: DataFrame, opened: DataFrame) -> DataFrame:
-    """Every typed text with every name that contains it, and the ``features`` of the pair."""
+def _names(cards: DataFrame, opened: DataFrame) -> DataFrame:
+    """Per lower-cased ``haystack``: its ``name``, ``cards``, best ``rank`` and ``visits``."""
     visits = (
         opened.where(_part_of(F.col("session_id")) == "popularity")
         .groupBy("haystack")
         .agg(F.count_distinct("session_id").alias("visits"))
     )
-    names = (
+    return (
         cards.groupBy(F.lower("name").alias("haystack"))
         .agg(
             F.min("name").alias("name"),
@@ -78,37 +82,40 @@ def _candidates(terms: DataFrame, cards: DataFrame, opened: DataFrame) -> DataFr
         )
         .join(visits, "haystack", "left")
     )
-    pairs = materialize(substring_join(names, terms.select("needle")), "candidates")
-    rivals = pairs.groupBy("needle").agg(F.count("*").alias("rivals"))
+
+
+def _features() -> list[Column]:
+    """Whether the typed text opens the name or a word of it, and how long and popular that is."""
     needle, haystack = F.col("needle"), F.col("haystack")
-    features = {
-        "opens_name": haystack.startswith(needle).cast("double"),
-        "opens_word": haystack.contains(F.concat(F.lit(" "), needle)).cast("double"),
-        "log_length": F.log1p(F.length(haystack)),
-        "log_visits": F.log1p(F.coalesce("visits", F.lit(0))),
-        "log_cards": F.ln("cards"),
-        "log_rank": F.coalesce(F.log1p(F.greatest("rank", F.lit(0))), F.lit(0.0)),
-        "unranked": F.col("rank").isNull().cast("double"),
-        "log_rivals": F.ln("rivals"),
-    }
-    described = salted_join(pairs, rivals, ["needle"]).withColumns(features)
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
-    return assembled.select(needle, haystack, "name", "features")
-
-
-def _training(candidates: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Each candidate once as taken and once as passed over, weighted by how often it was."""
-    asked = chosen.groupBy("needle").agg(F.sum("chosen").alias("asked"))
-    taken = F.coalesce("chosen", F.lit(0))
-    outcomes = F.array(
-        F.struct(F.lit(1.0).alias("label"), taken.alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), (F.col("asked") - taken).alias("weight")),
+    return [
+        haystack.startswith(needle).cast("double"),
+        haystack.contains(F.concat(F.lit(" "), needle)).cast("double"),
+        F.log1p(F.length(haystack)),
+        F.log1p(F.coalesce("visits", F.lit(0))),
+        F.ln("cards"),
+        F.log1p(F.greatest("rank", F.lit(0))),
+        F.col("rank").isNull().cast("double"),
+    ]
+
+
+def _comparisons(chosen: DataFrame, rivals: DataFrame, names: DataFrame) -> DataFrame:
+    """The lead in ``features`` of each opened name over each rival as label 1, and its reverse."""
+    features = F.array(*_features())
+    winners = salted_join(chosen, names, ["haystack"]).select(
+        "needle", "haystack", F.col("chosen").alias("weight"), features.alias("winner")
     )
+    losers = rivals.select("needle", F.col("haystack").alias("rival"), features.alias("loser"))
+
+    def lead(first: str, second: str, label: float) -> Column:
+        difference = F.zip_with(first, second, lambda one, other: one - other)
+        return F.struct(difference.alias("lead"), F.lit(label).alias("label"))
+
+    both_ways = F.array(lead("winner", "loser", 1.0), lead("loser", "winner", 0.0))
     return (
-        salted_join(candidates, asked, ["needle"])
-        .join(chosen, ["needle", "haystack"], "left")
-        .select("features", F.inline(outcomes))
-        .where(F.col("weight") > 0)
+        salted_join(winners, losers, ["needle"])
+        .where(F.col("haystack") != F.col("rival"))
+        .select("weight", F.inline(both_ways))
+        .select("weight", "label", array_to_vector(F.col("lead")).alias("features"))
     )
 
 
@@ -129,28 +136,39 @@ def _evaluate(ranked: dict[str, DataFrame], chosen: DataFrame) -> DataFrame:
 
 
 def rank_suggestions(
-    log: DataFrame, cards: DataFrame, root: str, k: int = SUGGESTIONS
+    log: DataFrame, cards: DataFrame, root: str, k: int = SUGGESTIONS, rivals: int = RIVALS
 ) -> DataFrame:
     """For every typed text, the ``k`` matching names that a visitor is most likely to open.
 
+    Every matching name is scored; the difference of two scores is the log-odds that the one is
+    opened rather than the other. Training compares each opened name with at most ``rivals`` others.
     The model is saved in ``root/model``, and ``root/evaluation`` compares it with alphabetical
     order on the held-out sessions. Without any usable session the order stays alphabetical.
     """
-    terms, part = terms_of(log, "autocomplete"), F.col("part")
+    terms, part, place = terms_of(log, "autocomplete"), F.col("part"), F.col("position")
     opened = materialize(opened_names(log, cards), "opened")
     chosen = materialize(choices(log, opened), "choices")
-    candidates = _candidates(terms, cards, opened)
-
-    training = materialize(_training(candidates, chosen.where(part == "training")), "training")
-    learner = LogisticRegression(weightCol="weight", maxIter=25, tol=1e-5)
-    if model := fit_and_reload(learner, training, f"{root}/model"):
-        scored = model.transform(candidates).withColumn("score", vector_to_array("probability")[1])
-    else:
-        scored = candidates.withColumn("score", F.lit(0.0))
-    scored = scored.select("needle", "haystack", "name", "score")
+    names = materialize(_names(cards, opened), "names")
+
+    # One search draws the rivals for training and lists the held-out texts' names alphabetically.
+    matches = substring_join(names, chosen.where(part != "popularity").select("part", "needle"))
+    draw = F.when(part == "training", F.xxhash64("needle", "haystack"))
+    listed = top_k(matches, ["part", "needle"], [draw, "name"], max(k, rivals))
+    listed = materialize(listed, "shortlists")
+    drawn = listed.where((part == "training") & (place <= rivals))
+    training = materialize(_comparisons(chosen.where(part == "training"), drawn, names), "training")
+
+    learner = LogisticRegression(weightCol="weight", fitIntercept=False, maxIter=25, tol=1e-5)
+    model = fit_and_reload(learner, training, f"{root}/model")
+    weights = model.coefficients.toArray().tolist() if model else []
+    score = sum((feature * weight for feature, weight in zip(_features(), weights)), F.lit(0.0))
+    scored = substring_join(names, terms.select("needle")).select(
+        "needle", "haystack", "name", score.alias("score")
+    )
     learned = materialize(top_k(scored, ["needle"], [F.desc("score"), "name"], k), "suggestions")
 
-    orderings = {"learned": learned, "alphabetical": top_k(candidates, ["needle"], ["name"], k)}
+    alphabetical = listed.where((part == "held_out") & (place <= k))
+    orderings = {"learned": learned, "alphabetical": alphabetical}
     publish(_evaluate(orderings, chosen.where(part == "held_out")), f"{root}/evaluation")
     return learned.join(terms, "needle").select("term", "position", "name", "score")
 

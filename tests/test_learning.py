@@ -171,7 +171,7 @@ def test_learnt_suggestions_beat_the_alphabet_on_held_out_sessions(spark, large_
     scores = {row.ordering: row for row in evaluation.collect()}
     assert scores["learned"].keystrokes > 1000
     baseline = scores["alphabetical"].mean_reciprocal_rank
-    assert scores["learned"].mean_reciprocal_rank > 1.1 * baseline
+    assert scores["learned"].mean_reciprocal_rank > 1.5 * baseline
 
 
 def test_learnt_suggestions_offer_the_names_that_match(spark, awkward_dir):
