@@ -1,12 +1,16 @@
 """Finding the documents that hold a benchmark item, even with its passages reordered.
 
-The benchmark is broadcast in blocks of bounded size as an index of seeds, the runs of a few
-tokens. Each task joins its documents' seeds with that index, and tiles only the pairs whose shared
-seeds could cover enough of the item. The documents themselves are never shuffled.
+The benchmark is measured and cut into blocks of bounded size. A block is broadcast as an index of
+seeds, the runs of a few tokens. Each task joins its documents' seeds with that index, and tiles
+only the pairs whose shared seeds could cover enough of the item.
+
+A benchmark of one block takes a single pass without a shuffle. A larger one takes a pass for each
+block, which stores its hits and frees its index, so no machine ever holds more than one block.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,8 +31,10 @@ from cardloom.llm.arrays import (
     run_bounds,
     spans,
 )
-from cardloom.llm.rows import with_total_before
+from cardloom.llm.rows import document_key, packed, unpacked, with_total_before
 from cardloom.llm.tiling import tile_lengths
+from cardloom.operators.joins import measured_join
+from cardloom.workspace import materialize
 
 BLOCK_BYTES = 16 * 1024 * 1024
 
@@ -120,52 +126,74 @@ def _leaks(index: _Index, words: Words, rule: LeakRule) -> Iterator[tuple[int, t
                 yield row, (sum(tiles) / len(tokens), len(tiles), index.item_ids[item])
 
 
-def _broadcast_blocks(benchmark: DataFrame, min_tile: int, block_bytes: int) -> list[Broadcast]:
-    """The indexes of the items, in order of id, that begin within each ``block_bytes`` of text."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The items, in order of id, that begin within each ``block_bytes`` of text."""
     items = benchmark.where(F.col("text").isNotNull()).select(
         F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
     )
     sized = items.distinct().withColumn("bytes", F.octet_length("text") + 1)
     placed, total = with_total_before(sized, ["item_id", "text"], "bytes")
-    blocks = (
-        placed.where(F.col("before").between(begin, begin + block_bytes - 1)).toArrow()
-        for begin in range(0, total, block_bytes)
-    )
-    indexes = (_build_index(rows.sort_by("before"), min_tile) for rows in blocks if rows.num_rows)
-    context = benchmark.sparkSession.sparkContext
-    return [context.broadcast(tuple(index)) for index in indexes if len(index.seeds)]
+    begins = range(0, max(total, 1), block_bytes)
+    return [placed.where(F.col("before").between(at, at + block_bytes - 1)) for at in begins]
 
 
-def benchmark_match(
-    benchmark: DataFrame, text: Column, rule: LeakRule = LeakRule(), block_bytes: int = BLOCK_BYTES
-) -> Column:
-    """The leaked item that a text covers best: ``coverage``, ``tiles`` and ``item_id``, or null.
+def _broadcast_index(block: DataFrame, min_tile: int) -> Broadcast:
+    """The fields of the block's index, or nothing if no item of it has a seed."""
+    items = block.toArrow().sort_by("before")
+    index = _build_index(items, min_tile) if items.num_rows else None
+    return block.sparkSession.sparkContext.broadcast(
+        tuple(index) if index and len(index.seeds) else ()
+    )
 
-    Tokens are runs of letters and digits in lower case, so layout and punctuation do not matter.
-    Of equally covered items the least id is named. Null texts, and items shorter than one tile,
-    match nothing, and neither does an empty benchmark. ``block_bytes`` bounds each broadcast.
-    """
-    blocks = _broadcast_blocks(benchmark, rule.min_tile, block_bytes)
+
+def _best_match(index: Broadcast, rule: LeakRule) -> Column:
+    """The leaked item of a block that ``text`` covers best, or null."""
 
     def match(texts: pa.Array) -> pa.Array:
-        words, best = _tokens(texts), [None] * len(texts)
-        for block in blocks:
-            for row, found in _leaks(_Index(*block.value), words, rule):
+        best = [None] * len(texts)
+        if index.value:
+            for row, found in _leaks(_Index(*index.value), _tokens(texts), rule):
                 if best[row] is None or found[0] > best[row][0]:
                     best[row] = found
         return pa.array(best, _MATCH_TYPE)
 
-    return over_texts(match, _MATCH, text)
-
+    return over_texts(match, _MATCH, F.col("text"))
+
+
+def _matched(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_bytes: int) -> DataFrame:
+    """Each document as ``row``, with its best ``match`` among all blocks."""
+    blocks = _blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        return packed(docs, match=_best_match(_broadcast_index(blocks[0], rule.min_tile), rule))
+    hits = []
+    for number, block in enumerate(blocks):
+        index = _broadcast_index(block, rule.min_tile)
+        found = docs.select(document_key().alias("key"), _best_match(index, rule).alias("match"))
+        found = materialize(found.where(F.col("match").isNotNull()), "leaks")
+        hits.append(found.withColumn("block", F.lit(number)))
+        index.destroy()
+    best = F.min_by("match", F.struct(-F.col("match.coverage"), "block")).alias("match")
+    leaks = reduce(DataFrame.union, hits).groupBy("key").agg(best)
+    return measured_join(packed(docs, key=document_key()), leaks, ["key"], "left")
+
+
+def find_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Per row: ``doc_id``, whether it is ``contaminated``, and the item that it covers best.
+
+    That item is given by ``coverage``, ``tiles`` and ``item_id``; of equally covered ones the least
+    id is named. A clean document has coverage 0, no tiles and a null item.
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Per row: ``doc_id``, whether it is ``contaminated``, and its ``benchmark_match``.
-
-    A clean document has coverage 0, no tiles and a null item. Repeated rows come back repeated.
+    Tokens are runs of letters and digits in lower case, so layout and punctuation do not matter.
+    Null texts, and items shorter than one tile, match nothing, and neither does an empty benchmark.
+    Repeated rows come back repeated, and an empty table gives no rows.
     """
-    match = benchmark_match(benchmark, F.col("text"), **options)
-    return docs.select("doc_id", match.alias("match")).select(
-        "doc_id",
+    return _matched(docs, benchmark, rule, block_bytes).select(
+        "row.doc_id",
         F.col("match").isNotNull().alias("contaminated"),
         F.coalesce("match.coverage", F.lit(0.0)).alias("coverage"),
         F.coalesce("match.tiles", F.lit(0)).alias("tiles"),
@@ -173,6 +201,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows that hold no benchmark item, unchanged and with their repeats."""
-    return docs.where(benchmark_match(benchmark, F.col("text"), **options).isNull())
+def drop_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows in which ``find_leaks`` finds no item, unchanged and with their repeats."""
+    matched = _matched(docs, benchmark, rule, block_bytes)
+    return unpacked(matched.where(F.col("match").isNull()))

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
+from cardloom.llm import decontamination
 from cardloom.llm.bloom import suspected_repeats
 from cardloom.llm.decontamination import drop_leaks, find_leaks
 from cardloom.llm.html_text import extract_pages, main_text
@@ -91,6 +93,22 @@ def test_reordered_and_reformatted_items_are_caught(spark, block_bytes):
     assert drop_leaks(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_a_large_benchmark_is_held_one_block_at_a_time(spark, monkeypatch):
+    events, broadcast, destroy = [], decontamination._broadcast_index, Broadcast.destroy
+    monkeypatch.setattr(
+        decontamination, "_broadcast_index", lambda *block: events.append(1) or broadcast(*block)
+    )
+    monkeypatch.setattr(Broadcast, "destroy", lambda index: events.append(-1) or destroy(index))
+    rng = random.Random(2)
+    items = [(n, prose(rng, 40)) for n in range(3)]
+    half = " ".join(items[0][1].split()[:20])
+    docs = documents(spark, [(7, f"{half} x {items[2][1]}"), (7, half), (None, items[1][1])] * 2)
+    benchmark = frame(spark, "item_id bigint, text string", items)
+    found = find_leaks(docs, benchmark, block_bytes=300).select("doc_id", "coverage", "item_id")
+    assert_rows(found, [(7, 1.0, 2), (7, 0.5, 0), (None, 1.0, 1)] * 2)
+    assert events == [1, -1] * 3
+
+
 STORY = "A long sentence of the story goes on and on. " * 5
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/a>b'>About us</a></ul>"
 
