@@ -3,8 +3,11 @@
 Each of many MinHash bands puts two sets of similarity ``s`` in one bucket with probability ``s`` to
 the power of its depth. Where texts share a small vocabulary the similar pairs alone grow with the
 square of the data, so the search begins with deep bands, whose buckets are small. A set goes on to
-shallower ones only while a better neighbour than those it has could still have been missed, and
-the last depth is shallow enough for the threshold itself. No bucket is ever cut short.
+shallower ones only while a better neighbour than those it has could still have been missed.
+
+The last search has enough bands for the threshold itself. At a fixed depth it would compare a fixed
+share of all pairs, so its depth is chosen from measured bucket sizes: more data gets deeper bands,
+and as many more of them as keep the same recall. No bucket is ever cut short.
 """
 
 import math
@@ -24,7 +27,8 @@ BANDS = 80
 # The greatest chance that a set misses any one of its best neighbours.
 MISS_RATE = 0.08
 
-_DEPTH_FACTORS = (6, 2, 1)
+_DEEP_FACTORS = (6, 2)
+_TRIAL_BANDS = 8
 _ITEMS_AT_ONCE = 128
 
 
@@ -49,10 +53,46 @@ def _buckets(depth: int, bands: int) -> Column:
     return F.explode(F.arrow_udf(digests, "array<bigint>")(F.col("hashes")))
 
 
+def _index(sets: DataFrame, depth: int, bands: int) -> DataFrame:
+    """Each ``set_id`` with its ``bucket`` in every band. Many bands are made in several turns."""
+    turns = math.ceil(bands / BANDS)
+    rehashed = F.transform("hashes", lambda item: F.xxhash64(item, "turn"))
+    return (
+        sets.repartition(shuffle_partitions(sets.sparkSession))
+        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(turns))))
+        .withColumn("hashes", rehashed)
+        .select("set_id", _buckets(depth, math.ceil(bands / turns)).alias("bucket"))
+    )
+
+
+def cheapest_bands(
+    sets: DataFrame, searching: DataFrame, threshold: float, depth: int
+) -> tuple[int, int]:
+    """The depth from ``depth`` up, and the number of bands, that keep ``MISS_RATE`` most cheaply.
+
+    The cost is the rows of the index plus the pairs that ``searching`` sets would meet in it.
+    """
+    probes = searching.select("set_id", F.lit(True).alias("probe"))
+
+    def bands(depth: int) -> int:
+        return math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**depth)))
+
+    def cost(depth: int) -> float:
+        trial = _index(sets, depth, _TRIAL_BANDS).join(probes, "set_id", "left")
+        rows = F.count("*") + F.count("probe") * (F.count("*") - 1.0)
+        buckets = trial.groupBy("bucket").agg(rows.alias("rows"))
+        return bands(depth) * (buckets.agg(F.sum("rows")).first()[0] or 0)
+
+    least = cost(depth)
+    while (deeper := cost(depth + 1)) < least:
+        depth, least = depth + 1, deeper
+    return depth, bands(depth)
+
+
 def _neighbours(sets: DataFrame, k: int, threshold: float, bands: int) -> DataFrame:
     """For each ``set_id`` up to ``k`` of ``other_id`` with their ``similarity``, and itself."""
-    least_chance = 1 - MISS_RATE ** (1 / bands)
-    shallowest = max(1, int(math.log(least_chance) / math.log(min(threshold, 0.9))))
+    least_chance, sought = 1 - MISS_RATE ** (1 / bands), min(threshold, 0.9)
+    shallowest = max(1, int(math.log(least_chance) / math.log(sought)))
     others = sets.select(F.col("set_id").alias("other_id"), F.col("hashes").alias("other"))
     sizes = F.size("hashes") + F.size("other")
     shared = F.array(F.size(F.array_intersect("hashes", "other")))
@@ -60,14 +100,13 @@ def _neighbours(sets: DataFrame, k: int, threshold: float, bands: int) -> DataFr
     similarity = F.transform(shared, lambda common: common / (sizes - common))
     qualifying = F.explode(F.filter(similarity, lambda value: value >= threshold))
     found = sets.select("set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("similarity"))
-    searching, ends = sets.select("set_id"), (F.col("set_id"), F.col("other_id"))
+    ends = F.col("set_id"), F.col("other_id")
     both_ways = F.array(
         *(F.struct(a.alias("set_id"), b.alias("other_id")) for a, b in (ends, ends[::-1]))
     )
-    for depth in (shallowest * factor for factor in _DEPTH_FACTORS):
-        spread = sets.repartition(shuffle_partitions(sets.sparkSession))
-        index = spread.select("set_id", _buckets(depth, bands).alias("bucket"))
-        index = materialize(index, "bands")
+
+    def search(searching: DataFrame, found: DataFrame, depth: int, bands: int) -> DataFrame:
+        index = materialize(_index(sets, depth, bands), "bands")
         probes = index.join(searching, "set_id", "left_semi")
         pairs = salted_join(index.toDF("other_id", "bucket"), probes.hint("merge"), ["bucket"])
         # A pair is compared once and offered to both its sets.
@@ -77,11 +116,15 @@ def _neighbours(sets: DataFrame, k: int, threshold: float, bands: int) -> DataFr
         scored = pairs.distinct().join(sets, "set_id").join(others, "other_id")
         scored = scored.select(*ends, qualifying.alias("similarity"))
         offers = scored.select(F.inline(both_ways), "similarity").union(found).distinct()
-        found = top_k(offers, ["set_id"], [F.desc("similarity"), "other_id"], k + 1)
-        found = materialize(found.drop("position"), "neighbours")
+        best = top_k(offers, ["set_id"], [F.desc("similarity"), "other_id"], k + 1)
+        return materialize(best.drop("position"), "neighbours")
+
+    searching = sets.select("set_id")
+    for depth in (shallowest * factor for factor in _DEEP_FACTORS):
+        found = search(searching, found, depth, bands)
         settled = (F.count("*") > k) & (F.min("similarity") ** depth >= least_chance)
         searching = found.groupBy("set_id").agg(settled.alias("settled")).where("NOT settled")
-    return found
+    return search(searching, found, *cheapest_bands(sets, searching, sought, shallowest))
 
 
 def most_similar(rows: DataFrame, k: int, threshold: float, bands: int = BANDS) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cardloom.operators.similarity import most_similar
+from cardloom.operators.similarity import MISS_RATE, cheapest_bands, most_similar
 from cardloom.operators.spelling import one_edit_links
 from cardloom.operators.substrings import substring_join
 from cardloom.plans.quality.encoding import find_repairs
@@ -21,6 +21,16 @@ def test_weak_pairs_are_found_in_a_small_vocabulary(spark):
     assert found.where("key div 2 = other_key div 2").count() >= 0.95 * len(rows)
 
 
+def test_more_sets_get_deeper_bands_of_the_same_recall(spark):
+    rng, chosen = random.Random(0), []
+    for count in (50, 20_000):
+        rows = [(n, rng.sample(range(60), 20)) for n in range(count)]
+        sets = frame(spark, "set_id bigint, hashes array<bigint>", rows)
+        chosen.append(cheapest_bands(sets, sets, 0.5, 5))
+    assert chosen[0][0] == 5 < chosen[1][0]
+    assert all((1 - 0.5**depth) ** bands <= MISS_RATE for depth, bands in chosen)
+
+
 def test_one_card_with_very_many_values_is_repaired(spark):
     # Made-up damage: two characters of each value are lost, in places that vary.
     number, mark = F.col("id"), F.lit("\ufffd")
