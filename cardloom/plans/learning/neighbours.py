@@ -13,7 +13,7 @@ from cardloom.sources.tables import read_table
 from cardloom.workspace import materialize, scratch_folder
 
 FAMILY_FIELDS = ("colors", "types", "keywords")
-VECTORS_PER_TASK = 250_000
+FIT_TASKS = 32
 
 
 def find_similar(records: DataFrame, k: int = 5, threshold: float = 0.5) -> DataFrame:
@@ -24,29 +24,30 @@ def find_similar(records: DataFrame, k: int = 5, threshold: float = 0.5) -> Data
     return most_similar(texts, k, threshold).toDF("name", "similar_name", "position", "similarity")
 
 
-def _assign_clusters(vectors: DataFrame, k: int, seed: int) -> DataFrame:
+def _assign_clusters(vectors: DataFrame, k: int, seed: int, tasks: int) -> DataFrame:
     """Run k-means on distinct ``tokens``, each weighted by the number of its ``names``."""
-    count = vectors.count()
-    if count < 2:
+    if vectors.limit(2).count() < 2:
         return vectors.withColumn("cluster", F.lit(0))
     # The first centres are drawn by position, so the layout must follow from the content alone.
-    tasks = 1 + count // VECTORS_PER_TASK
     arranged = vectors.repartition(tasks, "tokens").sortWithinPartitions("tokens")
     hashed = hash_tokens(arranged, 2**14)
     model = KMeans(k=k, seed=seed, weightCol="names", predictionCol="cluster").fit(hashed)
     return model.transform(hashed).drop("features")
 
 
-def find_families(records: DataFrame, root: str, k: int = 8, seed: int = 0) -> DataFrame:
+def find_families(
+    records: DataFrame, root: str, k: int = 8, seed: int = 0, tasks: int = FIT_TASKS
+) -> DataFrame:
     """Each name's ``cluster``, and the squared ``distance`` to the mean of that cluster.
 
     ``root/families`` gets each cluster's ``size`` with the ``mean`` of every ``token`` that occurs
-    in it. Hashed vectors only steer the clustering; means and distances are exact.
+    in it. Hashed vectors only steer the clustering; means and distances are exact. The fit runs
+    on the distinct vectors in ``tasks`` tasks, and the same ``seed`` and ``tasks`` repeat it.
     """
     tokens = F.sort_array(F.array_distinct(list_tokens(*FAMILY_FIELDS))).alias("tokens")
     cards = materialize(current_cards(records, FAMILY_FIELDS).select("name", tokens), "cards")
     distinct = cards.groupBy("tokens").agg(F.count("*").alias("names"))
-    vectors = materialize(_assign_clusters(distinct, k, seed), "vectors")
+    vectors = materialize(_assign_clusters(distinct, k, seed, tasks), "vectors")
 
     # A null token stands for the empty vector, which keeps a cluster of such cards in the table.
     coordinates = vectors.withColumn("token", F.explode_outer("tokens"))
