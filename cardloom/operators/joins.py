@@ -54,6 +54,20 @@ def _require_equal_types(first: DataFrame, second: DataFrame, on: Sequence[str])
         raise ValueError(f"{on} must have the same types on both sides, or they hash differently")
 
 
+def split_hot_keys(
+    many: DataFrame, other: DataFrame, on: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` that cuts the hot keys of ``many``, for a window over the two.
+
+    Each row of ``many`` shares its key and salt with one copy of every row of ``other`` of its key.
+    """
+    _require_equal_types(many, other, on)
+    salts = _salts(many, on, min_hot_rows)
+    if salts is None:
+        return many.withColumn("_salt", F.lit(0)), other.withColumn("_salt", F.lit(0))
+    return _scatter(many, other, salts, "_salt")
+
+
 def salted_join(
     many: DataFrame,
     other: DataFrame,
@@ -122,34 +136,41 @@ def as_of_join(
     known_at: Column,
     value: Column,
     slot_width: int = 60 * MICROS_PER_SECOND,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Give each request, as ``answer``, the greatest ``value`` that its key had by then.
 
     Times are integers; negating both looks forward instead of back. No request is paired with
-    versions. Both are put on one timeline that is cut into slots, and a running maximum inside
-    each slot is combined with the maximum of the key's earlier slots. A hot key thus has one
-    version per instant, spreads over its slots, and has one row per slot in the window across them.
+    versions. Both are put on one timeline that is cut into slots, and each slot takes a running
+    maximum that starts from the maximum of the key's earlier slots. A hot key thus has one version
+    per instant, spreads over its slots, and has one row per slot in the window across them. A slot
+    that is crowded with requests is split further, and its versions are repeated in each part.
     """
+    slot = floor_divide(F.col("_at"), slot_width)
     known = (
         versions.where(F.col(key).isNotNull())
         .groupBy(key, known_at.alias("_at"))
         .agg(F.max(value).alias("_value"))
+        .withColumn("_slot", slot)
     )
     asked = requests.select(key, asked_at.alias("_at"), F.struct("*").alias("_request"))
-    timeline = known.unionByName(asked, allowMissingColumns=True).withColumn(
-        "_slot", floor_divide(F.col("_at"), slot_width)
-    )
+    asked = asked.withColumn("_slot", slot)
     earlier = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        timeline.groupBy(key, "_slot")
+        known.unionByName(asked, allowMissingColumns=True)
+        .groupBy(key, "_slot")
         .agg(F.max("_value").alias("_best"))
-        .select(key, "_slot", F.max("_best").over(earlier).alias("_carried"))
+        .select(key, "_slot", F.max("_best").over(earlier).alias("_value"))
+        .where(F.col("_value").isNotNull())
     )
+    # A carried value has no time, so it sorts before everything else in its slot.
+    known = known.unionByName(carried, allowMissingColumns=True)
+    asked, known = split_hot_keys(asked, known, [key, "_slot"], min_hot_rows)
     # The default frame reaches to the last row of equal time, so a version counts from its instant.
-    so_far = F.max("_value").over(Window.partitionBy(key, "_slot").orderBy("_at"))
+    so_far = F.max("_value").over(Window.partitionBy(key, "_slot", "_salt").orderBy("_at"))
     return (
-        timeline.withColumn("_so_far", so_far)
+        known.unionByName(asked, allowMissingColumns=True)
+        .withColumn("answer", so_far)
         .where(F.col("_request").isNotNull())
-        .join(carried, [key, "_slot"], "left")
-        .select("_request.*", F.greatest("_carried", "_so_far").alias("answer"))
+        .select("_request.*", "answer")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.dates import epoch_micros
 from cardloom.functions.numbers import floor_divide
+from cardloom.operators.joins import MIN_HOT_ROWS, split_hot_keys
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -37,13 +38,16 @@ def merge_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
     return merged.select(*bursts.columns)
 
 
-def count_following(leaders: DataFrame, followers: DataFrame, within: timedelta) -> DataFrame:
+def count_following(
+    leaders: DataFrame, followers: DataFrame, within: timedelta, min_hot_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
     """Give each leading request its session's ``followers`` and the id of the ``first_follower``.
 
     A follower comes strictly later, by at most ``within``. None is paired with a leader. Time is
     cut into slots of that length, and a leader is followed by what comes after it in its own slot
     and by what comes up to the same offset in the next. Both are running counts over one window
-    per session and slot.
+    per session and slot. Followers are counted per instant first, and a slot that is crowded with
+    leaders is split, with those counts repeated in each part.
     """
     width, at = within // _MICROSECOND, epoch_micros(F.col("requested_at"))
     slot, offset = floor_divide(at, width), F.pmod(at, width).alias("_offset")
@@ -56,8 +60,9 @@ def count_following(leaders: DataFrame, followers: DataFrame, within: timedelta)
         .withColumn("_ahead", F.explode(F.lit([0, 1])))
         .select("session_id", (slot - ahead).alias("_slot"), offset, ahead, "_count", "_id")
     )
+    led, followed = split_hot_keys(led, followed, ["session_id", "_slot"], min_hot_rows)
 
-    same_slot = Window.partitionBy("session_id", "_slot")
+    same_slot = Window.partitionBy("session_id", "_slot", "_salt")
     after = same_slot.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
     up_to = same_slot.orderBy("_offset")
 
