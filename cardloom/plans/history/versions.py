@@ -1,7 +1,8 @@
 """The card history: one row per version of a card, with the period in which it held.
 
 The table is partitioned by the day on which versions ended. Merging a day therefore rewrites the
-open versions and that day's partition, and never the closed past.
+open versions and that day's partition, and never the closed past. The past is only scanned for
+the version numbers of ids that come back, and only their rows are shuffled.
 """
 
 from datetime import date
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.operators.calendar import with_neighbour_days
+from cardloom.operators.joins import measured_join
 from cardloom.operators.ranking import last_word_per_id
 from cardloom.schema import DETAIL_FIELDS
 from cardloom.sinks.versioned import VersionedTable
@@ -69,9 +71,13 @@ def merge_snapshot(records: DataFrame, day: date, table: VersionedTable) -> None
 
     before_today = F.col("valid_from") < today
     as_it_stood = F.struct("valid_from", F.struct(*DETAIL_FIELDS).alias("card")).alias("old")
-    standing = table.read([OPEN, day]).where(before_today).select("id", as_it_stood)
-    numbers = table.read().where(before_today).groupBy("id").agg(F.max("version").alias("number"))
-    paired = standing.join(_cards(on_day(records, day)), "id", "full").join(numbers, "id", "left")
+    standing = table.read([OPEN, day]).where(before_today).select("id", "version", as_it_stood)
+    cards = _cards(on_day(records, day))
+    arrivals = cards.select("id").join(standing, "id", "left_anti")
+    past = table.read().where(before_today).select("id", "version")
+    returning = measured_join(past, arrivals, ["id"], "left_semi")
+    numbers = returning.groupBy("id").agg(F.max("version").alias("number"))
+    paired = standing.join(cards, "id", "full").join(numbers, "id", "left")
 
     def version(number: Column, valid_from: Column, valid_to: Column, card: Column) -> Column:
         return F.struct(
@@ -81,7 +87,7 @@ def merge_snapshot(records: DataFrame, day: date, table: VersionedTable) -> None
             card.alias("card"),
         )
 
-    old, card, number = F.col("old"), F.col("card"), F.coalesce("number", F.lit(0))
+    old, card, number = F.col("old"), F.col("card"), F.coalesce("version", "number", F.lit(0))
     differs = ~old["card"].eqNullSafe(card)
     carried = version(number, old["valid_from"], F.when(differs, today), old["card"])
     started = version(number + 1, today, F.lit(None), card)

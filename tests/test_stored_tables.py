@@ -39,6 +39,28 @@ def test_merging_day_by_day_equals_a_rebuild(spark, records, tmp_path):
         versions.merge_snapshot(records, date(2024, 3, 1), merged)
 
 
+def test_a_card_that_comes_back_continues_its_version_numbers(spark, records, tmp_path):
+    days = [date(2024, 1, n) for n in (1, 2, 3, 4)]
+    seen = {"back": ["a", "b", None, "b"], "stays": ["a"] * 4, "new": [None, None, None, "a"]}
+    rows = [(i, n, day) for i, names in seen.items() for n, day in zip(names, days) if n]
+    given = frame(spark, "id string, name string, snapshot_date date", rows)
+    snapshots = records.limit(0).unionByName(given, allowMissingColumns=True)
+    table = versions.version_table(spark, str(tmp_path))
+    versions.rebuild_history(snapshots.where(snapshots.snapshot_date < days[-1]), table)
+    for _ in range(2):
+        versions.merge_snapshot(snapshots, days[-1], table)
+    assert_rows(
+        table.read().select("id", "version", "valid_from", "valid_to"),
+        [
+            ("back", 1, days[0], days[1]),
+            ("back", 2, days[1], days[2]),
+            ("back", 3, days[3], None),
+            ("stays", 1, days[0], None),
+            ("new", 1, days[3], None),
+        ],
+    )
+
+
 def test_snapshots_far_apart_are_still_neighbours(spark):
     days = [date(1900, 1, 1), date(2024, 1, 5), date(9999, 12, 31)]
     rows = frame(spark, "snapshot_date date, id string", [(day, "1") for day in days])
