@@ -37,13 +37,13 @@ def test_one_card_with_very_many_values_is_repaired(spark):
     sound = F.concat(F.lit("The same opening "), F.md5(number.cast("string")))
     damaged = F.overlay(F.overlay(sound, mark, number % 49 + 1, 1), mark, number % 47 + 1, 1)
     both = F.posexplode(F.array(sound, damaged)).alias("kind", "text")
-    records = spark.range(20_000).select(number.alias("n"), both).select(
+    records = spark.range(100_000).select(number.alias("n"), both).select(
         (2 * F.col("n") + F.col("kind")).alias("row_id"),
         F.current_date().alias("snapshot_date"),
         *(F.lit("1").alias(name) for name in CARD_FIELDS if name != "text"),
         "text",
     )
-    assert find_repairs(records).where("donor_row_id = row_id - 1").count() == 20_000
+    assert find_repairs(records).where("donor_row_id = row_id - 1").count() == 100_000
 
 
 def test_a_long_text_is_searched_without_a_broadcast(spark):
