@@ -4,15 +4,19 @@ Equal vectors become one node. Each node has a short list of neighbours, seeded
 random projection trees. Every pass introduces the neighbours of a node to each other and keeps
 what improves their lists. A list that fills up with links is doubled; one that is still full at
 the largest size is widened to its whole component, whose links are counted in tiles and never
-listed. An exact search for a sample of the nodes then measures recall, and the descent goes on
-from more trees until that is high enough.
+listed.
+
+A tree is as deep as its label's size demands, and a link within a leaf is never overlooked, however
+crowded the leaf. The chance of finding a pair thus follows from its angle and the depth alone, and
+sets the number of trees. An exact search for a sample of the nodes then measures recall, inside and
+outside large components, and the descent goes on from more trees until both are high enough.
 """
 
+import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.llm import vector_blocks
-from cardloom.llm.arrays import run_bounds
 from cardloom.llm.blocks import map_blocks, tiled
 from cardloom.operators.graphs import connected_components
 from cardloom.operators.joins import salted_join
@@ -36,20 +39,42 @@ _NO_FLOOR = -2.0
 # The descent ends when a pass adds no more than this share to the links in unenlarged lists.
 _SETTLED = 0.002
 _MAX_PASSES = 10
+# Beyond so many nodes, an audit's sample grows with the square root of their number.
+_AUDIT_GROWS_FROM = 10_000
 
 
 @dataclass(frozen=True)
 class Search:
-    """How hard to search. Only ``audit_nodes`` vectors are ever collected or broadcast."""
+    """How hard to search. Only the audit's sample of the vectors is ever collected or broadcast.
+
+    Unless ``trees`` is given, enough are planted to find any one link with ``pair_chance``.
+    """
 
     neighbours: int = 6
     max_neighbours: int = 24
-    trees: int = 6
+    trees: int | None = None
     leaf_size: int = 512
     tile_size: int = 1024
     audit_nodes: int = 2000
     min_recall: float = 0.97
     max_attempts: int = 5
+    pair_chance: float = 0.99
+
+    def depth(self, nodes: int) -> int:
+        """The hyperplanes that cut so many evenly spread nodes into leaves of ``leaf_size``."""
+        return (max(nodes - 1, 0) // self.leaf_size).bit_length()
+
+    def trees_for(self, nodes: int, threshold: float) -> int:
+        """The trees in which a pair at ``threshold`` shares some leaf with ``pair_chance``."""
+        together = (1 - math.acos(threshold) / math.pi) ** self.depth(nodes)
+        if together >= self.pair_chance:
+            return 1
+        return math.ceil(math.log1p(-self.pair_chance) / math.log1p(-together))
+
+    def probes_for(self, nodes: int) -> int:
+        """How many of so many nodes are audited."""
+        growth = math.sqrt(max(nodes / _AUDIT_GROWS_FROM, 1))
+        return min(nodes, math.ceil(self.audit_nodes * growth))
 
 
 class NearDuplicates(NamedTuple):
@@ -57,7 +82,7 @@ class NearDuplicates(NamedTuple):
 
     vectors: DataFrame
     links: DataFrame
-    recall: float
+    recall: float | None
 
 
 def _node() -> Column:
@@ -85,25 +110,58 @@ class _Graph:
         self.room = search.neighbours
         self.lists = self.connected = empty_frame(nodes.sparkSession, _PAIRS)
 
-    def _from_trees(self, trees: range) -> DataFrame:
-        """Candidates from leaves. A leaf is a run of the nodes sorted by path, so none is hot."""
-        compare = partial(vector_blocks.compare_blocks, self.threshold, self.search.neighbours)
-        leaf_size = self.search.leaf_size
+    def _leaves(self, trees: range) -> DataFrame:
+        """Every node once per tree, with the ``leaf`` that it falls in."""
+        depth = self.search.depth
 
         def with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (vector_blocks.tree_codes(batch, tree) for batch in batches for tree in trees)
-
-        def in_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                bounds = np.union1d(*(run_bounds(batch[c].to_numpy()) for c in ("tree", "space")))
-                leaves = (np.arange(begin, end, leaf_size) for begin, end in pairwise(bounds))
-                yield compare(batch, np.concatenate([*leaves, bounds[-1:]]))
+                yield from (vector_blocks.tree_codes(batch, tree, depth) for tree in trees)
 
-        plain = self.nodes.select("node", "space", "vector")
+        plain = self.nodes.select("node", "space", "peers", "vector")
         columns = ", ".join(f"{name} {kind}" for name, kind in plain.dtypes)
         coded = plain.mapInArrow(with_codes, f"{columns}, tree int, code bigint")
-        ordered = coded.orderBy("tree", "space", "code", "node")
-        return ordered.withColumn("floor", F.lit(_NO_FLOOR)).mapInArrow(in_leaves, _PAIRS)
+        return coded.select("node", "vector", F.xxhash64("tree", "space", "code").alias("leaf"))
+
+    def _compare(self, blocks: DataFrame, floor: float) -> DataFrame:
+        """Each node's nearest in its block, and as many links as the largest list can hold."""
+        compare = partial(
+            vector_blocks.compare_blocks,
+            self.threshold,
+            self.search.neighbours,
+            keep_links=self.search.max_neighbours,
+        )
+        blocks = blocks.select("block", "node", "vector", F.lit(floor).alias("floor"))
+        return map_blocks(blocks, compare, _PAIRS)
+
+    def _from_leaves(self, leaves: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Candidates from leaves. A crowded leaf is cut into parts, so none is hot."""
+        part = F.pmod(F.xxhash64("node", "leaf"), F.coalesce("parts", F.lit(1)))
+        cut = salted_join(leaves, crowded, ["leaf"], "left")
+        return self._compare(cut.withColumn("block", F.xxhash64("leaf", part)), _NO_FLOOR)
+
+    def _across_parts(self, leaves: DataFrame, crowded: DataFrame) -> DataFrame:
+        """The links that cutting the crowded leaves may have hidden: every part meets every other.
+
+        The members of a large widened component form parts that need not meet each other, because
+        the links between them are counted anyway.
+        """
+        dense = self._members().where(F.col("widened") & (F.col("parts") > 1))
+        rows = salted_join(leaves, crowded.select("leaf"), ["leaf"])
+        rows = materialize(rows.join(dense.select("node", "root"), "node", "left"), "crowded")
+        rows = rows.withColumn("group", F.xxhash64("leaf", "root"))
+        groups = rows.groupBy("group").agg(self._parts())
+        part = F.xxhash64("group", F.pmod(F.xxhash64("node", "leaf"), F.col("parts")))
+        rows = salted_join(rows, groups, ["group"]).withColumn("part", part)
+        parts = rows.select("leaf", "root", "part").distinct()
+        others = parts.toDF("leaf", "other_root", "other")
+        uncounted = F.coalesce(F.col("root") != F.col("other_root"), F.lit(True))
+        block = F.xxhash64(F.least("part", "other"), F.greatest("part", "other")).alias("block")
+        meetings = parts.join(others, "leaf").where(uncounted).select("part", block)
+        return self._compare(rows.join(meetings, "part"), float(np.nextafter(self.threshold, -1)))
+
+    def _parts(self) -> Column:
+        return F.ceil(F.count("*") / self.search.tile_size).alias("parts")
 
     def _from_neighbours(self) -> DataFrame:
         """Candidates from the neighbours of each node, forward and reverse, if any is new.
@@ -133,9 +191,9 @@ class _Graph:
         return self.lists.where(self.is_link).groupBy("node").agg(F.count("*").alias("listed"))
 
     def _merge(self, candidates: DataFrame) -> tuple[int, bool]:
-        """Keep each node's nearest, and beyond those its links as far as there is room.
+        """Keep each node's nearest and its links, doubling the room for as long as links fill it.
 
-        Returns how many links unenlarged lists would hold, and whether any list is full of links.
+        Returns how many links unenlarged lists would hold, and whether the room grew.
         """
         found = materialize(candidates, "candidates")
         self.connected = self.connected.union(found.where(F.col("cosine").isNull()))
@@ -145,22 +203,27 @@ class _Graph:
             .groupBy("node", "other")
             .agg(F.max("cosine").alias("cosine"), F.min("new").alias("new"))
         )
-        ranked = top_k(entries, ["node"], [F.desc("cosine"), "other"], self.room)
+        ranked = top_k(entries, ["node"], [F.desc("cosine"), "other"], self.search.max_neighbours)
         kept = ranked.where((F.col("position") <= self.search.neighbours) | self.is_link)
         self.lists = materialize(kept.drop("position"), "neighbours")
         short = F.sum(F.least("listed", F.lit(self.search.neighbours)))
         links, longest = self._listed().agg(short, F.max("listed")).first()
-        return links or 0, (longest or 0) >= self.room
+        before = self.room
+        while self.room <= (longest or 0) and self.room < self.search.max_neighbours:
+            self.room = min(2 * self.room, self.search.max_neighbours)
+        return links or 0, self.room > before
 
     def descend(self, trees: range) -> None:
-        links, saturated = self._merge(self._from_trees(trees))
+        leaves = self._leaves(trees)
+        sizes = leaves.groupBy("leaf").agg(self._parts())
+        crowded = materialize(sizes.where(F.col("parts") > 1), "leaves")
+        links, _ = self._merge(self._from_leaves(leaves, crowded))
+        if not crowded.isEmpty():
+            links, _ = self._merge(self._across_parts(leaves, crowded))
         for _ in range(_MAX_PASSES):
-            if saturated:
-                self.room = min(2 * self.room, self.search.max_neighbours)
             before = links
-            links, saturated = self._merge(self._from_neighbours())
-            can_grow = saturated and self.room < self.search.max_neighbours
-            if links - before <= _SETTLED * before and not can_grow:
+            links, grew = self._merge(self._from_neighbours())
+            if links - before <= _SETTLED * before and not grew:
                 return
 
     def links(self) -> DataFrame:
@@ -168,23 +231,28 @@ class _Graph:
         ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
         return self.lists.where(self.is_link).groupBy(*ends).agg(F.max("cosine").alias("cosine"))
 
-    def components(self) -> DataFrame:
-        """Per linked node: the least id of its component, and the other vectors it ``links`` with.
-
-        Links are counted exactly in components that are small or have a saturated list. In a large,
-        thinly linked component the lists already hold them.
-        """
+    def _members(self) -> DataFrame:
+        """The linked nodes, each with its component's ``root``, ``size`` and ``parts``."""
         roots = connected_components(self.connected.selectExpr("node AS a", "other AS b"))
         roots = roots.union(roots.select("root", "root").distinct())
         members = self.nodes.join(roots, "node").join(self._listed(), "node", "left")
         members = materialize(members.fillna(0, "listed"), "members")
         small = F.count("*") <= self.search.tile_size
         components = members.groupBy("root").agg(
-            F.ceil(F.count("*") / self.search.tile_size).alias("parts"),
+            self._parts(),
+            F.count("*").alias("size"),
             F.min("first_id").alias("component_id"),
             (small | (F.max("listed") >= self.room)).alias("widened"),
         )
-        members = materialize(salted_join(members, components, ["root"]), "members")
+        return materialize(salted_join(members, components, ["root"]), "members")
+
+    def components(self) -> DataFrame:
+        """Per linked node: its component's least id and size, and the vectors it ``links`` with.
+
+        Links are counted exactly in components that are small or have a saturated list. In a large,
+        thinly linked component the lists already hold them.
+        """
+        members = self._members()
         tiles = tiled(members.where("widened"), "root", "node", F.col("parts"))
         counted = map_blocks(
             tiles.select("block", "node", "copies", "vector", "left", "right"),
@@ -195,26 +263,43 @@ class _Graph:
         listed = self.links().select(_both_ways("a", "b")).join(thin, "other")
         totals = counted.union(listed.select("node", "copies")).groupBy("node")
         totals = totals.agg(F.sum("links").alias("links"))
-        found = members.select("node", "component_id").join(totals, "node", "left")
+        found = members.select("node", "component_id", "size").join(totals, "node", "left")
         return materialize(found, "components")
 
 
-def _audit(nodes: DataFrame, found: DataFrame, threshold: float, size: int, attempt: int) -> float:
-    """The mean share of their true links that were found for a fresh sample of the nodes."""
-    plain = nodes.select("node", "space", "vector", "copies")
-    sample = plain.orderBy(F.xxhash64("node", F.lit(attempt))).limit(size).toArrow()
-    if not sample.num_rows:
-        return 1.0
-    probes = nodes.sparkSession.sparkContext.broadcast(sample.combine_chunks().to_batches()[0])
+def _audit(graph: _Graph, found: DataFrame, attempt: int) -> list[float | None]:
+    """The mean share of their true links that were found for a fresh sample of the nodes.
+
+    The nodes inside and outside large components are sampled and scored apart, since the former are
+    easy to find and would hide the rest. A sample without links measures nothing and gives None,
+    unless it is its whole stratum, which then has nothing to miss and is left out.
+    """
+    threshold, search = graph.threshold, graph.search
+    large = F.coalesce(F.col("size") > search.neighbours, F.lit(False)).alias("large")
+    strata = graph.nodes.join(found, "node", "left").select("node", "space", "vector", large)
+    sizes = dict(strata.groupBy("large").count().collect())
+    drawn = F.lit(False)
+    for stratum, size in sizes.items():
+        lot = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(size))
+        drawn |= (F.col("large") == stratum) & (lot < search.probes_for(size))
+    sample = strata.where(drawn).drop("large").toArrow().combine_chunks()
+    chunks = [pa.concat_batches([chunk]) for chunk in sample.to_batches(search.audit_nodes)]
+    probes = found.sparkSession.sparkContext.broadcast(chunks)
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (vector_blocks.count_for_probes(threshold, probes.value, rows) for rows in batches)
+        for rows in batches:
+            yield from (vector_blocks.count_for_probes(threshold, c, rows) for c in probes.value)
 
+    plain = graph.nodes.select("node", "space", "vector", "copies")
     true = plain.mapInArrow(search_all, _COUNTS).where(F.col("links") > 0)
     true = true.groupBy("node").agg(F.sum("links").alias("true_links"))
     share = F.coalesce("links", F.lit(0)) / F.col("true_links")
-    recall = true.join(found, "node", "left").agg(F.avg(share)).first()[0]
-    return 1.0 if recall is None else recall
+    recalls = dict(true.join(found, "node", "left").groupBy(large).agg(F.avg(share)).collect())
+    return [
+        recalls.get(stratum)
+        for stratum, size in sizes.items()
+        if stratum in recalls or search.probes_for(size) < size
+    ]
 
 
 def embedding_duplicates(
@@ -224,7 +309,9 @@ def embedding_duplicates(
 
     ``vectors`` gives per row its ``vec_id``, ``n_links`` (the other rows linked directly),
     ``component_id`` (the least id that links reach) and ``kept`` (whether that is its own). No pair
-    below the threshold is linked. If the audited ``recall`` stays too low, there is a warning.
+    below the threshold is linked. ``recall`` is the lower of those audited inside and outside large
+    components, or None where the audit met no link to judge by. If it stays too low, or is unknown
+    after fewer trees than ``search.pair_chance`` takes, there is a warning.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a
     null or non-finite component. Vectors of different lengths are not compared. Repeated rows link
@@ -238,16 +325,26 @@ def embedding_duplicates(
         .groupBy("node", space, F.col("embedding").alias("vector"))
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    graph = _Graph(materialize(nodes, "vectors"), threshold, search)
+    nodes = materialize(nodes, "vectors")
+    spaces = materialize(nodes.groupBy("space").agg(F.count("*").alias("peers")), "spaces")
+    needed = search.trees_for(spaces.agg(F.max("peers")).first()[0] or 0, threshold)
+    graph = _Graph(materialize(salted_join(nodes, spaces, ["space"]), "vectors"), threshold, search)
+    trees = search.trees or needed
     for attempt in range(search.max_attempts):
         # Each attempt plants as many trees as all before it.
-        graph.descend(range(search.trees * (2**attempt // 2), search.trees * 2**attempt))
+        planted = trees * 2**attempt
+        graph.descend(range(trees * (2**attempt // 2), planted))
         found = graph.components()
-        recall = _audit(graph.nodes, found, threshold, search.audit_nodes, attempt)
-        if recall >= search.min_recall:
+        recalls = _audit(graph, found, attempt)
+        if low := [share for share in recalls if share is not None and share < search.min_recall]:
+            doubt = f"only {min(low):.1%} of the audited links were found"
+        elif None in recalls and planted < needed:
+            doubt = f"the audit met no link, and only {planted} of {needed} trees were planted"
+        else:
             break
     else:
-        warnings.warn(f"only {recall:.1%} of the audited links were found", stacklevel=2)
+        warnings.warn(doubt, stacklevel=2)
+    recall = min(low or ([] if None in recalls else recalls), default=None)
 
     per_node = graph.nodes.join(found, "node", "left").select(
         "node",

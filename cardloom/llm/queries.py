@@ -54,7 +54,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links and group of near duplicates, and the recall that the audit measured."""
     found = embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def shared_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cosines between the vectors of one block, in double precision."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -8,7 +8,6 @@ import pyarrow as pa
 
 from cardloom.llm.arrays import run_bounds
 
-_CODE_BITS = 62
 _ROWS_AT_ONCE = 1024
 
 
@@ -28,13 +27,17 @@ def _by_space(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
     return rows, run_bounds(rows["space"].to_numpy())
 
 
-def tree_codes(rows: pa.RecordBatch, tree: int) -> pa.RecordBatch:
-    """Add each vector's path in a random projection tree: its side of each of many hyperplanes."""
+def tree_codes(rows: pa.RecordBatch, tree: int, depth: Callable[[int], int]) -> pa.RecordBatch:
+    """Add each vector's path in a random projection tree: its side of each of some hyperplanes.
+
+    Their number is the ``depth`` for the ``peers`` that the vector's space holds.
+    """
     rows, bounds = _by_space(rows)
-    codes = np.zeros(rows.num_rows, np.int64)
+    peers, codes = rows["peers"].to_numpy(), np.zeros(rows.num_rows, np.int64)
     for block, unit in _unit_blocks(rows, bounds):
-        planes = np.random.default_rng(tree).standard_normal((unit.shape[1], _CODE_BITS))
-        codes[block] = (unit @ planes > 0) @ (1 << np.arange(_CODE_BITS))
+        bits = depth(int(peers[block.start]))
+        planes = np.random.default_rng(tree).standard_normal((unit.shape[1], bits))
+        codes[block] = (unit @ planes > 0) @ (1 << np.arange(bits))
     trees = pa.array(np.full(rows.num_rows, tree, np.int32))
     return rows.append_column("tree", trees).append_column("code", pa.array(codes))
 
@@ -49,11 +52,20 @@ def _connecting(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([moved, first]), np.concatenate([anchor[moved], second])
 
 
+def _nearest(cosines: np.ndarray, keep: int) -> np.ndarray:
+    """Marks the ``keep`` highest of each row."""
+    keep, nearest = min(keep, cosines.shape[1]), np.zeros(cosines.shape, bool)
+    np.put_along_axis(nearest, np.argpartition(cosines, -keep)[:, -keep:], True, axis=1)
+    return nearest
+
+
 def compare_blocks(
-    threshold: float, keep: int, rows: pa.RecordBatch, bounds: np.ndarray
+    threshold: float, keep: int, rows: pa.RecordBatch, bounds: np.ndarray, keep_links: int = 0
 ) -> pa.RecordBatch:
     """For each ``node``, its ``keep`` nearest ``other`` nodes of the block above its ``floor``.
 
+    A node with more links than that keeps up to ``keep_links`` of them.
+
     Rows with a null ``cosine`` only say that a chain of links joins two nodes. They save the
     links between dense groups, for which the members' own lists have no room.
     """
@@ -62,14 +74,15 @@ def compare_blocks(
     for block, unit in _unit_blocks(rows, bounds):
         cosines, members = unit @ unit.T, nodes[block]
         np.fill_diagonal(cosines, -np.inf)
-        better = cosines > floors[block, None]
+        better, linked = cosines > floors[block, None], cosines >= threshold
         if len(members) > keep + 1:
-            nearest = np.zeros_like(better)
-            np.put_along_axis(nearest, np.argpartition(cosines, -keep)[:, -keep:], True, axis=1)
+            nearest = _nearest(cosines, keep)
+            if keep_links > keep and (full := linked.sum(axis=1) > keep).any():
+                nearest[full] = _nearest(cosines[full], keep_links) & linked[full]
             better &= nearest
         first, second = np.nonzero(better)
         found.append((members[first], members[second], cosines[first, second]))
-        if (linked := cosines >= threshold).any():
+        if linked.any():
             first, second = _connecting(linked)
             found.append((members[first], members[second], np.full(len(first), np.nan)))
     node, other, cosine = map(np.concatenate, zip(*found, strict=True))

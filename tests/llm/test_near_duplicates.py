@@ -127,3 +127,48 @@ def test_the_audit_reports_a_weak_search(spark):
     search = Search(neighbours=1, max_neighbours=1, trees=1, leaf_size=2, max_attempts=1)
     with pytest.warns(UserWarning, match="audited links"):
         assert embedding_duplicates(table, search=search).recall < 0.9
+
+
+def pairs_at_the_threshold(rng, count):
+    first, aside = rng.standard_normal((2, count, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside -= first * (aside * first).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.concatenate([first, 0.931 * first + np.sqrt(1 - 0.931**2) * aside])
+
+
+def one_label(spark, *vectors):
+    rows = [(n, vector, 0) for n, vector in enumerate(np.concatenate(vectors).tolist())]
+    return frame(spark, VECTORS, rows)
+
+
+def test_rare_pairs_are_found_though_the_audit_misses_them(spark):
+    rng = np.random.default_rng(7)
+    table = one_label(spark, pairs_at_the_threshold(rng, 100), rng.standard_normal((7800, 64)))
+    found = embedding_duplicates(table, search=Search(neighbours=2, leaf_size=4, audit_nodes=2))
+    assert found.vectors.where("n_links = 1").count() >= 194
+    assert found.recall is None
+
+
+def test_a_crowd_does_not_hide_lost_pairs_from_the_audit(spark):
+    rng = np.random.default_rng(8)
+    crowd = rng.standard_normal(64) + 0.02 * rng.standard_normal((1500, 64))
+    table = one_label(spark, pairs_at_the_threshold(rng, 20), crowd, rng.standard_normal((500, 64)))
+    search = Search(neighbours=2, max_neighbours=2, trees=1, leaf_size=4, max_attempts=1)
+    with pytest.warns(UserWarning, match="audited links"):
+        assert embedding_duplicates(table, search=search).recall < 0.9
+
+
+def test_no_link_is_lost_between_the_parts_of_a_crowded_leaf(spark):
+    rng = np.random.default_rng(9)
+    crowd = rng.standard_normal(64) + 0.02 * rng.standard_normal((80, 64))
+    table = one_label(spark, pairs_at_the_threshold(rng, 100), crowd)
+    search = Search(neighbours=1, max_neighbours=2, tile_size=16, max_attempts=1)
+    found = embedding_duplicates(table, search=search).vectors
+    assert_rows(found, plain_embedding_groups(table.orderBy("vec_id").collect()))
+
+
+def test_trees_and_probes_grow_with_the_table():
+    search, sizes = Search(), [500, 5_000, 2**20, 10**9]
+    assert [search.trees_for(size, 0.93) for size in sizes] == [1, 6, 17, 65]
+    assert [search.probes_for(size) for size in sizes] == [500, 2000, 20_480, 632_456]
