@@ -22,6 +22,8 @@ WINDOW_LINES = 4
 SURGE_SHARE = 0.35
 # Text counts this much less outside the box that the page's heading shares with other text.
 AWAY_FROM_HEADING = 5
+# Text counts this much more in an article or main element than in neither.
+MARKED_AS_CONTENT = 2
 
 # Comments, elements whose content is not markup, tags, and declarations. Each may run to the end of
 # the page, so that a broken one is scanned once.
@@ -204,13 +206,19 @@ def _strip_markup(page: str, window: int) -> list[_Line]:
 
 
 def _weights(lines: list[_Line]) -> np.ndarray:
-    """Each line's length, if it is in the innermost zone that has text and is not mostly links."""
-    zone = max(line.zone for line in lines if line.text)
+    """Each line's length, and a multiple of it near the heading or where it is marked as content.
+
+    Outside articles, a line counts nothing if it is mostly links or lies beside the page's own
+    main element.
+    """
+    has_main = any(line.text and line.zone == _MAIN for line in lines)
 
     def weight(line: _Line) -> int:
-        if line.zone != zone or zone != _ARTICLE and 2 * line.unlinked < len(line.text):
+        mostly_links = 2 * line.unlinked < len(line.text)
+        if line.zone != _ARTICLE and mostly_links or line.zone == _PAGE and has_main:
             return 0
-        return len(line.text) * (AWAY_FROM_HEADING if line.with_heading else 1)
+        marked = 1 if line.zone == _PAGE else MARKED_AS_CONTENT
+        return len(line.text) * marked * (AWAY_FROM_HEADING if line.with_heading else 1)
 
     return np.array(list(map(weight, lines)))
 

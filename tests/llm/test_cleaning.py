@@ -147,6 +147,17 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+TEASER = "<article><h2>Read next</h2><p>A few words on another story.</article>"
+
+
+@pytest.mark.parametrize("box", ["main", "div"])
+@pytest.mark.parametrize("heading", ["", "Head "])
+@pytest.mark.parametrize("teaser", [TEASER, f"<div class=sidebar>{TEASER}</div>"])
+def test_a_story_outweighs_an_article_teaser(box, heading, teaser):
+    story = f"<{box}><h1>{heading}</h1><p>{STORY}<p>{STORY}<p>End.</{box}>"
+    assert main_text(story + teaser) == main_text(teaser + story) == f"{heading}{STORY * 2}End."
+
+
 def test_pages_with_odd_rows(spark):
     long = "<article>" + "<p>many words</p>" * 100_000
     rows = [(1, None, "old"), (2, "", None), (None, "<p>x", "old"), (3, long, None), (2, "", None)]
