@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.llm import mixing, quality, sharding, toxicity
+from cardloom.llm import mixing, quality, sharding, token_counts, toxicity
 from cardloom.llm.decontamination import find_leaks
 from cardloom.llm.embedding_dedup import embedding_duplicates
 from cardloom.llm.html_text import extract_pages
@@ -18,6 +18,7 @@ from cardloom.workspace import scratch_folder
 
 QUALITY_THRESHOLD = 0.7
 SHARDS = 40
+CONTEXT_TOKENS = 4096
 
 
 def cycling_weights(sources: Sequence[str | None]) -> list[int]:
@@ -120,3 +121,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
     return _predictions(docs, toxicity.toxicity_score(model, F.col("text")), toxicity.THRESHOLD)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens, whether they overflow the context, and how much of it would fit."""
+    model = tokenizer_path(token_counts.DEFAULT_MODEL)
+    counted = token_counts.with_prefix_table(_documents(spark, data_dir), model)
+    table = F.col(token_counts.TABLE)
+    return counted.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        token_counts.token_count(table).alias("n_tokens"),
+        (token_counts.token_count(table) > CONTEXT_TOKENS).alias("over_limit"),
+        token_counts.fitting_chars(table, CONTEXT_TOKENS).cast("bigint").alias("fitting_chars"),
+    )

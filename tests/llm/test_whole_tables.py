@@ -33,6 +33,7 @@ QUERIES = [
     queries.page_texts,
     queries.token_digests,
     queries.toxicity_scores,
+    queries.document_token_counts,
     corpus_pipeline.run,
 ]
 
