@@ -1,8 +1,5 @@
 """Texts within a small edit distance of each other, found exactly and by equality of signatures."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +10,8 @@ from cardloom.session import shuffle_partitions
 # Longer ones are known by segments, which by then are long enough to be rare.
 SHORT_TEXT = 48
 
+_SECTION = 256
+
 
 def text_key(text: Column) -> Column:
     """A short stand-in for a text of any length."""
@@ -80,24 +79,30 @@ def near_matches(terms: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     return pairs.select("needle", "haystack", distance).where(F.col("distance") >= 0)
 
 
-def _running_digests(text: str) -> list[bytes]:
-    """A digest of every prefix, the empty one first, each from the state of the one before."""
-    state = hashlib.blake2s(digest_size=16)
-    digests = [state.digest()]
-    for character in text:
-        state.update(character.encode())
-        digests.append(state.digest())
-    return digests
-
+def _patterns(texts: DataFrame, column: str) -> DataFrame:
+    """Sign each text's key with every way to leave one of its places open.
 
-def _patterns(texts: pa.Array) -> pa.Array:
-    """Each way to leave one place of a text open, as digests of what stands before and after."""
+    A pattern is a place, and the text with or without the character there. All that lies outside
+    the section of that place is digested once for the section, so a long text stays cheap.
+    """
+    text, begin, place, gap = map(F.col, (column, "_begin", "_place", "_gap"))
 
-    def of(text: str) -> list[bytes]:
-        before, after = _running_digests(text), _running_digests(text[::-1])[::-1]
-        return [*map(bytes.__add__, before, after), *map(bytes.__add__, before, after[1:])]
+    def section(gap: int) -> Column:
+        outside = F.concat(F.left(text, begin), F.substr(text, begin + _SECTION + gap + 1))
+        inside = F.substr(text, begin + 1, F.lit(_SECTION + gap))
+        return F.struct(F.lit(gap), F.sha2(outside, 224), inside)
 
-    return pa.array(map(of, texts.to_pylist()), pa.list_(pa.binary()))
+    sections = F.inline(F.array(section(0), section(1))).alias("_gap", "_outside", "_inside")
+    places = F.least(F.length("_inside") - gap + 1, F.lit(_SECTION))
+    rest = F.overlay("_inside", F.lit(""), place, gap)
+    pattern = F.concat_ws(":", (begin + place).cast("string"), "_outside", rest)
+    return (
+        texts.withColumn("_begin", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_SECTION))))
+        .select("_key", begin, sections)
+        .where(places > 0)
+        .withColumn("_place", F.explode(F.sequence(F.lit(1), places)))
+        .select("_key", text_key(pattern).alias("_pattern"))
+    )
 
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
@@ -105,10 +110,8 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
 
     Texts that fit the same pattern with one open place, filled by a character or by nothing, are
     all neighbours. Each is linked to the least of them instead of to all, which connects the same
-    groups. A pattern fits no more texts than there are characters, and a text's patterns take
-    time in proportion to its length.
+    groups. A pattern fits no more texts than there are characters.
     """
-    opened = F.explode(F.arrow_udf(_patterns, "array<binary>")(column)).alias("_pattern")
-    patterns = _distinct_texts(texts, column).select(F.col("_key").alias("a"), opened)
+    patterns = _patterns(_distinct_texts(texts, column), column).withColumnRenamed("_key", "a")
     links = patterns.select("a", F.min("a").over(Window.partitionBy("_pattern")).alias("b"))
     return links.where(F.col("a") != F.col("b")).distinct()
