@@ -8,6 +8,10 @@ shallower ones only while a better neighbour than those it has could still have
 The last search has enough bands for the threshold itself. At a fixed depth it would compare a fixed
 share of all pairs, so its depth is chosen from measured bucket sizes: more data gets deeper bands,
 and as many more of them as keep the same recall. No bucket is ever cut short.
+
+Texts made from one template crowd a bucket at any depth. Sets that differ only in items that nobody
+else has are equally similar to everyone, so a few of them stand for all. In any other crowd each
+set first tries a few partners, and stops if those are provably about as good as any can be.
 """
 
 import math
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.operators.joins import salted_join
+from cardloom.operators.joins import grid_join, salted_join
 from cardloom.operators.ranking import top_k
 from cardloom.session import shuffle_partitions
 from cardloom.workspace import materialize
@@ -29,6 +33,7 @@ MISS_RATE = 0.08
 
 _DEEP_FACTORS = (6, 2)
 _TRIAL_BANDS = 8
+_CROWD = 64
 _ITEMS_AT_ONCE = 128
 
 
@@ -89,6 +94,19 @@ def cheapest_bands(
     return depth, bands(depth)
 
 
+def _traits(sets: DataFrame) -> DataFrame:
+    """Per ``set_id``, the ``kind`` of its interchangeable sets and a ``ceiling`` on any similarity."""
+    items = sets.select("set_id", F.explode("hashes").alias("item")).groupBy("item")
+    private = items.agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
+    private = private.groupBy("set_id").agg(F.collect_list("item").alias("private"))
+    size, common = F.size("hashes"), F.coalesce(F.array_except("hashes", "private"), "hashes")
+    return sets.join(private, "set_id", "left").select(
+        "set_id",
+        F.xxhash64(size, common).alias("kind"),
+        F.least(F.size(common) / size, size / (size + 1)).alias("ceiling"),
+    )
+
+
 def _neighbours(sets: DataFrame, k: int, threshold: float, bands: int) -> DataFrame:
     """For each ``set_id`` up to ``k`` of ``other_id`` with their ``similarity``, and itself."""
     least_chance, sought = 1 - MISS_RATE ** (1 / bands), min(threshold, 0.9)
@@ -105,10 +123,15 @@ def _neighbours(sets: DataFrame, k: int, threshold: float, bands: int) -> DataFr
         *(F.struct(a.alias("set_id"), b.alias("other_id")) for a, b in (ends, ends[::-1]))
     )
 
-    def search(searching: DataFrame, found: DataFrame, depth: int, bands: int) -> DataFrame:
-        index = materialize(_index(sets, depth, bands), "bands")
+    traits = materialize(_traits(sets), "traits")
+    targets = top_k(traits, ["kind"], ["set_id"], k + 1).select("set_id")
+
+    def search(index: DataFrame, partners: int | None = None) -> DataFrame:
         probes = index.join(searching, "set_id", "left_semi")
-        pairs = salted_join(index.toDF("other_id", "bucket"), probes.hint("merge"), ["bucket"])
+        offered = index.join(targets, "set_id", "left_semi").toDF("other_id", "bucket")
+        if partners is not None:
+            offered = top_k(offered, ["bucket"], ["other_id"], partners).drop("position")
+        pairs = grid_join(materialize(offered, "bands"), probes.hint("merge"), ["bucket"])
         # A pair is compared once and offered to both its sets.
         pairs = pairs.where(F.col("set_id") != F.col("other_id")).select(
             F.least(*ends).alias("set_id"), F.greatest(*ends).alias("other_id")
@@ -119,12 +142,25 @@ def _neighbours(sets: DataFrame, k: int, threshold: float, bands: int) -> DataFr
         best = top_k(offers, ["set_id"], [F.desc("similarity"), "other_id"], k + 1)
         return materialize(best.drop("position"), "neighbours")
 
-    searching = sets.select("set_id")
+    def unsettled(depth: int | None = None) -> DataFrame:
+        """The searching sets that are not near their ceiling, nor sure after a search this deep."""
+        mean = (F.sum("similarity") - 1) / k
+        settled = mean >= (1 - MISS_RATE) * F.max("ceiling")
+        if depth is not None:
+            settled |= (F.count("*") > k) & (F.min("similarity") ** depth >= least_chance)
+        rated = found.join(searching, "set_id").join(traits, "set_id").groupBy("set_id")
+        return materialize(rated.agg(settled.alias("done")).where("NOT done").select("set_id"))
+
+    searching = traits.where(F.col("ceiling") >= threshold).select("set_id")
     for depth in (shallowest * factor for factor in _DEEP_FACTORS):
-        found = search(searching, found, depth, bands)
-        settled = (F.count("*") > k) & (F.min("similarity") ** depth >= least_chance)
-        searching = found.groupBy("set_id").agg(settled.alias("settled")).where("NOT settled")
-    return search(searching, found, *cheapest_bands(sets, searching, sought, shallowest))
+        index = materialize(_index(sets, depth, bands), "bands")
+        if not index.groupBy("bucket").count().where(F.col("count") > _CROWD).isEmpty():
+            found = search(index, partners=k + 1)
+            searching = unsettled()
+        found = search(index)
+        searching = unsettled(depth)
+    last_bands = cheapest_bands(sets, searching, sought, shallowest)
+    return search(materialize(_index(sets, *last_bands), "bands"))
 
 
 def most_similar(rows: DataFrame, k: int, threshold: float, bands: int = BANDS) -> DataFrame:

@@ -4,12 +4,13 @@ import random
 
 from pyspark.sql import functions as F
 
+from cardloom.operators import similarity
 from cardloom.operators.similarity import MISS_RATE, cheapest_bands, most_similar
 from cardloom.operators.spelling import one_edit_links
 from cardloom.operators.substrings import substring_join
 from cardloom.plans.quality.encoding import find_repairs
 from cardloom.schema import CARD_FIELDS
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, plan_of
 
 
 def test_weak_pairs_are_found_in_a_small_vocabulary(spark):
@@ -21,6 +22,26 @@ def test_weak_pairs_are_found_in_a_small_vocabulary(spark):
     assert found.where("key div 2 = other_key div 2").count() >= 0.95 * len(rows)
 
 
+def test_templated_texts_meet_few_partners_each(spark, monkeypatch):
+    def template(name, words):
+        return [f"{name}{n}" for n in range(words)]
+
+    def counted_join(*sides):
+        pairs = grid_join(*sides)
+        joined.append(pairs.count())
+        return pairs
+
+    rows = [template("a", 8) + [f"own{n}"] for n in range(2000)]
+    rows += [template(name, 30) + [f"shared{n}"] for name in "bc" for n in range(1000)]
+    grid_join, joined = similarity.grid_join, []
+    monkeypatch.setattr(similarity, "grid_join", counted_join)
+    found = most_similar(frame(spark, "key int, items array<string>", enumerate(rows)), 5, 0.5)
+    total = found.agg(F.sum("similarity")).first()[0]
+    assert total >= 0.99 * 10_000 * (8 / 10 + 30 / 32)
+    # All pairs of these buckets would be over a hundred million.
+    assert sum(joined) < 4 * 6 * similarity.BANDS * len(rows)
+
+
 def test_more_sets_get_deeper_bands_of_the_same_recall(spark):
     rng, chosen = random.Random(0), []
     for count in (50, 20_000):
@@ -59,4 +80,9 @@ def test_a_long_text_is_searched_without_a_broadcast(spark):
 def test_very_long_spellings_are_linked(spark):
     text = "".join(random.Random(2).choices("abcdé", k=100_000))
     rows = [(text,), (text[:500] + text[501:],), ("zz" + text,)]
-    assert one_edit_links(frame(spark, "name string", rows), "name").count() == 1
+    for number, (size, at) in enumerate([(256, 255), (257, 256), (257, 0), (600, 255), (600, 256)]):
+        part = text[1000 * number :][:size]
+        rows += [(part,), (part[:at] + part[at + 1 :],), (part[::-1],)]
+        rows += [(part[::-1][:at] + "z" + part[::-1][at + 1 :],)]
+    links = one_edit_links(frame(spark, "name string", rows), "name")
+    assert links.count() == 11 and "Python" not in plan_of(links)
