@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 
 # A doubled quote ends one quoted run and begins the next.
 _QUOTED = r'(?:"[^"]*")++'
-# Quotes count only at the start of a field, so a stray one cannot swallow the lines after it.
-_RECORD_BODY = rf'(?:{_QUOTED})?+(?:[^"\r\n]+|(?<=,){_QUOTED}|"|\r(?!\n))*+'
-_RECORD = rf"(?:\A\ufeff)?+(?!\r?\n|\z)({_RECORD_BODY})"
+
+
+def _record(sep: str) -> str:
+    # Quotes count only at the start of a field, so a stray one cannot swallow the lines after it.
+    body = rf'(?:{_QUOTED})?+(?:[^"\r\n]+|(?<={re.escape(sep)}){_QUOTED}|"|\r(?!\n))*+'
+    return rf"(?:\A﻿)?+(?!\r?\n|\z)({body})"
+
+
+def _closed_fields(sep: str) -> str:
+    """The fields of a record that closes all its quotes."""
+    field = rf'(?:{_QUOTED})?+(?!")[^{re.escape(sep)}\n]*+'
+    return rf"{field}(?:{re.escape(sep)}{field})*+"
 
 
 def decode_utf8(content: Column) -> Column:
@@ -22,14 +31,25 @@ def decode_utf8(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
-def split_records(text: Column) -> Column:
+def split_records(text: Column, sep: str = ",") -> Column:
     """The CSV records of a text, without byte-order mark, line ends and empty lines."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    return F.regexp_extract_all(text, F.lit(_record(sep)), 1)
 
 
-def first_record(text: Column) -> Column:
+def first_record(text: Column, sep: str = ",") -> Column:
     """The first of ``split_records``, or null if there is none."""
-    return F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))
+    return F.nullif(F.regexp_extract(text, _record(sep), 1), F.lit(""))
+
+
+def ends_in_quotes(text: Column, sep: str = ",") -> Column:
+    """Whether a text that begins with a record breaks off inside a quoted field."""
+    fields = _closed_fields(sep)
+    return ~text.rlike(rf"\A﻿?+{fields}(?:\n{fields})*+\z")
+
+
+def record_length(text: Column, sep: str = ",") -> Column:
+    """The characters up to and with the first line feed outside quotes; null if there is none."""
+    return F.length(F.regexp_substr(text, F.lit(rf"\A{_closed_fields(sep)}\n")))
 
 
 def raw_fields(record: Column, sep: str = ",") -> Column:

@@ -5,6 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardloom.functions.sql_text import sql_literal
+
 # How a list that was quoted twice begins and ends.
 ESCAPED_PREFIX = '"[\\"'
 ESCAPED_SUFFIX = '\\"]"'
@@ -35,6 +37,15 @@ def parse_list(value: Column, sep: str = ",") -> Column:
     return F.coalesce(F.from_json(json_text, "array<string>"), split_list(text, sep))
 
 
+def parse_list_sql(value: str) -> str:
+    """``parse_list`` of an SQL expression, as SQL."""
+    prefix, suffix, slash, pattern = map(sql_literal, (ESCAPED_PREFIX, ESCAPED_SUFFIX, "\\", _JSON_LIST))
+    escaped = f"startswith({value}, {prefix}) AND endswith({value}, {suffix})"
+    text = f"if({escaped}, replace({value}, {slash}), {value})"
+    from_json = f"from_json(nullif(regexp_extract({text}, {pattern}, 2), ''), 'array<string>')"
+    return f"coalesce({from_json}, split(nullif({text}, ''), ','))"
+
+
 def is_broken_list(value: Column) -> Column:
     """Whether the value opens like a JSON list without being one."""
     opens_list = value.startswith("[") | value.startswith('"[')

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from cardloom.functions.sql_text import sql_literal
+
 _NUMERIC = r"\A[+-]?[0-9]++(?:\.[0-9]*+)?\z"
 _WHOLE_PART = r"\A[+-]?[0-9]++(?=(?:\.[0-9]*+)?\z)"
 
@@ -22,6 +24,11 @@ def lenient_integer(value: Column, dtype: DataType | str = "bigint") -> Column:
     return F.regexp_substr(value, F.lit(_WHOLE_PART)).try_cast(dtype)
 
 
+def lenient_integer_sql(value: str, dtype: str = "bigint") -> str:
+    """``lenient_integer`` of an SQL expression, as SQL."""
+    return f"try_cast(regexp_substr({value}, {sql_literal(_WHOLE_PART)}) AS {dtype})"
+
+
 def plain_int(value: Column) -> Column:
     """The value of one to nine ASCII digits, as ranks and page numbers are written; else null."""
     return F.when(value.rlike(r"\A[0-9]{1,9}\z"), value.try_cast("int"))

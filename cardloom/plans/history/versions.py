@@ -3,6 +3,9 @@
 The table is partitioned by the day on which versions ended. Merging a day therefore rewrites the
 open versions and that day's partition, and never the closed past. The past is only scanned for
 the version numbers of ids that come back, and only their rows are shuffled.
+
+The open partition also has a copy of the versions that the last merged day ended. It is thus all
+that is needed to merge that day again, wherever an earlier attempt stopped.
 """
 
 from datetime import date
@@ -14,7 +17,7 @@ from cardloom.operators.calendar import with_neighbour_days
 from cardloom.operators.joins import measured_join
 from cardloom.operators.ranking import last_word_per_id
 from cardloom.schema import DETAIL_FIELDS
-from cardloom.sinks.versioned import VersionedTable
+from cardloom.sinks.tables import StoredTable
 from cardloom.sources.tables import on_day, read_table, snapshot_days
 from cardloom.workspace import scratch_folder
 
@@ -26,8 +29,14 @@ HISTORY_SCHEMA = (
 )
 
 
-def version_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, HISTORY_SCHEMA, ["closed_on"])
+def version_table(spark: SparkSession, root: str) -> StoredTable:
+    return StoredTable(spark, root, HISTORY_SCHEMA, ["closed_on"])
+
+
+def read_history(table: StoredTable) -> DataFrame:
+    """Every version once."""
+    is_copy = (F.col("closed_on") == OPEN) & F.col("valid_to").isNotNull()
+    return table.read().where(~is_copy).drop("closed_on")
 
 
 def _cards(records: DataFrame) -> DataFrame:
@@ -35,12 +44,15 @@ def _cards(records: DataFrame) -> DataFrame:
     return last_word_per_id(records).select("id", "snapshot_date", card)
 
 
-def _as_stored(versions: DataFrame) -> DataFrame:
-    closed_on = F.coalesce(F.col("valid_to").cast("string"), F.lit(OPEN)).alias("closed_on")
+def _as_stored(versions: DataFrame, last_day: date | None) -> DataFrame:
+    ended = F.col("valid_to")
+    is_recent = ended.isNull() | (ended == F.lit(last_day))
+    places = F.array_compact(F.array(ended.cast("string"), F.when(is_recent, OPEN)))
+    closed_on = F.explode(places).alias("closed_on")
     return versions.select("id", "version", "valid_from", "valid_to", "card.*", closed_on)
 
 
-def rebuild_history(records: DataFrame, table: VersionedTable) -> None:
+def rebuild_history(records: DataFrame, table: StoredTable) -> None:
     """Replace the history with the one that these snapshots give."""
     day, days = F.col("snapshot_date"), snapshot_days(records)
     by_day = Window.partitionBy("id").orderBy(day)
@@ -54,24 +66,30 @@ def rebuild_history(records: DataFrame, table: VersionedTable) -> None:
         .withColumns({"valid_from": day, "valid_to": valid_to})
         .where(F.col("starts") == 1)
     )
-    table.overwrite(_as_stored(versions), {"days": [known.isoformat() for known in days]})
+    table.overwrite(_as_stored(versions, max(days, default=None)))
+    if days:
+        table.note(dict.fromkeys(days, "merged"))
 
 
-def merge_snapshot(records: DataFrame, day: date, table: VersionedTable) -> None:
+def merge_snapshot(records: DataFrame, day: date, table: StoredTable) -> None:
     """Merge the snapshot of ``day`` into the history, with the same result as a rebuild.
 
     The last merged day may come again, also with more records: its earlier merge is undone first.
     Older days that were merged are skipped, and one that was not needs a rebuild.
     """
-    merged, today = table.notes.get("days", []), F.lit(day)
-    if merged and day.isoformat() < merged[-1]:
-        if day.isoformat() in merged:
+    states, today = table.notes, F.lit(day)
+    last = date.fromisoformat(max(states, default=day.isoformat()))
+    if day < last:
+        if day.isoformat() in states:
             return
-        raise ValueError(f"{day} lies before {merged[-1]}, so the history must be rebuilt")
+        raise ValueError(f"{day} lies before {last}, so the history must be rebuilt")
+    if day > last and states[last.isoformat()] != "merged":
+        raise ValueError(f"the merge of {last} was stopped and must be run again first")
 
     before_today = F.col("valid_from") < today
     as_it_stood = F.struct("valid_from", F.struct(*DETAIL_FIELDS).alias("card")).alias("old")
-    standing = table.read([OPEN, day]).where(before_today).select("id", "version", as_it_stood)
+    stood = before_today & (F.coalesce("valid_to", today) == today)
+    standing = table.read([OPEN]).where(stood).select("id", "version", as_it_stood)
     cards = _cards(on_day(records, day))
     arrivals = cards.select("id").join(standing, "id", "left_anti")
     past = table.read().where(before_today).select("id", "version")
@@ -93,8 +111,9 @@ def merge_snapshot(records: DataFrame, day: date, table: VersionedTable) -> None
     started = version(number + 1, today, F.lit(None), card)
     both = F.array(F.when(old.isNotNull(), carried), F.when(card.isNotNull() & differs, started))
     versions = paired.select("id", F.inline(F.array_compact(both)))
-    notes = {"days": sorted({*merged, day.isoformat()})}
-    table.overwrite_partitions(_as_stored(versions), [OPEN, day], notes)
+    table.note({day: "begun"})
+    table.overwrite_partitions(_as_stored(versions, day), [OPEN, day])
+    table.note({day: "merged"})
 
 
 def card_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +123,4 @@ def card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in snapshot_days(records)[-1:]:
         rebuild_history(records.where(F.col("snapshot_date") < F.lit(day)), table)
         merge_snapshot(records, day, table)
-    return table.read().drop("closed_on")
+    return read_history(table)

@@ -9,7 +9,7 @@ from cardloom.functions.delimited import decode_utf8, raw_fields, split_records
 from cardloom.functions.numbers import is_numeric
 from cardloom.schema import CARD_FIELDS, TEXT_CARD
 from cardloom.sinks.raw_zone import raw_landing, read_landed
-from cardloom.sinks.versioned import RowCountError
+from cardloom.sinks.tables import RowCountError
 from cardloom.sources import csv_files
 from cardloom.sources.tables import read_table
 from cardloom.workspace import materialize, scratch_folder
@@ -133,7 +133,7 @@ def compact_days(files: DataFrame, target_root: str, files_per_day: int = 1) ->
     gathered = records.repartition("snapshot_date", part).drop("record_no")
     raw_landing(gathered, target_root, records_per_file=0)
 
-    in_file = F.greatest(F.size(split_records(decode_utf8(F.col("content")))) - 1, F.lit(0))
+    in_file = csv_files.record_count(F.col("content"))
     before = files.groupBy("snapshot_date").agg(
         F.count("*").alias("files_before"), F.sum(in_file).alias("expected")
     )

@@ -2,101 +2,126 @@
 
 A table lies in a folder named after a hash of its member, and its columns are ``c0``, ``c1`` and
 so on. Their real names, which may differ only in case, are in its notes with that of the member.
+All members are parsed and written by one job, after which each table takes its own folders.
 """
 
 import hashlib
-from collections.abc import Sequence
-from datetime import date
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom import storage
 from cardloom.sinks.reports import write_report
-from cardloom.sinks.versioned import VersionedTable
+from cardloom.sinks.tables import StoredTable, written_partitions
 from cardloom.sources.archives import UNREADABLE, archive_extract, distinct_archives
+from cardloom.sources.content import CHUNK_BYTES
 from cardloom.sources.csv_files import csv_header, csv_scan
+from cardloom.sources.multiline import whole_records
 from cardloom.sources.tables import read_table, snapshot_days
-from cardloom.workspace import empty_frame, materialize, scratch_folder
+from cardloom.workspace import empty_frame, materialize, scratch_folder, unique_name
 
 # The most pairs of member and column name, all of which are collected to lay out the tables.
 MAX_COLUMNS = 100_000
 
-_COUNTS = (
-    "member string, snapshot_date date, column_name string, records bigint, filled bigint, "
-    "distinct_values bigint, chars bigint"
-)
+_CELLS = "member string, snapshot_date date, column_name string, value string"
 
 
-def _table(spark: SparkSession, folder: str, columns: int = 0) -> VersionedTable:
-    schema = ", ".join(["snapshot_date date", *(f"c{n} string" for n in range(columns))])
-    return VersionedTable(spark, folder, schema, ["snapshot_date"])
+def _places(columns: int) -> list[str]:
+    return [f"c{number}" for number in range(columns)]
 
 
-def member_tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
-    """The stored tables by member. ``notes["columns"]`` has the names of a table's columns."""
-    folders = (f"{root}/tables/{name}" for name in storage.find(spark, f"{root}/tables", "*"))
-    noted = ((folder, _table(spark, folder).notes) for folder in folders)
-    return {n["member"]: _table(spark, folder, len(n["columns"])) for folder, n in noted if n}
+def _table(spark: SparkSession, root: str, key: str, columns: int = 0) -> StoredTable:
+    schema = ", ".join(["snapshot_date date", *(f"{name} string" for name in _places(columns))])
+    return StoredTable(spark, f"{root}/tables/{key}", schema, ["snapshot_date"])
 
 
-def _load_member(
-    files: DataFrame, root: str, member: str, header: set[str], days: Sequence[date]
-) -> None:
-    spark = files.sparkSession
-    folder = f"{root}/tables/{hashlib.sha256(member.encode()).hexdigest()}"
-    known = _table(spark, folder).notes.get("columns", [])
-    columns = known + sorted(header - set(known))
-    table = _table(spark, folder, len(columns))
-    own = files.where(F.col("member") == member).select("snapshot_date", "content")
-    records = csv_scan(own, columns).toDF("snapshot_date", "record_no", *table.schema.names[1:])
-    table.overwrite_partitions(records, days, {"member": member, "columns": columns})
+def member_tables(spark: SparkSession, root: str) -> dict[str, tuple[StoredTable, list[str]]]:
+    """By member, its stored table and the real names of that table's columns."""
+    found = {}
+    for key in storage.find(spark, f"{root}/tables", "*"):
+        if notes := _table(spark, root, key).notes:
+            names = [notes[place] for place in _places(len(notes) - 1)]
+            found[notes["member"]] = _table(spark, root, key, len(names)), names
+    return found
 
 
-def load_members(downloads: DataFrame, root: str) -> None:
-    """Replace the days of the downloads in the table of every CSV member, old or new.
-
-    Identical archives of a day count once. Unreadable ones are listed in ``root/unreadable``.
-    """
-    days = snapshot_days(downloads)
-    extracted = archive_extract(distinct_archives(downloads), last_only=True)
+def _csv_members(downloads: DataFrame, root: str, chunk_bytes: int) -> DataFrame:
+    """Every CSV member as ``content``; a large one as several rows, each with the header."""
+    chunks = archive_extract(
+        distinct_archives(downloads), last_only=True, chunk_bytes=chunk_bytes, whole_lines=True
+    )
     unreadable = F.col("problem") == UNREADABLE
-    files = materialize(extracted.where(F.col("member").endswith(".csv") | unreadable), "members")
-    report = files.where(unreadable).select("archive_id", "snapshot_date")
+    chunks = materialize(chunks.where(F.col("member").endswith(".csv") | unreadable), "members")
+    report = chunks.where(unreadable).select("archive_id", "snapshot_date")
     write_report(report, f"{root}/unreadable", F.lit(True), "archives are unreadable")
 
+    key = ["archive_id", "snapshot_date", "member"]
+    is_whole = (F.col("offset") == 0) & F.col("md5").isNotNull()
+    files = chunks.where(is_whole).select(*key, "content")
+    cut = chunks.where(F.col("problem").isNull() & ~is_whole)
+    return files if cut.isEmpty() else files.union(whole_records(cut, key))
+
+
+def _layouts(files: DataFrame, root: str) -> dict[str, list[str]]:
+    """By member, the columns that its table has, followed by those that the files add."""
     names = files.select("member", F.explode(csv_header(F.col("content"))).alias("name"))
     found = names.dropna().distinct().limit(MAX_COLUMNS + 1).collect()
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the archives have more than {MAX_COLUMNS} different columns")
-    headers = {member: set() for member in member_tables(downloads.sparkSession, root)}
-    for member, name in found:
-        headers.setdefault(member, set()).add(name)
-    for member, header in headers.items():
-        _load_member(files, root, member, header, days)
+    stored = member_tables(files.sparkSession, root)
+    layouts = {member: dict.fromkeys(known) for member, (_, known) in stored.items()}
+    for member, name in sorted(found):
+        layouts.setdefault(member, {})[name] = None
+    return {member: list(names) for member, names in layouts.items()}
+
+
+def load_members(downloads: DataFrame, root: str, chunk_bytes: int = CHUNK_BYTES) -> None:
+    """Replace the days of the downloads in the table of every CSV member, old or new.
+
+    Identical archives of a day count once. Unreadable ones are listed in ``root/unreadable``.
+    """
+    spark, days = downloads.sparkSession, snapshot_days(downloads)
+    files = _csv_members(downloads, root, chunk_bytes)
+    if not (layouts := _layouts(files, root)):
+        return
+    keys = {member: f"m{hashlib.sha256(member.encode()).hexdigest()}" for member in layouts}
+    columns = {"member": list(layouts), "key": list(keys.values()), "names": list(layouts.values())}
+    laid_out = files.join(F.broadcast(spark.createDataFrame(pa.table(columns))), "member")
+    places, by = _places(max(map(len, layouts.values()))), ["key", "snapshot_date"]
+    folder = f"{root}/{unique_name('load')}"
+    records = csv_scan(laid_out, places, named_by=F.col("names")).select(*by, *places)
+    records.write.partitionBy(*by).parquet(folder)
+
+    folders = {key: {} for key in keys.values()}
+    for (key, day), path in written_partitions(spark, folder, by).items():
+        folders[key][(day,)] = path
+    for member, names in layouts.items():
+        table = _table(spark, root, keys[member], len(names))
+        table.note({"member": member, **dict(zip(places, names))})
+        table.repoint(folders[keys[member]], days)
 
 
 def describe_members(spark: SparkSession, root: str) -> DataFrame:
     """Per member, day and column of the stored tables: how many values there are, and how long."""
-    described = empty_frame(spark, _COUNTS)
-    value, uses = F.col("value"), F.col("count")
-    for member, table in member_tables(spark, root).items():
-        cells = F.posexplode(F.array(*table.schema.names[1:])).alias("column", "value")
-        values = table.read().select("snapshot_date", cells)
-        name = F.lit(table.notes["columns"])[F.col("column")]
-        counts = (
-            values.groupBy("snapshot_date", "column", "value")
-            .count()
-            .groupBy(F.lit(member), "snapshot_date", name)
-            .agg(
-                F.sum(uses),
-                F.sum(F.when(value.isNotNull(), uses).otherwise(0)),
-                F.count(value),
-                F.sum(uses * F.coalesce(F.length(value), F.lit(0))),
-            )
+    cells = [empty_frame(spark, _CELLS)]
+    for member, (table, names) in member_tables(spark, root).items():
+        named = F.arrays_zip(F.lit(names), F.array(*_places(len(names))))
+        cells.append(table.read().select(F.lit(member), "snapshot_date", F.inline(named)))
+    value, uses, column = F.col("value"), F.col("count"), ["member", "snapshot_date", "column_name"]
+    return (
+        reduce(DataFrame.union, cells)
+        .groupBy(*column, value)
+        .count()
+        .groupBy(*column)
+        .agg(
+            F.sum(uses).alias("records"),
+            F.sum(F.when(value.isNotNull(), uses).otherwise(0)).alias("filled"),
+            F.count(value).alias("distinct_values"),
+            F.sum(uses * F.coalesce(F.length(value), F.lit(0))).alias("chars"),
         )
-        described = described.union(counts)
-    return described
+    )
 
 
 def archive_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from cardloom.functions.text import words
 from cardloom.operators.joins import salted_join
 from cardloom.operators.similarity import most_similar
 from cardloom.plans.learning.features import current_cards, hash_tokens, list_tokens
-from cardloom.sinks.versioned import publish
+from cardloom.sinks.editions import publish
 from cardloom.sources.tables import read_table
 from cardloom.workspace import materialize, scratch_folder
 

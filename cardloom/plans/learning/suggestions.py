@@ -22,7 +22,7 @@ from cardloom.operators.substrings import substring_join
 from cardloom.plans.learning.features import fit_and_reload
 from cardloom.plans.search.requests import LOOKUP_ROUTES, on_routes, once_each, terms_of
 from cardloom.plans.search.suggestions import SUGGESTIONS
-from cardloom.sinks.versioned import publish
+from cardloom.sinks.editions import publish
 from cardloom.sources.tables import read_table
 from cardloom.workspace import materialize, scratch_folder
 

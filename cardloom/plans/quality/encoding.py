@@ -10,7 +10,7 @@ from cardloom.functions.text import REPLACEMENT_CHARACTER
 from cardloom.operators.joins import salted_join
 from cardloom.operators.ranking import latest, top_k
 from cardloom.schema import CARD_FIELDS
-from cardloom.sinks.versioned import publish
+from cardloom.sinks.editions import publish
 from cardloom.sources.tables import read_table
 from cardloom.workspace import materialize, scratch_folder
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import plain_int
 from cardloom.schema import CARD_FIELDS
-from cardloom.sinks.versioned import VersionedTable
+from cardloom.sinks.tables import StoredTable
 from cardloom.sources.tables import read_table
 from cardloom.workspace import scratch_folder
 
@@ -44,13 +44,13 @@ def profile_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def sketch_table(spark: SparkSession, root: str) -> VersionedTable:
+def sketch_table(spark: SparkSession, root: str) -> StoredTable:
     """Where the daily sketches are kept: one small row per day and field."""
     schema = "snapshot_date date, field string, filled bigint, sketch binary"
-    return VersionedTable(spark, root, schema)
+    return StoredTable(spark, root, schema)
 
 
-def store_sketches(records: DataFrame, table: VersionedTable) -> None:
+def store_sketches(records: DataFrame, table: StoredTable) -> None:
     """Sketch the days of these records, in place of any earlier sketches of the same days."""
     value = F.col("value")
     # The sketch would skip empty text, so it is given hashes instead.
@@ -63,7 +63,7 @@ def store_sketches(records: DataFrame, table: VersionedTable) -> None:
     table.overwrite(sketches.union(table.read().join(sketches, "snapshot_date", "left_anti")))
 
 
-def estimate_distinct(table: VersionedTable) -> DataFrame:
+def estimate_distinct(table: StoredTable) -> DataFrame:
     """Distinct values per day and to date, from the stored sketches alone."""
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("field").orderBy("snapshot_date"))
     return table.read().select(

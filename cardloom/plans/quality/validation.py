@@ -14,7 +14,7 @@ from cardloom.functions.text import any_damaged
 from cardloom.operators.calendar import with_neighbour_days
 from cardloom.operators.cleanse import stamp_day
 from cardloom.schema import CARD_FIELDS, INTEGER_FIELDS, LIST_FIELDS, PARTITION_FIELDS
-from cardloom.sinks.versioned import VersionedTable
+from cardloom.sinks.tables import StoredTable
 from cardloom.sources.tables import read_table, snapshot_days
 from cardloom.workspace import scratch_folder
 
@@ -54,7 +54,7 @@ def load_validated(records: DataFrame, root: str) -> tuple[DataFrame, DataFrame]
 
     def store(rows: DataFrame, name: str) -> DataFrame:
         dated = stamp_day(rows)
-        table = VersionedTable(spark, f"{root}/{name}", dated.schema, PARTITION_FIELDS)
+        table = StoredTable(spark, f"{root}/{name}", dated.schema, PARTITION_FIELDS)
         table.overwrite_partitions(dated, days)
         return table.read(days)
 

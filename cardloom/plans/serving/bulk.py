@@ -12,7 +12,7 @@ from cardloom.schema import SERVING_CARD, SERVING_TABLE
 from cardloom.sinks.database import checked_name
 from cardloom.sinks.files import RECORDS_PER_FILE
 from cardloom.sinks.reports import write_report
-from cardloom.sinks.versioned import RowCountError
+from cardloom.sinks.tables import RowCountError
 from cardloom.sources.tables import latest_day, on_day, read_table
 from cardloom.workspace import materialize, scratch_folder
 

@@ -10,20 +10,20 @@ from cardloom.operators.cleanse import to_serving
 from cardloom.operators.ranking import last_word_per_id
 from cardloom.plans.serving.publishing import serving_files
 from cardloom.schema import PARTITION_FIELDS
-from cardloom.sinks.versioned import VersionedTable
+from cardloom.sinks.tables import StoredTable
 from cardloom.sources.tables import on_day, read_table, snapshot_days
 from cardloom.workspace import materialize, scratch_folder
 
 MIN_KEPT_SHARE = 0.9
 
 
-def run_log(spark: SparkSession, root: str) -> VersionedTable:
+def run_log(spark: SparkSession, root: str) -> StoredTable:
     """What became of each day's delivery, and what was served afterwards."""
     columns = (
         "snapshot_date date, quarantined bigint, superseded bigint, accepted bigint, "
         "kept_share double, published boolean, served_date date, served_rows bigint"
     )
-    return VersionedTable(spark, f"{root}/log", columns, ["snapshot_date"])
+    return StoredTable(spark, f"{root}/log", columns, ["snapshot_date"])
 
 
 def _reasons() -> Column:
@@ -32,10 +32,10 @@ def _reasons() -> Column:
     return F.array_compact(F.array(F.when(bad_id, "bad_id"), F.when(no_name, "no_name")))
 
 
-def _decide_and_publish(records: DataFrame, day: date, root: str, min_share: float) -> dict:
+def _decide_and_publish(records: DataFrame, day: date, root: str, min_share: float) -> None:
     spark, served = records.sparkSession, serving_files(records.sparkSession, f"{root}/served")
     unusable = records.withColumn("reasons", _reasons()).where(F.size("reasons") > 0)
-    quarantine = VersionedTable(spark, f"{root}/quarantine", unusable.schema, ["snapshot_date"])
+    quarantine = StoredTable(spark, f"{root}/quarantine", unusable.schema, ["snapshot_date"])
     quarantine.overwrite_partitions(unusable, [day])
     accepted = materialize(last_word_per_id(records.where(F.size(_reasons()) == 0)), "accepted")
 
@@ -50,9 +50,15 @@ def _decide_and_publish(records: DataFrame, day: date, root: str, min_share: flo
         "kept_share": share,
         "published": count > 0 and (share is None or share >= min_share),
     }
+    run_log(spark, root).note({day: outcome})
     if outcome["published"]:
-        served.overwrite(to_serving(accepted), {"day": str(day), "outcome": outcome}, count)
-    return outcome
+        served.overwrite(to_serving(accepted), count)
+
+
+def _now_served(spark: SparkSession, root: str) -> DataFrame:
+    served_date = F.max(F.make_date(*PARTITION_FIELDS)).alias("served_date")
+    served = serving_files(spark, f"{root}/served").read()
+    return served.agg(served_date, F.count("*").alias("served_rows"))
 
 
 def refresh_if_sound(
@@ -62,23 +68,19 @@ def refresh_if_sound(
 
     Records without a numeric id or a name go to ``root/quarantine`` with their ``reasons``. Of the
     others the last word on each id replaces ``root/served`` in one step, if they keep ``min_share``
-    of its ids. A day that is in the log is skipped. The outcome is stored with the published rows,
-    so a run that stopped between publishing and logging only completes the log.
+    of its ids. A day that was held back is judged anew each time, until a later one is served. The
+    outcome is noted before the rows are published, so a run that stopped between publishing and
+    logging only completes the log.
     """
-    spark = records.sparkSession
-    log, served = run_log(spark, root), serving_files(spark, f"{root}/served")
-    logged = log.notes.get("days", [])
-    if str(day) in logged:
+    spark, log = records.sparkSession, run_log(records.sparkSession, root)
+    served_date = _now_served(spark, root).first().served_date
+    if served_date is not None and day < served_date:
         return
-    if served.notes.get("day") == str(day):
-        outcome = served.notes["outcome"]
-    else:
-        outcome = _decide_and_publish(on_day(records, day), day, root, min_share)
-    served_date = F.max(F.make_date(*PARTITION_FIELDS)).alias("served_date")
-    entry = served.read().agg(served_date, F.count("*").alias("served_rows"))
-    facts = {"snapshot_date": day, **outcome}
-    entry = entry.withColumns({name: F.lit(value) for name, value in facts.items()})
-    log.overwrite_partitions(entry, [day], {"days": [*logged, str(day)]})
+    if day != served_date:
+        _decide_and_publish(on_day(records, day), day, root, min_share)
+    facts = {"snapshot_date": day, **log.notes[str(day)]}
+    entry = _now_served(spark, root).withColumns({name: F.lit(v) for name, v in facts.items()})
+    log.overwrite_partitions(entry, [day])
 
 
 def checked_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Warehouse tables: the latest run alone, or a history with one partition per day."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cardloom.functions.dates import arrived_late, in_partition, partition_values
+from cardloom.functions.dates import arrived_late, partition_values
 from cardloom.operators.cleanse import conform_schema, stamp_day, to_dated_warehouse
 from cardloom.operators.joins import salted_join
 from cardloom.schema import (
@@ -17,10 +18,11 @@ from cardloom.schema import (
     WAREHOUSE_CARD,
     WAREHOUSE_TABLE,
     with_key,
+    with_partition_keys,
 )
 from cardloom.sinks import catalog, files
 from cardloom.sinks.reports import write_report
-from cardloom.sinks.versioned import VersionedTable
+from cardloom.sinks.tables import StoredTable
 from cardloom.sources.csv_files import csv_scan, only_csv
 from cardloom.sources.delimited import SEPARATOR, bind_by_position, line_fields
 from cardloom.sources.tables import latest_day, on_day, read_latest, read_table, snapshot_days
@@ -29,6 +31,46 @@ from cardloom.workspace import scratch_folder, unique_name
 EXPECTED_HEADER = SEPARATOR.join(CARD_FIELDS)
 
 
+def _stored_form(table: str, fmt: str) -> tuple[str, StructType]:
+    return (f"{table}_text", TEXT_CARD) if fmt == "csv" else (table, WAREHOUSE_CARD)
+
+
+def declare_warehouse(
+    spark: SparkSession, table: str, root: str, folders: Mapping[date, str], fmt: str
+) -> None:
+    """Drop whatever ``table`` was, in either format, and declare it anew over these day folders.
+
+    As ``parquet`` it is an external table. As ``csv`` the only data is #-separated text, declared
+    as ``<table>_text``, and ``table`` is a permanent view that types it.
+    """
+    stored, schema = _stored_form(table, fmt)
+    catalog.external_table_replace(spark, stored, schema, f"{root}/table", folders, fmt)
+    if fmt == "csv":
+        catalog.typed_view_create(spark, table, stored, WAREHOUSE_CARD)
+    else:
+        catalog.table_drop(spark, f"{table}_text")
+
+
+def _extend_warehouse(
+    spark: SparkSession, table: str, root: str, day: date, folder: str, fmt: str
+) -> None:
+    """Add or replace one day. An outdated definition is renewed over the days that it has."""
+    (stored, schema), is_text = _stored_form(table, fmt), fmt == "csv"
+    exists = catalog.settle(spark, stored)
+    if catalog.kind_of(spark, table) not in (None, "VIEW" if is_text else "EXTERNAL"):
+        raise ValueError(f"{table} is no {fmt} warehouse, so its days cannot be kept")
+    declared = catalog.table_scan(spark, stored).schema.simpleString() if exists else None
+    if declared == with_partition_keys(schema).simpleString():
+        catalog.partition_repoint(spark, stored, day, folder)
+        if is_text:
+            catalog.typed_view_create(spark, table, stored, WAREHOUSE_CARD)
+    elif exists and is_text:
+        raise ValueError(f"the earlier days of {table} have other columns; migrate them first")
+    else:
+        earlier = catalog.partition_folders(spark, stored) if exists else {}
+        declare_warehouse(spark, table, root, earlier | {day: folder}, fmt)
+
+
 def expose_day(
     cards: DataFrame,
     run_date: date,
@@ -40,25 +82,20 @@ def expose_day(
 ) -> DataFrame:
     """Store a day's cards and make them the day's partition of an external table.
 
-    Each run writes a new folder below ``root/final`` and checks it before the partition is pointed
-    there, so readers never see a day vanish and a refused run changes nothing. Unless
-    ``keep_history`` is set the other days are then detached. Every step can be repeated.
+    Each run writes a new folder below ``root/final`` and checks it first, so a refused run changes
+    nothing. The table is then dropped and declared anew, as ``declare_warehouse`` describes, unless
+    ``keep_history`` asks to keep its other days. Every step can be repeated.
 
-    With ``fmt="csv"`` the only data is #-separated text, declared as ``<table>_text``, and
-    ``table`` is a view that types it. Returns the day's rows as ``table`` gives them.
+    Returns the day's rows as ``table`` gives them.
     """
-    spark, is_text = cards.sparkSession, fmt == "csv"
-    stored, schema = (f"{table}_text", TEXT_CARD) if is_text else (table, WAREHOUSE_CARD)
+    spark, (_, schema) = cards.sparkSession, _stored_form(table, fmt)
     folder = files.format_sink(cards, f"{root}/final/{unique_name('run')}", run_date, fmt)
     if not allow_empty and files.read_format(spark, folder, schema, fmt).isEmpty():
         raise ValueError(f"there are no cards for {run_date}, so {table} is left as it is")
-    catalog.external_table_create(spark, stored, schema, f"{root}/table", fmt)
-    catalog.partition_repoint(spark, stored, run_date, folder)
-    if not keep_history:
-        catalog.partitions_detach(spark, stored, keep=run_date)
-    if is_text:
-        view = catalog.typed_view_create(spark, table, stored, WAREHOUSE_CARD)
-        return view.where(in_partition(run_date))
+    if keep_history:
+        _extend_warehouse(spark, table, root, run_date, folder, fmt)
+    else:
+        declare_warehouse(spark, table, root, {run_date: folder}, fmt)
     return catalog.table_scan(spark, table, run_date)
 
 
@@ -97,14 +134,14 @@ def split_ignoring_quotes(lines: DataFrame) -> DataFrame:
     )
 
 
-def history_table(spark: SparkSession, root: str) -> VersionedTable:
+def history_table(spark: SparkSession, root: str) -> StoredTable:
     """The warehouse table that keeps every day."""
-    return VersionedTable(spark, root, WAREHOUSE_TABLE, PARTITION_FIELDS)
+    return StoredTable(spark, root, WAREHOUSE_TABLE, PARTITION_FIELDS)
 
 
 def load_days(
     files_of: Callable[[Sequence[date]], DataFrame],
-    history: VersionedTable,
+    history: StoredTable,
     first: date,
     last: date,
     days_per_commit: int = 7,
@@ -113,19 +150,17 @@ def load_days(
     """Load the days from ``first`` to ``last`` into the history, and return those it loaded.
 
     ``files_of`` gives the CSV files of some days, as ``sources.raw_zone.scan_raw_files`` does. A
-    group of days becomes visible and is recorded as finished in one step. Finished days are
-    skipped unless ``reload`` is set, and then replaced. A day without files is left as it is, for a
-    later run to load.
+    day appears whole, and is then noted as finished. Finished days are skipped unless ``reload`` is
+    set, and then replaced. A day without files is left as it is, for a later run to load.
     """
-    finished = set(history.notes.get("finished_days", ()))
+    finished = history.notes
     span = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
     pending = [day for day in span if reload or day.isoformat() not in finished]
     delivered = snapshot_days(files_of(pending)) if pending else []
     for days in batched(delivered, days_per_commit):
         cards = to_dated_warehouse(csv_scan(files_of(days).select("snapshot_date", "content")))
-        finished.update(day.isoformat() for day in days)
-        notes = {"finished_days": sorted(finished)}
-        history.overwrite_partitions(cards, map(partition_values, days), notes)
+        history.overwrite_partitions(cards, map(partition_values, days))
+        history.note(dict.fromkeys(days, "finished"))
     return delivered
 
 

@@ -7,7 +7,7 @@ from cardloom.functions.lists import parse_list
 from cardloom.operators.joins import measured_join
 from cardloom.operators.ranking import with_position
 from cardloom.schema import CARD_FIELDS, LIST_FIELDS
-from cardloom.sinks.versioned import RowCountError, VersionedTable
+from cardloom.sinks.tables import GrowingTable, RowCountError, StoredTable
 from cardloom.sources.tables import read_table, snapshot_days
 from cardloom.workspace import materialize, scratch_folder
 
@@ -20,17 +20,17 @@ class Star:
     """The tables under one root. A dimension has a ``key`` and a ``first_day`` for each entry."""
 
     def __init__(self, spark: SparkSession, root: str):
-        def table(name: str, columns: str, *partition_by: str) -> VersionedTable:
-            return VersionedTable(spark, f"{root}/{name}", columns, partition_by)
+        def by_day(name: str, *columns: str) -> StoredTable:
+            schema = ", ".join(["row_id bigint, snapshot_date date", *columns])
+            return StoredTable(spark, f"{root}/{name}", schema, ["snapshot_date"])
+
+        def dimension(name: str, columns: str) -> GrowingTable:
+            return GrowingTable(spark, f"{root}/{name}", f"key bigint, first_day date, {columns}")
 
-        record = "row_id bigint, snapshot_date date"
         fields = [f"{key} bigint" for key in KEYS.values()] + [f"{n} string" for n in _OTHER_FIELDS]
-        self.facts = table("facts", ", ".join([record, *fields]), "snapshot_date")
-        self.links = table("fact_items", f"{record}, item_key bigint", "snapshot_date")
-        self.items = table("items", "key bigint, first_day date, field string, item string")
-        self.dimensions = {
-            name: table(f"{name}s", f"key bigint, first_day date, {name} string") for name in KEYS
-        }
+        self.facts, self.links = by_day("facts", *fields), by_day("fact_items", "item_key bigint")
+        self.items = dimension("items", "field string, item string")
+        self.dimensions = {name: dimension(f"{name}s", f"{name} string") for name in KEYS}
 
     def load(self, records: DataFrame) -> None:
         """Add the records' new entries to the dimensions, and replace their days' facts and links.
@@ -66,15 +66,14 @@ class Star:
                 raise RowCountError(f"{table.root} has a {key} that is not in {dimension.root}")
 
 
-def _extend(dimension: VersionedTable, rows: DataFrame, entry: list[str], key: str) -> DataFrame:
+def _extend(dimension: GrowingTable, rows: DataFrame, entry: list[str], key: str) -> DataFrame:
     """Number the entries that the dimension lacks, and return all entries with their ``key``."""
     seen = rows.dropna(subset=entry).groupBy(*entry).agg(F.min("snapshot_date").alias("first_day"))
     unknown = materialize(seen.join(dimension.read(), entry, "left_anti"), "entries")
     new, count = with_position(unknown, ["first_day", *entry])
     if count:
-        stored = dimension.notes.get("entries", 0)
-        numbered = new.withColumn("key", F.col("position") + stored)
-        dimension.append(numbered, {"entries": stored + count})
+        stored = dimension.read().count()
+        dimension.append(new.withColumn("key", F.col("position") + stored), batch=stored)
     return dimension.read().select(*entry, F.col("key").alias(key))
 
 

@@ -1,23 +1,22 @@
-"""External tables in Spark's catalog, partitioned by run date. None of this touches data files."""
+"""External tables and views in Spark's catalog, by run date. None of this removes data files."""
 
+import logging
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType
 
 from cardloom.functions.dates import in_partition, partition_values
-from cardloom.operators.cleanse import conform_schema
+from cardloom.functions.lists import parse_list_sql
+from cardloom.functions.numbers import lenient_integer_sql
+from cardloom.functions.sql_text import sql_literal, sql_name
 from cardloom.schema import PARTITION_FIELDS, with_partition_keys
 from cardloom.sources.delimited import dialect
+from cardloom.workspace import unique_name
 
-
-def _literal(value: object) -> str:
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
-def _name(table: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in table.split("."))
+log = logging.getLogger("cardloom")
 
 
 def _partition(run_date: date) -> str:
@@ -25,17 +24,63 @@ def _partition(run_date: date) -> str:
     return "PARTITION (" + ", ".join(f"{key} = {value}" for key, value in values) + ")"
 
 
-def _require_external(spark: SparkSession, table: str) -> None:
-    if spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{table} is not an external table")
+def _rename(spark: SparkSession, table: str, name: str) -> None:
+    spark.sql(f"ALTER TABLE {sql_name(table)} RENAME TO {sql_name(name)}")
+
+
+def kind_of(spark: SparkSession, name: str) -> str | None:
+    """``EXTERNAL``, ``MANAGED``, ``VIEW`` or ``TEMPORARY``; None if the name is free."""
+    quoted = sql_name(name)
+    return spark.catalog.getTable(quoted).tableType if spark.catalog.tableExists(quoted) else None
 
 
 def table_drop(spark: SparkSession, table: str) -> None:
-    """Drop the table if present. A managed table is refused, as its files would go with it."""
-    if not spark.catalog.tableExists(table):
+    """Drop the table or view if present. A managed table is refused, as its files would go too."""
+    kind = kind_of(spark, table)
+    if kind == "MANAGED":
+        raise ValueError(f"{table} is not an external table")
+    if kind is not None:
+        spark.sql(f"DROP {'TABLE' if kind == 'EXTERNAL' else 'VIEW'} IF EXISTS {sql_name(table)}")
+
+
+def _vacate(spark: SparkSession, name: str, tolerated: str | None = None) -> None:
+    """Free a name. A managed table owns its files, so it stays, under another name."""
+    while (kind := kind_of(spark, name)) not in (None, tolerated):
+        if kind == "MANAGED":
+            _rename(spark, name, retired := unique_name(f"{name}_retired"))
+            log.warning("the managed table %s is now called %s", name, retired)
+        else:
+            table_drop(spark, name)
+
+
+def current_name(spark: SparkSession, table: str) -> str | None:
+    """The table, or its finished successor if that has yet to take the name; None if neither is."""
+    names = (name for name in (table, f"{table}_next") if spark.catalog.tableExists(sql_name(name)))
+    return next(names, None)
+
+
+def settle(spark: SparkSession, table: str) -> bool:
+    """Finish a replacement that stopped after its drop, and tell whether the table exists."""
+    name = current_name(spark, table)
+    if name not in (None, table):
+        _rename(spark, name, table)
+    return name is not None
+
+
+@contextmanager
+def replacing(spark: SparkSession, table: str) -> Iterator[str]:
+    """The name under which to build a table, which then replaces whatever ``table`` was.
+
+    The old definition serves its readers until the new one is complete, and stays if that fails.
+    """
+    if not settle(spark, table):
+        yield table
         return
-    _require_external(spark, table)
-    spark.sql(f"DROP TABLE IF EXISTS {_name(table)}")
+    successor = f"{table}_next"
+    table_drop(spark, successor)
+    yield successor
+    _vacate(spark, table)
+    _rename(spark, successor, table)
 
 
 def external_table_create(
@@ -50,25 +95,40 @@ def external_table_create(
 
     The format ``csv`` stands for #-separated text; ``typed_view_create`` gives it lists.
     """
-    options = ", ".join(f"{key} {_literal(value)}" for key, value in dialect().items())
+    options = ", ".join(f"{key} {sql_literal(value)}" for key, value in dialect().items())
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_name(table)} ({with_partition_keys(schema).toDDL()}) "
-        f"USING {_name(fmt)} {f'OPTIONS ({options})' if fmt == 'csv' else ''} "
+        f"CREATE TABLE IF NOT EXISTS {sql_name(table)} ({with_partition_keys(schema).toDDL()}) "
+        f"USING {sql_name(fmt)} {f'OPTIONS ({options})' if fmt == 'csv' else ''} "
         f"PARTITIONED BY ({', '.join(PARTITION_FIELDS)}) "
-        f"LOCATION {_literal(location)} COMMENT {_literal(comment)}"
+        f"LOCATION {sql_literal(location)} COMMENT {sql_literal(comment)}"
     )
 
 
+def external_table_replace(
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    location: str,
+    folders: Mapping[date, str],
+    fmt: str = "parquet",
+) -> None:
+    """Drop whatever the name stood for, and declare it anew with these days and no others."""
+    with replacing(spark, table) as name:
+        external_table_create(spark, name, schema, location, fmt)
+        for day, folder in folders.items():
+            partition_register(spark, name, day, folder)
+
+
 def partition_register(spark: SparkSession, table: str, run_date: date, location: str) -> bool:
     """Attach a folder as the day's partition unless the day has one; tell whether it was attached.
 
     ``ADD IF NOT EXISTS`` alone will not do: the in-memory catalog moves an existing partition.
     """
-    is_new = not spark.sql(f"SHOW PARTITIONS {_name(table)} {_partition(run_date)}").head(1)
+    is_new = not spark.sql(f"SHOW PARTITIONS {sql_name(table)} {_partition(run_date)}").collect()
     if is_new:
         spark.sql(
-            f"ALTER TABLE {_name(table)} ADD IF NOT EXISTS {_partition(run_date)} "
-            f"LOCATION {_literal(location)}"
+            f"ALTER TABLE {sql_name(table)} ADD IF NOT EXISTS {_partition(run_date)} "
+            f"LOCATION {sql_literal(location)}"
         )
     return is_new
 
@@ -77,28 +137,43 @@ def partition_repoint(spark: SparkSession, table: str, run_date: date, location:
     """Make a folder the day's partition in one step, leaving the files of an earlier one alone."""
     if not partition_register(spark, table, run_date, location):
         spark.sql(
-            f"ALTER TABLE {_name(table)} {_partition(run_date)} SET LOCATION {_literal(location)}"
+            f"ALTER TABLE {sql_name(table)} {_partition(run_date)} "
+            f"SET LOCATION {sql_literal(location)}"
         )
 
 
-def partitions_detach(spark: SparkSession, table: str, keep: date) -> None:
-    """Take all days but one out of an external table. Their files stay."""
-    _require_external(spark, table)
-    for (path,) in spark.sql(f"SHOW PARTITIONS {_name(table)}").collect():
+def partition_folders(spark: SparkSession, table: str) -> dict[date, str]:
+    """The folder of each day that the table has."""
+    folders = {}
+    for (path,) in spark.sql(f"SHOW PARTITIONS {sql_name(table)}").collect():
         day = date(*(int(part.partition("=")[2]) for part in path.split("/")))
-        if day != keep:
-            spark.sql(f"ALTER TABLE {_name(table)} DROP {_partition(day)}")
+        facts = spark.sql(f"DESCRIBE EXTENDED {sql_name(table)} {_partition(day)}").collect()
+        folders[day] = next(value for name, value, _ in facts if name == "Location")
+    return folders
+
 
+def _typed(field: StructField) -> str:
+    name = sql_name(field.name)
+    if isinstance(field.dataType, ArrayType):
+        return f"{parse_list_sql(name)} AS {name}"
+    if isinstance(field.dataType, IntegralType):
+        return f"{lenient_integer_sql(name, field.dataType.simpleString())} AS {name}"
+    return name
 
-def typed_view_create(spark: SparkSession, view: str, table: str, schema: StructType) -> DataFrame:
-    """Name for this session a text table's rows in the types of ``schema``. Nothing is copied."""
-    typed = conform_schema(table_scan(spark, table), with_partition_keys(schema))
-    typed.createOrReplaceTempView(view)
-    return spark.table(view)
+
+def typed_view_create(spark: SparkSession, view: str, table: str, schema: StructType) -> None:
+    """Make ``view`` stand for a text table's rows, with the lists and integers of ``schema``.
+
+    Nothing is copied. The definition is plain SQL in the catalog, so any session can query it,
+    without this library, and filters on days and on text columns still reach the scan.
+    """
+    columns = ", ".join([*map(_typed, schema), *PARTITION_FIELDS])
+    _vacate(spark, view, tolerated="VIEW")
+    spark.sql(f"CREATE OR REPLACE VIEW {sql_name(view)} AS SELECT {columns} FROM {sql_name(table)}")
 
 
 def table_scan(spark: SparkSession, table: str, run_date: date | None = None) -> DataFrame:
     """All columns of the table as its files are now. Given a day, only its folder is read."""
-    spark.catalog.refreshTable(_name(table))
-    rows = spark.table(_name(table))
+    spark.catalog.refreshTable(sql_name(table))
+    rows = spark.table(sql_name(table))
     return rows if run_date is None else rows.where(in_partition(run_date))

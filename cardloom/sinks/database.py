@@ -1,36 +1,54 @@
 """The serving database, reached over JDBC.
 
 Spark commits a JDBC write task by task, so a retried task can double rows and a failed job leaves
-some behind. Executors therefore load a staging table. Once its row count is right, a single
-transaction inside the database moves the rows into the table that readers use.
+some behind. Executors therefore load a staging table, one numbered part of the export each. A part
+that arrives twice, in half or not at all is taken out and sent again alone. A single transaction
+inside the database then moves the rows into the table that readers use.
 """
 
+import logging
 import re
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import batched
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardloom.operators.cleanse import conform_schema
 from cardloom.schema import SERVING_TABLE
 from cardloom.session import runs_locally
-from cardloom.sinks.versioned import RowCountError
+from cardloom.sinks.tables import RowCountError
 from cardloom.workspace import empty_frame, materialize, unique_name
 
 SETTINGS_PREFIX = "spark.cardloom.jdbc."
-STAGING_ATTEMPTS = 3
+# The column by whose ranges the serving table is read.
+INDEXED_COLUMN = "edhrecRank"
+# How often one part is sent before the load gives up.
+ATTEMPTS = 3
+
+_PART, _ROW = "load_part", "load_row"
+
+log = logging.getLogger("cardloom")
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL with its login, and the load that the database can take."""
+    """A JDBC URL with its login, and the load that the database can take.
+
+    ``part_rows`` bounds what one task commits, and so what a repeated task costs.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
     batch_size: int = 1000
+    part_rows: int = 100_000
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -66,7 +84,7 @@ def checked_name(table: str) -> str:
     return table
 
 
-class _Transaction:
+class Transaction:
     """Statements on one connection, which take effect together."""
 
     def __init__(self, connection):
@@ -79,10 +97,33 @@ class _Transaction:
     def execute(self, sql: str, *texts: str) -> int:
         return self._prepare(sql, texts).executeLargeUpdate()
 
-    def number(self, sql: str, *texts: str) -> int:
-        result = self._prepare(sql, texts).executeQuery()
-        result.next()
-        return result.getLong(1)
+    def numbers(self, sql: str, *texts: str) -> list[tuple[int, ...]]:
+        """The few rows of a query for integers; null reads as 0."""
+        result, rows = self._prepare(sql, texts).executeQuery(), []
+        places = range(1, result.getMetaData().getColumnCount() + 1)
+        while result.next():
+            rows.append(tuple(map(result.getLong, places)))
+        result.close()
+        return rows
+
+    def text_columns(self, table: str) -> list[str]:
+        columns = self._prepare(f"SELECT * FROM {table}", ()).getMetaData()
+        places = range(1, columns.getColumnCount() + 1)
+        texts = (n for n in places if re.search("(?i)char|text|clob", columns.getColumnTypeName(n)))
+        return [self.column(columns.getColumnName(place)) for place in texts]
+
+    def has_index(self, table: str, column: str) -> bool:
+        facts = self.connection.getMetaData()
+        schema, _, name = (table.upper() if facts.storesUpperCaseIdentifiers() else table).rpartition(".")
+        # What is a schema elsewhere is a catalog to MySQL's driver.
+        owner = (None, schema or None)
+        if not facts.supportsSchemasInTableDefinitions():
+            owner = (schema or self.connection.getCatalog(), None)
+        entries, found = facts.getIndexInfo(*owner, name, False, True), False
+        while entries.next():
+            is_first = entries.getInt("ORDINAL_POSITION") == 1
+            found = found or is_first and entries.getString("COLUMN_NAME") == column
+        return found
 
     def _prepare(self, sql: str, texts: tuple[str, ...]):
         statement = self.connection.prepareStatement(sql)
@@ -99,11 +140,11 @@ def _connect(spark: SparkSession, database: Database):
 
 
 @contextmanager
-def _transaction(spark: SparkSession, database: Database) -> Iterator[_Transaction]:
+def transaction(spark: SparkSession, database: Database) -> Iterator[Transaction]:
     connection = _connect(spark, database)
     try:
         connection.setAutoCommit(False)
-        yield _Transaction(connection)
+        yield Transaction(connection)
         connection.commit()
     except BaseException:
         connection.rollback()
@@ -128,65 +169,138 @@ def jdbc_create_table(
     _write(empty_frame(spark, schema), database, checked_name(table), "ignore", **options)
 
 
-@contextmanager
-def _staged(rows: DataFrame, database: Database, table: str) -> Iterator[str]:
-    """A new table that holds each of the rows exactly once, and is dropped afterwards."""
-    checked_name(table)
-    rows = materialize(rows, "export")
-    spark, expected = rows.sparkSession, rows.count()
-    export = rows.repartition(database.max_connections)
-    for _ in range(STAGING_ATTEMPTS):
-        staging = unique_name(table)
-        jdbc_create_table(spark, database, staging, export.schema)
-        try:
-            _write(export, database, staging, "append")
-            with _transaction(spark, database) as transaction:
-                found = transaction.number(f"SELECT COUNT(*) FROM {staging}")
-            if found == expected:
-                yield staging
-                return
-        finally:
-            with _transaction(spark, database) as transaction:
-                transaction.execute(f"DROP TABLE {staging}")
-    raise RowCountError(f"{table}: staged {found} rows instead of {expected}")
-
-
-def _copy(transaction: _Transaction, names: list[str], source: str, target: str) -> None:
-    columns = ", ".join(transaction.column(name) for name in names)
-    transaction.execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}")
-
-
-def jdbc_truncate_reload(rows: DataFrame, database: Database, table: str) -> None:
-    """Replace the table's rows and keep its definition. Readers see all old or all new rows."""
-    spark = rows.sparkSession
-    with _staged(rows, database, table) as staging:
-        jdbc_create_table(spark, database, table, rows.schema)
-        with _transaction(spark, database) as transaction:
-            # TRUNCATE cannot be rolled back in MySQL.
-            transaction.execute(f"DELETE FROM {table}")
-            _copy(transaction, rows.columns, staging, table)
-
-
-def jdbc_append(rows: DataFrame, database: Database, table: str, load: str | None = None) -> None:
+def jdbc_create_index(spark: SparkSession, database: Database, table: str, column: str) -> None:
+    """Index an integer column, unless an index of the table already begins with it."""
+    with transaction(spark, database) as session:
+        if not session.has_index(checked_name(table), column):
+            session.execute(f"CREATE INDEX {unique_name('ix')} ON {table} ({session.column(column)})")
+
+
+class Load(NamedTuple):
+    """The ``rows`` that a load delivered, in how many ``parts``, and the rows ``sent`` for that."""
+
+    rows: int = 0
+    parts: int = 0
+    sent: int = 0
+
+
+class _Staging:
+    """A stored export in numbered parts, and the table in which the database gathers them."""
+
+    def __init__(self, rows: DataFrame, database: Database, table: str):
+        self.spark, self.database, self.table = rows.sparkSession, database, table
+        numbered = rows.hint("rebalance").withColumn(_ROW, F.monotonically_increasing_id())
+        part = F.col(_ROW) - F.col(_ROW) % database.part_rows
+        self.export = materialize(numbered.withColumn(_PART, part), "export")
+        self.sizes = dict(sorted(self.export.groupBy(_PART).count().collect()))
+        self.sent = 0
+
+    def complete(self) -> None:
+        """Send what the table lacks, as many parts at a time as there may be connections."""
+        for parts in batched(self._unsound(list(self.sizes)), self.database.max_connections):
+            failure = None
+            for _ in range(ATTEMPTS):
+                try:
+                    self._send(parts)
+                except (Py4JJavaError, PySparkException) as error:
+                    failure = error
+                if not (parts := self._unsound(parts)):
+                    break
+                log.warning("%s: %d parts are unsound; error: %s", self.table, len(parts), failure)
+            else:
+                raise RowCountError(f"{self.table}: {len(parts)} parts did not arrive") from failure
+
+    def _send(self, parts: Sequence[int]) -> None:
+        self.sent += sum(self.sizes[part] for part in parts)
+        task = F.array_position(F.lit(list(parts)), F.col(_PART)).cast("int")
+        rows = self.export.where(F.col(_PART).isin(*parts)).repartitionById(len(parts), task)
+        _write(rows, self.database, self.table, "append")
+
+    def _unsound(self, parts: Sequence[int]) -> list[int]:
+        """The parts that do not have each of their rows once. What they have is taken out."""
+        if not parts:
+            return []
+        with transaction(self.spark, self.database) as session:
+            part, row = session.column(_PART), session.column(_ROW)
+            counted = session.numbers(
+                f"SELECT {part}, COUNT(*), COUNT(DISTINCT {row}) FROM {self.table} "
+                f"WHERE {part} BETWEEN {parts[0]} AND {parts[-1]} GROUP BY {part}"
+            )
+            found = {number: counts for number, *counts in counted}
+            unsound = [number for number in parts if found.get(number) != [self.sizes[number]] * 2]
+            for number in sorted(found.keys() & unsound):
+                session.execute(f"DELETE FROM {self.table} WHERE {part} = {number}")
+        return unsound
+
+
+def _copy(session: Transaction, names: list[str], source: str, target: str) -> int:
+    columns = ", ".join(session.column(name) for name in names)
+    return session.execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}")
+
+
+def _load(
+    rows: DataFrame,
+    database: Database,
+    table: str,
+    key: str | None,
+    prepare: Callable[[Transaction], object],
+) -> Load:
+    """Stage the rows, and copy each once into the table in one transaction with ``prepare``."""
+    spark, staging = rows.sparkSession, _Staging(rows, database, unique_name(checked_name(table)))
+    expected = sum(staging.sizes.values())
+    jdbc_create_table(spark, database, table, rows.schema.toNullable())
+    if key in rows.columns:
+        jdbc_create_index(spark, database, table, key)
+    jdbc_create_table(spark, database, staging.table, staging.export.schema)
+    try:
+        jdbc_create_index(spark, database, staging.table, _PART)
+        # A straggling copy of a task may still commit after its part has been counted.
+        for _ in range(ATTEMPTS):
+            staging.complete()
+            with suppress(RowCountError), transaction(spark, database) as session:
+                prepare(session)
+                if _copy(session, rows.columns, staging.table, table) != expected:
+                    raise RowCountError
+                return Load(expected, len(staging.sizes), staging.sent)
+        raise RowCountError(f"{table} is left as it is: its staged rows keep changing")
+    finally:
+        with transaction(spark, database) as session:
+            session.execute(f"DROP TABLE {staging.table}")
+
+
+def jdbc_truncate_reload(
+    rows: DataFrame, database: Database, table: str, key: str | None = INDEXED_COLUMN
+) -> Load:
+    """Replace the table's rows and keep its columns. Readers see all old or all new rows.
+
+    If the rows have the column ``key``, the table is given an index on it, for reading in ranges.
+    """
+    # TRUNCATE cannot be rolled back in MySQL.
+    return _load(rows, database, table, key, lambda session: session.execute(f"DELETE FROM {table}"))
+
+
+def jdbc_append(
+    rows: DataFrame,
+    database: Database,
+    table: str,
+    load: str | None = None,
+    key: str | None = INDEXED_COLUMN,
+) -> Load:
     """Add all of the rows to the table or none.
 
     A named ``load`` is recorded in ``<table>_loads`` by the same transaction, and is skipped when
     it comes again.
     """
+    if load is None:
+        return _load(rows, database, table, key, lambda session: None)
     spark, ledger = rows.sparkSession, f"{table}_loads"
-    jdbc_create_table(spark, database, table, rows.schema)
-    if load is not None:
-        schema = StructType().add("name", "string")
-        comparable = {"createTableColumnTypes": "name VARCHAR(200)"}
-        jdbc_create_table(spark, database, ledger, schema, **comparable)
-        with _transaction(spark, database) as transaction:
-            name = transaction.column("name")
-            if transaction.number(f"SELECT COUNT(*) FROM {ledger} WHERE {name} = ?", load):
-                return
-    with _staged(rows, database, table) as staging, _transaction(spark, database) as transaction:
-        _copy(transaction, rows.columns, staging, table)
-        if load is not None:
-            transaction.execute(f"INSERT INTO {ledger} VALUES (?)", load)
+    comparable = {"createTableColumnTypes": "name VARCHAR(200)"}
+    jdbc_create_table(spark, database, ledger, StructType().add("name", "string"), **comparable)
+    with transaction(spark, database) as session:
+        if session.numbers(f"SELECT 1 FROM {ledger} WHERE {session.column('name')} = ?", load):
+            return Load()
+    record = f"INSERT INTO {ledger} VALUES (?)"
+    return _load(rows, database, table, key, lambda session: session.execute(record, load))
 
 
 def jdbc_transfer(
@@ -195,27 +309,7 @@ def jdbc_transfer(
     database: Database,
     table: str,
     load: str | None = None,
-) -> None:
+) -> Load:
     """Append the result of a warehouse query to the serving table, with lists as JSON text."""
     rows = spark.sql(query) if isinstance(query, str) else query
-    jdbc_append(conform_schema(rows, SERVING_TABLE), database, table, load)
-
-
-def jdbc_scan(
-    spark: SparkSession, database: Database, table: str, split_on: str = "edhrecRank"
-) -> DataFrame:
-    """Read a table over several connections, each taking one remainder of an integer column.
-
-    Remainders share out the rows evenly where ranges of a skewed column would not. Rows in which
-    the column is null have a connection of their own.
-    """
-    with _transaction(spark, database) as transaction:
-        column = transaction.column(split_on)
-    parts = max(database.max_connections - 1, 1)
-    predicates = [f"ABS(MOD({column}, {parts})) = {part}" for part in range(parts)]
-    return spark.read.jdbc(
-        database.url,
-        checked_name(table),
-        predicates=[*predicates, f"{column} IS NULL"],
-        properties={"fetchsize": str(database.batch_size), **database.properties},
-    )
+    return jdbc_append(conform_schema(rows, SERVING_TABLE), database, table, load)

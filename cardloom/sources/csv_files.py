@@ -24,6 +24,11 @@ def csv_header(content: Column) -> Column:
     return F.coalesce(names, F.array().cast("array<string>"))
 
 
+def record_count(content: Column, sep: str = ",") -> Column:
+    """The number of records after a file's header."""
+    return F.greatest(F.size(split_records(decode_utf8(content), sep)) - 1, F.lit(0))
+
+
 def csv_records(files: DataFrame, with_header_row: bool = False) -> DataFrame:
     """One row per record, with a ``record_no`` from 1 and its ``fields``.
 
@@ -33,34 +38,44 @@ def csv_records(files: DataFrame, with_header_row: bool = False) -> DataFrame:
     return _records(_split(files), with_header_row)
 
 
-def _split(files: DataFrame) -> DataFrame:
+def _split(files: DataFrame, sep: str = ",") -> DataFrame:
     """Put the list of a file's records in place of its ``content``."""
-    return files.withColumn("content", split_records(decode_utf8(F.col("content"))))
+    return files.withColumn("content", split_records(decode_utf8(F.col("content")), sep))
 
 
-def _records(split: DataFrame, with_header_row: bool) -> DataFrame:
+def _records(
+    split: DataFrame, with_header_row: bool, sep: str = ",", null_marker: str = ""
+) -> DataFrame:
     passed = split.drop("content").columns
     records = split.select(*passed, F.posexplode_outer("content").alias("record_no", "record"))
     number = F.coalesce("record_no", F.lit(0)).cast("bigint")
     if not with_header_row:
         records = records.where(number > 0)
-    fields = F.when(number > 0, split_fields(F.col("record")))
+    fields = F.when(number > 0, split_fields(F.col("record"), sep, null_marker))
     return records.select(*passed, number.alias("record_no"), fields.alias("fields"))
 
 
-def csv_scan(files: DataFrame, columns: Sequence[str] = CARD_FIELDS) -> DataFrame:
+def csv_scan(
+    files: DataFrame,
+    columns: Sequence[str] = CARD_FIELDS,
+    sep: str = ",",
+    null_marker: str = "",
+    named_by: Column | None = None,
+) -> DataFrame:
     """The wanted columns of every record as text, bound by their exact names in the header.
 
     Empty fields, columns that a file lacks and the tail of a short record are null. A file is
     decoded once, and names are looked up once per file. That also keeps the code generated for a
     record small enough for the JVM to compile, which makes typing it several times faster.
+
+    ``named_by`` is an array of the names to look for instead, where they differ from file to file.
     """
     header, places = F.col("header"), F.col("places")
-    found = F.array(*(F.array_position(header, name) for name in columns))
-    indexes = F.transform(found, lambda position: position.cast("int") - 1)
-    headed = _split(files).withColumn("header", split_fields(F.get("content", 0)))
-    values = [F.get("fields", places[index]).alias(name) for index, name in enumerate(columns)]
-    records = _records(headed.withColumn("places", indexes).drop("header"), with_header_row=False)
+    names = F.lit(list(columns)).cast("array<string>") if named_by is None else named_by
+    indexes = F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1)
+    headed = _split(files, sep).withColumn("header", split_fields(F.get("content", 0), sep))
+    values = [F.get("fields", F.get(places, n)).alias(name) for n, name in enumerate(columns)]
+    records = _records(headed.withColumn("places", indexes).drop("header"), False, sep, null_marker)
     return records.select(*files.drop("content").columns, "record_no", *values)
 
 

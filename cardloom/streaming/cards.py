@@ -19,12 +19,12 @@ from cardloom.schema import (
     with_key,
 )
 from cardloom.sinks.raw_zone import land_members
-from cardloom.sinks.versioned import VersionedTable
+from cardloom.sinks.tables import GrowingTable, StoredTable
 from cardloom.sources.archives import CARD_MEMBER, archive_extract, distinct_archives
 from cardloom.sources.csv_files import csv_scan, only_csv
 from cardloom.sources.raw_zone import scan_raw_files
 from cardloom.sources.tables import snapshot_days
-from cardloom.streaming.runner import catch_up, for_each_batch, has_batch, replay_table
+from cardloom.streaming.runner import catch_up, for_each_batch, replay_table
 from cardloom.workspace import materialize, scratch_folder
 
 
@@ -46,14 +46,14 @@ def cleansed_cards(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(with_key("file_id", WAREHOUSE_TABLE)).parquet(f"{root}/cards")
 
 
-def refreshed_cards(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/served", SERVING_TABLE)
+def refreshed_cards(spark: SparkSession, root: str) -> GrowingTable:
+    return GrowingTable(spark, f"{root}/served", SERVING_TABLE)
 
 
-def download_ledger(spark: SparkSession, root: str) -> VersionedTable:
+def download_ledger(spark: SparkSession, root: str) -> GrowingTable:
     """Each distinct archive of a day, with the ``problem`` for which it was set aside, if any."""
     schema = "archive_id bigint, digest string, problem string, snapshot_date date"
-    return VersionedTable(spark, f"{root}/downloads", schema, ["snapshot_date"])
+    return GrowingTable(spark, f"{root}/downloads", schema, ["snapshot_date"])
 
 
 def refresh_on_arrival(downloads: DataFrame, root: str) -> DataStreamWriter:
@@ -62,32 +62,34 @@ def refresh_on_arrival(downloads: DataFrame, root: str) -> DataStreamWriter:
     served, ledger = refreshed_cards(spark, root), download_ledger(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = snapshot_days(batch)
-        if not days or has_batch(ledger, batch_id):
+        if not (days := snapshot_days(batch)):
             return
         unseen = distinct_archives(batch, ledger.read(days))
-        newest, current = days[-1].isoformat(), served.notes.get("day", "")
+        newest, (current,) = days[-1].isoformat(), max(ledger.partitions(), default=("",))
         # Only the day to be served is landed. The other archives are opened just for the ledger.
         is_served = (F.col("snapshot_date") == F.lit(days[-1])) & F.lit(newest >= current)
         landing = f"{root}/landed/{batch_id}"
         landed = land_members(unseen.where(is_served), landing)
         passed_over = archive_extract(unseen.where(~is_served), CARD_MEMBER, last_only=True)
+        passed_over = passed_over.where(F.coalesce("offset", F.lit(0)) == 0)
         columns = ledger.schema.names
         entries = materialize(landed.select(columns).union(passed_over.select(columns)), "ledger")
-        if newest >= current and not has_batch(served, batch_id):
-            files = scan_raw_files(spark, landing, days[-1:]).drop("path")
-            write = served.append if newest == current else served.overwrite
-            write(to_serving(csv_scan(files)), {"batch": batch_id, "day": newest})
+        if newest >= current:
+            cards = to_serving(csv_scan(scan_raw_files(spark, landing, days[-1:]).drop("path")))
+            if newest == current:
+                served.append(cards, batch_id)
+            else:
+                served.overwrite(cards)
         # The ledger comes last, so that a repeated batch finds the same archives unseen.
-        ledger.append(entries, {"batch": batch_id})
+        ledger.append(entries, batch_id)
 
     return for_each_batch(downloads.select("archive_id", "snapshot_date", "content"), root, apply)
 
 
-def current_card_table(spark: SparkSession, root: str) -> VersionedTable:
+def current_card_table(spark: SparkSession, root: str) -> GrowingTable:
     details = ", ".join(f"{name} string" for name in DETAIL_FIELDS)
     schema = f"id string, row_id bigint, snapshot_date date, {details}"
-    return VersionedTable(spark, f"{root}/cards", schema)
+    return GrowingTable(spark, f"{root}/cards", schema)
 
 
 def _newest_per_id(records: DataFrame) -> DataFrame:
@@ -104,14 +106,15 @@ def keep_latest(records: DataFrame, root: str, merge_share: float = 0.25) -> Dat
     table = current_card_table(records.sparkSession, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            return
-        pending = table.notes.get("pending", 0) + batch.count()
-        if pending < merge_share * table.notes.get("merged", 0):
-            table.append(_newest_per_id(batch), {"batch": batch_id, "pending": pending})
+        sizes = table.notes
+        pending = sizes.get("pending", 0) + batch.count()
+        if pending < merge_share * sizes.get("merged", 0):
+            table.append(_newest_per_id(batch), batch_id)
+            table.note({"pending": pending})
         else:
             cards = materialize(_newest_per_id(batch.union(table.read())), "cards")
-            table.overwrite(cards, {"batch": batch_id, "pending": 0, "merged": cards.count()})
+            table.overwrite(cards)
+            table.note({"pending": 0, "merged": cards.count()})
 
     cards = cleanse(records.where(F.col("id").isNotNull())).select(*table.schema.names)
     return for_each_batch(cards, root, apply)
@@ -119,18 +122,15 @@ def keep_latest(records: DataFrame, root: str, merge_share: float = 0.25) -> Dat
 
 def current_cards(spark: SparkSession, root: str) -> DataFrame:
     """One row per id from the table of ``keep_latest``, with any pending records applied."""
-    table = current_card_table(spark, root)
-    version = table.version
-    rows = table.read(version=version)
-    return _newest_per_id(rows) if version.notes.get("pending") else rows
+    return _newest_per_id(current_card_table(spark, root).read())
 
 
-def quality_table(spark: SparkSession, root: str) -> VersionedTable:
+def quality_table(spark: SparkSession, root: str) -> StoredTable:
     schema = (
         "snapshot_date date, records bigint, late bigint, bad_ids bigint, damaged bigint, "
         "publishable bigint, last_landed_at timestamp_ntz"
     )
-    return VersionedTable(spark, f"{root}/quality", schema)
+    return StoredTable(spark, f"{root}/quality", schema)
 
 
 def track_quality(records: DataFrame, root: str, cap: int = DEFAULT_ID_CAP) -> DataStreamWriter:

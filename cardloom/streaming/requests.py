@@ -18,9 +18,9 @@ from cardloom.functions.numbers import floor_divide
 from cardloom.operators.joins import salted_join
 from cardloom.operators.sessions import count_following, merge_bursts
 from cardloom.plans.search.requests import LOOKUP_ROUTES, ROUTES, SEARCH_ROUTES, on_routes
-from cardloom.sinks.versioned import VersionedTable
+from cardloom.sinks.tables import GrowingTable, StoredTable
 from cardloom.sources.tables import TABLE_SCHEMAS, read_table
-from cardloom.streaming.runner import catch_up, for_each_batch, has_batch, replay_table
+from cardloom.streaming.runner import catch_up, for_each_batch, replay_table
 from cardloom.workspace import materialize, scratch_folder
 
 HOUR = timedelta(hours=1)
@@ -32,13 +32,17 @@ BURST_GAP = timedelta(seconds=3)
 FOLLOW_WITHIN = timedelta(seconds=60)
 
 
-def _slotted_table(spark: SparkSession, path: str, columns: str) -> VersionedTable:
-    return VersionedTable(spark, path, f"{columns}, slot bigint", ["slot"])
+def _slotted_table(spark: SparkSession, path: str, columns: str) -> StoredTable:
+    return StoredTable(spark, path, f"{columns}, slot bigint", ["slot"])
 
 
-def request_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
+def _slotted_log(spark: SparkSession, path: str, columns: str) -> GrowingTable:
+    return GrowingTable(spark, path, f"{columns}, slot bigint", ["slot"])
+
+
+def request_table(spark: SparkSession, root: str, name: str) -> GrowingTable:
     """Requests that a job has taken in, each once."""
-    return _slotted_table(spark, f"{root}/{name}", TABLE_SCHEMAS["api_requests"])
+    return _slotted_log(spark, f"{root}/{name}", TABLE_SCHEMAS["api_requests"])
 
 
 def _slot(moment: Column, width: timedelta) -> Column:
@@ -57,13 +61,13 @@ def _slots(rows: DataFrame, *slots: Column) -> list[int]:
     return sorted(slot for (slot,) in rows.select(numbers).distinct().collect())
 
 
-def _unseen(batch: DataFrame, table: VersionedTable, slots: Iterable[int]) -> DataFrame:
+def _unseen(batch: DataFrame, table: StoredTable, slots: Iterable[int]) -> DataFrame:
     return batch.distinct().join(table.read(slots), "request_id", "left_anti")
 
 
-def answer_table(spark: SparkSession, root: str) -> VersionedTable:
+def answer_table(spark: SparkSession, root: str) -> GrowingTable:
     columns = "request_id bigint, route string, term string, matches bigint, name string"
-    return _slotted_table(spark, f"{root}/answers", columns)
+    return _slotted_log(spark, f"{root}/answers", columns)
 
 
 def answer_lookups(
@@ -81,16 +85,16 @@ def answer_lookups(
         "keys",
     )
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         if slots := _slots(batch):
             answered = salted_join(batch, keys, ["route", "term"], "left").fillna({"matches": 0})
-            answers.append(_unseen(answered, answers, slots))
+            answers.append(_unseen(answered, answers, slots), batch_id)
 
     lookups = _slotted(on_routes(log, *LOOKUP_ROUTES), width)
     return for_each_batch(lookups.select("request_id", "route", "term", "slot"), root, apply)
 
 
-def traffic_table(spark: SparkSession, root: str) -> VersionedTable:
+def traffic_table(spark: SparkSession, root: str) -> StoredTable:
     columns = (
         "hour_start timestamp_ntz, route string, requests bigint, sessions bigint, "
         "late_requests bigint"
@@ -106,11 +110,11 @@ def count_traffic(log: DataFrame, root: str, width: timedelta = HOUR) -> DataStr
     is_late = F.col("logged_at") > F.col("requested_at") + F.lit(LATE_AFTER)
     route = F.when(F.col("route").isin(*ROUTES), F.col("route")).otherwise("other").alias("route")
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         if not (slots := _slots(batch)):
             return
-        on_time.append(_unseen(batch.where(~is_late), on_time, slots))
-        late.append(_unseen(batch.where(is_late), late, slots))
+        on_time.append(_unseen(batch.where(~is_late), on_time, slots), batch_id)
+        late.append(_unseen(batch.where(is_late), late, slots), batch_id)
         counts = (
             on_time.read(slots)
             .union(late.read(slots))
@@ -126,7 +130,7 @@ def count_traffic(log: DataFrame, root: str, width: timedelta = HOUR) -> DataStr
     return for_each_batch(_slotted(log, width), root, apply)
 
 
-def burst_table(spark: SparkSession, root: str) -> VersionedTable:
+def burst_table(spark: SparkSession, root: str) -> StoredTable:
     """Typing bursts, partitioned by the slot in which they began."""
     columns = (
         "session_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, keystrokes bigint, "
@@ -136,9 +140,9 @@ def burst_table(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def _merge_keystrokes(
-    keystrokes: DataFrame, bursts: VersionedTable, slots: list[int], width: timedelta, batch_id: int
-) -> None:
-    """Merge new keystrokes into the stored bursts that begin in these slots or reach into them.
+    keystrokes: DataFrame, bursts: StoredTable, slots: list[int], width: timedelta
+) -> DataFrame:
+    """The bursts, with new keystrokes, of these slots and of those from which some reach in.
 
     The table notes over how many slots its longest burst reaches, which bounds the look back.
     """
@@ -154,31 +158,36 @@ def _merge_keystrokes(
         F.struct("request_id", "term").alias("last"),
     )
     merged = merge_bursts(bursts.read(affected).drop("slot").union(singles), BURST_GAP)
-    merged = materialize(merged.withColumn("slot", _slot(F.col("started_at"), width)), "bursts")
-    reach = max(reach, merged.agg(F.max(ends_in - F.col("slot"))).first()[0] or 0)
-    bursts.overwrite_partitions(merged, affected, {"batch": batch_id, "reach": reach})
+    return merged.withColumn("slot", _slot(F.col("started_at"), width))
 
 
 def group_bursts(log: DataFrame, root: str, width: timedelta = HOUR) -> DataStreamWriter:
     """Keep the bursts of each session's keystrokes; a late keystroke may join two into one."""
     keystrokes = request_table(log.sparkSession, root, "keystrokes")
     bursts = burst_table(log.sparkSession, root)
+    merged = StoredTable(log.sparkSession, f"{root}/merged", bursts.schema)
     at, gap = F.col("requested_at"), F.lit(BURST_GAP)
+    reach = F.max(_slot(F.col("ended_at"), width) - F.col("slot"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not (slots := _slots(batch, _slot(at - gap, width), _slot(at + gap, width))):
             return
         unseen = _unseen(batch, keystrokes, slots)
-        if not has_batch(bursts, batch_id):
-            _merge_keystrokes(unseen, bursts, slots, width, batch_id)
+        # The slots change one by one, so a repeated batch must not merge them a second time.
+        if merged.notes.get("batch") != batch_id:
+            merged.overwrite(_merge_keystrokes(unseen, bursts, slots, width))
+            merged.note({"batch": batch_id})
+        reaches = dict(merged.read().groupBy("slot").agg(reach).collect())
+        bursts.note({"reach": max([bursts.notes.get("reach", 0), *reaches.values()])})
+        bursts.overwrite_partitions(merged.read(), {*slots, *reaches})
         # The keystrokes come last, so that a repeated batch finds the same ones unseen.
-        keystrokes.append(unseen)
+        keystrokes.append(unseen, batch_id)
 
     typed = on_routes(log, "autocomplete").where(F.col("session_id").isNotNull())
     return for_each_batch(_slotted(typed, width), root, apply)
 
 
-def outcome_table(spark: SparkSession, root: str) -> VersionedTable:
+def outcome_table(spark: SparkSession, root: str) -> StoredTable:
     columns = "request_id bigint, route string, term string, lookups bigint, first_lookup_id bigint"
     return _slotted_table(spark, f"{root}/outcomes", columns)
 
@@ -189,11 +198,11 @@ def follow_searches(log: DataFrame, root: str, width: timedelta = HOUR) -> DataS
     outcomes = outcome_table(log.sparkSession, root)
     at = F.col("requested_at")
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         # A lookup at the start of a slot also changes searches of the slot before.
         if not (slots := _slots(batch, F.col("slot"), _slot(at - F.lit(FOLLOW_WITHIN), width))):
             return
-        seen.append(_unseen(batch, seen, slots))
+        seen.append(_unseen(batch, seen, slots), batch_id)
         searches = on_routes(seen.read(slots), *SEARCH_ROUTES).select(
             "request_id", "session_id", "requested_at", "route", "term", "slot"
         )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardloom import storage
-from cardloom.sinks.versioned import VersionedTable
 from cardloom.sources.tables import TASK_BYTES, read_table, table_path
 from cardloom.workspace import scratch_folder
 
@@ -48,11 +47,6 @@ def for_each_batch(
     return writer.foreachBatch(apply)
 
 
-def has_batch(table: VersionedTable, batch_id: int) -> bool:
-    """Whether a write to the table has noted this ``batch`` or a later one."""
-    return table.notes.get("batch", -1) >= batch_id
-
-
 def catch_up(writer: DataStreamWriter) -> None:
     """Process what has arrived since the checkpoint, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -46,3 +46,11 @@ def assert_rows(result, expected):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(result):
+    """How many rows the file scans of a query hand on. Adaptive execution must be off."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

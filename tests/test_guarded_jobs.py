@@ -17,7 +17,8 @@ from cardloom.schema import CARD_FIELDS
 from cardloom.sinks import database
 from cardloom.sinks.files import RECORDS_PER_FILE
 from cardloom.sinks.raw_zone import land_files
-from cardloom.sinks.versioned import VersionedTable, read_published
+from cardloom.sinks.editions import read_published
+from cardloom.sinks.tables import StoredTable, table_name
 from cardloom.sources.csv_files import csv_scan
 from cardloom.sources.raw_zone import scan_raw_files
 from cardloom.sources.tables import TABLE_SCHEMAS, on_day
@@ -40,10 +41,10 @@ def deliver(spark, root, day, content):
     land_files(frame(spark, schema, [(1, day, "cards.csv", content)]), str(root))
 
 
-@pytest.mark.parametrize("piece_bytes", [3, 40])
-def test_stray_quotes_read_the_same_in_pieces(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize("sheet_lines", [1, 4])
+def test_stray_quotes_read_the_same_in_pieces(spark, tmp_path, sheet_lines):
     # Deliberately broken CSV, made up for the test.
-    rng, folder = random.Random(piece_bytes), tmp_path / "2024/01/01"
+    rng, folder = random.Random(sheet_lines), tmp_path / "2024/01/01"
     folder.mkdir(parents=True)
     starts = b"id,name\n", b'\xef\xbb\xbf\r\n\n\n"id",name\r\n', b'id,name,"a\nb"\n', b'id,"name\n'
     parts = [b'"', b'"', b'""', b",", b",", b"\n", b"\n", b"\r\n", b'5" disk', b"x"]
@@ -52,10 +53,10 @@ def test_stray_quotes_read_the_same_in_pieces(spark, tmp_path, piece_bytes):
         (folder / f"{number}.csv").write_bytes(starts[number % 4] + body)
 
     def records(size):
-        files = scan_raw_files(spark, str(tmp_path), DAYS[:1], size)
+        files = scan_raw_files(spark, str(tmp_path), DAYS[:1], size, sheet_lines)
         return csv_scan(files, ["id", "name"]).drop("record_no")
 
-    assert_rows(records(piece_bytes), records(10**6).collect())
+    assert_rows(records(0), records(10**6).collect())
 
 
 def test_a_late_day_is_loaded_and_a_corrected_file_replaces_the_old(spark, tmp_path):
@@ -108,7 +109,7 @@ def test_short_deliveries_are_held_back_also_across_a_stop(spark, tmp_path, monk
 
     unusable = [{"id": "x1", "name": "n"}, {"id": None, "name": " "}, {"id": "1", "name": ""}]
     days = unusable, named([*range(10), 0]) + unusable, named(range(8)), named(range(1, 12))
-    records, root, commit = raw_cards(spark, *days), str(tmp_path), VersionedTable._commit
+    records, root, commit = raw_cards(spark, *days), str(tmp_path), StoredTable.repoint
 
     def stop_before_logging(table, *arguments):
         if table.root.endswith("/log"):
@@ -118,7 +119,7 @@ def test_short_deliveries_are_held_back_also_across_a_stop(spark, tmp_path, monk
     for day in DAYS[:3]:
         guarded.refresh_if_sound(records, day, root)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(VersionedTable, "_commit", stop_before_logging)
+        patch.setattr(StoredTable, "repoint", stop_before_logging)
         guarded.refresh_if_sound(records, DAYS[3], root)
     for day in DAYS:
         guarded.refresh_if_sound(records, day, root)
@@ -130,7 +131,19 @@ def test_short_deliveries_are_held_back_also_across_a_stop(spark, tmp_path, monk
     ]
     assert_rows(guarded.run_log(spark, root).read(), wanted)
     reasons = [(["bad_id"],), (["bad_id", "no_name"],), (["no_name"],)] * 2
-    assert_rows(read_published(spark, f"{root}/quarantine").select("reasons"), reasons)
+    assert_rows(spark.table(table_name(spark, f"{root}/quarantine")).select("reasons"), reasons)
+
+
+def test_a_day_that_was_held_back_is_published_once_it_is_complete(spark, tmp_path):
+    def offer(*sizes):
+        days = [[{"id": str(number), "name": "n"} for number in range(size)] for size in sizes]
+        guarded.refresh_if_sound(raw_cards(spark, *days), DAYS[len(sizes) - 1], str(tmp_path))
+        return guarded.run_log(spark, str(tmp_path)).read().select("published", "served_rows")
+
+    offer(10)
+    assert_rows(offer(10, 5), [(True, 10), (False, 10)])
+    assert_rows(offer(10, 11), [(True, 10), (True, 11)])
+    assert_rows(offer(12), [(True, 10), (True, 11)])
 
 
 def test_bulk_files_escape_values_and_leave_out_long_rows(spark, tmp_path):
@@ -160,16 +173,18 @@ def test_table_names_must_be_plain(name):
 def test_a_reload_sends_mysql_only_statements_that_it_can_roll_back(spark, monkeypatch):
     connection, sent = MagicMock(), []
     connection.getMetaData().getIdentifierQuoteString.return_value = "`"
-    connection.prepareStatement().executeQuery().getLong.return_value = 1
+    connection.prepareStatement().executeLargeUpdate.return_value = 1
     connection.prepareStatement.side_effect = lambda sql: sent.append(sql) or DEFAULT
     connection.commit.side_effect = lambda: sent.append("COMMIT")
     monkeypatch.setattr(database, "_connect", lambda *arguments: connection)
     monkeypatch.setattr(database, "_write", MagicMock())
+    monkeypatch.setattr(database.Transaction, "numbers", MagicMock(side_effect=[[], [(0, 1, 1)]]))
+    monkeypatch.setattr(database.Transaction, "has_index", lambda *arguments: False)
     monkeypatch.setattr(database, "unique_name", lambda table: f"{table}_new")
     rows = frame(spark, "id string, type string", [("1", "x")])
     database.jdbc_truncate_reload(rows, database.Database("jdbc:mysql://made-up/shop"), "cards")
     assert "; ".join(sent) == (
-        "SELECT COUNT(*) FROM cards_new; COMMIT; DELETE FROM cards; "
+        "CREATE INDEX ix_new ON cards_new (`load_part`); COMMIT; COMMIT; COMMIT; DELETE FROM cards; "
         "INSERT INTO cards (`id`, `type`) SELECT `id`, `type` FROM cards_new; COMMIT; "
         "DROP TABLE cards_new; COMMIT"
     )
@@ -232,13 +247,3 @@ def test_redirects_lead_to_the_current_id(spark):
     ]
     found = changes.find_renumberings(raw_cards(spark, *days))
     assert_rows(found.drop("setCode", "number"), wanted)
-
-
-def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("cardloom.sinks.versioned.FOLDERS_PER_TIER", 2)
-    table = VersionedTable(spark, str(tmp_path), "n int, part int", ["part"])
-    rows = [(0, 9), *((number, 1) for number in range(5))]
-    for row in rows:
-        table.append(frame(spark, "n int, part int", [row]))
-    assert len(table.version.folders) == 3
-    assert_rows(table.read(), rows)

@@ -166,14 +166,18 @@ def test_one_day_is_read_in_either_layout(spark, tmp_path):
     assert snapshot_scan(spark, str(tmp_path), date(2024, 1, 7)).isEmpty()
 
 
-@pytest.mark.parametrize("piece_bytes", [37, 400])
-def test_large_files_are_read_in_pieces(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize("split_bytes, sheet_lines", [(400, 1), (2500, 7)])
+def test_large_files_are_read_in_pieces(spark, tmp_path, settings, split_bytes, sheet_lines):
+    settings(files_maxPartitionBytes=split_bytes)
     contents = [awkward.awkward_csv(random.Random(seed)) for seed in range(8)] + [b"id\n1\n"]
+    contents += [b"id\n1\r", b"\xef\xbb\xbfid\r\n1\r\n2\r"]
     contents.append(awkward.card_csv([{"id": "1", "text": 'x\n""\n' * 300}, {"id": "2"}]))
     for number, content in enumerate(contents):
-        put(tmp_path / f"2024/01/05/a {number}.csv", content)
-    pieces = scan_raw_files(spark, str(tmp_path), [DAY], piece_bytes)
+        put(tmp_path / f"2024/01/05/a +%{number}.csv", content)
+    pieces = scan_raw_files(spark, str(tmp_path), [DAY], 0, sheet_lines)
     assert pieces.count() > 2 * len(contents)
+    paths = scan_raw_files(spark, str(tmp_path), [DAY]).select("path").collect()
+    assert_rows(pieces.select("path").distinct(), paths)
     wanted = [card for content in contents for card in expected.csv_cards(content)]
     assert_rows(csv_scan(pieces).select(*CARD_FIELDS), wanted)
 

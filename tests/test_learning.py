@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardloom.plans.learning import neighbours, predictions, suggestions
 from cardloom.plans.learning.features import is_held_out
-from cardloom.sinks.versioned import read_published
+from cardloom.sinks.editions import read_published
 from cardloom.sources.tables import read_table
 from tests import expected
 from tests.helpers import assert_rows, stored_rows

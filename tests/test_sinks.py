@@ -1,4 +1,4 @@
-"""Files, catalog tables, versioned tables and the database, also when a write fails."""
+"""Files, catalog tables, maintained tables and the database, also when a write fails."""
 
 from datetime import date
 from itertools import product
@@ -12,7 +12,9 @@ from cardloom.operators.cleanse import stamp_day
 from cardloom.schema import SERVING_TABLE
 from cardloom.sinks import catalog, files
 from cardloom.sinks import database as jdbc
-from cardloom.sinks.versioned import RowCountError, VersionedTable, read_published
+from cardloom.sinks.editions import publish, read_published
+from cardloom.sinks.tables import GrowingTable, RowCountError, StoredTable
+from cardloom.sources.database import jdbc_scan
 from cardloom.sources.delimited import delimited_text_scan
 from cardloom.workspace import unique_name
 from tests.helpers import assert_rows, frame, plan_of
@@ -103,27 +105,56 @@ def test_a_managed_table_is_not_dropped(spark):
         catalog.table_drop(spark, table)
 
 
-def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), IDS)
+def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), IDS)
     assert_rows(table.read(), [])
-    table.overwrite(ids(spark, "old"), {"note": 1})
+    table.overwrite(ids(spark, "old"))
+    table.note({"note": "${env:HOME} it's tokens.csv"})
     with pytest.raises(Exception, match="stop"):
-        table.overwrite(failing(ids(spark, "new", "bad").repartition(2)), {"note": 2})
+        table.overwrite(failing(ids(spark, "new", "bad").repartition(2)))
     with pytest.raises(RowCountError):
-        table.overwrite(ids(spark, "new"), {"note": 3}, expected_rows=2)
+        table.overwrite(ids(spark, "new"), expected_rows=2)
 
-    restarted, reader = VersionedTable(spark, str(tmp_path), IDS), table.read()
-    assert restarted.notes == {"note": 1}
+    restarted, reader = StoredTable(spark, str(tmp_path), IDS), table.read()
     restarted.overwrite(ids(spark, "new"), expected_rows=1)
-    restarted.append(ids(spark, "more"))
+    assert restarted.notes == {"note": "${env:HOME} it's tokens.csv"}
     assert_rows(reader, [("old",)])
-    assert_rows(table.read(), [("new",), ("more",)])
-    assert len(table.obsolete_folders()) >= 2
+    assert_rows(spark.newSession().table(table.name), [("new",)])
+
+
+def test_a_repeated_batch_adds_only_what_did_not_arrive(spark, tmp_path):
+    schema = "n int, part int"
+    table = GrowingTable(spark, str(tmp_path), schema, ["part"])
+    for rows, batch in [([(1, 1)], 0), ([(1, 1), (2, -2)], 0), ([], 1), ([(1, 1)], 2)]:
+        table.append(frame(spark, schema, rows), batch)
+    assert_rows(table.read(), [(1, 1), (2, -2), (1, 1)])
+    assert_rows(table.read([-2]), [(2, -2)])
+    table.overwrite(frame(spark, schema, [(3, 3)]))
+    assert_rows(table.read(), [(3, 3)])
+
+
+def test_a_table_that_the_catalog_has_lost_is_not_taken_for_empty(spark, tmp_path):
+    table = GrowingTable(spark, str(tmp_path), IDS)
+    table.append(ids(spark, "1"), 0)
+    catalog.table_drop(spark, table.name)
+    with pytest.raises(RuntimeError, match="does not know"):
+        table.append(ids(spark, "2"), 1)
+
+
+def test_an_unfinished_edition_is_never_read(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, str(tmp_path))
+    first = publish(ids(spark, "old"), str(tmp_path))
+    with pytest.raises(Exception, match="stop"):
+        publish(failing(ids(spark, "new", "bad").repartition(2)), str(tmp_path))
+    assert_rows(read_published(spark, str(tmp_path)), [("old",)])
+    publish(ids(spark, "new"), str(tmp_path))
+    assert_rows(read_published(spark, str(tmp_path)).union(first), [("new",), ("old",)])
 
 
 def test_partitions_are_replaced_and_read_alone(spark, tmp_path):
     schema = "id string, day date"
-    table = VersionedTable(spark, str(tmp_path), schema, ["day"])
+    table = StoredTable(spark, str(tmp_path), schema, ["day"])
     table.overwrite(frame(spark, schema, [("old", DAY), ("kept", NEXT_DAY)]))
     kept_files = table.read([NEXT_DAY]).inputFiles()
     table.overwrite_partitions(frame(spark, schema, [("new", DAY)]), [DAY])
@@ -132,7 +163,7 @@ def test_partitions_are_replaced_and_read_alone(spark, tmp_path):
         table.overwrite_partitions(frame(spark, schema, [("stray", NEXT_DAY)]), [DAY])
     table.overwrite_partitions(frame(spark, schema, []), [DAY])
     assert table.read().inputFiles() == kept_files
-    assert_rows(read_published(spark, str(tmp_path)), [("kept", NEXT_DAY)])
+    assert_rows(spark.table(table.name), [("kept", NEXT_DAY)])
 
 
 def test_a_cluster_must_name_its_shared_folder_and_database(spark, monkeypatch):
@@ -158,7 +189,7 @@ class TestDatabase:
 
     @staticmethod
     def stored(spark, database):
-        return sorted(row.id for row in jdbc.jdbc_scan(spark, database, "cards").collect())
+        return sorted(row.id for row in jdbc_scan(spark, database, "cards").collect())
 
     def test_create_keeps_reload_replaces_and_append_adds(self, spark, database):
         jdbc.jdbc_truncate_reload(self.cards(spark, "old"), database, "cards")
@@ -173,7 +204,7 @@ class TestDatabase:
     def test_a_query_is_transferred_in_serving_types(self, spark, database):
         sql = "SELECT '1' AS id, array('W', 'é') AS colors, 3000000000 AS edhrecRank"
         jdbc.jdbc_transfer(spark, sql, database, "cards")
-        stored = jdbc.jdbc_scan(spark, database, "cards")
+        stored = jdbc_scan(spark, database, "cards")
         assert stored.dtypes == frame(spark, SERVING_TABLE, []).dtypes
         assert_rows(stored.select("id", "colors", "edhrecRank"), [("1", '["W","é"]', None)])
 

@@ -11,7 +11,8 @@ from cardloom.plans.history import versions
 from cardloom.plans.quality import encoding, profiles, validation
 from cardloom.plans.serving import audits, publishing
 from cardloom.schema import SERVING_FIELDS
-from cardloom.sinks.versioned import VersionedTable, read_published
+from cardloom.sinks.editions import read_published
+from cardloom.sinks.tables import StoredTable
 from cardloom.sources.tables import on_day, read_table
 from tests.awkward import DAYS
 from tests.helpers import assert_rows, frame, stored_rows
@@ -39,6 +40,27 @@ def test_merging_day_by_day_equals_a_rebuild(spark, records, tmp_path):
         versions.merge_snapshot(records, date(2024, 3, 1), merged)
 
 
+@pytest.mark.parametrize("step", ["ADD", "PARTITION"])
+def test_a_merge_that_stops_between_partitions_can_be_repeated(spark, records, tmp_path, step):
+    class Stopping(StoredTable):
+        def _alter(self, change, *name):
+            super()._alter(change, *name)
+            if change.startswith(step):
+                raise InterruptedError
+
+    table = versions.version_table(spark, str(tmp_path))
+    versions.rebuild_history(records, table)
+    wanted = versions.read_history(table).collect()
+    versions.rebuild_history(records.where(records.snapshot_date < DAYS[-1]), table)
+    stopping = Stopping(spark, table.root, table.schema, table.partition_by)
+    with pytest.raises(InterruptedError):
+        versions.merge_snapshot(records, DAYS[-1], stopping)
+    with pytest.raises(ValueError, match="run again"):
+        versions.merge_snapshot(records, date(2025, 1, 1), table)
+    versions.merge_snapshot(records, DAYS[-1], table)
+    assert_rows(versions.read_history(table), wanted)
+
+
 def test_a_card_that_comes_back_continues_its_version_numbers(spark, records, tmp_path):
     days = [date(2024, 1, n) for n in (1, 2, 3, 4)]
     seen = {"back": ["a", "b", None, "b"], "stays": ["a"] * 4, "new": [None, None, None, "a"]}
@@ -69,7 +91,7 @@ def test_snapshots_far_apart_are_still_neighbours(spark):
 
 
 def test_a_second_serving_merge_changes_no_card(spark, awkward_dir, records, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), publishing.SERVING_WITH_ACTION)
+    table = StoredTable(spark, str(tmp_path), publishing.SERVING_WITH_ACTION)
     table.overwrite(read_table(spark, awkward_dir, "served_cards"))
     publishing.merge_day(on_day(records, DAYS[-1]), table)
     once = table.read().select(*SERVING_FIELDS).collect()

@@ -1,14 +1,14 @@
 """The streaming jobs give one result, however their input is cut, ordered and interrupted."""
 
 import random
-from datetime import datetime
 from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardloom.sinks.versioned import VersionedTable
+from cardloom.sinks.tables import GrowingTable, StoredTable
 from cardloom.sources.tables import TABLE_SCHEMAS, read_table
 from cardloom.streaming import cards, requests
 from cardloom.streaming.runner import catch_up
@@ -32,14 +32,18 @@ class Inbox:
 
 def stop_after_commit(monkeypatch, number):
     """Fail once, right after the given commit from now on, so that its batch is run again."""
-    commit, count = VersionedTable._commit, iter(range(1, 10**6))
+    count = iter(range(1, 10**6))
 
-    def commit_and_stop(*arguments):
-        commit(*arguments)
-        if next(count) == number:
-            raise InterruptedError
+    def stopping(commit):
+        def commit_and_stop(*arguments):
+            commit(*arguments)
+            if next(count) == number:
+                raise InterruptedError
 
-    monkeypatch.setattr(VersionedTable, "_commit", commit_and_stop)
+        return commit_and_stop
+
+    for table, name in (StoredTable, "overwrite"), (StoredTable, "repoint"), (GrowingTable, "append"):
+        monkeypatch.setattr(table, name, stopping(getattr(table, name)))
 
 
 # Job: its input table, the table that it keeps, and the commits that it makes in one batch.
@@ -49,7 +53,7 @@ JOBS = {
     cards.track_quality: ("raw_cards", cards.quality_table, 1),
     requests.answer_lookups: ("api_requests", requests.answer_table, 1),
     requests.count_traffic: ("api_requests", requests.traffic_table, 3),
-    requests.group_bursts: ("api_requests", requests.burst_table, 2),
+    requests.group_bursts: ("api_requests", requests.burst_table, 3),
     requests.follow_searches: ("api_requests", requests.outcome_table, 2),
 }
 
@@ -162,10 +166,34 @@ def test_a_small_batch_rewrites_only_its_hour(spark, tmp_path, job):
         moment = datetime(2024, 1, 5, hour, 30, number)
         return number, moment, moment, 1, "autocomplete", "a"
 
+    def folders():
+        return {file.rpartition("/")[0] for file in table.read().inputFiles()}
+
     inbox, table = Inbox(spark, tmp_path / "in", "api_requests"), JOBS[job][1](spark, str(tmp_path))
     inbox.deliver([typed(hour, hour) for hour in range(4)])
     catch_up(job(inbox.stream, str(tmp_path)))
-    before = set(table.version.folders)
+    before = folders()
     inbox.deliver([typed(9, 2)])
     catch_up(job(inbox.stream, str(tmp_path)))
-    assert (len(before), len(before - set(table.version.folders))) == (4, 1)
+    assert (len(before), len(before - folders())) == (4, 1)
+
+
+def test_a_stop_between_two_slots_counts_no_keystroke_twice(spark, tmp_path, monkeypatch):
+    def typed(number, *time):
+        moment = datetime(2024, 1, 5, *time)
+        return number, moment, moment, 1, "autocomplete", "a"
+
+    def alter_and_stop(table, change, *name):
+        alter(table, change, *name)
+        if change.startswith("PARTITION"):
+            raise InterruptedError
+
+    inbox, root, alter = Inbox(spark, tmp_path / "in", "api_requests"), str(tmp_path), StoredTable._alter
+    inbox.deliver([typed(1, 0, 59, 57), typed(2, 1, 0, 2)])
+    catch_up(requests.group_bursts(inbox.stream, root))
+    inbox.deliver([typed(3, 1, 0, 0)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StoredTable, "_alter", alter_and_stop)
+        catch_up(requests.group_bursts(inbox.stream, root))
+    catch_up(requests.group_bursts(inbox.stream, root))
+    assert_rows(requests.burst_table(spark, root).read().select("keystrokes"), [(3,)])

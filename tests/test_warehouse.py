@@ -11,10 +11,11 @@ from cardloom.operators import cleanse
 from cardloom.plans.warehouse import cleansing, loading, refresh
 from cardloom.schema import CARD_FIELDS, WAREHOUSE_CARD
 from cardloom.sinks.catalog import table_scan
-from cardloom.sinks.database import Database, jdbc_scan
-from cardloom.sinks.versioned import read_published
+from cardloom.sinks.database import Database
+from cardloom.sinks.editions import read_published
 from cardloom.sources.archives import CARD_MEMBER
 from cardloom.sources.csv_files import csv_scan, only_csv
+from cardloom.sources.database import jdbc_scan
 from cardloom.sources.tables import on_day, read_table, snapshot_days
 from cardloom.workspace import unique_name
 from tests import awkward, expected
