@@ -2,20 +2,25 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.layouts.served import KEY_FIELDS, TEXT_FIELDS, ServedCatalog
+from cardloom.operators.routes import DEFAULT_PAGE_SIZE, next_cursor
 from cardloom.plans.warehouse.cleansing import cleanse_job
 from cardloom.plans.warehouse.loading import history_table, load_days
+from cardloom.plans.warehouse.migration import migrate_warehouse
 from cardloom.plans.warehouse.refresh import refresh_catalog
 from cardloom.queries import find_queries
 from cardloom.schema import DEFAULT_ID_CAP
 from cardloom.session import build_session
+from cardloom.sinks.catalog import table_scan
 from cardloom.sinks.database import Database
 from cardloom.sinks.files import FORMATS
 from cardloom.sources.archives import scan_archives
@@ -53,16 +58,45 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{len(loaded)} days loaded")
 
 
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows = migrate_warehouse(spark, args.source_root, args.warehouse_root, args.warehouse_table)
+    print(f"{sum(rows.values())} cards of {len(rows)} days migrated")
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    served = ServedCatalog.build(table_scan(spark, args.warehouse_table), args.index_root)
+    print(f"{served.card_list.cards.count()} cards indexed")
+
+
+def _find(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(ServedCatalog(spark, args.index_root).find(args.field, args.term), args.output)
+
+
+def _page(spark: SparkSession, args: argparse.Namespace) -> None:
+    cards = ServedCatalog(spark, args.index_root).card_list
+    page = cards.page_after(args.cursor, args.page_size).collect()
+    print(json.dumps({"cards": [row.asDict() for row in page], "next": next_cursor(page, args.cursor)}))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = find_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(find_queries()[args.name](spark, args.data_dir), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cardloom", description=__doc__)
+    parser.add_argument(
+        "--catalog",
+        choices=("hive", "in-memory"),
+        default="hive",
+        help="where tables are declared; only a Hive metastore keeps them for the next run",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     refresh = commands.add_parser("refresh", help="take a day's archives to the serving table")
@@ -94,6 +128,29 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--reload", action="store_true", help="also replace finished days")
     backfill.set_defaults(run=_backfill)
 
+    migrate = commands.add_parser("migrate", help="put all earlier runs' text under one typed name")
+    migrate.add_argument("--source-root", required=True, help="dated folders of #-separated files")
+    migrate.add_argument("--warehouse-root", required=True)
+    migrate.add_argument("--warehouse-table", default="cards")
+    migrate.set_defaults(run=_migrate)
+
+    index = commands.add_parser("index", help="store the warehouse table for find and page")
+    index.add_argument("--warehouse-table", default="cards")
+    index.set_defaults(run=_index)
+
+    find = commands.add_parser("find", help="look up a key, or search names or artists")
+    find.add_argument("field", choices=KEY_FIELDS + TEXT_FIELDS)
+    find.add_argument("term")
+    find.add_argument("--output", help="a new folder for the result as Parquet; else it is shown")
+    find.set_defaults(run=_find)
+
+    page = commands.add_parser("page", help="print a page of the card list and the next cursor")
+    page.add_argument("--cursor")
+    page.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
+    page.set_defaults(run=_page)
+    for command in (index, find, page):
+        command.add_argument("--index-root", required=True)
+
     query = commands.add_parser("query", help="run a query on a folder of input tables")
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")
     query.add_argument("--data-dir", required=True)
@@ -111,4 +168,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    settings = {"spark.sql.catalogImplementation": args.catalog}
+    args.run(SparkSession.getActiveSession() or build_session(settings=settings), args)

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, Str
 
 from cardloom.functions.dates import partition_columns
 from cardloom.functions.lists import list_to_text, parse_list, split_list, unescape_list_literal
-from cardloom.functions.numbers import lenient_integer, numeric_at_most
+from cardloom.functions.numbers import lenient_integer, numeric_at_most, numeric_sort_key
 from cardloom.functions.text import flatten_newlines, stringify_nulls
 from cardloom.schema import (
     CARD_FIELDS,
@@ -22,6 +22,8 @@ from cardloom.schema import (
 
 # What separates list items in a Hive text table that declares nothing else.
 HIVE_ITEM_SEPARATOR = "\x02"
+# The column that sorts as the numeric ids do.
+ID_KEY = "_id_key"
 
 
 def keep_columns(rows: DataFrame, names: Iterable[str] = CARD_FIELDS) -> DataFrame:
@@ -64,9 +66,21 @@ def _conform(name: str, source: DataType | None, target: DataType) -> Column:
     return value.try_cast(target).alias(name)
 
 
+def with_id_key(rows: DataFrame) -> DataFrame:
+    """The rows with the sort key of their ``id``, unless they were stored with it."""
+    return rows if ID_KEY in rows.columns else rows.withColumn(ID_KEY, numeric_sort_key(F.col("id")))
+
+
 def id_cap_filter(rows: DataFrame, cap: int | None = DEFAULT_ID_CAP) -> DataFrame:
-    """Keep the rows whose text id is numeric and at most ``cap``; all of them if it is None."""
-    return rows if cap is None else rows.where(numeric_at_most(F.col("id"), cap))
+    """Keep the rows whose text id is numeric and at most ``cap``; all of them if it is None.
+
+    Where the rows were stored with their key, as ``layouts.ordered`` does, the scan applies the cap.
+    """
+    if cap is None:
+        return rows
+    if ID_KEY in rows.columns:
+        return rows.where(F.col(ID_KEY) <= numeric_sort_key(F.lit(str(cap))))
+    return rows.where(numeric_at_most(F.col("id"), cap))
 
 
 def flatten_prose(records: DataFrame) -> DataFrame:

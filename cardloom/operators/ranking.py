@@ -44,18 +44,23 @@ def last_word_per_id(records: DataFrame) -> DataFrame:
     return latest(records.where(F.col("id").isNotNull()), ["snapshot_date", "id"])
 
 
+def sorted_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows in order. Ties go by where they came from, so a mass of them is cut up as well."""
+    origin = rows.withColumn("_origin", F.spark_partition_id())
+    return origin.orderBy(*order, "_origin").drop("_origin")
+
+
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], keep: Sequence[str] | None = None
 ) -> tuple[DataFrame, int]:
     """Number all rows from 1 as ``position``, and also return how many there are.
 
     The rows are sorted in ranges and written with their place in the range. Only the size of each
-    range is collected, to give its offset. Equal rows are ordered by the partition that they came
-    from, so that a mass of copies is cut into ranges like anything else. If ``keep`` names
-    columns, only those are stored and returned.
+    range is collected, to give its offset. If ``keep`` names columns, only those are stored and
+    returned.
     """
     keep = keep or rows.columns
-    in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
+    in_order = sorted_in_ranges(rows, order)
     stored = materialize(
         in_order.select(*keep, F.monotonically_increasing_id().alias("_place")), "sorted"
     ).withColumn("_range", F.shiftright("_place", _PLACE_BITS))

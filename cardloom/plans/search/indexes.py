@@ -4,20 +4,17 @@ Both are stored in key order, so Parquet's statistics lead a lookup to a few row
 rebuild replaces them in one step.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import contains_ignoring_case
-from cardloom.operators.joins import salted_join
+from cardloom.layouts.postings import SubstringIndex
 from cardloom.operators.ranking import top_k_of_matches
-from cardloom.plans.search.searching import value_counts
 from cardloom.plans.search.suggestions import SUGGESTIONS
-from cardloom.sinks.versioned import publish
+from cardloom.sinks.editions import publish
 from cardloom.sources.tables import read_table
-from cardloom.workspace import materialize, scratch_folder
+from cardloom.workspace import scratch_folder
 
 PREFIX_LENGTH = 5
-GRAM_LENGTH = 3
 
 
 def build_prefix_table(cards: DataFrame, path: str, k: int = SUGGESTIONS) -> DataFrame:
@@ -41,38 +38,6 @@ def suggest_by_prefix(prefix_table: DataFrame, typed: str) -> DataFrame:
     return prefix_table.where(F.col("prefix") == F.lower(F.lit(typed))).orderBy("position")
 
 
-def _grams(lowered: Column) -> Column:
-    last_start = F.greatest(F.length(lowered) - GRAM_LENGTH + 1, F.lit(1))
-    starts = F.sequence(F.lit(1), last_start)
-    return F.array_distinct(F.transform(starts, lambda at: lowered.substr(at, F.lit(GRAM_LENGTH))))
-
-
-def build_substring_index(cards: DataFrame, path: str) -> DataFrame:
-    """Store and return every name and artist under each of its three-character pieces."""
-    values = materialize(value_counts(cards).withColumn("lowered", F.lower("value")), "values")
-    gram = F.explode(_grams(F.col("lowered"))).alias("gram")
-    postings = values.select("field", gram, "value", "cards")
-    sizes = postings.groupBy("field", "gram").agg(F.count("*").alias("gram_values"))
-    # Spark underestimates both exploded sides, so neither is left for it to broadcast.
-    index = salted_join(postings, sizes.hint("merge"), ["field", "gram"])
-    return publish(index.orderBy("field", "gram", "value"), path)
-
-
-def search_index(index: DataFrame, field: str, term: str) -> DataFrame:
-    """The values of a field that contain the term, with the number of their cards.
-
-    Only the entries under the term's rarest piece are checked. A term shorter than a piece has
-    none to look up, and is checked against the whole field.
-    """
-    entries, lowered = index.where(F.col("field") == field), term.lower()
-    if grams := [lowered[at : at + GRAM_LENGTH] for at in range(len(lowered) - GRAM_LENGTH + 1)]:
-        known = entries.where(F.col("gram").isin(grams))
-        rarest = known.agg(F.min_by("gram", "gram_values")).first()[0]
-        entries = entries.where(F.col("gram") == F.lit(rarest))
-    matching = entries.where(contains_ignoring_case(F.col("value"), F.lit(term)))
-    return matching.select("value", "cards").distinct()
-
-
 def autocomplete_prefix_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular names for every prefix of up to five characters."""
     cards = read_table(spark, data_dir, "served_cards")
@@ -81,5 +46,5 @@ def autocomplete_prefix_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of three-character pieces of all names and artists."""
-    cards = read_table(spark, data_dir, "served_cards")
-    return build_substring_index(cards, scratch_folder(spark, "grams"))
+    cards = read_table(spark, data_dir, "served_cards").select("id", "name", "artist")
+    return SubstringIndex.build(cards, scratch_folder(spark, "grams")).entries()

@@ -9,13 +9,18 @@ from cardloom.plans.search.requests import on_routes, once_each
 from cardloom.sources.tables import read_table
 
 
+def requested_keys(log: DataFrame, route: str) -> DataFrame:
+    """Each distinct ``term`` of a lookup route, with the number of its ``requests``."""
+    asked = once_each(on_routes(log, route).where(F.col("term").isNotNull()), "term")
+    return asked.groupBy("term").agg(F.count("*").alias("requests"))
+
+
 def look_up_keys(log: DataFrame, cards: DataFrame, route: str) -> DataFrame:
     """Each key asked for on a lookup route with every card that has it, or with none.
 
     ``requests`` tells how often the key was asked for, and ``found`` whether it has a card.
     """
-    asked = once_each(on_routes(log, route).where(F.col("term").isNotNull()), "term")
-    keys = asked.groupBy("term").agg(F.count("*").alias("requests"))
+    keys = requested_keys(log, route)
     keyed = cards.withColumn("term", F.col(route))
     hits = salted_join(keyed, keys, ["term"]).withColumn("found", F.lit(True))
     misses = keys.join(keyed.select("term").distinct(), "term", "left_anti")
