@@ -19,6 +19,8 @@ _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 # Maps the bytes of letters and digits to themselves and every other ASCII byte to a space.
 LETTERS_AND_DIGITS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+# Scripts that are written without spaces between their words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}])"
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:
@@ -52,9 +54,13 @@ def over_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Col
     return F.arrow_udf(by_piece, returns)(F.make_valid_utf8(text))
 
 
-def fold(texts: pa.Array) -> pa.Array:
-    """Lower case, with a space for whatever beyond ASCII is no letter, mark or digit."""
-    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]+", " ")
+def fold(texts: pa.Array, pairs: bool = False) -> pa.Array:
+    """Lower case, with a space for whatever beyond ASCII is no letter, mark or digit.
+
+    In a script without spaces each character becomes a word, or with ``pairs`` each two neighbours.
+    """
+    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]+", " ")
+    return pc.replace_substring_regex(lowered, _UNSPACED, r"\1 \1" if pairs else r" \1 ")
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -98,5 +104,9 @@ def find_words(texts: pa.Array, spelling: bytes) -> Words:
     starts, ends = np.flatnonzero(np.diff(letters != 32, prepend=False)).reshape(-1, 2).T
     words_up_to = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in encoded]))
     text = np.repeat(np.arange(len(encoded)), np.diff(words_up_to, prepend=0))
-    hashes = RollingHash(letters).of(starts, ends)
+    hashes = np.empty(len(starts), np.uint64)
+    for first, last in pairwise(run_bounds(starts // PIECE_BYTES)):
+        some, begin = slice(first, last), starts[first]
+        running = RollingHash(letters[begin : ends[last - 1]])
+        hashes[some] = running.of(starts[some] - begin, ends[some] - begin)
     return Words(np.frombuffer(joined, np.uint8), starts, ends, text, hashes)

@@ -47,7 +47,8 @@ class LeakRule:
     """When a document holds an item.
 
     Tiles of at least ``min_tile`` tokens must cover ``min_coverage`` of the item. They must also
-    cover ``min_tokens``, or all of a shorter item, so that two common phrases convict nobody.
+    cover ``min_tokens``, or all of a shorter item, so that two common phrases convict nobody. An
+    item shorter than a tile must stand in the document whole.
     """
 
     min_tile: int = 4
@@ -62,7 +63,8 @@ class LeakRule:
 class _Index(NamedTuple):
     """A block of items: their tokens end to end, and the place of each seed in order of hash.
 
-    ``occupied`` marks the hash slots that have a seed, which spares most lookups.
+    ``occupied`` marks the hash slots that have a seed, which spares most lookups. ``short`` has,
+    for each length below a tile's, the hashes of the items of that length in order, and the items.
     """
 
     item_ids: list[int | None]
@@ -71,6 +73,7 @@ class _Index(NamedTuple):
     seeds: np.ndarray
     places: np.ndarray
     occupied: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -93,8 +96,13 @@ def _build_index(items: pa.Table, min_tile: int) -> _Index:
     bounds = np.searchsorted(owner, np.arange(items.num_rows + 1))
     occupied = np.zeros(8 * len(seeds) + 1, bool)
     occupied[seeds % np.uint64(len(occupied))] = True
-    item_ids = items["item_id"].to_pylist()
-    return _Index(item_ids, tokens, bounds, seeds[order], places[order], occupied)
+    item_ids, short = items["item_id"].to_pylist(), {}
+    for length in range(1, min_tile):
+        if len(rows := np.flatnonzero(np.diff(bounds) == length)):
+            own = spans(bounds[rows], np.full(len(rows), length))
+            hashes, first = np.unique(_seeds(tokens[own], owner[own], length)[1], return_index=True)
+            short[length] = hashes, rows[first]
+    return _Index(item_ids, tokens, bounds, seeds[order], places[order], occupied, short)
 
 
 def _candidates(index: _Index, shared: np.ndarray, rule: LeakRule) -> np.ndarray:
@@ -109,8 +117,14 @@ def _candidates(index: _Index, shared: np.ndarray, rule: LeakRule) -> np.ndarray
     return item[runs][np.add.reduceat(touched, runs) >= rule.tokens_needed(sizes)]
 
 
-def _leaks(index: _Index, words: Words, rule: LeakRule) -> Iterator[tuple[int, tuple]]:
-    """Each text's row with the coverage, tiles and id of every item of the block that it holds."""
+def _leaks(index: _Index, words: Words, rule: LeakRule) -> Iterator[tuple[int, int, float, int]]:
+    """Each text's row with the row, coverage and tiles of every item of the block that it holds."""
+    for length, (hashes, items) in index.short.items():
+        places, seeds = _seeds(words.hashes, words.text, length)
+        nearest = np.searchsorted(hashes, seeds).clip(max=len(hashes) - 1)
+        whole = hashes[nearest] == seeds
+        for row, item in np.unique([words.text[places[whole]], items[nearest[whole]]], axis=1).T:
+            yield row, item, 1.0, 1
     places, seeds = _seeds(words.hashes, words.text, rule.min_tile)
     hit = np.flatnonzero(index.occupied[seeds % np.uint64(len(index.occupied))])
     nearest = np.searchsorted(index.seeds, seeds[hit]).clip(max=len(index.seeds) - 1)
@@ -123,7 +137,7 @@ def _leaks(index: _Index, words: Words, rule: LeakRule) -> Iterator[tuple[int, t
             tokens = index.tokens[index.bounds[item] : index.bounds[item + 1]]
             tiles = tile_lengths(tokens, text, rule.min_tile)
             if sum(tiles) >= rule.tokens_needed(len(tokens)):
-                yield row, (sum(tiles) / len(tokens), len(tiles), index.item_ids[item])
+                yield row, item, sum(tiles) / len(tokens), len(tiles)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -138,11 +152,11 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
 
 
 def _broadcast_index(block: DataFrame, min_tile: int) -> Broadcast:
-    """The fields of the block's index, or nothing if no item of it has a seed."""
+    """The fields of the block's index, or nothing if no item of it has a token."""
     items = block.toArrow().sort_by("before")
     index = _build_index(items, min_tile) if items.num_rows else None
     return block.sparkSession.sparkContext.broadcast(
-        tuple(index) if index and len(index.seeds) else ()
+        tuple(index) if index and len(index.tokens) else ()
     )
 
 
@@ -152,9 +166,10 @@ def _best_match(index: Broadcast, rule: LeakRule) -> Column:
     def match(texts: pa.Array) -> pa.Array:
         best = [None] * len(texts)
         if index.value:
-            for row, found in _leaks(_Index(*index.value), _tokens(texts), rule):
-                if best[row] is None or found[0] > best[row][0]:
-                    best[row] = found
+            block = _Index(*index.value)
+            for row, item, coverage, tiles in sorted(_leaks(block, _tokens(texts), rule)):
+                if best[row] is None or coverage > best[row][0]:
+                    best[row] = coverage, tiles, block.item_ids[item]
         return pa.array(best, _MATCH_TYPE)
 
     return over_texts(match, _MATCH, F.col("text"))
@@ -189,8 +204,9 @@ def find_leaks(
     id is named. A clean document has coverage 0, no tiles and a null item.
 
     Tokens are runs of letters and digits in lower case, so layout and punctuation do not matter.
-    Null texts, and items shorter than one tile, match nothing, and neither does an empty benchmark.
-    Repeated rows come back repeated, and an empty table gives no rows.
+    In a script without spaces, each character is a token. Null and wordless texts and items match
+    nothing, and neither does an empty benchmark. A very long text is searched whole, in about
+    twenty times its size. Repeated rows come back repeated, and an empty table gives no rows.
     """
     return _matched(docs, benchmark, rule, block_bytes).select(
         "row.doc_id",

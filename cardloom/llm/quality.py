@@ -111,7 +111,8 @@ def fit_quality(
     """Learn from at most ``max_examples`` documents that have a ``label`` of 0 or 1.
 
     That bound fixes what is collected (4 KB per example) and broadcast (4 bytes per example and
-    dimension). Null labels, and labels of absent documents, are ignored.
+    dimension). Null labels, and labels of absent documents, are ignored. An id is one example
+    however often it is repeated, and an empty table gives a model without examples.
     """
     terms = over_texts(
         lambda texts: pa.array([row.tobytes() for row in term_vectors(texts)], pa.binary()),
@@ -137,6 +138,7 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Col
 
     All examples that tie with the last neighbour vote. A null or wordless text, or one that
     resembles no example, gets the share of good examples; a model without examples gives 0.5.
+    Repeated rows score alike. A very long text is scored whole, in about twenty times its size.
     """
     shared = spark.sparkContext.broadcast(vars(model))
     return over_texts(
