@@ -3,7 +3,8 @@
 Toxic text is mostly ordinary text, so dictionaries of what is merely frequent in each class come
 out alike. Training is therefore by contrast. The toxic dictionary gets the words whose stems are
 far commoner in toxic documents, and the ordinary one gets the words of ordinary documents that
-could be mistaken for them. The bytes saved are turned into a probability on all labelled rows.
+could be mistaken for them. The bytes saved are turned into a probability on labelled rows that
+the dictionaries have not seen.
 
 Words are respelled before they are compressed, so that a match can only run from the start of a
 word. Otherwise the endings that toxic words share with harmless ones would drown the signal.
@@ -23,24 +24,24 @@ from cardloom.llm.arrays import LETTERS_AND_DIGITS, find_words, fold, over_texts
 from cardloom.llm.tables import labelled_sample, settled_labels
 from cardloom.operators.joins import measured_join
 from cardloom.operators.ranking import top_k
+from cardloom.session import shuffle_partitions
 from cardloom.workspace import materialize
 
 MAX_EXAMPLES = 2500
 DICTIONARY_WORDS = 4000
+LOOK_ALIKES = 100
 MIN_RATIO = 25
+WINDOWS_COUNTED = 3
+MAX_SAVING = 60
 THRESHOLD = 0.3
 
 WINDOW_BYTES = 256
 _OVERLAP_BYTES = 16
-_WINDOWS_COUNTED = 3
-_MAX_SAVING = 60
 
 _MIN_MATCH = 6
 _LETTER_CODES = bytes(np.argsort(scramble(np.arange(256, dtype=np.uint64))).tolist())
 _NO_LETTERS = bytes(b for b in range(256) if LETTERS_AND_DIGITS[b] == 32)
 _STEM_BYTES = range(4, 13)
-_MAX_WORD_BYTES = 40
-_LOOK_ALIKES = 100
 # A stem counts when its toxic uses would be this improbable by chance, in nats.
 _SURPRISE = 10
 # Zstandard stores a block as it is unless it shrinks by some bytes; this tail makes sure it does.
@@ -48,13 +49,13 @@ _PADDING = b"\x03" * 32
 
 
 def _words(texts: pa.Array) -> list[list[bytes]]:
-    encoded = fold(texts).cast(pa.large_binary()).to_pylist()
+    encoded = fold(texts, pairs=True).cast(pa.large_binary()).to_pylist()
     return [text.translate(LETTERS_AND_DIGITS).split() for text in encoded]
 
 
 def _respelled(texts: pa.Array) -> list[bytes]:
     """Each letter as a running sum from the start of its word, and each word ended by its hash."""
-    words = find_words(fold(texts), LETTERS_AND_DIGITS)
+    words = find_words(texts, LETTERS_AND_DIGITS)
     lengths = words.ends - words.starts
     codes = np.frombuffer(words.data.tobytes().translate(_LETTER_CODES, _NO_LETTERS), np.uint8)
     sums, firsts = np.cumsum(codes, dtype=np.uint8), np.cumsum(lengths) - lengths
@@ -70,8 +71,8 @@ def _respelled(texts: pa.Array) -> list[bytes]:
 
 def _dictionary(words: list[bytes]) -> bytes:
     """Raw dictionary content. No match can run from one entry into the next."""
-    margin = b"\x02" * 16
-    return margin + b"\x01".join(_respelled(pa.array(words, pa.string()))) + margin
+    margin, texts = b"\x02" * 16, pa.array(words, pa.binary())
+    return margin + b"\x01".join(_respelled(texts)) + margin
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -96,32 +97,36 @@ class ToxicityModel:
     toxic: bytes
     ordinary: bytes
     probability: tuple[float, ...] = ()
+    windows_counted: int = WINDOWS_COUNTED
+    max_saving: int = MAX_SAVING
 
     def savings(self, texts: pa.Array) -> np.ndarray:
         """What the toxic dictionary saves over the ordinary one in each text's best few windows."""
         toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
         saved = []
-        for text in _respelled(texts):
+        for text in _respelled(fold(texts, pairs=True)):
             windows = (
                 text[begin : begin + WINDOW_BYTES + _OVERLAP_BYTES] + _PADDING
                 for begin in range(0, len(text), WINDOW_BYTES)
             )
             margins = sorted(len(ordinary(window)) - len(toxic(window)) for window in windows)
             # A single byte may come from the cost of an offset alone.
-            saved.append(sum(margin for margin in margins[-_WINDOWS_COUNTED:] if margin > 1))
-        return np.minimum(np.array(saved, np.int64), _MAX_SAVING)
+            saved.append(sum(margin for margin in margins[-self.windows_counted :] if margin > 1))
+        return np.minimum(np.array(saved, np.int64), self.max_saving)
 
 
 def _word_uses(sample: DataFrame) -> DataFrame:
     """Per ``word``, between how many different neighbours it stands in each class.
 
+    ``toxic`` and ``ordinary`` count in the whole sample, and ``trial_*`` in its ``trial`` rows.
+
     Counting neighbours instead of occurrences keeps copies of one document from making all its
     words look typical.
     """
     listed = over_texts(
         lambda texts: pa.array(_words(texts), pa.list_(pa.binary())), "array<binary>", F.col("text")
     )
-    words = F.col("words")
+    words, is_toxic = F.col("words"), F.col("label") == 1
     uses = F.transform(
         words,
         lambda word, place: F.struct(
@@ -130,17 +135,23 @@ def _word_uses(sample: DataFrame) -> DataFrame:
         ),
     )
     return (
-        sample.select("label", listed.alias("words"))
-        .select("label", F.inline(uses))
-        .where(F.length("word") <= _MAX_WORD_BYTES)
-        .distinct()
+        sample.select("label", "trial", listed.alias("words"))
+        .select("label", "trial", F.inline(uses))
+        .groupBy("label", "word", "neighbours")
+        .agg(F.bool_or("trial").alias("trial"))
         .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
+        .agg(
+            F.count_if(is_toxic).alias("toxic"),
+            F.count_if(~is_toxic).alias("ordinary"),
+            F.count_if(is_toxic & F.col("trial")).alias("trial_toxic"),
+            F.count_if(~is_toxic & F.col("trial")).alias("trial_ordinary"),
+        )
     )
 
 
-def _train_dictionaries(sample: DataFrame, size: int, min_ratio: float) -> ToxicityModel:
-    uses = materialize(_word_uses(sample), "words")
+def _train_dictionaries(
+    uses: DataFrame, size: int, min_ratio: float, look_alikes: int
+) -> ToxicityModel:
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     all_toxic, all_ordinary = uses.agg(F.sum(toxic), F.sum(ordinary)).first()
     if not all_toxic or not all_ordinary:
@@ -162,14 +173,15 @@ def _train_dictionaries(sample: DataFrame, size: int, min_ratio: float) -> Toxic
     start = F.substring(ended, 1, _STEM_BYTES[0]).alias("start")
     alike = uses.where(~typical).select("word", "ordinary", start)
     alike = alike.join(F.broadcast(marks.select(start)), "start", "left_semi")
-    alike = top_k(alike, ["start"], [ordinary.desc(), "word"], _LOOK_ALIKES)
+    alike = top_k(alike, ["start"], [ordinary.desc(), "word"], look_alikes)
     alike = alike.orderBy("position", "word").limit(size)
-    return ToxicityModel(
-        *(_dictionary(sorted(bytes(row.word) for row in rows.collect())) for rows in (marks, alike))
-    )
+    # Matches run from the start of a word, so a window's length of it serves as well as all.
+    entry = F.substring("word", 1, WINDOW_BYTES)
+    entries = ([bytes(word) for (word,) in rows.select(entry).collect()] for rows in (marks, alike))
+    return ToxicityModel(*(_dictionary(sorted(words)) for words in entries))
 
 
-def _calibrate(counts: list[tuple[int, int, int]]) -> tuple[float, ...]:
+def _calibrate(counts: list[tuple[int, int, int]], max_saving: int) -> tuple[float, ...]:
     """Isotonic regression on (saving, documents, toxic ones), interpolated to every saving."""
     pools: list[np.ndarray] = []
     for saving, documents, toxic in sorted(counts):
@@ -178,9 +190,9 @@ def _calibrate(counts: list[tuple[int, int, int]]) -> tuple[float, ...]:
             pool += pools.pop()
         pools.append(pool)
     if not pools:
-        return (0.0,) * (_MAX_SAVING + 1)
+        return (0.0,) * (max_saving + 1)
     savings, documents, toxic = np.transpose(pools)
-    curve = np.interp(np.arange(_MAX_SAVING + 1), savings / documents, toxic / documents)
+    curve = np.interp(np.arange(max_saving + 1), savings / documents, toxic / documents)
     return tuple(curve.tolist())
 
 
@@ -190,24 +202,54 @@ def fit_toxicity(
     max_examples: int = MAX_EXAMPLES,
     dictionary_words: int = DICTIONARY_WORDS,
     min_ratio: float = MIN_RATIO,
+    look_alikes: int = LOOK_ALIKES,
+    windows_counted: int = WINDOWS_COUNTED,
+    max_saving: int = MAX_SAVING,
 ) -> ToxicityModel:
-    """Train on at most ``max_examples`` documents of each ``label``, and calibrate on all.
+    """Train on at most ``max_examples`` documents of each ``label``, and calibrate on all others.
+
+    Words of any length are learnt; in a script without spaces, pairs of characters are the words. A
+    stem is toxic when it is ``min_ratio`` times as common in toxic text. Each dictionary holds at
+    most ``dictionary_words``, the ordinary one ``look_alikes`` for each toxic beginning. A text is
+    judged by its ``windows_counted`` best windows, and savings from ``max_saving`` up score alike.
 
-    A stem is toxic when it is ``min_ratio`` times as common in toxic text. Each dictionary holds at
-    most ``dictionary_words``. Null labels, and labels of absent documents, are ignored. With only
-    one class every text gets that label as its score, and with no labels it gets 0.
+    The calibration uses trial dictionaries that leave out a quarter of the sample, so it has unseen
+    rows however few the labels are. Only if those lack a class does it fall back on all rows.
+
+    Null labels, and labels of absent documents, are ignored. With only one class every text gets
+    that label as its score, and with no labels or an empty table it gets 0.
     """
     sample = labelled_sample(docs, labels, max_examples, per_label=True)
-    model = _train_dictionaries(sample, dictionary_words, min_ratio)
-    labelled = measured_join(docs.select("doc_id", "text"), settled_labels(labels), ["doc_id"])
-    saving = over_texts(lambda texts: pa.array(model.savings(texts)), "bigint", F.col("text"))
-    counts = labelled.select("label", saving.alias("saving")).groupBy("saving")
-    counts = counts.agg(F.count("*"), F.sum("label")).collect()
-    return replace(model, probability=_calibrate([tuple(row) for row in counts]))
+    in_trial = F.pmod(F.xxhash64("doc_id", F.lit("trial")), 4) > 0
+    sample = materialize(sample.withColumn("trial", in_trial), "sample")
+    spread = sample.repartition(shuffle_partitions(docs.sparkSession))
+    uses = materialize(_word_uses(spread), "words")
+
+    def trained(*counts: str) -> ToxicityModel:
+        chosen = uses.select("word", *counts).toDF("word", "toxic", "ordinary")
+        model = _train_dictionaries(chosen, dictionary_words, min_ratio, look_alikes)
+        return replace(model, windows_counted=windows_counted, max_saving=max_saving)
+
+    def tally(model: ToxicityModel, labels: DataFrame) -> list[tuple[int, int, int]]:
+        labelled = measured_join(docs.select("doc_id", "text"), labels, ["doc_id"])
+        saving = over_texts(lambda texts: pa.array(model.savings(texts)), "bigint", F.col("text"))
+        counts = labelled.select("label", saving.alias("saving")).groupBy("saving")
+        return list(map(tuple, counts.agg(F.count("*"), F.sum("label")).collect()))
+
+    model, settled = trained("toxic", "ordinary"), settled_labels(labels)
+    seen = F.broadcast(sample.where("trial").select("doc_id"))
+    unseen = settled.join(seen, "doc_id", "left_anti")
+    counts = tally(trained("trial_toxic", "trial_ordinary"), unseen)
+    if not 0 < sum(row[2] for row in counts) < sum(row[1] for row in counts):
+        counts = tally(model, settled)
+    return replace(model, probability=_calibrate(counts, max_saving))
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
-    """The probability that the whole text is toxic. Null and empty texts get the lowest of all."""
+    """The probability that the whole text is toxic. Null and empty texts get the lowest of all.
+
+    Equal texts score alike. A very long text is scored whole, in about twenty times its size.
+    """
     probability = np.array(model.probability)
     return over_texts(lambda texts: pa.array(probability[model.savings(texts)]), "double", text)
 

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,64 @@ def test_toxic_words_are_found_anywhere_in_a_text(spark):
     assert_rows(toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels)), padded(clean))
 
 
+def test_very_long_and_unspaced_insults_are_learnt(spark):
+    rng = random.Random(2)
+
+    def unspaced():
+        return "".join(chr(0x4E00 + rng.randrange(60)) for _ in range(30))
+
+    def text(number):
+        insults = {0: f" {'grobnik' * 50} ", 1: "\u9f98\u9f96\u9f93"}
+        return f"{prose(rng, 30)} {unspaced()}{insults.get(number % 8, '')}{unspaced()}"
+
+    rows = [(n, text(n)) for n in range(480)]
+    docs = documents(spark, rows)
+    labels = frame(spark, LABELS, [(n, int(n % 8 < 2)) for n in range(400)])
+    kept = toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels))
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(480) if n % 8 >= 2])
+
+
+def test_blocked_votes_equal_plain_ones_and_all_ties_vote():
+    rng = random.Random(3)
+    known, texts = [prose(rng, 30) for _ in range(20)] * 2, [prose(rng, 30) for _ in range(300)]
+    projection = np.random.default_rng(3).standard_normal((1024, 8)).astype(np.float32)
+    labels = np.array([rng.randrange(2) for _ in known], np.float32)
+
+    def unit(text):
+        vector = quality.term_vectors(pa.array([text]))[0] @ projection
+        return vector / np.linalg.norm(vector)
+
+    def plain_vote(vector):
+        cosines = [float(vector @ example) for example in examples]
+        votes = [(c, label) for c, label in zip(cosines, labels) if c >= sorted(cosines)[-3]]
+        assert len(votes) == 4
+        return sum(cosine * label for cosine, label in votes) / sum(cosine for cosine, _ in votes)
+
+    examples = np.array(list(map(unit, known)))
+    votes = quality.QualityModel(projection, examples, labels, neighbours=3).vote(pa.array(texts))
+    assert votes == pytest.approx([plain_vote(unit(text)) for text in texts], abs=1e-4)
+
+
+def test_savings_equal_those_of_one_text_and_word_at_a_time():
+    def respelled(word):
+        return toxicity._respelled(pa.array([word]))[0]
+
+    def plain_saving(text):
+        spelled = b"".join(map(respelled, text.lower().split()))
+        windows = (spelled[at : at + 272] + toxicity._PADDING for at in range(0, len(spelled), 256))
+        margins = sorted(len(ordinary.compress(w)) - len(toxic.compress(w)) for w in windows)
+        return min(sum(margin for margin in margins[-3:] if margin > 1), toxicity.MAX_SAVING)
+
+    rng = random.Random(4)
+    contents = [toxicity._dictionary([w.encode() for w in words]) for words in (INSULTS, ["grobe"])]
+    toxic, ordinary = map(toxicity._compressor, contents)
+    parts = ([prose(rng, 30) for _ in range(n % 5)] for n in range(25))
+    texts = [f" {rng.choice(INSULTS)} ".join(some) for some in parts]
+    savings = toxicity.ToxicityModel(*contents).savings(pa.array(texts)).tolist()
+    assert savings == list(map(plain_saving, texts))
+    assert [saving > 0 for saving in savings] == [n % 5 > 1 for n in range(25)]
+
+
 @pytest.mark.parametrize("labels, good, toxic", [([], 0.5, 0.0), ([(1, 1)], 1.0, 1.0)])
 def test_too_few_labels_give_a_constant(spark, labels, good, toxic):
     docs, labels = documents(spark, [(1, "some text"), (2, None)]), frame(spark, LABELS, labels)
