@@ -3,11 +3,15 @@
 Stripping the markup leaves one line per block of text, and blank lines where the layout put
 something else between them. Summed over a sliding window, the line lengths surge where the
 article begins and dive to nothing where it ends; the text between those points is kept.
+
+Tags and class names only make text suspect, which weighs it down and leaves it out from between the
+points. Suspicion is lifted from a box that proves to hold the bulk of the page.
 """
 
 import html
 import re
 from collections import Counter
+from itertools import compress, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +28,9 @@ SURGE_SHARE = 0.35
 AWAY_FROM_HEADING = 5
 # Text counts this much more in an article or main element than in neither.
 MARKED_AS_CONTENT = 2
+# What text weighs in a box that is named as furniture, and in one whose name only hints at that.
+SUSPECT_WEIGHT = 1 / 64
+HINTED_WEIGHT = 1 / 2
 
 # Comments, elements whose content is not markup, tags, and declarations. Each may run to the end of
 # the page, so that a broken one is scanned once.
@@ -43,7 +50,9 @@ _LINE = set(
     "summary table tbody td tfoot th thead tr ul".split()
 )
 _BOX = set("article aside body center details div footer form header main menu nav section".split())
-_FURNITURE = set("aside button dialog footer form header menu nav select svg template".split())
+_CONTROLS = set("button select svg template".split())
+_FURNITURE = set("aside dialog footer form header menu nav".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_SIBLING = set("dd dt li td th tr".split())
 
 # Words in a class, id or role that mark reader comments, and other things around an article.
@@ -55,77 +64,107 @@ _FURNITURE_HINTS = set(
     "promo related search share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# Words that such names are joined with, and which say nothing of their own.
+_LAYOUT_WORDS = set(
+    "area articles bar block bottom box btn buttons col column container form global icons inline "
+    "inner item items left links list main mobile outer page panel post posts primary right row "
+    "secondary section site slot sticky thread top unit wrap wrapper".split()
+)
+_HINTS = _COMMENT_HINTS | _FURNITURE_HINTS
 _LAYOUT_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
 _PAGE, _MAIN, _ARTICLE = range(3)
+# Less text than this, in a box named as furniture and under no heading, is no article.
+_ARTICLE_CHARS = 150
 
 
 class _Element(NamedTuple):
-    """An open element. An article may yet open inside ``furniture``, but not if ``banned``."""
+    """An open element. An article may yet open inside a ``suspect`` one, but not if ``banned``."""
 
     tag: str = ""
     zone: int = _PAGE
-    furniture: bool = False
+    suspect: bool = False
     banned: bool = False
+    hinted: bool = False
+    hidden: bool = False
     link: bool = False
+    number: int = 0
     first_line: int = 0
     blocks_before: int = 0
+    chars_before: int = 0
+    headings_before: int = 0
 
 
 class _Line(NamedTuple):
     text: str = ""
     zone: int = _PAGE
     unlinked: int = 0
+    links: int = 0
+    suspect: bool = False
+    hinted: bool = False
     with_heading: bool = False
 
 
-def _hints(attributes: str) -> set[str]:
-    words = set()
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values)
-        if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            words.add("hidden")
-        elif name in ("class", "id", "role"):
-            names = (part for part in value.split() if not part.startswith(_LAYOUT_PREFIXES))
-            words.update(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(names))))
-    return words
-
-
-def _enter(parent: _Element, tag: str, attributes: str) -> _Element:
-    hints = _hints(attributes) if attributes and tag not in ("html", "body", "main") else set()
-    kinds = hints & _FURNITURE_HINTS | {tag} & _FURNITURE
-    banned = parent.banned or tag in ("aside", "footer", "nav") or "hidden" in hints
-    banned = banned or not hints.isdisjoint(_COMMENT_HINTS)
+def _names(tag: str, attributes: str) -> tuple[list[set[str]], bool]:
+    """The words of each of an element's class names, id and role, and whether it is hidden."""
+    names, hidden = [], tag in _CONTROLS
+    for attribute, *values in _ATTRIBUTE.findall(attributes):
+        attribute, value = attribute.lower(), "".join(values)
+        unshown = attribute == "style" and "display:none" in value.replace(" ", "")
+        if unshown or attribute == "hidden":
+            hidden = True
+        # The id of a heading or a section is mostly its title, which may be about anything.
+        titled = tag in _HEADINGS or tag == "section" and value != "comments"
+        is_title = attribute == "id" and titled
+        if attribute in ("class", "id", "role") and not is_title:
+            parts = (part for part in value.split() if not part.startswith(_LAYOUT_PREFIXES))
+            words = (re.findall("[A-Z]?[a-z]+|[A-Z]+", part) for part in parts)
+            names += [set(map(str.lower, name)) for name in words]
+    return names, hidden
+
+
+def _enter(parent: _Element, tag: str, attributes: str, is_wrapper: bool) -> _Element:
+    names, hidden = _names(tag, "" if tag in ("html", "body", "main") else attributes)
+    hints = [name - _LAYOUT_WORDS for name in names if name & _HINTS and not is_wrapper]
+    kinds = set().union(*(name for name in hints if name <= _HINTS))
+    if tag in _FURNITURE and not is_wrapper:
+        kinds.add(tag)
+    banned = parent.banned or tag in ("aside", "footer", "nav") or bool(kinds & _COMMENT_HINTS)
+    hidden = hidden or parent.hidden
     if tag in ("article", "main"):
-        # These are believed over the class of a wrapper, or a form, around the whole page.
-        banned = banned or bool(kinds) or parent.furniture and parent.zone == _ARTICLE
-        return _Element(tag, _ARTICLE if tag == "article" else _MAIN, banned, banned)
+        banned = banned or bool(kinds) or parent.suspect and parent.zone == _ARTICLE
+        return _Element(tag, _ARTICLE if tag == "article" else _MAIN, banned, banned, False, hidden)
     if parent.zone == _ARTICLE:
         kinds.discard("header")
-    furniture = banned or parent.furniture or bool(kinds)
-    return _Element(tag, parent.zone, furniture, banned, parent.link or tag == "a")
+    suspect, hinted = banned or parent.suspect or bool(kinds), parent.hinted or bool(hints)
+    return _Element(tag, parent.zone, suspect, banned, hinted, hidden, parent.link or tag == "a")
 
 
 class _Page:
     """Collects a page's lines while its tags and texts go by, forgiving tags left open.
 
     Each edge of a box leaves a blank line. ``_wide`` has those that set their box well apart, and
-    ``_home`` spans the innermost box that holds the first heading and more.
+    ``_home`` spans the innermost box that holds the first heading and more. Elements are numbered
+    as they open, and those among ``wrappers`` are taken for plain boxes whatever they are called.
     """
 
-    def __init__(self):
+    def __init__(self, wrappers: set[int]):
         self._lines: list[_Line] = []
         self._open, self._depths, self._wide = [_Element()], Counter(), set()
         self._parts: list[str] = []
-        self._zone = self._unlinked = self._blocks = 0
-        self._heading, self._home = -1, range(0)
+        self._unlinked = self._links = 0
+        self._opened = self._blocks = self._chars = self._headings = 0
+        self._heading, self._home, self._owner = -1, range(0), None
+        self._wrappers, self._suspects = wrappers, []
 
     def text(self, raw: str) -> None:
         element = self._open[-1]
-        if raw and not element.furniture:
+        if raw and not element.hidden:
             self._parts.append(html.unescape(raw))
-            self._zone = element.zone
-            self._unlinked += 0 if element.link else len(raw.strip())
+            chars = 0 if element.link else len(raw.strip())
+            self._unlinked, self._chars = self._unlinked + chars, self._chars + chars
+            if not raw.isspace() and (self._owner is None or self._owner.suspect):
+                self._owner = element
 
     def start(self, tag: str, attributes: str) -> None:
         is_block = tag in _LINE or tag in _BOX
@@ -133,10 +172,14 @@ class _Page:
             self.end("p")
         if tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
             self.end(tag)
-        element = _enter(self._open[-1], tag, attributes)
+        self._opened += 1
+        element = _enter(self._open[-1], tag, attributes, self._opened in self._wrappers)
         if is_block:
             self._end_line()
-            element = element._replace(first_line=len(self._lines), blocks_before=self._blocks)
+            counts = self._opened, len(self._lines), self._blocks, self._chars, self._headings
+            element = _Element(*element[: -len(counts)], *counts)
+        self._headings += tag == "h1"
+        self._links += tag == "a" and not any(self._depths[heading] for heading in _HEADINGS)
         if self._leaves_blank(element):
             self._lines.append(_Line())
         if tag not in _VOID and (is_block or tag == "a" or not attributes.endswith("/")):
@@ -163,22 +206,44 @@ class _Page:
                 lines += [line] * (window if number in self._wide else 1)
         return lines
 
+    def wrappers(self) -> set[int]:
+        """The suspect boxes that hold the article after all.
+
+        That takes a third of the text with the only main heading, or two thirds of it where no
+        article is in sight.
+        """
+        marked = any(line.zone != _PAGE and not line.suspect for line in self._lines)
+        in_sight = marked or bool(self._home)
+
+        def holds_article(chars: int, has_heading: bool, banned: bool) -> bool:
+            if has_heading and 3 * chars >= self._chars:
+                return not in_sight or self._heading < 0 and not banned
+            return not (banned or in_sight) and chars >= max(2 * self._chars / 3, _ARTICLE_CHARS)
+
+        return {number for number, *facts in self._suspects if holds_article(*facts)}
+
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            if self._heading < 0 and self._depths["h1"] and self._unlinked:
+            owner = self._owner
+            if self._heading < 0 and self._depths["h1"] and self._unlinked and not owner.suspect:
                 self._heading = len(self._lines)
-            self._lines.append(_Line(text, self._zone, self._unlinked))
-            self._blocks += 1
-        self._parts, self._unlinked = [], 0
+            facts = owner.zone, self._unlinked, self._links, owner.suspect, owner.hinted
+            self._lines.append(_Line(text, *facts))
+            self._blocks += not owner.suspect
+        self._parts, self._unlinked, self._links, self._owner = [], 0, 0, None
 
     def _leaves_blank(self, element: _Element) -> bool:
-        return element.tag in _BOX and self._open[-1].zone != _ARTICLE and not element.furniture
+        return element.tag in _BOX and self._open[-1].zone != _ARTICLE and not element.suspect
 
     def _close(self) -> None:
         if self._open[-1].tag in _LINE or self._open[-1].tag in _BOX:
             self._end_line()
         element = self._open.pop()
         self._depths[element.tag] -= 1
+        if element.number and element.suspect and element.tag not in _FURNITURE - {"form"}:
+            chars = self._chars - element.chars_before
+            has_heading = self._headings > element.headings_before
+            self._suspects.append((element.number, chars, has_heading, element.banned))
         if not self._leaves_blank(element):
             return
         self._lines.append(_Line())
@@ -191,8 +256,8 @@ class _Page:
             self._home = span
 
 
-def _strip_markup(page: str, window: int) -> list[_Line]:
-    reader, place = _Page(), 0
+def _strip_markup(page: str, window: int, wrappers: set[int] = frozenset()) -> list[_Line]:
+    reader, place = _Page(wrappers), 0
     for match in _MARKUP.finditer(page):
         reader.text(page[place : match.start()])
         place = match.end()
@@ -202,7 +267,20 @@ def _strip_markup(page: str, window: int) -> list[_Line]:
         elif tag:
             reader.start(tag.lower(), attributes)
     reader.text(page[place:])
-    return reader.finish(window)
+    lines = reader.finish(window)
+    if not wrappers and (wrappers := reader.wrappers()):
+        return _strip_markup(page, window, wrappers)
+    return lines
+
+
+def _suspect_menus(lines: list[_Line]) -> list[_Line]:
+    """Two links or more in a row, with next to nothing between them, are a menu by any name."""
+    marked = []
+    for only_links, run in groupby(lines, lambda line: 5 * line.unlinked < len(line.text)):
+        run = list(run)
+        is_menu = only_links and sum(line.links for line in run if not line.suspect) > 1
+        marked += [line._replace(suspect=True) if is_menu and line.links else line for line in run]
+    return marked
 
 
 def _weights(lines: list[_Line]) -> np.ndarray:
@@ -211,42 +289,49 @@ def _weights(lines: list[_Line]) -> np.ndarray:
     Outside articles, a line counts nothing if it is mostly links or lies beside the page's own
     main element.
     """
-    has_main = any(line.text and line.zone == _MAIN for line in lines)
+    has_main = any(line.zone == _MAIN and not line.suspect for line in lines)
 
-    def weight(line: _Line) -> int:
+    def weight(line: _Line) -> float:
+        if line.suspect:
+            return len(line.text) * SUSPECT_WEIGHT
         mostly_links = 2 * line.unlinked < len(line.text)
         if line.zone != _ARTICLE and mostly_links or line.zone == _PAGE and has_main:
             return 0
         marked = 1 if line.zone == _PAGE else MARKED_AS_CONTENT
-        return len(line.text) * marked * (AWAY_FROM_HEADING if line.with_heading else 1)
+        near = AWAY_FROM_HEADING if line.with_heading else 1
+        return len(line.text) * marked * near * (HINTED_WEIGHT if line.hinted else 1)
 
     return np.array(list(map(weight, lines)))
 
 
+def _between_surge_and_dive(
+    weights: np.ndarray, trusted: np.ndarray, window: int, surge_share: float
+) -> np.ndarray:
+    """Marks the lines of each stretch that surges. Suspect text can bridge a gap, but not surge."""
+    # Entry n sums the window that ends with line n.
+    sums, own = (np.convolve(some, np.ones(window)) for some in (weights, weights * trusted))
+    marked, surge = np.zeros(len(weights), bool), surge_share * own.max()
+    for rise, dive in np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2):
+        marked[rise : dive - window + 1] = own[rise:dive].max() >= surge > 0
+    return marked
+
+
 def main_text(page: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
     """The blocks between the surge and dive points of one page, joined by spaces."""
-    lines = _strip_markup(page, window)
-    if not any(line.text for line in lines):
+    lines = _suspect_menus(_strip_markup(page, window))
+    trusted = np.array([bool(line.text) and not line.suspect for line in lines])
+    if not trusted.any():
         return ""
-    # Entry n sums the window that ends with line n.
-    sums = np.convolve(_weights(lines), np.ones(window, np.int64))
-    rises, dives = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2).T
-    surge = surge_share * sums.max()
-    return " ".join(
-        line.text
-        for rise, dive in zip(rises, dives, strict=True)
-        if sums[rise:dive].max() >= surge
-        for line in lines[rise : dive - window + 1]
-        if line.text
-    )
+    kept = _between_surge_and_dive(_weights(lines), trusted, window, surge_share) & trusted
+    return " ".join(line.text for line in compress(lines, kept))
 
 
 def page_text(page: Column, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> Column:
     """The main text of a whole page, with character references decoded and white space single.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are known by
-    their element or class and stripped with the markup; unmarked ones fall outside the surge. The
-    result is empty for a null page and for one without such text. Broken markup is no error.
+    Menus, headers, footers, sidebars, notices, adverts, forms and reader comments fall outside the
+    surge, or are known inside it by their links, element or name. The result is empty for a null
+    page and for one without other text. Broken markup is no error, and a page may have any length.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -257,5 +342,8 @@ def page_text(page: Column, window: int = WINDOW_LINES, surge_share: float = SUR
 
 
 def extract_pages(pages: DataFrame, **options) -> DataFrame:
-    """Every row with its ``page_text`` as ``text``, replacing ``html`` and any earlier ``text``."""
+    """Every row with its ``page_text`` as ``text``, replacing ``html`` and any earlier ``text``.
+
+    Repeated rows come back repeated, and an empty table gives no rows.
+    """
     return pages.withColumn("text", page_text(F.col("html"), **options)).drop("html")

@@ -4,13 +4,14 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import Broadcast
 from pyspark.sql import functions as F
 
-from cardloom.llm import decontamination
+from cardloom.llm import arrays, decontamination
 from cardloom.llm.bloom import suspected_repeats
 from cardloom.llm.decontamination import drop_leaks, find_leaks
 from cardloom.llm.html_text import extract_pages, main_text
@@ -47,6 +48,12 @@ def test_shared_lines_stay_in_one_document(spark, keep, choose, filter_bytes):
     assert_rows(result, plain_line_dedup(padded(rows), choose))
 
 
+def test_earlier_line_counts_are_replaced(spark):
+    schema = "doc_id bigint, text string, n_lines string, n_dropped int"
+    docs = frame(spark, schema, [(1, "a", "x", 9)])
+    assert_rows(dedup_lines(docs), [(1, "a", 1, 0)])
+
+
 def test_bloom_filters_keep_all_repeats_and_few_others(spark):
     values = spark.range(0, 200_000, 1, 5).union(spark.range(0, 200_000, 100, 3))
     suspects = [row.id for row in suspected_repeats(values, F.xxhash64("id")).collect()]
@@ -93,6 +100,44 @@ def test_reordered_and_reformatted_items_are_caught(spark, block_bytes):
     assert drop_leaks(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_leaks_are_those_of_tiling_every_pair(spark):
+    def tokens(most):
+        return rng.choices("abcd", k=rng.randrange(most))
+
+    def best_match(text):
+        for_items = []
+        for number, item in enumerate(items):
+            tiles = plain_tiles(item, text, min(4, len(item))) if item else []
+            if tiles and sum(tiles) >= max(len(item) / 2, min(10, len(item))):
+                for_items.append((True, sum(tiles) / len(item), len(tiles), number))
+        return max(for_items, key=lambda match: match[1], default=(False, 0.0, 0, None))
+
+    rng = random.Random(3)
+    items = [["e"], list("ff"), list("aaa"), list("aaa"), []]
+    items += [tokens(20) + list("abcdab") for _ in range(6)]
+    texts = [tokens(60) + rng.choices("efgggggg", k=2) for _ in range(60)]
+    benchmark = frame(spark, "item_id bigint, text string", enumerate(map(" ".join, items)))
+    found = find_leaks(documents(spark, list(enumerate(map(" ".join, texts)))), benchmark)
+    assert_rows(found, [(number, *best_match(text)) for number, text in enumerate(texts)])
+
+
+def test_items_without_spaces_or_of_few_words_are_caught(spark):
+    item = "".join(map(chr, range(0x4E00, 0x4E00 + 42)))
+    rows = [(1, f"龘{item[20:]}。{item[:20]}"), (2, item[::-1])]
+    rows += [(3, "x Ba, ke LI"), (4, "ba ke")]
+    for text, leaked in (item, 1), ("ba ke li", 3):
+        benchmark = frame(spark, "item_id bigint, text string", [(1, text)])
+        found = find_leaks(documents(spark, rows), benchmark).where("contaminated")
+        assert_rows(found.select("doc_id", "coverage"), [(leaked, 1.0)])
+
+
+def test_a_long_text_is_hashed_piece_by_piece_with_the_same_result(monkeypatch):
+    texts = pa.array([prose(random.Random(5), 500), "", "x" * 100 + " y"])
+    whole = arrays.find_words(texts, arrays.LETTERS_AND_DIGITS).hashes
+    monkeypatch.setattr(arrays, "PIECE_BYTES", 16)
+    assert (arrays.find_words(texts, arrays.LETTERS_AND_DIGITS).hashes == whole).all()
+
+
 def test_a_large_benchmark_is_held_one_block_at_a_time(spark, monkeypatch):
     events, broadcast, destroy = [], decontamination._broadcast_index, Broadcast.destroy
     monkeypatch.setattr(
@@ -147,6 +192,37 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("heading", ["", "<h1>Head</h1>"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        f"<form><nav>{MENU}</nav><div>%s</div><footer>Small print</footer></form>",
+        "<div class='content-sidebar-wrap'><div>%s</div><div class=sidebar>Our offers</div></div>",
+        "<div class='sidebar-right'><div>%s</div></div>",
+        "<article class='post comments-open'>%s</article>",
+        "<article class='post topic-social-policy'>%s</article>",
+    ],
+)
+def test_no_name_of_a_box_costs_the_article(layout, heading):
+    page = f"<div>{MENU}</div>" + layout % f"{heading}<p>{STORY}<p>End." + "<div>Imprint</div>"
+    assert main_text(page) == f"{heading and 'Head '}{STORY}End."
+
+
+def test_inside_an_article_titles_stay_and_menus_go():
+    page = (
+        f"<article><h1><a href=/>Head</a></h1>{MENU}<section id=side-effects><p>{STORY}</section>"
+        "<h2 id=search>Search</h2><div class=binary-search><p><a href=/>One source</a><p>End.</div>"
+        "<div><a href=/1>Previous story</a> | <a href=/2>Next story</a></div></article>"
+    )
+    assert main_text(page) == f"Head {STORY}Search One source End."
+
+
+def test_only_the_windows_tell_unnamed_boxes_apart():
+    page = f"<div><p>Sign in<p>Today</div><div><p>{STORY}<p>{STORY}</div><div><p>Ours<p>2024</div>"
+    assert main_text(page) == (STORY * 2).strip()
+    assert main_text(page, surge_share=1e-9) == f"Sign in Today {STORY * 2}Ours 2024"
+
+
 TEASER = "<article><h2>Read next</h2><p>A few words on another story.</article>"
 
 
@@ -158,6 +234,30 @@ def test_a_story_outweighs_an_article_teaser(box, heading, teaser):
     assert main_text(story + teaser) == main_text(teaser + story) == f"{heading}{STORY * 2}End."
 
 
+def test_a_teaser_does_not_hide_the_story_in_a_page_wide_form():
+    page = f"<form><div><h1>Head</h1><p>{STORY}<p>End.</div>{TEASER}</form>"
+    assert main_text(page) == f"Head {STORY}End."
+
+
+@given(st.randoms(use_true_random=True))
+def test_assembled_pages_give_back_their_story(rng):
+    def box(names, inner):
+        tag = rng.choice(names)
+        return f"<{tag}>{inner}</{tag.split()[0]}>"
+
+    def furniture(names):
+        return box(names, rng.choice([MENU, f"<p>{prose(rng, 5)}</p><p>{prose(rng, 4)}</p>"]))
+
+    named = ["nav", "aside", "footer", "form", "div class=ad-slot", "div id=comments"]
+    heading, *blocks = [prose(rng, 5), *(prose(rng, rng.randint(30, 80)) for _ in range(3))]
+    inner = "".join(f"<p>{block}</p>" + furniture(named) * rng.randrange(2) for block in blocks)
+    story = box(["article", "main", "div", "div class=story"], f"<h1>{heading}</h1>{inner}")
+    parts = [story, *(furniture([*named, "header", "div"]) for _ in range(4))]
+    rng.shuffle(parts)
+    page = box(["body", "form", "div class=sidebar-wrap"], "".join(parts))
+    assert main_text(page) == " ".join([heading, *blocks])
+
+
 def test_pages_with_odd_rows(spark):
     long = "<article>" + "<p>many words</p>" * 100_000
     rows = [(1, None, "old"), (2, "", None), (None, "<p>x", "old"), (3, long, None), (2, "", None)]
