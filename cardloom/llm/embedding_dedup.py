@@ -9,14 +9,15 @@ listed.
 A tree is as deep as its label's size demands, and a link within a leaf is never overlooked, however
 crowded the leaf. The chance of finding a pair thus follows from its angle and the depth alone, and
 sets the number of trees. An exact search for a sample of the nodes then measures recall, inside and
-outside large components, and the descent goes on from more trees until both are high enough.
+outside large components, and the descent goes on from more trees until both are high enough. If
+they never are, a last tree has one leaf for each label, which makes the search exact.
 """
 
 import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +48,9 @@ _AUDIT_GROWS_FROM = 10_000
 class Search:
     """How hard to search. Only the audit's sample of the vectors is ever collected or broadcast.
 
-    Unless ``trees`` is given, enough are planted to find any one link with ``pair_chance``.
+    Unless ``trees`` is given, enough are planted to find any one link with ``pair_chance``. The
+    audit holds about ``audit_turn`` vectors at a time. If it is not satisfied after
+    ``max_attempts``, the search ends with an exact pass, or without ``exact_finish`` only warns.
     """
 
     neighbours: int = 6
@@ -59,6 +62,8 @@ class Search:
     min_recall: float = 0.97
     max_attempts: int = 5
     pair_chance: float = 0.99
+    audit_turn: int = 20_000
+    exact_finish: bool = True
 
     def depth(self, nodes: int) -> int:
         """The hyperplanes that cut so many evenly spread nodes into leaves of ``leaf_size``."""
@@ -213,8 +218,10 @@ class _Graph:
             self.room = min(2 * self.room, self.search.max_neighbours)
         return links or 0, self.room > before
 
-    def descend(self, trees: range) -> None:
-        leaves = self._leaves(trees)
+    def descend(self, trees: range | None) -> None:
+        """Seed the lists from some trees, or from whole labels as leaves, and refine them."""
+        whole_labels = self.nodes.select("node", "vector", F.col("space").alias("leaf"))
+        leaves = whole_labels if trees is None else self._leaves(trees)
         sizes = leaves.groupBy("leaf").agg(self._parts())
         crowded = materialize(sizes.where(F.col("parts") > 1), "leaves")
         links, _ = self._merge(self._from_leaves(leaves, crowded))
@@ -267,6 +274,22 @@ class _Graph:
         return materialize(found, "components")
 
 
+def _true_links(graph: _Graph, sample: DataFrame) -> DataFrame:
+    """The exact ``links`` of a bounded sample of the nodes, which is broadcast and then freed."""
+    threshold, sample = graph.threshold, sample.toArrow().combine_chunks()
+    chunks = [pa.concat_batches([chunk]) for chunk in sample.to_batches(graph.search.audit_nodes)]
+    probes = graph.nodes.sparkSession.sparkContext.broadcast(chunks)
+
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield from (vector_blocks.count_for_probes(threshold, c, rows) for c in probes.value)
+
+    plain = graph.nodes.select("node", "space", "vector", "copies")
+    counted = materialize(plain.mapInArrow(search_all, _COUNTS).where(F.col("links") > 0), "audit")
+    probes.destroy()
+    return counted
+
+
 def _audit(graph: _Graph, found: DataFrame, attempt: int) -> list[float | None]:
     """The mean share of their true links that were found for a fresh sample of the nodes.
 
@@ -274,7 +297,7 @@ def _audit(graph: _Graph, found: DataFrame, attempt: int) -> list[float | None]:
     easy to find and would hide the rest. A sample without links measures nothing and gives None,
     unless it is its whole stratum, which then has nothing to miss and is left out.
     """
-    threshold, search = graph.threshold, graph.search
+    search = graph.search
     large = F.coalesce(F.col("size") > search.neighbours, F.lit(False)).alias("large")
     strata = graph.nodes.join(found, "node", "left").select("node", "space", "vector", large)
     sizes = dict(strata.groupBy("large").count().collect())
@@ -282,16 +305,10 @@ def _audit(graph: _Graph, found: DataFrame, attempt: int) -> list[float | None]:
     for stratum, size in sizes.items():
         lot = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(size))
         drawn |= (F.col("large") == stratum) & (lot < search.probes_for(size))
-    sample = strata.where(drawn).drop("large").toArrow().combine_chunks()
-    chunks = [pa.concat_batches([chunk]) for chunk in sample.to_batches(search.audit_nodes)]
-    probes = found.sparkSession.sparkContext.broadcast(chunks)
-
-    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            yield from (vector_blocks.count_for_probes(threshold, c, rows) for c in probes.value)
-
-    plain = graph.nodes.select("node", "space", "vector", "copies")
-    true = plain.mapInArrow(search_all, _COUNTS).where(F.col("links") > 0)
+    turns = sum(map(search.probes_for, sizes.values())) // search.audit_turn + 1
+    sample, turn = strata.where(drawn).drop("large"), F.pmod(F.col("node"), turns)
+    counted = [_true_links(graph, sample.where(turn == number)) for number in range(turns)]
+    true = reduce(DataFrame.union, counted)
     true = true.groupBy("node").agg(F.sum("links").alias("true_links"))
     share = F.coalesce("links", F.lit(0)) / F.col("true_links")
     recalls = dict(true.join(found, "node", "left").groupBy(large).agg(F.avg(share)).collect())
@@ -311,7 +328,7 @@ def embedding_duplicates(
     ``component_id`` (the least id that links reach) and ``kept`` (whether that is its own). No pair
     below the threshold is linked. ``recall`` is the lower of those audited inside and outside large
     components, or None where the audit met no link to judge by. If it stays too low, or is unknown
-    after fewer trees than ``search.pair_chance`` takes, there is a warning.
+    after fewer trees than ``search.pair_chance`` takes, every label is searched exactly.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a
     null or non-finite component. Vectors of different lengths are not compared. Repeated rows link
@@ -343,7 +360,12 @@ def embedding_duplicates(
         else:
             break
     else:
-        warnings.warn(doubt, stacklevel=2)
+        if search.exact_finish:
+            graph.descend(None)
+            found = graph.components()
+            low, recalls = [], _audit(graph, found, search.max_attempts)
+        else:
+            warnings.warn(doubt, stacklevel=2)
     recall = min(low or ([] if None in recalls else recalls), default=None)
 
     per_node = graph.nodes.join(found, "node", "left").select(

@@ -1,12 +1,13 @@
 """SimHash and embedding near-duplicates against brute force."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 import xxhash
 
-from cardloom.llm import simhash
+from cardloom.llm import embedding_dedup, simhash
 from cardloom.llm.bk_trees import BKForest
 from cardloom.llm.embedding_dedup import Search, embedding_duplicates
 from cardloom.operators.graphs import connected_components
@@ -126,7 +127,7 @@ def test_the_audit_reports_a_weak_search(spark):
     table = frame(spark, VECTORS, [(n, vector, 0) for n, vector in enumerate(vectors)])
     search = Search(neighbours=1, max_neighbours=1, trees=1, leaf_size=2, max_attempts=1)
     with pytest.warns(UserWarning, match="audited links"):
-        assert embedding_duplicates(table, search=search).recall < 0.9
+        assert embedding_duplicates(table, search=replace(search, exact_finish=False)).recall < 0.9
 
 
 def pairs_at_the_threshold(rng, count):
@@ -142,6 +143,28 @@ def one_label(spark, *vectors):
     return frame(spark, VECTORS, rows)
 
 
+def test_a_search_that_stays_weak_ends_exactly(spark):
+    table = one_label(spark, pairs_at_the_threshold(np.random.default_rng(10), 100))
+    search = Search(1, 2, trees=1, leaf_size=2, tile_size=64, max_attempts=1, audit_turn=150)
+    found = embedding_duplicates(table, search=search)
+    assert found.recall == 1.0
+    assert_rows(found.vectors, plain_embedding_groups(table.orderBy("vec_id").collect()))
+
+
+def test_the_descent_finds_links_that_no_leaf_holds(spark, monkeypatch):
+    def linked():
+        search = Search(trees=2, leaf_size=16, max_attempts=1, min_recall=0)
+        return embedding_duplicates(table, search=search).links.count()
+
+    vectors = np.random.default_rng(11).standard_normal((1500, 7))
+    table = one_label(spark, vectors)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = np.triu(unit @ unit.T >= 0.93, 1).sum()
+    assert linked() >= 0.97 * links
+    monkeypatch.setattr(embedding_dedup, "_MAX_PASSES", 0)
+    assert linked() < 0.85 * links
+
+
 def test_rare_pairs_are_found_though_the_audit_misses_them(spark):
     rng = np.random.default_rng(7)
     table = one_label(spark, pairs_at_the_threshold(rng, 100), rng.standard_normal((7800, 64)))
@@ -156,7 +179,7 @@ def test_a_crowd_does_not_hide_lost_pairs_from_the_audit(spark):
     table = one_label(spark, pairs_at_the_threshold(rng, 20), crowd, rng.standard_normal((500, 64)))
     search = Search(neighbours=2, max_neighbours=2, trees=1, leaf_size=4, max_attempts=1)
     with pytest.warns(UserWarning, match="audited links"):
-        assert embedding_duplicates(table, search=search).recall < 0.9
+        assert embedding_duplicates(table, search=replace(search, exact_finish=False)).recall < 0.9
 
 
 def test_no_link_is_lost_between_the_parts_of_a_crowded_leaf(spark):
