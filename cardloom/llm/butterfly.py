@@ -30,7 +30,7 @@ class Shape:
 
     def __post_init__(self):
         if self.fanout < 2 or not 1 <= self.partition_leaves <= 2**14:
-            raise ValueError("a node needs two children or more, and a partition 1 to 16,384 leaves")
+            raise ValueError("a node has two children or more, and a partition 1 to 16,384 leaves")
 
     @property
     def partition_leaves(self) -> int:

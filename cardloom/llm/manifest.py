@@ -29,7 +29,7 @@ def _framed(name: str) -> Column:
 
 
 def leaf_digest(fields: Sequence[str] = LEAF_FIELDS) -> Column:
-    """The digest of a row. A field is ``-`` if null, and else its byte count, ``:`` and its text."""
+    """The digest of a row. A field is ``-`` if null, else its byte count, ``:`` and its text."""
     return F.sha2(F.concat(*map(_framed, fields)), 256)
 
 
@@ -51,7 +51,7 @@ class Manifest:
         return self._proved(self.leaves).select(*_ENTRY)
 
     def verify(self, docs: DataFrame) -> DataFrame:
-        """``proofs``, with the ``folded_root`` that each gives for the row as it now is in ``docs``.
+        """``proofs``, with the ``folded_root`` that each gives for its row as ``docs`` has it.
 
         An entry is ``verified`` if that is the root. Of several rows with its id, null included,
         an entry takes an unchanged one, or else the one with the least digest. If there is none,
@@ -76,7 +76,8 @@ class Manifest:
 
     def _proved(self, leaves: DataFrame) -> DataFrame:
         proved = with_proofs(leaves, self.partitions, self.shape)
-        return proved.withColumns({"leaf": F.col("digest"), "root": F.lit(self.root).cast("string")})
+        root = F.lit(self.root).cast("string")
+        return proved.withColumns({"leaf": F.col("digest"), "root": root})
 
 
 def _source_trees(docs: DataFrame, fields: Sequence[str]) -> DataFrame:

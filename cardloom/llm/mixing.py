@@ -208,7 +208,10 @@ def assign_copies(sized: DataFrame, plan: MixPlan) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, weights: Weights, **options) -> DataFrame:
-    """Each row, unchanged, as often as the mix takes it. The options are those of ``plan_mix``."""
+    """Each row, unchanged, as often as the mix takes it. The options are those of ``plan_mix``.
+
+    An empty table gives no rows.
+    """
     plan = plan_mix(measure(docs), weights, **options)
     # Generating the row keeps the optimiser from counting its words anew for each use.
     sized = packed(docs, **_measures()).select(F.inline(F.array(F.struct("*"))))

@@ -92,7 +92,7 @@ def find_runs(
     Null, empty and blank texts have no run and collapse to empty text. Rows are judged one by one
     and nothing is shuffled, so null ids and repeated rows come back as they are, and an empty table
     gives no rows. A period may have any length, so a very long text is indexed whole; that takes
-    n log n steps and about 200 bytes a word.
+    n log n steps, and from 160 bytes a word for prose to 650 for a text that is one run.
     """
     if min_exponent < 2:
         raise ValueError("a run repeats its period at least twice")

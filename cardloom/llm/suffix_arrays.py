@@ -40,7 +40,8 @@ def match_lengths(
     while len(running):
         width = min(width, max(_CELLS // len(running), 1))
         ahead = step * (lengths[running, None] + np.arange(width))
-        here, there = (symbols.take(at[running, None] + ahead, mode="clip") for at in (first, second))
+        here = symbols.take(first[running, None] + ahead, mode="clip")
+        there = symbols.take(second[running, None] + ahead, mode="clip")
         differs = here != there
         ended = differs.any(axis=1)
         lengths[running] += np.where(ended, differs.argmax(axis=1), width)

@@ -73,7 +73,7 @@ def fitting_chars(table: Column, budget: Column | int) -> Column:
 
 
 def truncate(counted: DataFrame, budget: int) -> DataFrame:
-    """Cut each ``text``, and its table with it, to the longest prefix that fits. Null stays null."""
+    """Cut each ``text``, and its table, to the longest prefix that fits. Null stays null."""
     rows, chars = packed(counted, chars=fitting_chars(F.col(TABLE), budget)), F.col("chars")
     text, table = F.make_valid_utf8("row.text"), F.col("row")[TABLE]
     return unpacked(rows, text=F.left(text, chars), **{TABLE: F.slice(table, 1, chars + 1)})

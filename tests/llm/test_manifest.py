@@ -77,10 +77,11 @@ def test_changed_missing_and_added_rows_are_told_apart(spark, tmp_path, as_if_la
     steady += [(None, "a", None, None, None), (5000, "a", "", 0, "twin")] * 2
     before = [(5000, "a", "", 0, "sibling"), (5001, "b", "en", 1, None), (5002, "b", "en", 1, "x")]
     after = [(5001, "b", "en", 1, ""), (5003, "b", "en", 1, "x")]
-    manifest = write_manifest(frame(spark, LEAVES, steady + before), str(tmp_path), shape=Shape(3, 1))
+    listed = frame(spark, LEAVES, steady + before)
+    manifest = write_manifest(listed, str(tmp_path), shape=Shape(3, 1))
 
     now = {plain_leaf(row): plain_leaf(row) for row in steady}
-    now |= {plain_leaf(before[0]): plain_leaf(steady[-1]), plain_leaf(before[1]): plain_leaf(after[0])}
+    now[plain_leaf(before[0])], now[plain_leaf(before[1])] = map(plain_leaf, (steady[-1], after[0]))
     expected = []
     for doc_id, _, _, leaf, _, root, proof in plain_entries(steady + before):
         folded = plain_fold(now[leaf], proof) if leaf in now else None
@@ -94,7 +95,8 @@ def test_changed_missing_and_added_rows_are_told_apart(spark, tmp_path, as_if_la
 def test_one_row_is_its_own_root_and_no_row_has_none(spark, tmp_path):
     row = (1, "a", "en", 2, "é")
     docs, leaf = frame(spark, LEAVES, [row]), digest("1:1", "1:a", "2:en", "1:2", "2:é")
-    assert_rows(write_manifest(docs, f"{tmp_path}/one").proofs(), [(1, "a", 0, leaf, leaf, leaf, [])])
+    lone = write_manifest(docs, f"{tmp_path}/one")
+    assert_rows(lone.proofs(), [(1, "a", 0, leaf, leaf, leaf, [])])
     empty = write_manifest(docs.limit(0), f"{tmp_path}/none")
     assert empty.root is None and empty.verify(docs).collect() == []
     assert_rows(empty.unlisted(docs), [(1, leaf)])

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from cardloom.llm import mixing, sharding, simple8b
 from cardloom.llm.token_files import read_token_files, write_token_files
 from cardloom.llm.tokenizing import TextEncoder, tokenizer_path
-from tests.helpers import assert_rows, bag
+from tests.helpers import assert_rows, bag, frame
 from tests.llm.corpus import documents, odd_documents, padded, prose
 
 
@@ -44,6 +44,23 @@ def test_sources_reach_their_targets_with_tilted_rates(spark):
     assert_rows(mixing.mix_documents(docs.repartition(5), weights), expected)
 
 
+def test_rates_are_those_that_bisection_finds(spark):
+    def plain_rates(sizes, target):
+        low, high = -9.0, 9.0
+        for _ in range(60):
+            rates = np.minimum(3, np.exp((tilt := (low + high) / 2) * sizes))
+            low, high = (tilt, high) if rates @ sizes < target else (low, tilt)
+        return rates
+
+    sizes = {"a": np.arange(1, 31), "b": np.arange(1, 21)}
+    rows = [(source, int(size)) for source, some in sizes.items() for size in some]
+    docs = documents(spark, [(n, "x " * size, "en", name) for n, (name, size) in enumerate(rows)])
+    sized = mixing.measure(docs)
+    mixed = mixing.assign_copies(sized, mixing.plan_mix(sized, {"a": 1, "b": 2})).orderBy("doc_id")
+    expected = np.concatenate([plain_rates(sizes["a"], 225), plain_rates(sizes["b"], 450)])
+    assert [row.rate for row in mixed.collect()] == pytest.approx(expected, rel=1e-3)
+
+
 def test_a_mix_of_equal_or_odd_documents(spark):
     rows = [(n, "two words", "en", "ab"[n < 100]) for n in range(400)]
     mixed = mixing.mix_documents(documents(spark, rows), {"a": 1, "b": 1})
@@ -72,6 +89,15 @@ def test_shards_are_even_gapless_and_whole(spark, shards):
     assert {row[-2:] for row in placed} == {(n, slot) for n in sizes for slot in range(sizes[n])}
 
 
+def test_shards_are_stretches_of_a_plain_sort_along_the_curve(spark):
+    cells = list(product(range(8), repeat=2))
+    schema = "doc_id bigint, text string, x int, y int, shard string, slot string"
+    docs = frame(spark, schema, [(n, "t", *cell, "old", "old") for n, cell in enumerate(cells)])
+    along = np.argsort(sharding.hilbert_index(list(np.array(cells).T), 3)).tolist()
+    expected = [(n, "t", *cells[n], *divmod(place, 16)) for place, n in enumerate(along)]
+    assert_rows(sharding.assign_shards(docs, ["x", "y"], 4, bits=3), expected)
+
+
 def test_stored_shards_are_narrow_in_every_dimension(spark, tmp_path):
     grid = product(range(16), repeat=2)
     rows = [(n, "text", f"l{x:02d}", f"s{y:02d}") for n, (x, y) in enumerate(grid)]

@@ -89,4 +89,6 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     mixed = materialize(mix(spark, docs, folder))
     taken = bag(mixed.collect())
     assert set(taken) <= set(expected) and max(taken.values()) == 3
-    assert_rows(write(spark, mixed, folder).select("doc_id"), mixed.select("doc_id").collect())
+    written = write(spark, mixed, folder)
+    assert_rows(written.select("doc_id"), mixed.select("doc_id").collect())
+    assert_rows(corpus_pipeline.run(spark, folder).drop("start"), written.drop("start").collect())
