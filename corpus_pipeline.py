@@ -16,27 +16,42 @@ from cardloom.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier trained on the folder's labels finds harmless."""
+    """The documents that a classifier trained on the folder's labels finds harmless.
+
+    Null and empty texts count as harmless, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir, "toxic")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near copies; empty texts are one group."""
+    """The document with the least id of each group of near copies; empty texts are one group.
+
+    Null texts belong to that group, null ids rank last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the folder's benchmark."""
+    """The documents that hold no item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many words as came in, shared by weight between the sources. Copies keep their id."""
+    """As many words as came in, shared by weight between the sources. Copies keep their id.
+
+    Null is a source like any other, and a null or wordless text is taken once.
+    """
     return mix_documents(docs, cycling_weights)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files, and return the place, length and checksum of each copy in them."""
+    """Write token files, and return the place, length and checksum of each copy in them.
+
+    A null or empty text is its end id alone.
+    """
     return stored_token_digests(docs)
 
 
@@ -50,7 +65,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Odd rows fare as each stage's operator says."""
+    """Apply all stages to the folder's documents.
+
+    Every stage reads whole texts, ignores further columns and gives no rows for an empty table.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents", spread=True)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
