@@ -75,7 +75,8 @@ def _find(spark: SparkSession, args: argparse.Namespace) -> None:
 def _page(spark: SparkSession, args: argparse.Namespace) -> None:
     cards = ServedCatalog(spark, args.index_root).card_list
     page = cards.page_after(args.cursor, args.page_size).collect()
-    print(json.dumps({"cards": [row.asDict() for row in page], "next": next_cursor(page, args.cursor)}))
+    following = next_cursor(page, args.cursor)
+    print(json.dumps({"cards": [row.asDict() for row in page], "next": following}))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

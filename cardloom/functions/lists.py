@@ -39,7 +39,8 @@ def parse_list(value: Column, sep: str = ",") -> Column:
 
 def parse_list_sql(value: str) -> str:
     """``parse_list`` of an SQL expression, as SQL."""
-    prefix, suffix, slash, pattern = map(sql_literal, (ESCAPED_PREFIX, ESCAPED_SUFFIX, "\\", _JSON_LIST))
+    prefix, suffix = sql_literal(ESCAPED_PREFIX), sql_literal(ESCAPED_SUFFIX)
+    slash, pattern = sql_literal("\\"), sql_literal(_JSON_LIST)
     escaped = f"startswith({value}, {prefix}) AND endswith({value}, {suffix})"
     text = f"if({escaped}, replace({value}, {slash}), {value})"
     from_json = f"from_json(nullif(regexp_extract({text}, {pattern}, 2), ''), 'array<string>')"

@@ -95,7 +95,7 @@ class KeyedCards:
         return self._rows.where(F.col(_SLOT).isin(slots)).drop(_SLOT)
 
     def lookup_all(self, keys: DataFrame) -> DataFrame:
-        """Each row of ``keys`` with every card of its ``term``, or once with none and not ``found``.
+        """Each row of ``keys`` with every card of its ``term``, or once and not ``found``.
 
         The terms must be distinct.
         """
@@ -104,5 +104,6 @@ class KeyedCards:
         probes = keys.withColumn(_SLOT, F.explode(F.transform(numbers, lambda n: _slot(n, term))))
         hits = self._rows.join(probes, _SLOT).withColumn("found", F.lit(True))
         misses = keys.join(hits.select(term).distinct(), "term", "left_anti")
-        answers = hits.unionByName(misses.withColumn("found", F.lit(False)), allowMissingColumns=True)
+        misses = misses.withColumn("found", F.lit(False))
+        answers = hits.unionByName(misses, allowMissingColumns=True)
         return answers.select(*keys.columns, "found", *self._rows.drop(_SLOT).columns)

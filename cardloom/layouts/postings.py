@@ -33,7 +33,8 @@ _LIST = ["field", "gram"]
 def grams(lowered: Column) -> Column:
     """The distinct grams of a lower-cased text."""
     runs = F.regexp_extract_all(lowered, F.lit(f"(?s)(?=(.{{{GRAM_LENGTH}}}))."), 1)
-    return F.when(F.length(lowered) < GRAM_LENGTH, F.array(lowered)).otherwise(F.array_distinct(runs))
+    is_short = F.length(lowered) < GRAM_LENGTH
+    return F.when(is_short, F.array(lowered)).otherwise(F.array_distinct(runs))
 
 
 def _short_pieces(gram: Column) -> Column:
@@ -53,7 +54,8 @@ class SubstringIndex:
     def __init__(self, spark: SparkSession, root: str):
         folder = current_edition(spark, root, "cards")
         self.values, self.lists, self.lengths, self.cards = (
-            spark.read.parquet(f"{folder}/{part}") for part in ("values", "lists", "lengths", "cards")
+            spark.read.parquet(f"{folder}/{part}")
+            for part in ("values", "lists", "lengths", "cards")
         )
 
     @classmethod
@@ -131,7 +133,8 @@ class SubstringIndex:
         asked = terms.select("field", "term").dropna().distinct()
         asked = materialize(asked.withColumn("needle", F.lower("term")), "terms")
         needles, is_short = asked.drop("term").distinct(), F.length("needle") < GRAM_LENGTH
-        pairs = self._intersected(needles.where(~is_short)).union(self._united(needles.where(is_short)))
+        pairs = self._intersected(needles.where(~is_short))
+        pairs = pairs.union(self._united(needles.where(is_short)))
         checked = _joined(materialize(pairs, "candidates"), self.values.drop("field"), ["value_id"])
         hits = checked.where(F.lower("value").contains(F.col("needle"))).drop("value", "cards")
         hits = materialize(measured_join(hits, asked, ["field", "needle"]), "hits")
@@ -150,7 +153,8 @@ class SubstringIndex:
         found = grid_join(found.withColumn("gram", F.col("grams")[0]), lists, _LIST)
         for turn in range(1, LISTS_PER_TERM):
             found = materialize(found.withColumn("gram", F.get("grams", turn)), "blocks")
-            met = salted_join(found, lists.withColumnRenamed("ids", "more"), [*_LIST, "block"], "left")
+            more = lists.withColumnRenamed("ids", "more")
+            met = salted_join(found, more, [*_LIST, "block"], "left")
             shared = F.when(F.col("gram").isNull(), F.col("ids"))
             shared = shared.otherwise(F.array_intersect("ids", "more"))
             found = met.withColumn("ids", shared).drop("more").where(F.size("ids") > 0)
@@ -158,7 +162,8 @@ class SubstringIndex:
 
     def _united(self, needles: DataFrame) -> DataFrame:
         """Each short needle gathers the lists of the grams that contain it."""
-        pieces = self.lengths.select(*_LIST, F.explode(_short_pieces(F.col("gram"))).alias("needle"))
+        piece = F.explode(_short_pieces(F.col("gram"))).alias("needle")
+        pieces = self.lengths.select(*_LIST, piece)
         holders = materialize(measured_join(pieces, needles, ["field", "needle"]), "grams")
         members = _joined(holders, self.lists, _LIST)
         return members.select("field", "needle", F.explode("ids").alias("value_id")).distinct()

@@ -68,13 +68,15 @@ def _conform(name: str, source: DataType | None, target: DataType) -> Column:
 
 def with_id_key(rows: DataFrame) -> DataFrame:
     """The rows with the sort key of their ``id``, unless they were stored with it."""
-    return rows if ID_KEY in rows.columns else rows.withColumn(ID_KEY, numeric_sort_key(F.col("id")))
+    if ID_KEY in rows.columns:
+        return rows
+    return rows.withColumn(ID_KEY, numeric_sort_key(F.col("id")))
 
 
 def id_cap_filter(rows: DataFrame, cap: int | None = DEFAULT_ID_CAP) -> DataFrame:
     """Keep the rows whose text id is numeric and at most ``cap``; all of them if it is None.
 
-    Where the rows were stored with their key, as ``layouts.ordered`` does, the scan applies the cap.
+    Where the rows were stored with their key, as in ``layouts.ordered``, the scan applies the cap.
     """
     if cap is None:
         return rows

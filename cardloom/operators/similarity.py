@@ -95,9 +95,10 @@ def cheapest_bands(
 
 
 def _traits(sets: DataFrame) -> DataFrame:
-    """Per ``set_id``, the ``kind`` of its interchangeable sets and a ``ceiling`` on any similarity."""
+    """Per ``set_id``, the ``kind`` of sets that it can stand for and a similarity ``ceiling``."""
     items = sets.select("set_id", F.explode("hashes").alias("item")).groupBy("item")
-    private = items.agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
+    holders = items.agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id"))
+    private = holders.where(F.col("sets") == 1)
     private = private.groupBy("set_id").agg(F.collect_list("item").alias("private"))
     size, common = F.size("hashes"), F.coalesce(F.array_except("hashes", "private"), "hashes")
     return sets.join(private, "set_id", "left").select(

@@ -38,14 +38,14 @@ def bucketed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capped_history(spark: SparkSession, data_dir: str, cap: int = DEFAULT_ID_CAP) -> DataFrame:
-    """The records of all days under the id cap, read from a copy that is clustered by numeric id."""
+    """The records of all days under the id cap, read from a copy clustered by numeric id."""
     columns = ("row_id", "snapshot_date", *CARD_FIELDS)
     records = read_table(spark, data_dir, "raw_cards").select(*columns)
     return id_cap_filter(store_by_id(records, scratch_folder(spark, "by_id")), cap).select(*columns)
 
 
 def cards_after_lookups(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """For every id that visitors looked up, the next ten cards of the list, to browse on from it."""
+    """For every id that visitors looked up, the next ten cards of the list, to browse on."""
     cards = read_table(spark, data_dir, "served_cards")
     asked = on_routes(read_table(spark, data_dir, "api_requests"), "id").selectExpr("term AS id")
     pages = CardList.build(cards, scratch_folder(spark, "list")).following(asked, count)

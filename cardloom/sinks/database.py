@@ -114,7 +114,8 @@ class Transaction:
 
     def has_index(self, table: str, column: str) -> bool:
         facts = self.connection.getMetaData()
-        schema, _, name = (table.upper() if facts.storesUpperCaseIdentifiers() else table).rpartition(".")
+        stored = table.upper() if facts.storesUpperCaseIdentifiers() else table
+        schema, _, name = stored.rpartition(".")
         # What is a schema elsewhere is a catalog to MySQL's driver.
         owner = (None, schema or None)
         if not facts.supportsSchemasInTableDefinitions():
@@ -173,7 +174,8 @@ def jdbc_create_index(spark: SparkSession, database: Database, table: str, colum
     """Index an integer column, unless an index of the table already begins with it."""
     with transaction(spark, database) as session:
         if not session.has_index(checked_name(table), column):
-            session.execute(f"CREATE INDEX {unique_name('ix')} ON {table} ({session.column(column)})")
+            name = unique_name("ix")
+            session.execute(f"CREATE INDEX {name} ON {table} ({session.column(column)})")
 
 
 class Load(NamedTuple):
@@ -276,7 +278,8 @@ def jdbc_truncate_reload(
     If the rows have the column ``key``, the table is given an index on it, for reading in ranges.
     """
     # TRUNCATE cannot be rolled back in MySQL.
-    return _load(rows, database, table, key, lambda session: session.execute(f"DELETE FROM {table}"))
+    clear = f"DELETE FROM {table}"
+    return _load(rows, database, table, key, lambda session: session.execute(clear))
 
 
 def jdbc_append(

@@ -11,7 +11,7 @@ from cardloom import storage
 
 def next_edition(spark: SparkSession, root: str) -> str:
     """A folder under ``root`` whose number is above all that were ever begun."""
-    numbers = [int(name.removeprefix("edition_")) for name in storage.find(spark, root, "edition_*")]
+    numbers = [int(name.partition("_")[2]) for name in storage.find(spark, root, "edition_*")]
     return f"{root}/edition_{max(numbers, default=0) + 1:08d}"
 
 

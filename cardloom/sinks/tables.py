@@ -51,7 +51,8 @@ class StoredTable:
         partition_by: Sequence[str] = (),
     ):
         self.spark, self.root, self.name = spark, root.rstrip("/"), table_name(spark, root)
-        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = schema.toNullable()
         self.partition_by = tuple(partition_by)
         self._columns, self._keys = self.schema, self.partition_by
 
@@ -165,7 +166,8 @@ class StoredTable:
         return {_values_in(path) for (path,) in paths}
 
     def _spec(self, values: Partition) -> str:
-        pairs = (f"{sql_name(k)} = {sql_literal(v)}" for k, v in zip(self._keys, values, strict=True))
+        keyed = zip(self._keys, values, strict=True)
+        pairs = (f"{sql_name(key)} = {sql_literal(value)}" for key, value in keyed)
         return f"PARTITION ({', '.join(pairs)})"
 
     def _add(self, folders: Mapping[Partition, str], name: str | None = None) -> None:
@@ -208,7 +210,9 @@ def _values_in(path: str) -> Partition:
     return tuple(part.partition("=")[2] for part in path.split("/"))
 
 
-def written_partitions(spark: SparkSession, folder: str, keys: Sequence[str]) -> dict[Partition, str]:
+def written_partitions(
+    spark: SparkSession, folder: str, keys: Sequence[str]
+) -> dict[Partition, str]:
     """The subfolder of each partition that a write by these keys has made."""
     paths = storage.find(spark, folder, "/".join(f"{key}=*" for key in keys)) if keys else []
     return {_values_in(path): f"{folder}/{path}" for path in paths}

@@ -88,7 +88,8 @@ def test_a_part_that_never_arrives_leaves_the_old_rows_and_no_staging(spark, dat
     ids=["skewed", "crowded"],
 )
 def test_ranges_are_even_and_read_through_the_index(spark, database, rank):
-    database, cards = replace(database, part_rows=2000, max_connections=24), ranked(spark, 7200, rank)
+    database = replace(database, part_rows=2000, max_connections=24)
+    cards = ranked(spark, 7200, rank)
     jdbc.jdbc_truncate_reload(cards, database, "cards")
     conditions = range_conditions(spark, database, "cards")
     with jdbc.transaction(spark, database) as session:

@@ -184,7 +184,8 @@ def test_a_reload_sends_mysql_only_statements_that_it_can_roll_back(spark, monke
     rows = frame(spark, "id string, type string", [("1", "x")])
     database.jdbc_truncate_reload(rows, database.Database("jdbc:mysql://made-up/shop"), "cards")
     assert "; ".join(sent) == (
-        "CREATE INDEX ix_new ON cards_new (`load_part`); COMMIT; COMMIT; COMMIT; DELETE FROM cards; "
+        "CREATE INDEX ix_new ON cards_new (`load_part`); COMMIT; COMMIT; COMMIT; "
+        "DELETE FROM cards; "
         "INSERT INTO cards (`id`, `type`) SELECT `id`, `type` FROM cards_new; COMMIT; "
         "DROP TABLE cards_new; COMMIT"
     )

@@ -42,7 +42,8 @@ def stop_after_commit(monkeypatch, number):
 
         return commit_and_stop
 
-    for table, name in (StoredTable, "overwrite"), (StoredTable, "repoint"), (GrowingTable, "append"):
+    commits = (StoredTable, "overwrite"), (StoredTable, "repoint"), (GrowingTable, "append")
+    for table, name in commits:
         monkeypatch.setattr(table, name, stopping(getattr(table, name)))
 
 
@@ -188,7 +189,8 @@ def test_a_stop_between_two_slots_counts_no_keystroke_twice(spark, tmp_path, mon
         if change.startswith("PARTITION"):
             raise InterruptedError
 
-    inbox, root, alter = Inbox(spark, tmp_path / "in", "api_requests"), str(tmp_path), StoredTable._alter
+    inbox, root = Inbox(spark, tmp_path / "in", "api_requests"), str(tmp_path)
+    alter = StoredTable._alter
     inbox.deliver([typed(1, 0, 59, 57), typed(2, 1, 0, 2)])
     catch_up(requests.group_bursts(inbox.stream, root))
     inbox.deliver([typed(3, 1, 0, 0)])
