@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-# The most words, pairs of pieces and moves that a task remembers. No count depends on it.
-MEMO_ENTRIES = 800_000
+# The most words, and the most facts about pieces, that a task remembers. No count depends on it.
+MEMO_ENTRIES = 600_000
 
 _MEMO_WORD_CHARS = 48
+# Words that begin alike go on from one remembered state after this many characters.
+_HEAD_CHARS = 5
 _STRETCH_CHARS = 4096
 _SPACE_MARK = "▁"
 # Text that any normalisation, and any trimming of spaces, would change.
@@ -42,6 +44,10 @@ class _Memo(dict):
         return value
 
 
+# The moves from a prefix, the last piece and the count of the latest prefixes, and all steps.
+_State = tuple[_Memo, list[str], list[int], bytes]
+
+
 class PrefixCounter:
     """Counts as a SentencePiece BPE model with byte fallback and without normalisation does."""
 
@@ -65,7 +71,8 @@ class PrefixCounter:
         memo = partial(_Memo, log=[], limit=memo_entries)
         self._moves = memo(lambda tail: memo(partial(self._move, tail)))
         self._may_follow = memo(lambda piece: memo(partial(self._follows, piece)))
-        self._known_words = memo(self._word_steps)
+        self._heads = memo(partial(self._extend, (self._moves[""], [""], [0], b"")))
+        self._known_words = _Memo(self._word_steps, [], memo_entries)
 
     def tables(self, texts: pa.Array) -> pa.ListArray:
         """Per text the tokens of its first 0, 1, 2 and so on to all of its code points."""
@@ -103,10 +110,14 @@ class PrefixCounter:
 
     def _word_steps(self, word: str) -> bytes:
         """By how much each character changes the count, which falls where pieces fuse."""
-        moves, last, counts, steps = self._moves[""], [""], [0], array("h")
-        for begin in range(0, len(word), _STRETCH_CHARS):
-            del last[: -self._reach], counts[: -self._reach]
-            for character in word[begin : begin + _STRETCH_CHARS]:
+        return self._extend(self._heads[word[:_HEAD_CHARS]], word[_HEAD_CHARS:])[-1]
+
+    def _extend(self, state: _State, characters: str) -> _State:
+        moves, last, counts, steps = state
+        steps = array("h", steps)
+        for begin in range(0, len(characters), _STRETCH_CHARS):
+            last, counts = last[-self._reach :], counts[-self._reach :]
+            for character in characters[begin : begin + _STRETCH_CHARS]:
                 moves, pieces = moves[character]
                 for piece, back, tokens, may_follow in pieces:
                     if may_follow[last[back]]:
@@ -117,7 +128,7 @@ class PrefixCounter:
                 steps.append(count - counts[-1])
                 counts.append(count)
                 last.append(piece)
-        return steps.tobytes()
+        return moves, last, counts, steps.tobytes()
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
