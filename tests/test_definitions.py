@@ -1,7 +1,11 @@
 """The warehouse's definition: kept in the catalog, renewed by every run, and safe across stops."""
 
 import json
+import os
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
@@ -129,3 +133,24 @@ def test_the_command_line_migrates_indexes_and_answers(spark, tmp_path, table, c
     cursor = json.loads(run(f"page --page-size 1 {index}"))["next"]
     (card,) = json.loads(run(f"page --cursor={cursor} {index}"))["cards"]
     assert (card["id"], card["colors"]) == ("10", ["W", "U"])
+
+
+def test_another_process_finds_the_tables_in_the_metastore(tmp_path):
+    def process(*commands):
+        script = "import sys\nfrom cardloom.cli import main\nfor c in sys.argv[1:]: main(c.split())"
+        environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])}
+        options = {"cwd": tmp_path, "env": environment, "text": True, "timeout": 600}
+        return subprocess.check_output([sys.executable, "-c", script, *commands], **options)
+
+    content = awkward.archive((CARD_MEMBER, b'id,colors,edhrecRank\n7,"W,U",3.0\n'))
+    put(tmp_path / "a.tar.gz", content)
+    raw, index = f"--raw-root {tmp_path}/raw", f"--index-root {tmp_path}/index"
+    backfill = f"backfill --first 2024-01-05 --last 2024-01-05 {raw} --history-root {tmp_path}/h"
+    daily = (
+        f"refresh --run-date 2024-01-05 --archives {tmp_path}/a.tar.gz {raw} "
+        f"--warehouse-root {tmp_path}/warehouse"
+    )
+    assert "1 days loaded" in process(daily, *[f"{daily} --format csv"] * 2, backfill)
+    printed = process(backfill, f"index {index}", f"page {index}").splitlines()
+    (card,) = json.loads(printed[2])["cards"]
+    assert (printed[0], card["colors"], card["edhrecRank"]) == ("0 days loaded", ["W", "U"], 3)
