@@ -14,12 +14,25 @@ from cardloom.llm.tables import read_corpus_table, training_labels
 from cardloom.llm.toxicity import drop_toxic, fit_toxicity
 from cardloom.workspace import materialize
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has chosen a size.
+
+    The operators work on a megabyte at a time anyway. Spark's usual 64 MB are held several times
+    over outside the heap, where an executor has the least room.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier trained on the folder's labels finds harmless.
 
     Null and empty texts count as harmless, and repeated rows stay or go together.
     """
+    _use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir, "toxic")))
 
 
@@ -28,6 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null texts belong to that group, null ids rank last, and of repeated rows one stays.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -36,6 +50,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
+    _use_small_batches(spark)
     return drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -52,6 +67,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null or empty text is its end id alone.
     """
+    _use_small_batches(spark)
     return stored_token_digests(docs)
 
 
