@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import floor_divide
 from cardloom.functions.text import contains_ignoring_case
-from cardloom.operators.joins import grid_join, measured_join, salted_join
+from cardloom.operators.joins import fits_broadcast, grid_join, measured_join, salted_join
 from cardloom.operators.ranking import sorted_in_ranges, top_k, with_position
 from cardloom.sinks.editions import current_edition, next_edition, store
 from cardloom.workspace import materialize
@@ -27,7 +27,7 @@ BLOCK_VALUES = 4096
 LISTS_PER_TERM = 3
 
 _MAX_SCAN_RANGES = 64
-_LIST = ["field", "gram"]
+_LIST, _NEEDLE = ["field", "gram"], ["field", "needle"]
 
 
 def grams(lowered: Column) -> Column:
@@ -111,13 +111,8 @@ class SubstringIndex:
         known = self.lengths.where(own & gram.isin(wanted)).select("gram_values", gram).collect()
         # A gram without a list is the shortest of all, and leaves nothing to read.
         chosen = [row.gram for row in sorted(known)[:LISTS_PER_TERM] if len(known) == len(wanted)]
-        return (
-            self.lists.where(own & gram.isin(chosen))
-            .groupBy("block")
-            .agg(F.collect_list("ids").alias("lists"))
-            .where(F.size("lists") == len(chosen))
-            .select("block", F.reduce("lists", F.col("lists")[0], F.array_intersect).alias("ids"))
-        )
+        lists = self.lists.where(own & gram.isin(chosen)).withColumn("chosen", F.lit(len(chosen)))
+        return _intersection(lists)
 
     def matching_values(self, field: str, term: str) -> DataFrame:
         """The rows of ``values`` that contain the term literally, whatever the case."""
@@ -133,49 +128,48 @@ class SubstringIndex:
         asked = terms.select("field", "term").dropna().distinct()
         asked = materialize(asked.withColumn("needle", F.lower("term")), "terms")
         needles, is_short = asked.drop("term").distinct(), F.length("needle") < GRAM_LENGTH
-        pairs = self._intersected(needles.where(~is_short))
-        pairs = pairs.union(self._united(needles.where(is_short)))
-        checked = _joined(materialize(pairs, "candidates"), self.values.drop("field"), ["value_id"])
-        hits = checked.where(F.lower("value").contains(F.col("needle"))).drop("value", "cards")
-        hits = materialize(measured_join(hits, asked, ["field", "needle"]), "hits")
-        return _joined(hits, self.cards, ["value_id"]).select("field", "term", "card.*")
-
-    def _intersected(self, needles: DataFrame) -> DataFrame:
-        """Each needle starts from its shortest list, and meets the others block by block."""
-        needle, length = ["field", "needle"], F.col("gram_values")
-        pieces = needles.withColumn("gram", F.explode(grams(F.col("needle"))))
+        shortest = self._shortest_lists(needles.where(~is_short))
+        shared = _intersection(_joined(shortest, self.lists, _LIST), *_NEEDLE)
+        united = _joined(self._lists_containing(needles.where(is_short)), self.lists, _LIST)
+        blocks = shared.select(*_NEEDLE, "ids").union(united.select(*_NEEDLE, "ids"))
+        pairs = blocks.select(*_NEEDLE, F.explode("ids").alias("value_id")).distinct()
+        checked = _joined(pairs, self.values.drop("field"), ["value_id"])
+        hits = _joined(asked, checked.where(F.lower("value").contains(F.col("needle"))), _NEEDLE)
+        found = _joined(hits.select("field", "term", "value_id"), self.cards, ["value_id"])
+        return found.select("field", "term", "card.*")
+
+    def _shortest_lists(self, needles: DataFrame) -> DataFrame:
+        """Each needle's rarest grams, and how many were ``chosen``. An unknown one comes first."""
+        own = grams(F.col("needle"))
+        chosen = F.least(F.size(own), F.lit(LISTS_PER_TERM))
+        pieces = needles.select(*_NEEDLE, F.inline(F.array(F.struct(chosen, own))))
+        pieces = pieces.toDF(*_NEEDLE, "chosen", "gram").withColumn("gram", F.explode("gram"))
         measured = salted_join(pieces, self.lengths, _LIST, "left")
-        shortest = top_k(measured, needle, [length.asc_nulls_first(), "gram"], LISTS_PER_TERM)
-        shortest = materialize(shortest, "grams")
-        lists = _asked_for(self.lists.drop("size"), shortest, _LIST)
-        in_order = F.sort_array(F.collect_list(F.struct("position", "gram")))["gram"]
-        found = shortest.groupBy(*needle).agg(in_order.alias("grams"))
-        found = grid_join(found.withColumn("gram", F.col("grams")[0]), lists, _LIST)
-        for turn in range(1, LISTS_PER_TERM):
-            found = materialize(found.withColumn("gram", F.get("grams", turn)), "blocks")
-            more = lists.withColumnRenamed("ids", "more")
-            met = salted_join(found, more, [*_LIST, "block"], "left")
-            shared = F.when(F.col("gram").isNull(), F.col("ids"))
-            shared = shared.otherwise(F.array_intersect("ids", "more"))
-            found = met.withColumn("ids", shared).drop("more").where(F.size("ids") > 0)
-        return found.select(*needle, F.explode("ids").alias("value_id"))
-
-    def _united(self, needles: DataFrame) -> DataFrame:
-        """Each short needle gathers the lists of the grams that contain it."""
+        order = [F.asc_nulls_first("gram_values"), "gram"]
+        return top_k(measured, _NEEDLE, order, LISTS_PER_TERM).select(*pieces.columns)
+
+    def _lists_containing(self, needles: DataFrame) -> DataFrame:
+        """Each short needle with the grams that contain it."""
         piece = F.explode(_short_pieces(F.col("gram"))).alias("needle")
-        pieces = self.lengths.select(*_LIST, piece)
-        holders = materialize(measured_join(pieces, needles, ["field", "needle"]), "grams")
-        members = _joined(holders, self.lists, _LIST)
-        return members.select("field", "needle", F.explode("ids").alias("value_id")).distinct()
+        return _joined(needles, self.lengths.select(*_LIST, piece), _NEEDLE)
 
 
-def _asked_for(table: DataFrame, requests: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a stored table that some request needs. The others are never shuffled."""
-    return measured_join(table, requests.select(*on).distinct(), on, "left_semi")
+def _intersection(lists: DataFrame, *by: str) -> DataFrame:
+    """Per ``block`` in which all the ``chosen`` lists have some, the ``ids`` that they share."""
+    return (
+        lists.groupBy(*by, "chosen", "block")
+        .agg(F.collect_list("ids").alias("all"))
+        .where(F.size("all") == F.col("chosen"))
+        .select(*by, "block", F.reduce("all", F.col("all")[0], F.array_intersect).alias("ids"))
+    )
 
 
 def _joined(requests: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    return grid_join(requests, _asked_for(table, requests, on), on)
+    """Requests that prove few go to the table. Otherwise either side may have hot keys."""
+    requests = materialize(requests, "requests")
+    if fits_broadcast(requests):
+        return table.join(F.broadcast(requests), list(on))
+    return grid_join(table, requests, on)
 
 
 def _fetch(table: DataFrame, ids: DataFrame) -> DataFrame:
