@@ -1 +1 @@
-"""Writers: the raw zone, files, catalog tables, versioned tables and databases."""
+"""Writers: the raw zone, files, catalog tables, editions of reports and databases."""
