@@ -25,6 +25,7 @@ from cardloom.sinks.database import Database
 from cardloom.sinks.files import FORMATS
 from cardloom.sources.archives import scan_archives
 from cardloom.sources.raw_zone import scan_raw_files
+from cardloom.workspace import Scratch
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -170,4 +171,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     settings = {"spark.sql.catalogImplementation": args.catalog}
-    args.run(SparkSession.getActiveSession() or build_session(settings=settings), args)
+    with Scratch():
+        args.run(SparkSession.getActiveSession() or build_session(settings=settings), args)

@@ -8,14 +8,15 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, so that it means the same on every machine."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
@@ -25,13 +26,13 @@ def connect_in_task(qualified: str) -> tuple[fs.FileSystem, str]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, relative to the folder and sorted."""
-    filesystem, location = _locate(spark, f"{folder}/{pattern}")
+    filesystem, location = locate(spark, f"{folder}/{pattern}")
     depth = pattern.count("/") + 1
     paths = (match.getPath().toString() for match in filesystem.globStatus(location) or [])
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
@@ -39,13 +40,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def usage(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below a path, and their size in bytes."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     summary = filesystem.getContentSummary(location)
     return summary.getFileCount(), summary.getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -56,13 +57,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all; it is an error if it exists."""
     folder, name = path.rsplit("/", 1)
-    filesystem, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    filesystem, draft = locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     stream = filesystem.create(draft, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    _, location = _locate(spark, path)
+    _, location = locate(spark, path)
     if filesystem.exists(location) or not filesystem.rename(draft, location):
         filesystem.delete(draft, False)
         raise FileExistsError(path)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardloom import storage
 from cardloom.sources.tables import TASK_BYTES, read_table, table_path
-from cardloom.workspace import scratch_folder
+from cardloom.workspace import Scratch, scratch_folder
 
 ARRIVAL_COLUMNS = {
     "card_archives": "fetched_at",
@@ -42,9 +42,17 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
 def for_each_batch(
     stream: DataFrame, root: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands each batch to ``apply`` and keeps its checkpoint under ``root``."""
+    """A writer that hands each batch to ``apply`` and keeps its checkpoint under ``root``.
+
+    A batch's intermediate tables end with it, so a stream's scratch space does not grow with time.
+    """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with Scratch():
+            apply(batch, batch_id)
+
     writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
-    return writer.foreachBatch(apply)
+    return writer.foreachBatch(apply_and_tidy)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

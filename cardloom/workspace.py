@@ -1,11 +1,13 @@
 """Scratch space in the cluster's shared folder, for intermediate results and trial outputs."""
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cardloom import storage
 from cardloom.session import runs_locally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -40,13 +42,61 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+class _OpenBlocks(threading.local):
+    """Each thread's innermost ``Scratch``. Code that travels with a task takes none along."""
+
+    innermost: "Scratch | None" = None
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_blocks = _OpenBlocks()
+
+
+class Scratch:
+    """A ``with`` block at whose end the tables that ``materialize`` wrote inside it are deleted.
+
+    This bounds the space of a job that runs for days, or in many passes. Only folders that this
+    thread has just created are ever deleted, never an input or a ``scratch_folder``. Whatever is
+    still to be read afterwards must be written elsewhere, or handed on with ``keep``.
+    """
+
+    def __enter__(self) -> "Scratch":
+        self._written: dict[DataFrame, str] = {}
+        self._outer, _blocks.innermost = _blocks.innermost, self
+        return self
+
+    def __exit__(self, *_) -> None:
+        _blocks.innermost = self._outer
+        self.retire(*self._written)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Hand a table of this block to the enclosing one; without one it stays for good."""
+        folder = self._written.pop(table)
+        if self._outer is not None:
+            self._outer._written[table] = folder
+        return table
+
+    def retire(self, *tables: DataFrame) -> None:
+        """Delete these tables now. Any that this block did not write is left alone."""
+        for table in tables:
+            if folder := self._written.pop(table, None):
+                filesystem, location = storage.locate(table.sparkSession, folder)
+                filesystem.delete(location, True)
+
+
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Compute the rows once and continue from the written table.
 
     This cuts the lineage in a way that outlives any executor, and gives the planner the true
-    size and the column pruning of a Parquet scan.
+    size and the column pruning of a Parquet scan. The table lasts until the enclosing ``Scratch``
+    block ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    if _blocks.innermost is not None:
+        _blocks.innermost._written[table] = folder
+    return table
