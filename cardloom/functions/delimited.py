@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # A doubled quote ends one quoted run and begins the next.
 _QUOTED = r'(?:"[^"]*")++'
+# What may come before a text's first record: a byte-order mark and empty lines.
+_LEAD = r"\A\uFEFF?+(?:\r?\n)*+"
 
 
 def _record(sep: str) -> str:
@@ -41,6 +43,11 @@ def first_record(text: Column, sep: str = ",") -> Column:
     return F.nullif(F.regexp_extract(text, _record(sep), 1), F.lit(""))
 
 
+def has_record(text: Column) -> Column:
+    """Whether a text holds more than a byte-order mark and empty lines."""
+    return ~text.rlike(rf"{_LEAD}\z")
+
+
 def ends_in_quotes(text: Column, sep: str = ",") -> Column:
     """Whether a text that begins with a record breaks off inside a quoted field."""
     fields = _closed_fields(sep)
@@ -48,8 +55,8 @@ def ends_in_quotes(text: Column, sep: str = ",") -> Column:
 
 
 def record_length(text: Column, sep: str = ",") -> Column:
-    """The characters up to and with the first line feed outside quotes; null if there is none."""
-    return F.length(F.regexp_substr(text, F.lit(rf"\A{_closed_fields(sep)}\n")))
+    """The characters up to and with the line feed that ends the first record; null without one."""
+    return F.length(F.regexp_substr(text, F.lit(rf"{_LEAD}{_closed_fields(sep)}\n")))
 
 
 def raw_fields(record: Column, sep: str = ",") -> Column:

@@ -15,6 +15,7 @@ from cardloom.schema import CARD_FIELDS
 from cardloom.sinks.raw_zone import land_files, land_members, raw_landing, read_landed
 from cardloom.sources.archives import CARD_MEMBER, archive_extract, regular_files, scan_archives
 from cardloom.sources.csv_files import csv_scan, only_csv, read_uniform_csv
+from cardloom.sources.multiline import sheets_of_lines
 from cardloom.sources.raw_zone import scan_raw_files, snapshot_scan
 from cardloom.sources.tables import read_table
 from tests import awkward, expected
@@ -171,6 +172,7 @@ def test_large_files_are_read_in_pieces(spark, tmp_path, settings, split_bytes,
     settings(files_maxPartitionBytes=split_bytes)
     contents = [awkward.awkward_csv(random.Random(seed)) for seed in range(8)] + [b"id\n1\n"]
     contents += [b"id\n1\r", b"\xef\xbb\xbfid\r\n1\r\n2\r"]
+    contents += [b'\n\r\n"a\nb\nc",id\n"1\n2",3\r', b"\n\r\n\n", b'name,id\n"x\ny",1']
     contents.append(awkward.card_csv([{"id": "1", "text": 'x\n""\n' * 300}, {"id": "2"}]))
     for number, content in enumerate(contents):
         put(tmp_path / f"2024/01/05/a +%{number}.csv", content)
@@ -182,6 +184,20 @@ def test_large_files_are_read_in_pieces(spark, tmp_path, settings, split_bytes,
     assert_rows(csv_scan(pieces).select(*CARD_FIELDS), wanted)
 
 
+def test_lines_are_bundled_in_bounded_sheets_without_a_shuffle(spark, tmp_path, settings):
+    settings(files_maxPartitionBytes=5000, files_openCostInBytes=0)
+    contents = {"a.csv": b"1\n" * 900 + (b"\xe9" * 99 + b"\n") * 120, "b.csv": b"id\r\n2\r\n"}
+    for name, content in contents.items():
+        put(tmp_path / name, content)
+    lines = spark.read.text(str(tmp_path), lineSep="\n").select("value", "_metadata")
+    sheets = sheets_of_lines(lines, sheet_lines=50, sheet_bytes=400)
+    assert "Exchange" not in plan_of(sheets)
+    rows = sheets.orderBy("offset").collect()
+    assert all(len(row.content) <= 500 and row.content.count(b"\n") <= 50 for row in rows)
+    for name, content in contents.items():
+        assert b"".join(row.content for row in rows if row.path.endswith(name)) == content
+
+
 def test_landing_a_day_replaces_that_day_only(spark, tmp_path):
     schema = "id string, snapshot_date date"
     raw_landing(frame(spark, schema, [("old", DAY), ("kept", NEXT_DAY)]), str(tmp_path))
