@@ -8,34 +8,64 @@ from pyspark.sql import functions as F
 from cardloom.functions.dates import epoch_micros
 from cardloom.functions.numbers import floor_divide
 from cardloom.operators.joins import MIN_HOT_ROWS, split_hot_keys
+from cardloom.workspace import materialize
+
+# How many slots of a session's timeline one window holds at most.
+STRETCH_SLOTS = 4096
 
 _MICROSECOND = timedelta(microseconds=1)
 
 
-def merge_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
+def _fold(bursts: DataFrame, *keys: Column | str) -> DataFrame:
+    return bursts.groupBy("session_id", *keys).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("keystrokes").alias("keystrokes"),
+        F.max_by("last", F.struct("ended_at", "last")).alias("last"),
+    )
+
+
+def _reached(end: str, in_order: WindowSpec) -> Column:
+    return F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _merge_within(bursts: DataFrame, gap: timedelta, *keys: str) -> DataFrame:
+    in_order = Window.partitionBy("session_id", *keys).orderBy("started_at")
+    goes_on = F.col("started_at") <= _reached("ended_at", in_order) + F.lit(gap)
+    numbered = bursts.withColumn("_opens", F.when(goes_on, 0).otherwise(1))
+    return _fold(numbered.withColumn("_burst", F.sum("_opens").over(in_order)), *keys, "_burst")
+
+
+def merge_bursts(
+    bursts: DataFrame, gap: timedelta, stretch_slots: int = STRETCH_SLOTS
+) -> DataFrame:
     """Merge each session's bursts that overlap or lie at most ``gap`` apart.
 
     A burst has ``started_at``, ``ended_at``, ``keystrokes`` and a ``last`` struct, the greatest of
     which at the latest end survives. Bursts that start in the same slot of length ``gap`` always
-    merge, so they are folded first. That happens on the map side too, and bounds the window over a
-    session by the time span instead of by its number of requests.
+    merge, so they are folded first, on the map side too. Each stretch of slots is then merged on
+    its own, which spreads a busy session over tasks. What crosses a stretch's borders folds into
+    at most two rows, and only those meet the rest of their session.
     """
-
-    def fold(rows: DataFrame, key: Column | str) -> DataFrame:
-        return rows.groupBy("session_id", key).agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("keystrokes").alias("keystrokes"),
-            F.max_by("last", F.struct("ended_at", "last")).alias("last"),
-        )
-
-    start = F.col("started_at")
-    slots = fold(bursts, floor_divide(epoch_micros(start), gap // _MICROSECOND).alias("_slot"))
-    in_order = Window.partitionBy("session_id").orderBy(start)
-    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = slots.withColumn("_opens", F.when(start <= reached + F.lit(gap), 0).otherwise(1))
-    merged = fold(numbered.withColumn("_burst", F.sum("_opens").over(in_order)), "_burst")
-    return merged.select(*bursts.columns)
+    start, end, width = F.col("started_at"), F.col("ended_at"), gap // _MICROSECOND
+
+    def stretch_of(moment: Column) -> Column:
+        number = floor_divide(epoch_micros(moment), width * stretch_slots)
+        return F.struct("session_id", number.alias("number"))
+
+    slots = _fold(bursts, floor_divide(epoch_micros(start), width).alias("_slot"))
+    local = _merge_within(slots.withColumn("_stretch", stretch_of(start)), gap, "_stretch")
+    local = materialize(local, "bursts")
+    across = Window.partitionBy("_stretch.session_id").orderBy("_stretch.number")
+    ends = local.groupBy("_stretch").agg(F.max(end).alias("_end"))
+    reached = ends.select("_stretch", _reached("_end", across).alias("_reached"))
+    border = F.when(start <= F.col("_reached") + F.lit(gap), "first").when(
+        stretch_of(end + F.lit(gap)) != F.col("_stretch"), "last"
+    )
+    placed = local.join(reached, "_stretch").withColumn("_border", border)
+    crossing = _fold(placed.where("_border IS NOT NULL"), "_stretch", "_border")
+    inside = placed.where("_border IS NULL").select(*bursts.columns)
+    return inside.union(_merge_within(crossing, gap).select(*bursts.columns))
 
 
 def count_following(
