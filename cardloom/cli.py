@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardloom.layouts.served import KEY_FIELDS, TEXT_FIELDS, ServedCatalog
 from cardloom.operators.routes import DEFAULT_PAGE_SIZE, next_cursor
+from cardloom.plans.search.suggestions import SUGGESTIONS
 from cardloom.plans.warehouse.cleansing import cleanse_job
 from cardloom.plans.warehouse.loading import history_table, load_days
 from cardloom.plans.warehouse.migration import migrate_warehouse
@@ -73,6 +74,11 @@ def _find(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(ServedCatalog(spark, args.index_root).find(args.field, args.term), args.output)
 
 
+def _suggest(spark: SparkSession, args: argparse.Namespace) -> None:
+    offered = ServedCatalog(spark, args.index_root).suggest(args.field, args.typed, args.count)
+    print(json.dumps([row.asDict() for row in offered.collect()]))
+
+
 def _page(spark: SparkSession, args: argparse.Namespace) -> None:
     cards = ServedCatalog(spark, args.index_root).card_list
     page = cards.page_after(args.cursor, args.page_size).collect()
@@ -146,11 +152,17 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument("--output", help="a new folder for the result as Parquet; else it is shown")
     find.set_defaults(run=_find)
 
+    suggest = commands.add_parser("suggest", help="print the names or artists for a typed text")
+    suggest.add_argument("field", choices=TEXT_FIELDS)
+    suggest.add_argument("typed")
+    suggest.add_argument("--count", type=int, default=SUGGESTIONS)
+    suggest.set_defaults(run=_suggest)
+
     page = commands.add_parser("page", help="print a page of the card list and the next cursor")
     page.add_argument("--cursor")
     page.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
     page.set_defaults(run=_page)
-    for command in (index, find, page):
+    for command in (index, find, suggest, page):
         command.add_argument("--index-root", required=True)
 
     query = commands.add_parser("query", help="run a query on a folder of input tables")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardloom.functions.numbers import floor_divide
 from cardloom.functions.text import contains_ignoring_case
 from cardloom.operators.joins import fits_broadcast, grid_join, measured_join, salted_join
-from cardloom.operators.ranking import sorted_in_ranges, top_k, with_position
+from cardloom.operators.ranking import sorted_in_ranges, top_k, top_k_of_matches, with_position
 from cardloom.sinks.editions import current_edition, next_edition, store
 from cardloom.workspace import materialize
 
@@ -123,20 +123,42 @@ class SubstringIndex:
         """The cards whose field contains the term, repeats included."""
         return _fetch(self.cards, self.matching_values(field, term)).select("card.*")
 
+    def suggest(self, field: str, term: str, k: int) -> DataFrame:
+        """The first ``k`` of the values that contain the term, with their number of ``cards``.
+
+        No card is read, so the cost does not depend on how often a value was reprinted.
+        """
+        return self.matching_values(field, term).orderBy("value").limit(k).select("value", "cards")
+
     def search_all(self, terms: DataFrame) -> DataFrame:
         """Each distinct ``field`` and ``term`` with every card that ``search`` finds for it."""
-        asked = terms.select("field", "term").dropna().distinct()
-        asked = materialize(asked.withColumn("needle", F.lower("term")), "terms")
-        needles, is_short = asked.drop("term").distinct(), F.length("needle") < GRAM_LENGTH
+        asked = _with_needles(terms)
+        hits = _joined(asked, self._values_containing(asked), _NEEDLE)
+        found = _joined(hits.select("field", "term", "value_id"), self.cards, ["value_id"])
+        return found.select("field", "term", "card.*")
+
+    def suggest_all(self, terms: DataFrame, k: int) -> DataFrame:
+        """Each distinct ``field`` and ``term`` with what ``suggest`` offers, by ``position``.
+
+        ``matches`` counts all values that contain the term.
+        """
+        asked = _with_needles(terms)
+        hits = materialize(self._values_containing(asked).select(*_NEEDLE, "value_id"), "hits")
+        # Values are numbered in their order, so they are ranked before their texts are fetched.
+        first = _joined(top_k_of_matches(hits, _NEEDLE, ["value_id"], k), asked, _NEEDLE)
+        offered = _joined(first, self.values.drop("field"), ["value_id"])
+        return offered.select("field", "term", "position", "value", "cards", "matches")
+
+    def _values_containing(self, asked: DataFrame) -> DataFrame:
+        """Each distinct ``field`` and ``needle`` with the rows of ``values`` that contain it."""
+        needles, is_short = asked.select(*_NEEDLE).distinct(), F.length("needle") < GRAM_LENGTH
         shortest = self._shortest_lists(needles.where(~is_short))
         shared = _intersection(_joined(shortest, self.lists, _LIST), *_NEEDLE)
         united = _joined(self._lists_containing(needles.where(is_short)), self.lists, _LIST)
-        blocks = shared.select(*_NEEDLE, "ids").union(united.select(*_NEEDLE, "ids"))
-        pairs = blocks.select(*_NEEDLE, F.explode("ids").alias("value_id")).distinct()
+        pair = *_NEEDLE, F.explode("ids").alias("value_id")
+        pairs = shared.select(*pair).union(united.select(*pair).distinct())
         checked = _joined(pairs, self.values.drop("field"), ["value_id"])
-        hits = _joined(asked, checked.where(F.lower("value").contains(F.col("needle"))), _NEEDLE)
-        found = _joined(hits.select("field", "term", "value_id"), self.cards, ["value_id"])
-        return found.select("field", "term", "card.*")
+        return checked.where(F.lower("value").contains(F.col("needle")))
 
     def _shortest_lists(self, needles: DataFrame) -> DataFrame:
         """Each needle's rarest grams, and how many were ``chosen``. An unknown one comes first."""
@@ -154,6 +176,12 @@ class SubstringIndex:
         return _joined(needles, self.lengths.select(*_LIST, piece), _NEEDLE)
 
 
+def _with_needles(terms: DataFrame) -> DataFrame:
+    """The distinct non-null pairs of ``field`` and ``term``, with the lower-cased ``needle``."""
+    asked = terms.select("field", "term").dropna().distinct()
+    return materialize(asked.withColumn("needle", F.lower("term")), "terms")
+
+
 def _intersection(lists: DataFrame, *by: str) -> DataFrame:
     """Per ``block`` in which all the ``chosen`` lists have some, the ``ids`` that they share."""
     return (

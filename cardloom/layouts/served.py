@@ -45,5 +45,11 @@ class ServedCatalog:
             return self.postings.search(field, term)
         raise ValueError(f"cards cannot be found by {field!r}")
 
+    def suggest(self, field: str, typed: str, k: int) -> DataFrame:
+        """The first ``k`` names or artists that contain the typed text, and their ``cards``."""
+        if field not in TEXT_FIELDS:
+            raise ValueError(f"there are no suggestions for {field!r}")
+        return self.postings.suggest(field, typed, k)
+
     def _table(self, field: str) -> str:
         return table_name(self.spark, f"{self.root}/by_{field}")

@@ -11,6 +11,7 @@ from cardloom.layouts.postings import SubstringIndex
 from cardloom.operators.cleanse import id_cap_filter
 from cardloom.plans.search.lookups import requested_keys
 from cardloom.plans.search.requests import LOOKUP_ROUTES, SEARCH_ROUTES, on_routes
+from cardloom.plans.search.suggestions import SUGGESTIONS
 from cardloom.schema import CARD_FIELDS, DEFAULT_ID_CAP
 from cardloom.sources.tables import read_table
 from cardloom.workspace import scratch_folder, unique_name
@@ -26,6 +27,14 @@ def indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search_all(searches.withColumnRenamed("route", "field"))
 
 
+def indexed_suggestions(spark: SparkSession, data_dir: str, k: int = SUGGESTIONS) -> DataFrame:
+    """Ten names and ten artists for every typed text, from posting lists of the whole catalog."""
+    cards = read_table(spark, data_dir, "served_cards").select(*SEARCH_ROUTES)
+    index = SubstringIndex.build(cards, scratch_folder(spark, "postings"), SEARCH_ROUTES)
+    typed = on_routes(read_table(spark, data_dir, "api_requests"), "autocomplete")
+    return index.suggest_all(typed.withColumn("field", F.explode(F.lit(list(SEARCH_ROUTES)))), k)
+
+
 def bucketed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id and multiverse id that visitors asked for, looked up in a table bucketed by it."""
     log, cards = (read_table(spark, data_dir, name) for name in ("api_requests", "served_cards"))

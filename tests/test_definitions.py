@@ -130,6 +130,7 @@ def test_the_command_line_migrates_indexes_and_answers(spark, tmp_path, table, c
     assert run(f"migrate {roots} --warehouse-table {table}") == "2 cards of 1 days migrated\n"
     assert run(f"index {index} --warehouse-table {table}") == "2 cards indexed\n"
     assert "Spring" in run(f"find name RING {index}") and "Ore" in run(f"find id 9 {index}")
+    assert json.loads(run(f"suggest name R --count 1 {index}")) == [{"value": "Ore", "cards": 1}]
     cursor = json.loads(run(f"page --page-size 1 {index}"))["next"]
     (card,) = json.loads(run(f"page --cursor={cursor} {index}"))["cards"]
     assert (card["id"], card["colors"]) == ("10", ["W", "U"])
