@@ -6,6 +6,9 @@ what improves their lists. A list that fills up with links is doubled; one that
 the largest size is widened to its whole component, whose links are counted in tiles and never
 listed.
 
+Leaves and neighbourhoods are first screened on sketches of one byte per component. Whole vectors
+travel only for the nodes that a sketch cannot clear, and only they decide what is a link.
+
 A tree is as deep as its label's size demands, and a link within a leaf is never overlooked, however
 crowded the leaf. The chance of finding a pair thus follows from its angle and the depth alone, and
 sets the number of trees. An exact search for a sample of the nodes then measures recall, inside and
@@ -20,21 +23,22 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.llm import vector_blocks
 from cardloom.llm.blocks import map_blocks, tiled
+from cardloom.llm.neighbour_lists import LISTS, SCREENED, Ranking
 from cardloom.operators.graphs import connected_components
-from cardloom.operators.joins import salted_join
+from cardloom.operators.joins import fits_broadcast, salted_join
 from cardloom.operators.ranking import top_k
-from cardloom.workspace import empty_frame, materialize
+from cardloom.workspace import Scratch, empty_frame, materialize
 
 THRESHOLD = 0.93
 
 _PAIRS = "node bigint, other bigint, cosine double"
+_SKETCHES = "node bigint, space bigint, sketch binary, codes array<bigint>"
 _COUNTS = "node bigint, links bigint"
 _NO_FLOOR = -2.0
 # The descent ends when a pass adds no more than this share to the links in unenlarged lists.
@@ -109,50 +113,29 @@ def _both_ways(first: str, second: str) -> Column:
 class _Graph:
     """The neighbour lists, their present ``room``, and pairs that are known to be connected."""
 
-    def __init__(self, nodes: DataFrame, threshold: float, search: Search):
-        self.nodes, self.threshold, self.search = nodes, threshold, search
-        self.is_link = F.col("cosine") >= threshold
+    def __init__(self, nodes: DataFrame, threshold: float, search: Search, scratch: Scratch):
+        self.nodes, self.threshold, self.search, self.scratch = nodes, threshold, search, scratch
+        self.spaces = materialize(nodes.groupBy("space").agg(F.count("*").alias("peers")), "spaces")
+        self.ranking = Ranking(threshold, search.neighbours, search.max_neighbours)
         self.room = search.neighbours
-        self.lists = self.connected = empty_frame(nodes.sparkSession, _PAIRS)
-
-    def _leaves(self, trees: range) -> DataFrame:
-        """Every node once per tree, with the ``leaf`` that it falls in."""
-        depth = self.search.depth
-
-        def with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from (vector_blocks.tree_codes(batch, tree, depth) for tree in trees)
-
-        plain = self.nodes.select("node", "space", "peers", "vector")
-        columns = ", ".join(f"{name} {kind}" for name, kind in plain.dtypes)
-        coded = plain.mapInArrow(with_codes, f"{columns}, tree int, code bigint")
-        return coded.select("node", "vector", F.xxhash64("tree", "space", "code").alias("leaf"))
-
-    def _compare(self, blocks: DataFrame, floor: float) -> DataFrame:
-        """Each node's nearest in its block, and as many links as the largest list can hold."""
-        compare = partial(
-            vector_blocks.compare_blocks,
-            self.threshold,
-            self.search.neighbours,
-            keep_links=self.search.max_neighbours,
-        )
-        blocks = blocks.select("block", "node", "vector", F.lit(floor).alias("floor"))
-        return map_blocks(blocks, compare, _PAIRS)
+        self.lists = empty_frame(nodes.sparkSession, LISTS)
+        self.connected = empty_frame(nodes.sparkSession, _PAIRS)
 
-    def _from_leaves(self, leaves: DataFrame, crowded: DataFrame) -> DataFrame:
-        """Candidates from leaves. A crowded leaf is cut into parts, so none is hot."""
-        part = F.pmod(F.xxhash64("node", "leaf"), F.coalesce("parts", F.lit(1)))
-        cut = salted_join(leaves, crowded, ["leaf"], "left")
-        return self._compare(cut.withColumn("block", F.xxhash64("leaf", part)), _NO_FLOOR)
+    def _sketches(self, trees: range | None) -> DataFrame:
+        """Every node with its ``sketch`` and ``codes``. Without trees, all have the same code."""
+        trees, depth = (range(1), lambda _: 0) if trees is None else (trees, self.search.depth)
+        sketch = partial(vector_blocks.sketched, trees=trees, depth=depth)
+        plain = salted_join(self.nodes.select("node", "space", "vector"), self.spaces, ["space"])
+        return materialize(plain.mapInArrow(partial(map, sketch), _SKETCHES), "sketches")
 
     def _across_parts(self, leaves: DataFrame, crowded: DataFrame) -> DataFrame:
-        """The links that cutting the crowded leaves may have hidden: every part meets every other.
+        """Blocks for the links that cutting crowded leaves may hide: each part meets every other.
 
         The members of a large widened component form parts that need not meet each other, because
         the links between them are counted anyway.
         """
         dense = self._members().where(F.col("widened") & (F.col("parts") > 1))
-        rows = salted_join(leaves, crowded.select("leaf"), ["leaf"])
+        rows = salted_join(leaves.select("leaf", "node"), crowded.select("leaf"), ["leaf"])
         rows = materialize(rows.join(dense.select("node", "root"), "node", "left"), "crowded")
         rows = rows.withColumn("group", F.xxhash64("leaf", "root"))
         groups = rows.groupBy("group").agg(self._parts())
@@ -163,86 +146,110 @@ class _Graph:
         uncounted = F.coalesce(F.col("root") != F.col("other_root"), F.lit(True))
         block = F.xxhash64(F.least("part", "other"), F.greatest("part", "other")).alias("block")
         meetings = parts.join(others, "leaf").where(uncounted).select("part", block)
-        return self._compare(rows.join(meetings, "part"), float(np.nextafter(self.threshold, -1)))
+        floor = F.lit(self.ranking.below_links).alias("floor")
+        return materialize(rows.join(meetings, "part").select("block", "node", floor), "meetings")
 
     def _parts(self) -> Column:
         return F.ceil(F.count("*") / self.search.tile_size).alias("parts")
 
-    def _from_neighbours(self) -> DataFrame:
-        """Candidates from the neighbours of each node, forward and reverse, if any is new.
+    def _entries(self) -> DataFrame:
+        entries = F.inline(F.arrays_zip("others", "cosines", "new"))
+        return self.lists.select("node", entries).toDF("node", "other", "cosine", "new")
+
+    def _neighbourhoods(self, sketches: DataFrame) -> DataFrame:
+        """A block of the neighbours of each node, forward and reverse, if any is new.
 
         As in the paper, a pass takes a sample of a long list, so a hub makes no large block.
         """
-        around = self.lists.select(_both_ways("node", "other"), "new").groupBy("other", "node")
+        around = self._entries().select(_both_ways("node", "other"), "new").groupBy("other", "node")
         around = around.agg(F.max("new").alias("new")).withColumnRenamed("other", "block")
         draw = [F.desc("new"), F.xxhash64("block", "node", F.lit(self.room))]
         members = top_k(around, ["block"], draw, 2 * self.search.neighbours)
         members = members.withColumn("active", F.max("new").over(Window.partitionBy("block")))
         # A candidate must beat the last entry of a full list, or be a link for which there is room.
-        last = F.min("cosine")
-        any_link = F.least(last, F.lit(float(np.nextafter(self.threshold, -1))))
+        last = F.array_min("cosines")
         floor = (
-            F.when(F.count("*") < self.search.neighbours, _NO_FLOOR)
-            .when(F.count_if(self.is_link) < self.room, any_link)
+            F.when(F.size("others") < self.search.neighbours, _NO_FLOOR)
+            .when(F.col("listed") < self.room, F.least(last, F.lit(self.ranking.below_links)))
             .otherwise(last)
         )
-        floors = self.lists.groupBy("node").agg(floor.alias("floor"))
-        state = self.nodes.select("node", "vector").join(floors, "node", "left").fillna(_NO_FLOOR)
-        blocks = members.where("active").select("block", "node").join(state, "node")
-        compare = partial(vector_blocks.compare_blocks, self.threshold, self.room)
-        return map_blocks(blocks, compare, _PAIRS)
-
-    def _listed(self) -> DataFrame:
-        return self.lists.where(self.is_link).groupBy("node").agg(F.count("*").alias("listed"))
+        floors = self.lists.select("node", floor.alias("floor"))
+        state = sketches.select("node", "sketch").join(floors, "node", "left")
+        return members.where("active").join(state.fillna({"floor": _NO_FLOOR}), "node")
+
+    def _links_in(self, blocks: DataFrame) -> DataFrame:
+        """Compare blocks exactly. Members that prove few go to their vectors, which stay put."""
+        vectors = self.nodes.select("node", "vector")
+        if fits_broadcast(blocks):
+            blocks = vectors.join(F.broadcast(blocks), "node")
+        else:
+            blocks = salted_join(blocks, vectors, ["node"])
+        compare = partial(vector_blocks.links_in_blocks, self.threshold, self.search.max_neighbours)
+        return materialize(map_blocks(blocks, compare, _PAIRS), "links")
 
-    def _merge(self, candidates: DataFrame) -> tuple[int, bool]:
-        """Keep each node's nearest and its links, doubling the room for as long as links fill it.
+    def _merge(self, exact_blocks: DataFrame, *offers: DataFrame) -> tuple[int, bool]:
+        """Take in the blocks' links and other offers, doubling the room while links fill it.
 
         Returns how many links unenlarged lists would hold, and whether the room grew.
         """
-        found = materialize(candidates, "candidates")
+        found, ranking, earlier = self._links_in(exact_blocks), self.ranking, self.lists
         self.connected = self.connected.union(found.where(F.col("cosine").isNull()))
-        offered = found.where(F.col("cosine").isNotNull()).withColumn("new", F.lit(True))
-        entries = (
-            offered.unionByName(self.lists.withColumn("new", F.lit(False)))
-            .groupBy("node", "other")
-            .agg(F.max("cosine").alias("cosine"), F.min("new").alias("new"))
-        )
-        ranked = top_k(entries, ["node"], [F.desc("cosine"), "other"], self.search.max_neighbours)
-        kept = ranked.where((F.col("position") <= self.search.neighbours) | self.is_link)
-        self.lists = materialize(kept.drop("position"), "neighbours")
+        linked = found.dropna().mapInArrow(partial(map, ranking.offers), LISTS)
+        known = earlier.withColumn("new", F.array_repeat(F.lit(False), F.size("others")))
+        lists = reduce(DataFrame.union, [known, linked, *offers]).withColumn("block", F.col("node"))
+        merged = map_blocks(lists.drop("listed"), lambda rows, _: ranking.merge(rows), LISTS)
+        self.lists = materialize(merged, "neighbours")
+        self.scratch.retire(earlier)
         short = F.sum(F.least("listed", F.lit(self.search.neighbours)))
-        links, longest = self._listed().agg(short, F.max("listed")).first()
+        links, longest = self.lists.agg(short, F.max("listed")).first()
         before = self.room
         while self.room <= (longest or 0) and self.room < self.search.max_neighbours:
             self.room = min(2 * self.room, self.search.max_neighbours)
         return links or 0, self.room > before
 
+    def _search(self, blocks: DataFrame) -> tuple[int, bool]:
+        """Screen blocks on their sketches, and ``_merge`` what that offers and suspects."""
+        blocks = blocks.select("block", "node", "sketch", "floor")
+        screened = materialize(map_blocks(blocks, self.ranking.screen, SCREENED), "screened")
+        is_suspect = F.col("block").isNotNull()
+        suspects = screened.where(is_suspect).select("block", "node", "floor")
+        outcome = self._merge(suspects, screened.where(~is_suspect).drop("block", "floor"))
+        self.scratch.retire(screened)
+        return outcome
+
     def descend(self, trees: range | None) -> None:
-        """Seed the lists from some trees, or from whole labels as leaves, and refine them."""
-        whole_labels = self.nodes.select("node", "vector", F.col("space").alias("leaf"))
-        leaves = whole_labels if trees is None else self._leaves(trees)
+        """Seed the lists from some trees, or from whole labels as leaves, and refine them.
+
+        A crowded leaf is cut into parts, so that none is hot.
+        """
+        sketches = self._sketches(trees)
+        paths = sketches.select("node", "sketch", "space", F.posexplode("codes"))
+        leaves = paths.select("node", "sketch", F.xxhash64("space", "pos", "col").alias("leaf"))
         sizes = leaves.groupBy("leaf").agg(self._parts())
         crowded = materialize(sizes.where(F.col("parts") > 1), "leaves")
-        links, _ = self._merge(self._from_leaves(leaves, crowded))
+        part = F.pmod(F.xxhash64("node", "leaf"), F.coalesce("parts", F.lit(1)))
+        cut = salted_join(leaves, crowded, ["leaf"], "left").withColumn("floor", F.lit(_NO_FLOOR))
+        links, _ = self._search(cut.withColumn("block", F.xxhash64("leaf", part)))
         if not crowded.isEmpty():
             links, _ = self._merge(self._across_parts(leaves, crowded))
         for _ in range(_MAX_PASSES):
             before = links
-            links, grew = self._merge(self._from_neighbours())
+            links, grew = self._search(self._neighbourhoods(sketches))
             if links - before <= _SETTLED * before and not grew:
                 return
 
     def links(self) -> DataFrame:
         """Each listed link once, as ``a`` below ``b``."""
         ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-        return self.lists.where(self.is_link).groupBy(*ends).agg(F.max("cosine").alias("cosine"))
+        links = self._entries().where(F.col("cosine") >= self.threshold)
+        return links.groupBy(*ends).agg(F.max("cosine").alias("cosine"))
 
     def _members(self) -> DataFrame:
         """The linked nodes, each with its component's ``root``, ``size`` and ``parts``."""
         roots = connected_components(self.connected.selectExpr("node AS a", "other AS b"))
         roots = roots.union(roots.select("root", "root").distinct())
-        members = self.nodes.join(roots, "node").join(self._listed(), "node", "left")
+        listed = self.lists.where(F.col("listed") > 0).select("node", "listed")
+        members = self.nodes.join(roots, "node").join(listed, "node", "left")
         members = materialize(members.fillna(0, "listed"), "members")
         small = F.count("*") <= self.search.tile_size
         components = members.groupBy("root").agg(
@@ -319,6 +326,33 @@ def _audit(graph: _Graph, found: DataFrame, attempt: int) -> list[float | None]:
     ]
 
 
+def _audited_search(graph: _Graph) -> tuple[DataFrame, float | None]:
+    """Descend from ever more trees until the audit is satisfied: the components and the recall."""
+    search, largest = graph.search, graph.spaces.agg(F.max("peers")).first()[0]
+    needed = search.trees_for(largest or 0, graph.threshold)
+    trees = search.trees or needed
+    for attempt in range(search.max_attempts):
+        # Each attempt plants as many trees as all before it.
+        planted = trees * 2**attempt
+        graph.descend(range(trees * (2**attempt // 2), planted))
+        found = graph.components()
+        recalls = _audit(graph, found, attempt)
+        if low := [share for share in recalls if share is not None and share < search.min_recall]:
+            doubt = f"only {min(low):.1%} of the audited links were found"
+        elif None in recalls and planted < needed:
+            doubt = f"the audit met no link, and only {planted} of {needed} trees were planted"
+        else:
+            break
+    else:
+        if search.exact_finish:
+            graph.descend(None)
+            found = graph.components()
+            low, recalls = [], _audit(graph, found, search.max_attempts)
+        else:
+            warnings.warn(doubt, stacklevel=3)
+    return found, min(low or ([] if None in recalls else recalls), default=None)
+
+
 def embedding_duplicates(
     embeddings: DataFrame, threshold: float = THRESHOLD, search: Search = Search()
 ) -> NearDuplicates:
@@ -342,31 +376,11 @@ def embedding_duplicates(
         .groupBy("node", space, F.col("embedding").alias("vector"))
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    nodes = materialize(nodes, "vectors")
-    spaces = materialize(nodes.groupBy("space").agg(F.count("*").alias("peers")), "spaces")
-    needed = search.trees_for(spaces.agg(F.max("peers")).first()[0] or 0, threshold)
-    graph = _Graph(materialize(salted_join(nodes, spaces, ["space"]), "vectors"), threshold, search)
-    trees = search.trees or needed
-    for attempt in range(search.max_attempts):
-        # Each attempt plants as many trees as all before it.
-        planted = trees * 2**attempt
-        graph.descend(range(trees * (2**attempt // 2), planted))
-        found = graph.components()
-        recalls = _audit(graph, found, attempt)
-        if low := [share for share in recalls if share is not None and share < search.min_recall]:
-            doubt = f"only {min(low):.1%} of the audited links were found"
-        elif None in recalls and planted < needed:
-            doubt = f"the audit met no link, and only {planted} of {needed} trees were planted"
-        else:
-            break
-    else:
-        if search.exact_finish:
-            graph.descend(None)
-            found = graph.components()
-            low, recalls = [], _audit(graph, found, search.max_attempts)
-        else:
-            warnings.warn(doubt, stacklevel=2)
-    recall = min(low or ([] if None in recalls else recalls), default=None)
+    with Scratch() as scratch:
+        graph = _Graph(scratch.keep(materialize(nodes, "vectors")), threshold, search, scratch)
+        found, recall = _audited_search(graph)
+        scratch.keep(found)
+        scratch.keep(graph.lists)
 
     per_node = graph.nodes.join(found, "node", "left").select(
         "node",

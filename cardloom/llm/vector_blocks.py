@@ -27,19 +27,25 @@ def _by_space(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
     return rows, run_bounds(rows["space"].to_numpy())
 
 
-def tree_codes(rows: pa.RecordBatch, tree: int, depth: Callable[[int], int]) -> pa.RecordBatch:
-    """Add each vector's path in a random projection tree: its side of each of some hyperplanes.
+def sketched(rows: pa.RecordBatch, trees: range, depth: Callable[[int], int]) -> pa.RecordBatch:
+    """Each ``node`` and ``space`` with a ``sketch`` of its vector, and its ``codes`` in the trees.
 
-    Their number is the ``depth`` for the ``peers`` that the vector's space holds.
+    A sketch has one byte per component. A code is a path in a random projection tree: the vector's
+    side of as many hyperplanes as the ``depth`` for the ``peers`` that its space holds.
     """
     rows, bounds = _by_space(rows)
-    peers, codes = rows["peers"].to_numpy(), np.zeros(rows.num_rows, np.int64)
+    peers, sketches = rows["peers"].to_numpy(), []
+    codes = np.zeros((rows.num_rows, len(trees)), np.int64)
     for block, unit in _unit_blocks(rows, bounds):
         bits = depth(int(peers[block.start]))
-        planes = np.random.default_rng(tree).standard_normal((unit.shape[1], bits))
-        codes[block] = (unit @ planes > 0) @ (1 << np.arange(bits))
-    trees = pa.array(np.full(rows.num_rows, tree, np.int32))
-    return rows.append_column("tree", trees).append_column("code", pa.array(codes))
+        for place, tree in enumerate(trees):
+            planes = np.random.default_rng(tree).standard_normal((unit.shape[1], bits))
+            codes[block, place] = (unit @ planes > 0) @ (1 << np.arange(bits))
+        scaled = unit * (127 / np.abs(unit).max(axis=1, keepdims=True))
+        sketches += map(np.ndarray.tobytes, np.rint(scaled).astype(np.int8))
+    paths = pa.FixedSizeListArray.from_arrays(codes.ravel(), len(trees)).cast(pa.list_(pa.int64()))
+    rows = rows.select(["node", "space"]).append_column("sketch", pa.array(sketches, pa.binary()))
+    return rows.append_column("codes", paths)
 
 
 def _connecting(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,12 +65,10 @@ def _nearest(cosines: np.ndarray, keep: int) -> np.ndarray:
     return nearest
 
 
-def compare_blocks(
-    threshold: float, keep: int, rows: pa.RecordBatch, bounds: np.ndarray, keep_links: int = 0
+def links_in_blocks(
+    threshold: float, keep: int, rows: pa.RecordBatch, bounds: np.ndarray
 ) -> pa.RecordBatch:
-    """For each ``node``, its ``keep`` nearest ``other`` nodes of the block above its ``floor``.
-
-    A node with more links than that keeps up to ``keep_links`` of them.
+    """For each ``node``, its ``keep`` closest links in the block that are above its ``floor``.
 
     Rows with a null ``cosine`` only say that a chain of links joins two nodes. They save the
     links between dense groups, for which the members' own lists have no room.
@@ -74,12 +78,10 @@ def compare_blocks(
     for block, unit in _unit_blocks(rows, bounds):
         cosines, members = unit @ unit.T, nodes[block]
         np.fill_diagonal(cosines, -np.inf)
-        better, linked = cosines > floors[block, None], cosines >= threshold
-        if len(members) > keep + 1:
-            nearest = _nearest(cosines, keep)
-            if keep_links > keep and (full := linked.sum(axis=1) > keep).any():
-                nearest[full] = _nearest(cosines[full], keep_links) & linked[full]
-            better &= nearest
+        linked = cosines >= threshold
+        better = linked & (cosines > floors[block, None])
+        if (full := better.sum(axis=1) > keep).any():
+            better[full] = _nearest(cosines[full], keep)
         first, second = np.nonzero(better)
         found.append((members[first], members[second], cosines[first, second]))
         if linked.any():
