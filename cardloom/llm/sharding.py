@@ -102,7 +102,8 @@ def assign_shards(
     dimension, of any type that sorts, is cut at exact quantiles into ``2**bits`` cells, with nulls
     in the first. Within a cell equal texts lie together; a mass of them is split like anything
     else. Repeated rows each get a slot, and with fewer rows than shards some shards stay empty.
-    Input columns named ``shard`` or ``slot`` are replaced. One row per ``run_bytes`` is collected.
+    Input columns named ``shard`` or ``slot`` are replaced. One row per ``run_bytes`` is collected,
+    and each task sorts one such run.
     """
     if shards < 1 or not 0 < bits * len(dimensions) <= _MAX_CURVE_BITS:
         raise ValueError(f"there must be a shard, and from 1 to {_MAX_CURVE_BITS} bits of curve")
@@ -116,13 +117,15 @@ def assign_shards(
     firsts, counts = _runs(metadata, key, run_bytes)
 
     def run_of(keys: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(firsts, keys.to_numpy(), side="right") - 1)
+        return pa.array(np.searchsorted(firsts, keys.to_numpy(), side="right") - 1, pa.int32())
 
-    run = F.arrow_udf(run_of, "bigint")(key)
-    runs, before = pa.array(np.arange(len(counts))), pa.array(np.cumsum(counts) - counts)
+    run = F.arrow_udf(run_of, "int")(key)
+    runs, before = pa.array(range(len(counts)), pa.int32()), pa.array(np.cumsum(counts) - counts)
     in_run = Window.partitionBy("run").orderBy("key", "content", "doc_id")
     placed = (
         rows.select("row", "content", "doc_id", key.alias("key"), run.alias("run"))
+        # Hashing would give some tasks several runs and others none.
+        .repartitionById(max(len(counts), 1), "run")
         .join(small_table(docs.sparkSession, run=runs, before=before), "run", "left")
         .select("row", (F.col("before") + F.row_number().over(in_run) - 1).alias("place"))
     )

@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardloom.llm import mixing, sharding, simple8b
 from cardloom.llm.token_files import read_token_files, write_token_files
 from cardloom.llm.tokenizing import TextEncoder, tokenizer_path
-from tests.helpers import assert_rows, bag, frame
+from tests.helpers import assert_rows, bag, frame, plan_of
 from tests.llm.corpus import documents, odd_documents, padded, prose
 
 
@@ -77,6 +78,15 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(index)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_each_task_sorts_one_run_of_the_curve(spark):
+    rng = random.Random(2)
+    docs = documents(spark, [(n, prose(rng, 20), "en", "hot") for n in range(800)])
+    placed = sharding.assign_shards(docs, ["source", "doc_id"], shards=4)
+    assert "hashpartitioning" not in plan_of(placed)
+    tasks = dict(placed.groupBy(F.spark_partition_id()).count().collect())
+    assert len(tasks) == 8 and max(tasks.values()) < 115
+
+
 @pytest.mark.parametrize("shards", [7, 2000])
 def test_shards_are_even_gapless_and_whole(spark, shards):
     rows = [(n, "copy" if n % 3 else f"text {n}", "en", "hot") for n in range(300)]
