@@ -22,8 +22,9 @@ from cardloom.queries import find_queries
 from cardloom.schema import DEFAULT_ID_CAP
 from cardloom.session import build_session
 from cardloom.sinks.catalog import table_scan
-from cardloom.sinks.database import Database
+from cardloom.sinks.database import Database, jdbc_transfer
 from cardloom.sinks.files import FORMATS
+from cardloom.sinks.views import interface_create
 from cardloom.sources.archives import scan_archives
 from cardloom.sources.raw_zone import scan_raw_files
 from cardloom.workspace import Scratch
@@ -41,6 +42,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         args.cap,
         args.keep_history,
         fmt=args.format,
+        changes_only=args.changes_only,
     )
     stored, served = cards.agg(F.count("*"), F.count_if("served")).first()
     print(f"{args.run_date}: {stored} cards in the warehouse, {served} served")
@@ -65,6 +67,16 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{sum(rows.values())} cards of {len(rows)} days migrated")
 
 
+def _declare(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(*interface_create(spark, args.warehouse_table, args.cap), sep="\n")
+
+
+def _transfer(spark: SparkSession, args: argparse.Namespace) -> None:
+    database = Database.from_session(spark)
+    load = jdbc_transfer(spark, args.sql, database, args.serving_table, args.load)
+    print(f"{load.rows} cards transferred")
+
+
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     served = ServedCatalog.build(table_scan(spark, args.warehouse_table), args.index_root)
     print(f"{served.card_list.cards.count()} cards indexed")
@@ -118,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--no-cap", dest="cap", action="store_const", const=None)
     refresh.add_argument("--keep-history", action="store_true", help="keep earlier partitions")
     refresh.add_argument("--format", choices=FORMATS, default="parquet", help="of the warehouse")
+    refresh.add_argument("--changes-only", action="store_true", help="send only rows that differ")
     refresh.set_defaults(run=_refresh)
 
     cleanse = commands.add_parser("cleanse", help="cleanse one day of the raw zone")
@@ -142,6 +155,18 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("--warehouse-table", default="cards")
     migrate.set_defaults(run=_migrate)
 
+    declare = commands.add_parser("declare", help="declare the views and functions for plain SQL")
+    declare.add_argument("--warehouse-table", default="cards")
+    declare.add_argument("--cap", type=int, default=DEFAULT_ID_CAP, help="greatest id to serve")
+    declare.add_argument("--no-cap", dest="cap", action="store_const", const=None)
+    declare.set_defaults(run=_declare)
+
+    transfer = commands.add_parser("transfer", help="add an SQL query's cards to the serving table")
+    transfer.add_argument("sql")
+    transfer.add_argument("--serving-table", default="served_cards")
+    transfer.add_argument("--load", help="a name under which the rows are added once at most")
+    transfer.set_defaults(run=_transfer)
+
     index = commands.add_parser("index", help="store the warehouse table for find and page")
     index.add_argument("--warehouse-table", default="cards")
     index.set_defaults(run=_index)

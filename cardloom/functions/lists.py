@@ -37,12 +37,15 @@ def parse_list(value: Column, sep: str = ",") -> Column:
     return F.coalesce(F.from_json(json_text, "array<string>"), split_list(text, sep))
 
 
+def _unescaped_sql(value: str) -> str:
+    prefix, suffix, slash = map(sql_literal, (ESCAPED_PREFIX, ESCAPED_SUFFIX, "\\"))
+    escaped = f"startswith({value}, {prefix}) AND endswith({value}, {suffix})"
+    return f"if({escaped}, replace({value}, {slash}), {value})"
+
+
 def parse_list_sql(value: str) -> str:
     """``parse_list`` of an SQL expression, as SQL."""
-    prefix, suffix = sql_literal(ESCAPED_PREFIX), sql_literal(ESCAPED_SUFFIX)
-    slash, pattern = sql_literal("\\"), sql_literal(_JSON_LIST)
-    escaped = f"startswith({value}, {prefix}) AND endswith({value}, {suffix})"
-    text = f"if({escaped}, replace({value}, {slash}), {value})"
+    text, pattern = _unescaped_sql(value), sql_literal(_JSON_LIST)
     from_json = f"from_json(nullif(regexp_extract({text}, {pattern}, 2), ''), 'array<string>')"
     return f"coalesce({from_json}, split(nullif({text}, ''), ','))"
 
@@ -53,6 +56,12 @@ def is_broken_list(value: Column) -> Column:
     return opens_list & ~unescape_list_literal(value).rlike(_JSON_LIST)
 
 
+def is_broken_list_sql(value: str) -> str:
+    """``is_broken_list`` of an SQL expression, as SQL."""
+    opening, whole = sql_literal(r'\A"?\['), sql_literal(_JSON_LIST)
+    return f"{value} RLIKE {opening} AND {_unescaped_sql(value)} NOT RLIKE {whole}"
+
+
 def list_to_text(items: Column) -> Column:
     """An array as compact JSON, for a database that has no array type. Null stays null."""
     return F.to_json(items)

@@ -12,6 +12,7 @@ from cardloom.functions.sql_text import sql_literal
 
 _NUMERIC = r"\A[+-]?[0-9]++(?:\.[0-9]*+)?\z"
 _WHOLE_PART = r"\A[+-]?[0-9]++(?=(?:\.[0-9]*+)?\z)"
+_FRACTION = r"\.0*+[1-9]"
 
 
 def is_numeric(value: Column) -> Column:
@@ -59,3 +60,24 @@ def numeric_at_most(value: Column, limit: int) -> Column:
     exactly = numeric_sort_key(value) <= numeric_sort_key(F.lit(str(limit)))
     # Only a value whose nearest double is the limit itself needs the exact comparison.
     return is_numeric(value) & ((rounded < limit) | ((rounded == limit) & exactly))
+
+
+def numeric_at_most_sql(value: str, limit: int) -> str:
+    """``numeric_at_most`` of an SQL expression, as SQL, but null for null."""
+    rounded, whole = f"try_cast({value} AS double)", lenient_integer_sql(value, "decimal(37, 0)")
+    ceiling = f"{whole} + if({value} RLIKE {sql_literal(r'\A\+?[0-9]++' + _FRACTION)}, 1, 0)"
+    return (
+        f"{value} RLIKE {sql_literal(_NUMERIC)} "
+        f"AND ({rounded} < {limit:d} OR {rounded} = {limit:d} AND {ceiling} <= {limit:d})"
+    )
+
+
+def integer_loss_sql(value: str) -> str:
+    """Why text is no 32-bit integer: ``junk``, ``beyond_64``, ``beyond_32`` or ``fraction``."""
+    return (
+        f"CASE WHEN {value} IS NULL THEN NULL "
+        f"WHEN {value} NOT RLIKE {sql_literal(_NUMERIC)} THEN 'junk' "
+        f"WHEN {lenient_integer_sql(value)} IS NULL THEN 'beyond_64' "
+        f"WHEN {lenient_integer_sql(value, 'int')} IS NULL THEN 'beyond_32' "
+        f"WHEN {value} RLIKE {sql_literal(_FRACTION)} THEN 'fraction' END"
+    )

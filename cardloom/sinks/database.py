@@ -240,7 +240,7 @@ def _copy(session: Transaction, names: list[str], source: str, target: str) -> i
     return session.execute(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}")
 
 
-def _load(
+def staged_load(
     rows: DataFrame,
     database: Database,
     table: str,
@@ -279,7 +279,7 @@ def jdbc_truncate_reload(
     """
     # TRUNCATE cannot be rolled back in MySQL.
     clear = f"DELETE FROM {table}"
-    return _load(rows, database, table, key, lambda session: session.execute(clear))
+    return staged_load(rows, database, table, key, lambda session: session.execute(clear))
 
 
 def jdbc_append(
@@ -295,7 +295,7 @@ def jdbc_append(
     it comes again.
     """
     if load is None:
-        return _load(rows, database, table, key, lambda session: None)
+        return staged_load(rows, database, table, key, lambda session: None)
     spark, ledger = rows.sparkSession, f"{table}_loads"
     comparable = {"createTableColumnTypes": "name VARCHAR(200)"}
     jdbc_create_table(spark, database, ledger, StructType().add("name", "string"), **comparable)
@@ -303,7 +303,7 @@ def jdbc_append(
         if session.numbers(f"SELECT 1 FROM {ledger} WHERE {session.column('name')} = ?", load):
             return Load()
     record = f"INSERT INTO {ledger} VALUES (?)"
-    return _load(rows, database, table, key, lambda session: session.execute(record, load))
+    return staged_load(rows, database, table, key, lambda session: session.execute(record, load))
 
 
 def jdbc_transfer(
