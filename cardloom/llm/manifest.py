@@ -33,6 +33,11 @@ def leaf_digest(fields: Sequence[str] = LEAF_FIELDS) -> Column:
     return F.sha2(F.concat(*map(_framed, fields)), 256)
 
 
+def _source_key() -> Column:
+    """Non-null text that sorts as the sources do, null first."""
+    return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("")).alias("key")
+
+
 @dataclass(frozen=True)
 class Manifest:
     """A stored manifest. The upper part of the proofs is kept once for each partition of leaves."""
@@ -74,19 +79,55 @@ class Manifest:
         listed = self.leaves.select(F.col("digest").alias("leaf")).distinct()
         return salted_join(shown, listed, ["leaf"], "left_anti").select("doc_id", "leaf")
 
+    def sources(self) -> DataFrame:
+        """Per ``source``: the number of its ``tree``, its ``size`` in rows and its ``subroot``."""
+        firsts = self.leaves.where(F.col("index") == 0).select("source", "tree", "size")
+        tops = self.partitions.where(F.col("partition") == 0).select("tree", "subroot")
+        return firsts.join(tops, "tree").select("source", "tree", "size", "subroot")
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Per ``source`` and ``doc_id`` that differs, how many rows were ``removed`` and ``added``.
+
+        A changed row counts as both, and null is an id like any other. No text is needed, and the
+        leaves of a source whose subroot is the same in both manifests are never shuffled.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError("manifests of different fields cannot be compared")
+        surplus = F.col("surplus")
+        new = self._leaves_unlike(earlier).withColumn("surplus", F.lit(1))
+        old = earlier._leaves_unlike(self).withColumn("surplus", F.lit(-1))
+        return (
+            new.union(old)
+            .groupBy("source", "doc_id", "digest")
+            .agg(F.sum(surplus).alias("surplus"))
+            .where(surplus != 0)
+            .groupBy("source", "doc_id")
+            .agg(
+                F.sum(F.greatest(-surplus, F.lit(0))).alias("removed"),
+                F.sum(F.greatest(surplus, F.lit(0))).alias("added"),
+            )
+        )
+
+    def _leaves_unlike(self, other: "Manifest") -> DataFrame:
+        """The leaves of the sources that the other manifest lacks or has with another subroot."""
+        own, others = (side.sources().select("*", _source_key()) for side in (self, other))
+        trees = own.join(others, ["key", "size", "subroot"], "left_anti").select("tree")
+        leaves = measured_join(self.leaves, trees, ["tree"], "left_semi")
+        return leaves.select("source", "doc_id", "digest")
+
     def _proved(self, leaves: DataFrame) -> DataFrame:
         proved = with_proofs(leaves, self.partitions, self.shape)
         root = F.lit(self.root).cast("string")
         return proved.withColumns({"leaf": F.col("digest"), "root": root})
 
 
-def _source_trees(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _hashed(docs: DataFrame, digest: Column) -> DataFrame:
+    return docs.select("doc_id", "source", _source_key(), digest.alias("digest"))
+
+
+def _source_trees(hashed: DataFrame) -> DataFrame:
     """The rows as leaves. One sort in ranges numbers them all, however large a source is."""
-    source_key = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit(""))
-    hashed = docs.select(
-        "doc_id", "source", source_key.alias("key"), leaf_digest(fields).alias("digest")
-    )
-    numbered, _ = with_position(materialize(hashed, "digests"), ["key", "doc_id", "digest"])
+    numbered, _ = with_position(hashed, ["key", "doc_id", "digest"])
     trees = numbered.groupBy("key").agg(F.min("position").alias("tree"), F.count("*").alias("size"))
     index = (F.col("position") - F.col("tree")).alias("index")
     leaves = measured_join(numbered, trees, ["key"])
@@ -120,8 +161,29 @@ def write_manifest(
     Null differs from empty text, and columns other than ``fields`` do not count. Texts of any
     length are hashed whole where they are read, and only digests move.
     """
-    spark = docs.sparkSession
-    _source_trees(docs, fields).write.parquet(f"{folder}/leaves")
+    hashed = materialize(_hashed(docs, leaf_digest(fields)), "digests")
+    return _store(hashed, folder, fields, shape)
+
+
+def update_manifest(
+    earlier: Manifest, docs: DataFrame, folder: str, withdrawn: Sequence[str | None] = ()
+) -> Manifest:
+    """Store in a new folder the manifest of a corpus of which some sources were delivered anew.
+
+    Each source that occurs in ``docs``, null included, has just these rows from now on. Other
+    sources go if they are ``withdrawn``, and else keep their stored leaves, so their texts are not
+    read. The result is what ``write_manifest`` gives for the whole new corpus.
+    """
+    fresh = materialize(_hashed(docs, leaf_digest(earlier.fields)), "digests")
+    gone = ["" if source is None else f"+{source}" for source in withdrawn]
+    stored = _hashed(earlier.leaves, F.col("digest")).where(~F.col("key").isin(gone))
+    kept = measured_join(stored, fresh.select("key").distinct(), ["key"], "left_anti")
+    return _store(fresh.unionByName(kept), folder, earlier.fields, earlier.shape)
+
+
+def _store(hashed: DataFrame, folder: str, fields: Sequence[str], shape: Shape) -> Manifest:
+    spark = hashed.sparkSession
+    _source_trees(hashed).write.parquet(f"{folder}/leaves")
     partitions = materialize(exchange(spark.read.parquet(f"{folder}/leaves"), shape), "partitions")
     crown = materialize(_crown(partitions, shape), "crown")
     salted_join(partitions, crown, ["tree"]).select(

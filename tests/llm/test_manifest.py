@@ -1,13 +1,14 @@
 """The Merkle manifest, against trees built level by level in memory."""
 
 import hashlib
+from dataclasses import replace
 from itertools import batched, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardloom.llm.butterfly import Shape
-from cardloom.llm.manifest import read_manifest, write_manifest
+from cardloom.llm.manifest import read_manifest, update_manifest, write_manifest
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import odd_documents
 
@@ -100,3 +101,22 @@ def test_one_row_is_its_own_root_and_no_row_has_none(spark, tmp_path):
     empty = write_manifest(docs.limit(0), f"{tmp_path}/none")
     assert empty.root is None and empty.verify(docs).collect() == []
     assert_rows(empty.unlisted(docs), [(1, leaf)])
+
+
+def test_an_update_equals_a_new_manifest_and_tells_what_changed(spark, tmp_path):
+    steady = sized_sources({"hot": 40, "": 2})
+    same, twin = (1, "a", "en", 1, "same"), (None, "a", None, None, None)
+    before = [same, twin, twin, twin, (2, "a", "en", 1, "old"), (3, None, "en", 1, "x")]
+    after = [same, twin, (2, "a", "en", 1, "new"), (4, "b", "en", 0, "")]
+    listed = frame(spark, LEAVES, steady + before)
+    earlier = write_manifest(listed, f"{tmp_path}/1", shape=Shape(3, 2))
+    delivered = frame(spark, LEAVES, after).withColumn("key", F.lit("+hot"))
+    later = update_manifest(earlier, delivered, f"{tmp_path}/2", withdrawn=[None, "absent"])
+    assert_rows(later.proofs(), plain_entries(steady + after))
+
+    changes = [("a", None, 2, 0), ("a", 2, 1, 1), (None, 3, 1, 0), ("b", 4, 0, 1)]
+    assert_rows(later.changes_since(earlier), changes)
+    assert later._leaves_unlike(earlier).count() == len(after)
+    assert update_manifest(later, delivered.limit(0), f"{tmp_path}/3").root == later.root
+    with pytest.raises(ValueError, match="different fields"):
+        later.changes_since(replace(earlier, fields=["text"]))
