@@ -5,6 +5,8 @@ Every run ends in a branching square of its period. Those are found in the suffi
 words, and rotated to the left as far as they go, which is where their runs begin.
 """
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,8 @@ from cardloom.llm.suffix_arrays import branching_squares, match_lengths
 MIN_LENGTH = 6
 MIN_EXPONENT = 4
 
+# A word with the white space before it, or the white space that ends a text.
+_SPACED_WORD = re.compile(r"\s*+\S+|\s+", re.ASCII)
 _RUN_FIELDS = ("start", "length", "period")
 _FINDINGS = (
     "struct<runs: array<struct<start: bigint, length: bigint, period: bigint>>, "
@@ -77,6 +81,11 @@ def _findings(texts: pa.Array, min_length: int, min_exponent: float) -> pa.Struc
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+def _check_exponent(min_exponent: float) -> None:
+    if min_exponent < 2:
+        raise ValueError("a run repeats its period at least twice")
+
+
 def find_runs(
     docs: DataFrame, min_length: int = MIN_LENGTH, min_exponent: float = MIN_EXPONENT
 ) -> DataFrame:
@@ -94,8 +103,7 @@ def find_runs(
     gives no rows. A period may have any length, so a very long text is indexed whole; that takes
     n log n steps, and from 160 bytes a word for prose to 650 for a text that is one run.
     """
-    if min_exponent < 2:
-        raise ValueError("a run repeats its period at least twice")
+    _check_exponent(min_exponent)
 
     def find(texts: pa.Array) -> pa.StructArray:
         return _findings(texts, min_length, min_exponent)
@@ -105,6 +113,34 @@ def find_runs(
     return unpacked(rows, **{name: F.col("found")[name] for name in added})
 
 
+def _without_repeats(text: str, runs: list[dict]) -> str:
+    parts = _SPACED_WORD.findall(text)
+    for start, length, period in map(dict.values, runs):
+        parts[start + period : start + length] = [""] * (length - period)
+    return "".join(parts)
+
+
+def remove_runs(
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_exponent: float = MIN_EXPONENT
+) -> DataFrame:
+    """The rows with the words that ``find_runs`` drops cut out of ``text``, and its layout kept.
+
+    A word goes together with the white space before it, so lines, paragraphs and indentation
+    survive, which ``collapsed`` gives up. A text without a run stays byte for byte, null included,
+    and does not travel back from Python. Other columns, null ids and repeated rows are untouched,
+    and an empty table gives no rows. A very long text costs what it does in ``find_runs``.
+    """
+    _check_exponent(min_exponent)
+
+    def cut(texts: pa.Array) -> pa.Array:
+        found = _findings(texts, min_length, min_exponent).field("runs").to_pylist()
+        pairs = zip(texts, found, strict=True)
+        shorter = [_without_repeats(text.as_py(), runs) if runs else None for text, runs in pairs]
+        return pa.array(shorter, pa.string())
+
+    return docs.withColumn("text", F.coalesce(over_texts(cut, "string", F.col("text")), "text"))
+
+
 def longest_run(runs: Column) -> Column:
     """The run of greatest length, and of those the first listed; null if there is none."""
     lengths = runs["length"]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardloom.llm import suffix_arrays
-from cardloom.llm.periodic_runs import find_runs, longest_run, maximal_runs
+from cardloom.llm.periodic_runs import find_runs, longest_run, maximal_runs, remove_runs
 from tests.helpers import assert_rows, frame, plan_of
 from tests.llm.corpus import documents, odd_documents, padded, prose
 
@@ -109,3 +109,23 @@ def test_the_first_of_equally_long_runs_is_the_longest(spark):
     assert_rows(longest, [((6, 8, 2),), (None,)])
     with pytest.raises(ValueError, match="twice"):
         find_runs(docs, min_exponent=1.5)
+
+
+def test_removing_runs_keeps_the_layout_and_all_other_rows(spark):
+    cases = {
+        " Title\n\n" + "\tbuy now\n" * 5 + "\nEnd \n": " Title\n\n\tbuy now\n\nEnd \n",
+        ("é " * 6 + "y\xa0z\r\n") * 4: "é y\xa0z\r\n",
+        "ha\x0b" * 300_000: "ha\x0b",
+    }
+    docs = documents(spark, list(enumerate(cases)) + odd_documents())
+    assert_rows(remove_runs(docs), padded(list(enumerate(cases.values())) + odd_documents()))
+    assert remove_runs(docs.limit(0)).collect() == []
+
+
+def test_removing_runs_leaves_the_words_of_a_plain_search(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(["a ", "a\n\n", "b\t"], k=60)) for _ in range(200)]
+    removed = remove_runs(frame(spark, "n int, text string", enumerate(texts)), 4, 2)
+    for number, text in removed.collect():
+        wanted = plain_findings(texts[number], min_length=4, min_exponent=2)[1]
+        assert text.split() == wanted.split()
