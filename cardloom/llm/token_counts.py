@@ -19,6 +19,8 @@ from cardloom.llm.rows import packed, unpacked
 DEFAULT_MODEL = "piece_bpe_32k.model"
 TABLE = "prefix_tokens"
 
+_LIMITS_PER_PASS = 16
+
 
 def with_prefix_table(docs: DataFrame, model_path: str) -> DataFrame:
     """Every row with ``prefix_tokens``, whose entry n counts its text's first n code points.
@@ -107,3 +109,23 @@ def budget_report(counted: DataFrame, budgets: Sequence[int]) -> DataFrame:
             F.sum("cut").alias("chars_kept"),
         )
     )
+
+
+def limit_for_total(counted: DataFrame, total: int) -> int:
+    """The greatest budget for ``truncate`` that leaves the corpus with at most ``total`` tokens.
+
+    If all texts fit whole, it is the count of the longest; for an empty table, 0. A greater budget
+    never keeps fewer tokens, so each pass over the tables narrows the range to a sixteenth. The
+    texts' lengths alone would not tell, as a character of several tokens makes a cut fall short.
+    """
+    if total < 0:
+        raise ValueError("no corpus has fewer than 0 tokens")
+    low, high = 0, counted.agg(F.max(token_count(F.col(TABLE)))).first()[0] or 0
+    while low < high:
+        trials = range(high, low, -((high - low - 1) // _LIMITS_PER_PASS + 1))
+        for outcome in budget_report(counted, trials).collect():
+            if outcome.tokens_kept <= total:
+                low = max(low, outcome.budget)
+            else:
+                high = min(high, outcome.budget - 1)
+    return low
