@@ -1,5 +1,6 @@
 """Working on many texts at once inside a task, in pieces of bounded size."""
 
+import codecs
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -43,6 +44,41 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         yield begin, texts[begin:end].fill_null("")
 
 
+def set_aside_long(texts: pa.Array) -> tuple[pa.Array, dict[int, pa.Buffer]]:
+    """The texts with those emptied that exceed a piece, and by row the uncopied bytes of those."""
+    is_long, long = pc.binary_length(texts).fill_null(0).to_numpy() > PIECE_BYTES, {}
+    for row in np.flatnonzero(is_long).tolist():
+        text = texts[row : row + 1].cast(pa.large_binary())
+        _, offsets, data = text.buffers()
+        long[row] = data[slice(*np.frombuffer(offsets, np.int64, 2, 8 * text.offset))]
+    if long:
+        texts = texts.take(pa.array(np.arange(len(texts)), mask=is_long)).fill_null("")
+    return texts, long
+
+
+def stretches(
+    text: pa.Buffer, spelling: bytes, prepare: Callable[[pa.Array], pa.Array] = lambda texts: texts
+) -> Iterator[pa.Array]:
+    """One long text as single texts of about a piece, which have its words by ``find_words``.
+
+    ``prepare`` is applied first, and must go character by character as ``fold`` does.
+    """
+    begins, unfinished = range(0, len(text), PIECE_BYTES), []
+    chunks = (text[begin : begin + PIECE_BYTES].to_pybytes() for begin in begins)
+    for characters in codecs.iterdecode(chunks, "utf-8"):
+        part = prepare(pa.array([characters]))[0].as_buffer().to_pybytes()
+        if cut := part.translate(spelling).rfind(b" ") + 1:
+            yield _drained(unfinished, part[:cut])
+        unfinished.append(part[cut:])
+    yield _drained(unfinished, b"")
+
+
+def _drained(parts: list[bytes], last: bytes) -> pa.Array:
+    text = b"".join([*parts, last])
+    parts.clear()
+    return pa.array([text], pa.large_binary())
+
+
 def over_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
     """Apply a function of many texts to a column. Null is empty, and invalid UTF-8 is U+FFFD."""
 
@@ -86,6 +122,15 @@ class RollingHash:
         return scramble((self._sums[ends] - self._sums[starts]) * self._unshift[starts])
 
 
+def _hash_by_piece(values: np.ndarray) -> np.ndarray:
+    """What ``RollingHash`` gives for a whole sequence, in the memory of one piece."""
+    total = 0
+    for begin in range(0, len(values), PIECE_BYTES):
+        part = values[begin : begin + PIECE_BYTES]
+        total += int(part @ _powers(_BASE, len(part))) * pow(_BASE, begin - 1, 1 << 64)
+    return scramble(np.array([total % (1 << 64)], np.uint64))
+
+
 class Words(NamedTuple):
     """The words of several texts in reading order: their place in ``data``, text and hash."""
 
@@ -106,7 +151,9 @@ def find_words(texts: pa.Array, spelling: bytes) -> Words:
     text = np.repeat(np.arange(len(encoded)), np.diff(words_up_to, prepend=0))
     hashes = np.empty(len(starts), np.uint64)
     for first, last in pairwise(run_bounds(starts // PIECE_BYTES)):
-        some, begin = slice(first, last), starts[first]
-        running = RollingHash(letters[begin : ends[last - 1]])
+        # Only the last word that begins in a piece can reach far beyond it.
+        some, begin, final = slice(first, last - 1), starts[first], last - 1
+        running = RollingHash(letters[begin : starts[final]])
         hashes[some] = running.of(starts[some] - begin, ends[some] - begin)
+        hashes[final:last] = _hash_by_piece(letters[starts[final] : ends[final]])
     return Words(np.frombuffer(joined, np.uint8), starts, ends, text, hashes)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import Words, find_words, over_texts, scramble
+from cardloom.llm.arrays import Words, find_words, over_texts, scramble, set_aside_long, stretches
 from cardloom.llm.tables import labelled_sample
 
 MAX_EXAMPLES = 6000
@@ -43,34 +43,62 @@ def _byte_kinds() -> np.ndarray:
 _KINDS = _byte_kinds()
 
 
-def _previous(values: np.ndarray, words: Words) -> np.ndarray:
-    """The value of the word before each word, or 0 at the start of a text."""
-    return np.where(np.diff(words.text, prepend=-1) == 0, np.roll(values, 1), 0)
+class _Earlier:
+    """What the stretches of a text pass on: the last word's hash and shape, and all word pairs."""
 
+    def __init__(self):
+        self.word = self.shape = np.uint64(0)
+        self._pairs = np.zeros(0, np.uint64)
 
-def _forms(words: Words) -> list[np.ndarray]:
+    def first_uses(self, pairs: np.ndarray) -> np.ndarray:
+        """Note the pairs, and return the places of those that the text has not had before."""
+        pairs, places = np.unique(pairs, return_index=True)
+        if len(self._pairs):
+            slots = np.searchsorted(self._pairs, pairs)
+            is_new = self._pairs.take(slots, mode="clip") != pairs
+            pairs, places = np.insert(self._pairs, slots[is_new], pairs[is_new]), places[is_new]
+        self._pairs = pairs
+        return places
+
+
+def _previous(values: np.ndarray, words: Words, opening: np.uint64) -> np.ndarray:
+    """The value of the word before each word, or ``opening`` at the start of a text."""
+    return np.where(np.diff(words.text, prepend=-1) == 0, np.roll(values, 1), opening)
+
+
+def _forms(words: Words, earlier: _Earlier) -> list[np.ndarray]:
     """Three terms per word: its shape with the one before, its length, and whether it repeats."""
     shape = np.bitwise_or.reduceat(_KINDS[words.data], words.starts).astype(np.uint64)
-    before = _previous(words.hashes, words)
+    before = _previous(words.hashes, words, earlier.word)
     pairs = scramble(scramble(before + words.text.astype(np.uint64)) + words.hashes)
     repeats = np.ones(len(pairs), np.uint64)
-    repeats[np.unique(pairs, return_index=True)[1]] = 0
+    repeats[earlier.first_uses(pairs)] = 0
     repeats[before == words.hashes] = 2
     length = np.log2(words.ends - words.starts).astype(np.uint64)
-    details = _previous(shape, words), length, repeats
+    details = _previous(shape, words, earlier.shape), length, repeats
+    earlier.word, earlier.shape = words.hashes[-1], shape[-1]
     return [scramble((detail << 8 | shape) << 2 | kind) for kind, detail in enumerate(details)]
 
 
-def term_vectors(texts: pa.Array) -> np.ndarray:
-    """The square root of each hashed term's count, one row per text."""
+def _term_counts(texts: pa.Array, earlier: _Earlier) -> np.ndarray:
     words = find_words(texts, _SPELLING)
     counts = np.zeros(len(texts) * _TERMS)
     if len(words.text):
-        forms = (_WORD_TERMS + form % _FORM_TERMS for form in _forms(words))
+        forms = (_WORD_TERMS + form % _FORM_TERMS for form in _forms(words, earlier))
         for terms in (words.hashes % _WORD_TERMS, *forms):
             cells = words.text * _TERMS + terms.astype(np.int64)
             counts += np.bincount(cells, minlength=len(counts))
-    return np.sqrt(counts.reshape(-1, _TERMS)).astype(np.float32)
+    return counts.reshape(-1, _TERMS)
+
+
+def term_vectors(texts: pa.Array) -> np.ndarray:
+    """The square root of each hashed term's count, one row per text."""
+    texts, long = set_aside_long(texts)
+    counts = _term_counts(texts, _Earlier())
+    for row, text in long.items():
+        earlier = _Earlier()
+        counts[row] = sum(_term_counts(part, earlier)[0] for part in stretches(text, _SPELLING))
+    return np.sqrt(counts).astype(np.float32)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -138,7 +166,8 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Col
 
     All examples that tie with the last neighbour vote. A null or wordless text, or one that
     resembles no example, gets the share of good examples; a model without examples gives 0.5.
-    Repeated rows score alike. A very long text is scored whole, in about twenty times its size.
+    Repeated rows score alike. A very long text is scored whole, a megabyte at a time. Beyond that
+    it takes 17 bytes for each different pair of words, and a few copies of its longest word.
     """
     shared = spark.sparkContext.broadcast(vars(model))
     return over_texts(
