@@ -10,8 +10,11 @@ Words are respelled before they are compressed, so that a match can only run fro
 word. Otherwise the endings that toxic words share with harmless ones would drown the signal.
 """
 
+import heapq
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +23,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import LETTERS_AND_DIGITS, find_words, fold, over_texts, scramble
+from cardloom.llm.arrays import (
+    LETTERS_AND_DIGITS,
+    find_words,
+    fold,
+    over_texts,
+    scramble,
+    set_aside_long,
+    stretches,
+)
 from cardloom.llm.tables import labelled_sample, settled_labels
 from cardloom.operators.joins import measured_join
 from cardloom.operators.ranking import top_k
@@ -69,6 +80,28 @@ def _respelled(texts: pa.Array) -> list[bytes]:
     return [spelled[begin:end].tobytes() for begin, end in pairwise(bounds)]
 
 
+def _respelled_parts(texts: pa.Array) -> list[Iterable[bytes]]:
+    """Each text folded and respelled. A long one comes in parts, made as they are read."""
+    folded, (texts, long) = partial(fold, pairs=True), set_aside_long(texts)
+    parts: list[Iterable[bytes]] = [[text] for text in _respelled(folded(texts))]
+    for row, text in long.items():
+        parts[row] = (_respelled(part)[0] for part in stretches(text, LETTERS_AND_DIGITS, folded))
+    return parts
+
+
+def _windows(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """The overlapping windows of a text, padded. Where its parts end makes no difference."""
+    rest, width = b"", WINDOW_BYTES + _OVERLAP_BYTES
+    for part in parts:
+        rest += part
+        begins = range(0, len(rest) - width + 1, WINDOW_BYTES)
+        for begin in begins:
+            yield rest[begin : begin + width] + _PADDING
+        rest = rest[len(begins) * WINDOW_BYTES :]
+    for begin in range(0, len(rest), WINDOW_BYTES):
+        yield rest[begin:] + _PADDING
+
+
 def _dictionary(words: list[bytes]) -> bytes:
     """Raw dictionary content. No match can run from one entry into the next."""
     margin, texts = b"\x02" * 16, pa.array(words, pa.binary())
@@ -104,14 +137,11 @@ class ToxicityModel:
         """What the toxic dictionary saves over the ordinary one in each text's best few windows."""
         toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
         saved = []
-        for text in _respelled(fold(texts, pairs=True)):
-            windows = (
-                text[begin : begin + WINDOW_BYTES + _OVERLAP_BYTES] + _PADDING
-                for begin in range(0, len(text), WINDOW_BYTES)
-            )
-            margins = sorted(len(ordinary(window)) - len(toxic(window)) for window in windows)
+        for parts in _respelled_parts(texts):
+            margins = (len(ordinary(window)) - len(toxic(window)) for window in _windows(parts))
             # A single byte may come from the cost of an offset alone.
-            saved.append(sum(margin for margin in margins[-self.windows_counted :] if margin > 1))
+            clear = (margin for margin in margins if margin > 1)
+            saved.append(sum(heapq.nlargest(self.windows_counted, clear)))
         return np.minimum(np.array(saved, np.int64), self.max_saving)
 
 
@@ -248,7 +278,8 @@ def fit_toxicity(
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """The probability that the whole text is toxic. Null and empty texts get the lowest of all.
 
-    Equal texts score alike. A very long text is scored whole, in about twenty times its size.
+    Equal texts score alike. A very long text is scored whole, a megabyte at a time, so only its
+    longest word adds to the memory that this takes.
     """
     probability = np.array(model.probability)
     return over_texts(lambda texts: pa.array(probability[model.savings(texts)]), "double", text)
