@@ -29,7 +29,9 @@ from cardloom.llm.arrays import (
     over_texts,
     pieces,
     run_bounds,
+    set_aside_long,
     spans,
+    stretches,
 )
 from cardloom.llm.rows import document_key, packed, unpacked, with_total_before
 from cardloom.llm.tiling import tile_lengths
@@ -38,6 +40,8 @@ from cardloom.workspace import materialize
 
 BLOCK_BYTES = 16 * 1024 * 1024
 
+# Stands for tokens that no item has in their surroundings, so that no tile runs across them.
+_GAP = np.uint64(0)
 _MATCH = "struct<coverage: double, tiles: int, item_id: bigint>"
 _MATCH_TYPE = pa.struct({"coverage": pa.float64(), "tiles": pa.int32(), "item_id": pa.int64()})
 
@@ -117,22 +121,61 @@ def _candidates(index: _Index, shared: np.ndarray, rule: LeakRule) -> np.ndarray
     return item[runs][np.add.reduceat(touched, runs) >= rule.tokens_needed(sizes)]
 
 
-def _leaks(index: _Index, words: Words, rule: LeakRule) -> Iterator[tuple[int, int, float, int]]:
+def _shared(index: _Index, seeds: np.ndarray) -> np.ndarray:
+    """The indexes of those seeds that the block has too."""
+    hit = np.flatnonzero(index.occupied[seeds % np.uint64(len(index.occupied))])
+    nearest = np.searchsorted(index.seeds, seeds[hit]).clip(max=len(index.seeds) - 1)
+    return hit[index.seeds[nearest] == seeds[hit]]
+
+
+def _condensed(index: _Index, text: pa.Buffer, min_tile: int) -> np.ndarray:
+    """The tokens of a long text that lie in a shared seed or short item, with gaps for the rest.
+
+    Every tile consists of such tokens, so these have the tiles of the whole text.
+    """
+    kept, tokens, needed = [], np.zeros(0, np.uint64), np.zeros(0, bool)
+    for part in stretches(text, LETTERS_AND_DIGITS, fold):
+        tokens = np.append(tokens, find_words(part, LETTERS_AND_DIGITS).hashes)
+        needed, owner = np.pad(needed, (0, len(tokens) - len(needed))), np.zeros(len(tokens), bool)
+        places, seeds = _seeds(tokens, owner, min_tile)
+        needed[places[_shared(index, seeds), None] + np.arange(min_tile)] = True
+        for length, (hashes, _) in index.short.items():
+            places, seeds = _seeds(tokens, owner, length)
+            needed[places[np.isin(seeds, hashes), None] + np.arange(length)] = True
+        # The last few tokens may yet begin a seed that ends in the next stretch.
+        settled = max(len(tokens) - min_tile + 1, 0)
+        stays = (needed | np.diff(needed, prepend=True))[:settled]
+        kept.append(np.where(needed, tokens, _GAP)[:settled][stays])
+        tokens, needed = tokens[settled:], needed[settled:]
+    return np.concatenate([*kept, np.where(needed, tokens, _GAP)])
+
+
+def _searched(index: _Index, texts: pa.Array, min_tile: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of the texts, condensed for long ones, and the row of each."""
+    texts, long = set_aside_long(texts)
+    words = _tokens(texts)
+    tokens, rows = words.hashes, words.text
+    for row, text in long.items():
+        own, place = _condensed(index, text, min_tile), np.searchsorted(rows, row)
+        tokens, rows = np.insert(tokens, place, own), np.insert(rows, place, np.full(len(own), row))
+    return tokens, rows
+
+
+def _leaks(index: _Index, texts: pa.Array, rule: LeakRule) -> Iterator[tuple[int, int, float, int]]:
     """Each text's row with the row, coverage and tiles of every item of the block that it holds."""
+    searched, rows = _searched(index, texts, rule.min_tile)
     for length, (hashes, items) in index.short.items():
-        places, seeds = _seeds(words.hashes, words.text, length)
+        places, seeds = _seeds(searched, rows, length)
         nearest = np.searchsorted(hashes, seeds).clip(max=len(hashes) - 1)
         whole = hashes[nearest] == seeds
-        for row, item in np.unique([words.text[places[whole]], items[nearest[whole]]], axis=1).T:
+        for row, item in np.unique([rows[places[whole]], items[nearest[whole]]], axis=1).T:
             yield row, item, 1.0, 1
-    places, seeds = _seeds(words.hashes, words.text, rule.min_tile)
-    hit = np.flatnonzero(index.occupied[seeds % np.uint64(len(index.occupied))])
-    nearest = np.searchsorted(index.seeds, seeds[hit]).clip(max=len(index.seeds) - 1)
-    hit = hit[index.seeds[nearest] == seeds[hit]]
-    owner, seeds = words.text[places[hit]], seeds[hit]
+    places, seeds = _seeds(searched, rows, rule.min_tile)
+    hit = _shared(index, seeds)
+    owner, seeds = rows[places[hit]], seeds[hit]
     for begin, end in pairwise(run_bounds(owner)):
         row = owner[begin]
-        text = words.hashes[slice(*np.searchsorted(words.text, [row, row + 1]))]
+        text = searched[slice(*np.searchsorted(rows, [row, row + 1]))]
         for item in _candidates(index, np.unique(seeds[begin:end]), rule):
             tokens = index.tokens[index.bounds[item] : index.bounds[item + 1]]
             tiles = tile_lengths(tokens, text, rule.min_tile)
@@ -167,7 +210,7 @@ def _best_match(index: Broadcast, rule: LeakRule) -> Column:
         best = [None] * len(texts)
         if index.value:
             block = _Index(*index.value)
-            for row, item, coverage, tiles in sorted(_leaks(block, _tokens(texts), rule)):
+            for row, item, coverage, tiles in sorted(_leaks(block, texts, rule)):
                 if best[row] is None or coverage > best[row][0]:
                     best[row] = coverage, tiles, block.item_ids[item]
         return pa.array(best, _MATCH_TYPE)
@@ -205,8 +248,9 @@ def find_leaks(
 
     Tokens are runs of letters and digits in lower case, so layout and punctuation do not matter.
     In a script without spaces, each character is a token. Null and wordless texts and items match
-    nothing, and neither does an empty benchmark. A very long text is searched whole, in about
-    twenty times its size. Repeated rows come back repeated, and an empty table gives no rows.
+    nothing, and neither does an empty benchmark. A very long text is searched whole, a megabyte
+    at a time, and only the tokens that it shares with items are held. Repeated rows come back
+    repeated, and an empty table gives no rows.
     """
     return _matched(docs, benchmark, rule, block_bytes).select(
         "row.doc_id",
