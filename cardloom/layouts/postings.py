@@ -137,6 +137,26 @@ class SubstringIndex:
         found = _joined(hits.select("field", "term", "value_id"), self.cards, ["value_id"])
         return found.select("field", "term", "card.*")
 
+    def search_combined(self, requests: DataFrame) -> DataFrame:
+        """Each distinct request, as ``terms``, with every ``card`` that contains all its terms.
+
+        A request has one column for each searched field. A null term asks for nothing, and a
+        request without any term finds nothing. The index knows how many cards each term has before
+        it reads one, so only those of a request's rarest term are fetched and tested for the rest.
+        """
+        fields, terms, card = requests.columns, F.col("terms"), F.col("card")
+        asked = (
+            requests.distinct()
+            .select(F.struct("*").alias("terms"), *(F.lower(name).alias(name) for name in fields))
+            .unpivot("terms", fields, *_NEEDLE)
+        )
+        asked = materialize(asked.where("needle IS NOT NULL"), "terms")
+        found = _joined(self._rarest_values(asked), self.cards, ["value_id"])
+        for name in fields:
+            term = terms[name]
+            found = found.where(term.isNull() | contains_ignoring_case(card[name], term))
+        return found.select(terms, card)
+
     def suggest_all(self, terms: DataFrame, k: int) -> DataFrame:
         """Each distinct ``field`` and ``term`` with what ``suggest`` offers, by ``position``.
 
@@ -149,6 +169,15 @@ class SubstringIndex:
         offered = _joined(first, self.values.drop("field"), ["value_id"])
         return offered.select("field", "term", "position", "value", "cards", "matches")
 
+    def _rarest_values(self, asked: DataFrame) -> DataFrame:
+        """Each request's ``terms`` with the ``value_id``s of the one that has the fewest cards."""
+        hits = self._values_containing(asked).select(*_NEEDLE, "value_id", "cards")
+        hits = materialize(hits, "hits")
+        sizes = hits.groupBy(*_NEEDLE).agg(F.sum("cards").alias("cards"))
+        order = [F.asc_nulls_first("cards"), "field"]
+        rarest = top_k(salted_join(asked, sizes, _NEEDLE, "left"), ["terms"], order, 1)
+        return _joined(rarest.select("terms", *_NEEDLE), hits, _NEEDLE).select("terms", "value_id")
+
     def _values_containing(self, asked: DataFrame) -> DataFrame:
         """Each distinct ``field`` and ``needle`` with the rows of ``values`` that contain it."""
         needles, is_short = asked.select(*_NEEDLE).distinct(), F.length("needle") < GRAM_LENGTH

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.layouts.keyed import KeyedCards
@@ -27,6 +27,23 @@ def indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search_all(searches.withColumnRenamed("route", "field"))
 
 
+def narrowed_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that meet both the last name and the last artist search of a visit on one day."""
+    cards = read_table(spark, data_dir, "served_cards").select(*_SHOWN)
+    index = SubstringIndex.build(cards, scratch_folder(spark, "postings"), SEARCH_ROUTES)
+    searches = on_routes(read_table(spark, data_dir, "api_requests"), *SEARCH_ROUTES)
+
+    def last_term(route: str) -> Column:
+        search = F.when(F.col("route") == route, F.struct("requested_at", "request_id", "term"))
+        return F.max(search)["term"].alias(route)
+
+    visits = searches.dropna(subset=["session_id", "term"])
+    visits = visits.groupBy("session_id", F.col("requested_at").cast("date"))
+    requests = visits.agg(*map(last_term, SEARCH_ROUTES)).select(*SEARCH_ROUTES).dropna()
+    terms = (F.col("terms")[route].alias(f"{route}_term") for route in SEARCH_ROUTES)
+    return index.search_combined(requests).select(*terms, "card.*")
+
+
 def indexed_suggestions(spark: SparkSession, data_dir: str, k: int = SUGGESTIONS) -> DataFrame:
     """Ten names and ten artists for every typed text, from posting lists of the whole catalog."""
     cards = read_table(spark, data_dir, "served_cards").select(*SEARCH_ROUTES)

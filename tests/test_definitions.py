@@ -138,7 +138,10 @@ def test_the_command_line_migrates_indexes_and_answers(spark, tmp_path, table, c
 
 def test_another_process_finds_the_tables_in_the_metastore(tmp_path):
     def process(*commands):
-        script = "import sys\nfrom cardloom.cli import main\nfor c in sys.argv[1:]: main(c.split())"
+        script = (
+            "import shlex, sys\nfrom cardloom.cli import main\n"
+            "for c in sys.argv[1:]: main(shlex.split(c))"
+        )
         environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])}
         options = {"cwd": tmp_path, "env": environment, "text": True, "timeout": 600}
         return subprocess.check_output([sys.executable, "-c", script, *commands], **options)
@@ -151,7 +154,9 @@ def test_another_process_finds_the_tables_in_the_metastore(tmp_path):
         f"refresh --run-date 2024-01-05 --archives {tmp_path}/a.tar.gz {raw} "
         f"--warehouse-root {tmp_path}/warehouse"
     )
-    assert "1 days loaded" in process(daily, *[f"{daily} --format csv"] * 2, backfill)
-    printed = process(backfill, f"index {index}", f"page {index}").splitlines()
+    assert "1 days loaded" in process(daily, *[f"{daily} --format csv"] * 2, backfill, "declare")
+    transfer = """transfer "SELECT * FROM cards_served_by_id('7')" """
+    printed = process(backfill, f"index {index}", f"page {index}", transfer, "declare").splitlines()
+    assert printed[3:5] == ["1 cards transferred", "cards_served"]
     (card,) = json.loads(printed[2])["cards"]
     assert (printed[0], card["colors"], card["edhrecRank"]) == ("0 days loaded", ["W", "U"], 3)
