@@ -1,4 +1,8 @@
-"""Connected groups and shortest chains. Every step is written out, so none is ever recomputed."""
+"""Connected groups and shortest chains. Every step is written out, so none is ever recomputed.
+
+A table with a row per node is joined by merging. Left to itself, Spark would broadcast one that
+compresses well, and so pull all nodes through the driver in every pass.
+"""
 
 from collections.abc import Iterator
 from itertools import accumulate
@@ -52,14 +56,14 @@ def _contract(links: DataFrame, chunk_links: int) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to the least of its neighbourhood."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("_least"))
-    moved = salted_join(links, least, ["root"], "left")
+    moved = salted_join(links, least.hint("merge"), ["root"], "left")
     return moved.select("node", F.coalesce("_least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Move each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("_least"))
-    joined = salted_join(links, least, ["node"])
+    joined = salted_join(links, least.hint("merge"), ["node"])
     moved = F.when(F.col("root") == F.col("_least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("_least").alias("root")).distinct()
 

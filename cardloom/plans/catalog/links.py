@@ -27,11 +27,11 @@ def group_identities(records: DataFrame) -> DataFrame:
     members = materialize(
         cards.select("id", node.alias("node"))
         .distinct()
-        .join(roots, "node", "left")
+        .join(roots.hint("merge"), "node", "left")
         .select("id", F.substr(F.coalesce("root", "node"), F.lit(2)).alias("group_id")),
         "members",
     )
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size")).hint("merge")
     return salted_join(members, sizes, ["group_id"]).select("id", "group_id", "group_size")
 
 
@@ -48,7 +48,7 @@ def group_spellings(records: DataFrame) -> DataFrame:
     roots = connected_components(one_edit_links(artists, "form"))
     members = materialize(
         artists.withColumn("node", text_key(F.col("form")))
-        .join(roots, "node", "left")
+        .join(roots.hint("merge"), "node", "left")
         .select("artist", "records", F.coalesce("root", "node").alias("group")),
         "members",
     )
@@ -56,7 +56,7 @@ def group_spellings(records: DataFrame) -> DataFrame:
         F.min_by("artist", F.struct(-F.col("records"), "artist")).alias("preferred"),
         F.count("*").alias("spellings"),
     )
-    return salted_join(members, groups, ["group"]).drop("group")
+    return salted_join(members, groups.hint("merge"), ["group"]).drop("group")
 
 
 def follow_mentions(cards: DataFrame) -> DataFrame:
