@@ -5,14 +5,19 @@ term with all texts that share a common piece. Here a term is anchored by its op
 width is a power of two. Each text offers its pieces of those widths, learns from the anchors which
 term lengths can start there, and cuts exactly those substrings to join with the terms. No text is
 paired with a term that merely resembles it, so the rows are linear in input plus output.
+
+Short terms are few and have most of the matches, so they are broadcast however many the others are.
+Those others are shuffled, and meet only the pieces that a Bloom filter of them lets pass.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.operators.joins import BROADCAST_BYTES, fits_broadcast, salted_join
+from cardloom.operators.joins import BROADCAST_BYTES, held_bytes, may_join, salted_join
 from cardloom.session import shuffle_partitions
 from cardloom.workspace import materialize
 
@@ -40,8 +45,8 @@ def _section() -> Column:
     return F.explode(F.array(F.substr("haystack", F.col("_offset") + 1, F.lit(SECTION + OVERLAP))))
 
 
-def _pieces(texts: DataFrame) -> DataFrame:
-    """Every ``_piece`` of an anchor's width, with its ``_section`` and its ``_start`` in that."""
+def _pieces(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """Every ``_piece`` of one of these widths, with its ``_section`` and its ``_start`` in that."""
     haystack, offset, width = F.col("haystack"), F.col("_offset"), F.col("_width")
     sections = (
         texts.repartition(shuffle_partitions(texts.sparkSession))
@@ -51,7 +56,7 @@ def _pieces(texts: DataFrame) -> DataFrame:
     )
     starts = F.least(F.col("_size") - offset - width + 1, F.when(width == 0, 1).otherwise(SECTION))
     return (
-        sections.withColumn("_width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
+        sections.withColumn("_width", F.explode(F.lit(widths)))
         .where(starts > 0)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), starts)))
         .withColumn("_piece", F.substr("_section", "_start", width))
@@ -71,14 +76,18 @@ def _candidates(anchored: DataFrame, kept: Sequence[str]) -> DataFrame:
     )
 
 
-def _broadcast_join(texts: DataFrame, needles: DataFrame, on: Sequence[str]) -> DataFrame:
+def _broadcast_join(
+    texts: DataFrame, needles: DataFrame, on: Sequence[str], widths: list[int]
+) -> DataFrame:
     """Texts with the needles whose hash they hold ``_at`` some place. No piece is shuffled."""
-    anchored = _pieces(texts).join(F.broadcast(_anchors(needles, on)), [*on, "_piece"])
+    anchored = _pieces(texts, widths).join(F.broadcast(_anchors(needles, on)), [*on, "_piece"])
     hashed = F.broadcast(_hashed(needles))
     return _candidates(anchored, texts.columns).join(hashed, [*on, "_length", "_hash"])
 
 
-def _shuffled_join(texts: DataFrame, needles: DataFrame, on: Sequence[str]) -> DataFrame:
+def _shuffled_join(
+    texts: DataFrame, needles: DataFrame, on: Sequence[str], widths: list[int]
+) -> DataFrame:
     """The same for any number of needles. Pieces travel as a text's key, a place and a hash.
 
     Each text is shuffled twice in all: to cut the substrings at its anchors, and to meet its hits.
@@ -89,13 +98,14 @@ def _shuffled_join(texts: DataFrame, needles: DataFrame, on: Sequence[str]) -> D
     keyed = materialize(keyed, "texts")
     distinct = keyed.select("_text", *on, "haystack").distinct()
     anchor, at = F.xxhash64(*on, "_piece").alias("_anchor"), F.col("_offset") + F.col("_start")
-    pieces = materialize(_pieces(distinct).select("_text", at.alias("_at"), anchor), "pieces")
-    # The hints keep Spark from broadcasting the exploded side, whose size it underestimates.
-    anchors = _anchors(needles, on).select(anchor, "_lengths").hint("merge")
+    anchors = materialize(_anchors(needles, on).select(anchor, "_lengths"), "anchors")
+    pieces = _pieces(distinct, widths).select("_text", at.alias("_at"), anchor)
+    pieces = materialize(may_join(pieces, anchors, ["_anchor"]), "pieces")
     section = ((F.col("_at") - 1) / SECTION).cast("int") * SECTION
     starts = F.struct((F.col("_at") - F.col("_offset")).alias("_start"), "_lengths")
+    # The hints keep Spark from broadcasting the exploded side, whose size it underestimates.
     by_text = (
-        salted_join(pieces, anchors, ["_anchor"])
+        salted_join(pieces, anchors.hint("merge"), ["_anchor"])
         .withColumn("_offset", section)
         .groupBy("_text", "_offset")
         .agg(F.collect_list(starts).alias("_starts"))
@@ -109,10 +119,15 @@ def _shuffled_join(texts: DataFrame, needles: DataFrame, on: Sequence[str]) -> D
         .withColumn("_section", _section())
         .select("_text", *on, "haystack", "_size", "_offset", "_section", F.inline("_starts"))
     )
-    candidates = _candidates(anchored, ["_text", *on]).groupBy("_text", *on, "_length", "_hash")
+    hashed, key = _hashed(needles), [*on, "_length", "_hash"]
+    candidates = may_join(_candidates(anchored, ["_text", *on]), hashed, key).groupBy("_text", *key)
     candidates = materialize(candidates.agg(F.min("_at").alias("_at")), "substrings")
-    found = salted_join(candidates, _hashed(needles).hint("merge"), [*on, "_length", "_hash"])
-    return salted_join(keyed, found.drop(*on), ["_text"])
+    found = salted_join(candidates, hashed.hint("merge"), key)
+    return salted_join(keyed, found.drop(*on).hint("merge"), ["_text"])
+
+
+def _anchor_widths(lengths: Sequence[int]) -> list[int]:
+    return sorted({max(width for width in ANCHOR_WIDTHS if width <= size) for size in lengths})
 
 
 def substring_join(
@@ -125,12 +140,23 @@ def substring_join(
 
     The texts are in a column ``haystack`` and the terms in a column ``needle``, and both sides must
     agree in the ``on`` columns. The match is literal, a pair appears once however often the needle
-    occurs, the empty needle is in every text, and nulls match nothing. The needles are broadcast
-    if they measure at most ``broadcast_bytes``, and shuffled otherwise.
+    occurs, the empty needle is in every text, and nulls match nothing. The shortest needles are
+    broadcast as far as they measure at most ``broadcast_bytes``, and the others are shuffled.
     """
     needle = F.col("needle")
     needles = materialize(terms.where(needle.isNotNull()).distinct(), "needles")
-    join = _broadcast_join if fits_broadcast(needles, broadcast_bytes) else _shuffled_join
-    # Only a needle's first occurrence counts. The same test rules out a collision of hashes.
-    matches = join(texts, needles, on).where(F.position(needle, "haystack") == F.col("_at"))
-    return matches.select(*texts.columns, *needles.drop(*on).columns)
+    length = F.least(F.length(needle), F.lit(OVERLAP))
+    measured = needles.select(length.alias("length"), held_bytes().alias("bytes"))
+    sizes = dict(sorted(measured.groupBy("length").sum("bytes").collect())) or {0: 0}
+    fitting = sum(total <= broadcast_bytes for total in accumulate(sizes.values()))
+    ways = {_broadcast_join: list(sizes)[:fitting], _shuffled_join: list(sizes)[fitting:]}
+    columns = *texts.columns, *needles.drop(*on).columns
+    matches = (
+        join(texts, needles.where(length.isin(lengths)), on, _anchor_widths(lengths))
+        # Only a needle's first occurrence counts. The same test rules out a collision of hashes.
+        .where(F.position(needle, "haystack") == F.col("_at"))
+        .select(*columns)
+        for join, lengths in ways.items()
+        if lengths
+    )
+    return reduce(DataFrame.union, matches)
