@@ -5,57 +5,82 @@ characters of its lower-cased text, or all of a shorter one. A value that contai
 list of each of the term's grams. So a search intersects the shortest of those lists, checks the few
 values that remain, and fetches their cards. Lists are cut into blocks of consecutive numbers, which
 bounds their rows and lets every block be intersected on its own.
+
+There are only so many grams, so their lists grow with the catalog, and reading some for each of a
+whole log's terms would take the product of the two. Values are therefore also listed under their
+long grams: the eight characters from each place on, or all that are left. A term of that length or
+more intersects these far shorter lists, and a shorter term unites those that begin with it.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import floor_divide
 from cardloom.functions.text import contains_ignoring_case
-from cardloom.operators.joins import fits_broadcast, grid_join, measured_join, salted_join
-from cardloom.operators.ranking import sorted_in_ranges, top_k, top_k_of_matches, with_position
+from cardloom.operators.joins import fits_broadcast, grid_join, may_join, measured_join, salted_join
+from cardloom.operators.ranking import sorted_in_ranges, top_k, with_position
 from cardloom.sinks.editions import current_edition, next_edition, store
 from cardloom.workspace import materialize
 
 GRAM_LENGTH = 3
+LONG_GRAM_LENGTH = 8
 BLOCK_VALUES = 4096
 # Beyond the shortest few, another list costs more to read than the checks that it saves.
 LISTS_PER_TERM = 3
+# So does a list that is more than this many times as long as the shortest.
+LENGTH_RATIO = 4
 
 _MAX_SCAN_RANGES = 64
 _LIST, _NEEDLE = ["field", "gram"], ["field", "needle"]
 
 
+def _runs(lowered: Column, least: int, most: int) -> Column:
+    """From each place with ``least`` characters left, the next ``most`` or all. None repeats."""
+    pattern = f"(?s)(?=(.{{{least},{most}}}))."
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(pattern), 1))
+
+
 def grams(lowered: Column) -> Column:
     """The distinct grams of a lower-cased text."""
-    runs = F.regexp_extract_all(lowered, F.lit(f"(?s)(?=(.{{{GRAM_LENGTH}}}))."), 1)
     is_short = F.length(lowered) < GRAM_LENGTH
-    return F.when(is_short, F.array(lowered)).otherwise(F.array_distinct(runs))
+    return F.when(is_short, F.array(lowered)).otherwise(_runs(lowered, GRAM_LENGTH, GRAM_LENGTH))
+
+
+def long_grams(lowered: Column) -> Column:
+    """The distinct long grams of a lower-cased text. Ends that fit into a gram are left out."""
+    return _runs(lowered, GRAM_LENGTH + 1, LONG_GRAM_LENGTH)
 
 
 def _short_pieces(gram: Column) -> Column:
-    """Every text that a gram contains and that is too short to have a whole gram itself."""
+    """Every text that a gram contains, itself included."""
     places = [(at, size) for size in range(GRAM_LENGTH) for at in range(1, GRAM_LENGTH + 1)]
-    return F.array_distinct(F.array(*(F.substring(gram, at, size) for at, size in places)))
+    return F.array_distinct(F.array(gram, *(F.substring(gram, at, size) for at, size in places)))
+
+
+def _openings(long_gram: Column) -> Column:
+    """Every text that a long gram begins with and whose length is between the two kinds of gram."""
+    sizes = range(GRAM_LENGTH + 1, LONG_GRAM_LENGTH)
+    return F.array_distinct(F.array(*(F.substring(long_gram, 1, size) for size in sizes)))
 
 
 class SubstringIndex:
-    """The current index under ``root``: four tables, each sorted by its first columns.
+    """The current index under ``root``: six tables, each sorted by its first columns.
 
     ``values`` has ``value_id``, ``field``, ``value`` and the number of its ``cards``. ``lists`` has
     per ``field``, ``gram`` and ``block`` the ``ids``, and ``lengths`` their number in all blocks as
-    ``gram_values``. ``cards`` has a ``card`` under the ``value_id`` of each of its values.
+    ``gram_values``. ``long_lists`` and ``long_lengths`` have the same for the long grams. ``cards``
+    has a ``card`` under the ``value_id`` of each of its values.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         folder = current_edition(spark, root, "cards")
-        self.values, self.lists, self.lengths, self.cards = (
+        self.values, self.lists, self.lengths, self.long_lists, self.long_lengths, self.cards = (
             spark.read.parquet(f"{folder}/{part}")
-            for part in ("values", "lists", "lengths", "cards")
+            for part in ("values", "lists", "lengths", "long_lists", "long_lengths", "cards")
         )
 
     @classmethod
@@ -78,13 +103,16 @@ class SubstringIndex:
         counts = materialize(entries.groupBy("field", "value").agg(F.count("*").alias("cards")))
         numbered, _ = with_position(counts, ["field", "value"])
         values = stored(numbered.withColumnRenamed("position", "value_id"), "values", "value_id")
-        lists = (
-            values.withColumn("gram", F.explode(grams(F.lower("value"))))
-            .groupBy(*_LIST, floor_divide(value_id, block_values).alias("block"))
-            .agg(F.sort_array(F.collect_list(value_id)).alias("ids"), F.count("*").alias("size"))
-        )
-        lists = stored(lists, "lists", *_LIST, "block")
-        stored(lists.groupBy(*_LIST).agg(F.sum("size").alias("gram_values")), "lengths", *_LIST)
+        ids, size = F.sort_array(F.collect_list(value_id)).alias("ids"), F.count("*").alias("size")
+        for prefix, cut in (("", grams), ("long_", long_grams)):
+            lists = (
+                values.withColumn("gram", F.explode(cut(F.lower("value"))))
+                .groupBy(*_LIST, floor_divide(value_id, block_values).alias("block"))
+                .agg(ids, size)
+            )
+            lists = stored(lists, f"{prefix}lists", *_LIST, "block")
+            lengths = lists.groupBy(*_LIST).agg(F.sum("size").alias("gram_values"))
+            stored(lengths, f"{prefix}lengths", *_LIST)
         filed = measured_join(entries, values.drop("cards"), ["field", "value"])
         stored(filed.select(value_id, "card"), "cards", "value_id")
         return cls(cards.sparkSession, root)
@@ -134,7 +162,8 @@ class SubstringIndex:
         """Each distinct ``field`` and ``term`` with every card that ``search`` finds for it."""
         asked = _with_needles(terms)
         hits = _joined(asked, self._values_containing(asked), _NEEDLE)
-        found = _joined(hits.select("field", "term", "value_id"), self.cards, ["value_id"])
+        hits = hits.select("field", "term", F.explode("ids").alias("value_id"))
+        found = _joined(hits, self.cards, ["value_id"])
         return found.select("field", "term", "card.*")
 
     def search_combined(self, requests: DataFrame) -> DataFrame:
@@ -163,15 +192,19 @@ class SubstringIndex:
         ``matches`` counts all values that contain the term.
         """
         asked = _with_needles(terms)
-        hits = materialize(self._values_containing(asked).select(*_NEEDLE, "value_id"), "hits")
+        hits = self._values_containing(asked)
+        sizes = hits.groupBy(*_NEEDLE).agg(F.sum(F.size("ids")).alias("matches"))
         # Values are numbered in their order, so they are ranked before their texts are fetched.
-        first = _joined(top_k_of_matches(hits, _NEEDLE, ["value_id"], k), asked, _NEEDLE)
+        leading = F.explode(F.slice(F.sort_array("ids"), 1, k)).alias("value_id")
+        first = top_k(hits.select(*_NEEDLE, leading), _NEEDLE, ["value_id"], k).join(sizes, _NEEDLE)
+        first = _joined(first, asked, _NEEDLE)
         offered = _joined(first, self.values.drop("field"), ["value_id"])
         return offered.select("field", "term", "position", "value", "cards", "matches")
 
     def _rarest_values(self, asked: DataFrame) -> DataFrame:
         """Each request's ``terms`` with the ``value_id``s of the one that has the fewest cards."""
-        hits = self._values_containing(asked).select(*_NEEDLE, "value_id", "cards")
+        hits = self._values_containing(asked).select(*_NEEDLE, F.explode("ids").alias("value_id"))
+        hits = _joined(hits, self.values.select("value_id", "cards"), ["value_id"])
         hits = materialize(hits, "hits")
         sizes = hits.groupBy(*_NEEDLE).agg(F.sum("cards").alias("cards"))
         order = [F.asc_nulls_first("cards"), "field"]
@@ -179,25 +212,42 @@ class SubstringIndex:
         return _joined(rarest.select("terms", *_NEEDLE), hits, _NEEDLE).select("terms", "value_id")
 
     def _values_containing(self, asked: DataFrame) -> DataFrame:
-        """Each distinct ``field`` and ``needle`` with the rows of ``values`` that contain it."""
-        needles, is_short = asked.select(*_NEEDLE).distinct(), F.length("needle") < GRAM_LENGTH
-        shortest = self._shortest_lists(needles.where(~is_short))
-        shared = _intersection(_joined(shortest, self.lists, _LIST), *_NEEDLE)
-        united = _joined(self._lists_containing(needles.where(is_short)), self.lists, _LIST)
-        pair = *_NEEDLE, F.explode("ids").alias("value_id")
-        pairs = shared.select(*pair).union(united.select(*pair).distinct())
+        """Each distinct ``field`` and ``needle`` with the ``ids`` of the values that contain it.
+
+        A needle may have several rows, and each of its values is in one of them.
+        """
+        needles, length = asked.select(*_NEEDLE).distinct(), F.length("needle")
+        shortest = self._shortest_lists(needles.where(length >= LONG_GRAM_LENGTH))
+        shared = _intersection(_joined(shortest, self.long_lists, _LIST), *_NEEDLE)
+        pairs = shared.select(*_NEEDLE, F.explode("ids").alias("value_id"))
         checked = _joined(pairs, self.values.drop("field"), ["value_id"])
-        return checked.where(F.lower("value").contains(F.col("needle")))
+        checked = checked.where(F.lower("value").contains(F.col("needle")))
+        # These lists hold no value without the needle, so there is nothing to check.
+        short = self._lists_containing(needles.where(length <= GRAM_LENGTH))
+        medium = needles.where(length.between(GRAM_LENGTH + 1, LONG_GRAM_LENGTH - 1))
+        lists = _joined(short, self.lists, _LIST).select(*_NEEDLE, "block", "ids")
+        lists = lists.unionByName(self._lists_opening_with(medium))
+        ids = F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")
+        united = lists.groupBy(*_NEEDLE, "block").agg(ids).drop("block")
+        return materialize(united.union(checked.select(*_NEEDLE, F.array("value_id"))), "hits")
 
     def _shortest_lists(self, needles: DataFrame) -> DataFrame:
-        """Each needle's rarest grams, and how many were ``chosen``. An unknown one comes first."""
-        own = grams(F.col("needle"))
-        chosen = F.least(F.size(own), F.lit(LISTS_PER_TERM))
-        pieces = needles.select(*_NEEDLE, F.inline(F.array(F.struct(chosen, own))))
-        pieces = pieces.toDF(*_NEEDLE, "chosen", "gram").withColumn("gram", F.explode("gram"))
-        measured = salted_join(pieces, self.lengths, _LIST, "left")
-        order = [F.asc_nulls_first("gram_values"), "gram"]
-        return top_k(measured, _NEEDLE, order, LISTS_PER_TERM).select(*pieces.columns)
+        """Each needle's rarest long grams, and how many were ``chosen``; none if one is unknown."""
+        own = F.explode(_runs(F.col("needle"), LONG_GRAM_LENGTH, LONG_GRAM_LENGTH))
+        measured = salted_join(needles.withColumn("gram", own), self.long_lengths, _LIST, "left")
+        size, of_needle = F.coalesce("gram_values", F.lit(0)), Window.partitionBy(*_NEEDLE)
+        return (
+            top_k(measured, _NEEDLE, [size, "gram"], LISTS_PER_TERM)
+            .withColumn("least", F.min(size).over(of_needle))
+            .where(size.between(1, LENGTH_RATIO * F.col("least")))
+            .select(*_NEEDLE, F.count("*").over(of_needle).alias("chosen"), "gram")
+        )
+
+    def _lists_opening_with(self, needles: DataFrame) -> DataFrame:
+        """Each needle with the ``block`` and ``ids`` of the long lists whose gram it opens."""
+        opening = F.explode(_openings(F.col("gram"))).alias("needle")
+        lists = self.long_lists.select("field", opening, "block", "ids")
+        return _joined(needles, may_join(lists, needles, _NEEDLE), _NEEDLE)
 
     def _lists_containing(self, needles: DataFrame) -> DataFrame:
         """Each short needle with the grams that contain it."""
