@@ -48,3 +48,10 @@ def test_typed_texts_read_little_beyond_their_matches(spark, names, index, posti
     ]
     assert_rows(index.suggest_all(name_terms(spark, typed), 3), wanted)
     assert 0 < sum(postings_read) < 1.5 * sum(map(len, hits.values()))
+
+
+def test_searches_for_whole_names_read_a_few_postings_each(spark, names, index, postings_read):
+    terms = {*names[::5], *(name[::-1] for name in names[:100]), names[0] + "z"}
+    found = index.search_all(name_terms(spark, terms))
+    assert_rows(found, [("name", term, term) for term in terms & set(names)])
+    assert 0 < sum(postings_read) < 5 * len(terms)
