@@ -12,20 +12,26 @@ and as many more of them as keep the same recall. No bucket is ever cut short.
 Texts made from one template crowd a bucket at any depth. Sets that differ only in items that nobody
 else has are equally similar to everyone, so a few of them stand for all. In any other crowd each
 set first tries a few partners, and stops if those are provably about as good as any can be.
+
+The pairs in the buckets far outnumber the sets, so they are judged where they meet. A set carries a
+sketch of its items and the worst neighbour that it holds. Two sketches bound the similarity from
+above, and a pair that can displace no neighbour of either set is never shuffled. Crowded bands are
+searched a few at a time, so that the later ones meet sets that already hold good neighbours.
 """
 
 import math
-from itertools import pairwise
+from collections.abc import Sequence
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.operators.joins import grid_join, salted_join
+from cardloom.operators.joins import grid_join, may_join, salted_join
 from cardloom.operators.ranking import top_k
 from cardloom.session import shuffle_partitions
-from cardloom.workspace import materialize
+from cardloom.workspace import Scratch, materialize
 
 BANDS = 80
 # The greatest chance that a set misses any one of its best neighbours.
@@ -36,56 +42,77 @@ _TRIAL_BANDS = 8
 _CROWD = 64
 _ITEMS_AT_ONCE = 128
 
+# A row of the index is shuffled and sorted, which takes about as long as judging this many pairs.
+_ROW_COST = 32
+# Bands with more pairs than this for each of their rows are searched in parts of rising size.
+_PAIRS_PER_ROW = 8
+_ALL_BANDS, _RISING_BANDS = (slice(None),), (slice(4), slice(4, 20), slice(20, None))
+_FILTER_WORDS = 2**18
+
+# The commonest items have a bit each in all words of a sketch but the last, which the rest share.
+_SKETCH = tuple(f"word_{number}" for number in range(4))
+_OWN_BITS = 64 * (len(_SKETCH) - 1)
+_CARRIED = ("size", *_SKETCH, "worst", "worst_id")
+
 
-def _buckets(depth: int, bands: int) -> Column:
-    """A set's bucket in each band: a digest of ``depth`` minimum hashes of its ``hashes``."""
+def _buckets(depth: int, bands: int, part: slice) -> Column:
+    """A set's bucket in a ``part`` of the bands: a digest of ``depth`` minima of its ``hashes``."""
 
     def digests(sets: pa.Array) -> pa.Array:
         factors = np.random.default_rng(depth).integers(2**32, size=(depth, bands), dtype=np.uint32)
-        factors |= 1
+        factors = factors[:, part] | 1
         items = sets.values.to_numpy(zero_copy_only=False).astype(np.uint32)
-        least = np.empty((depth, bands), np.uint32)
-        buckets = np.empty((len(sets), bands), np.int64)
+        least = np.empty_like(factors)
+        buckets = np.empty((len(sets), factors.shape[1]), np.int64)
         for row, (begin, end) in enumerate(pairwise(sets.offsets.to_numpy())):
             least.fill(2**32 - 1)
             for first in range(begin, end, _ITEMS_AT_ONCE):
                 hashes = items[first : min(first + _ITEMS_AT_ONCE, end), None, None] * factors
                 np.minimum(least, hashes.min(axis=0), out=least)
             buckets[row] = (least.astype(np.int64) * factors).sum(axis=0)
-        offsets = np.arange(0, buckets.size + 1, bands, dtype=np.int32)
+        offsets = np.arange(len(sets) + 1, dtype=np.int32) * factors.shape[1]
         return pa.ListArray.from_arrays(offsets, buckets.ravel())
 
     return F.explode(F.arrow_udf(digests, "array<bigint>")(F.col("hashes")))
 
 
-def _index(sets: DataFrame, depth: int, bands: int) -> DataFrame:
-    """Each ``set_id`` with its ``bucket`` in every band. Many bands are made in several turns."""
-    turns = math.ceil(bands / BANDS)
+def _turns(bands: int) -> list[int]:
+    """Many bands are made in several turns, each with hashes of its own."""
+    return list(range(1, math.ceil(bands / BANDS) + 1))
+
+
+def _index(
+    sets: DataFrame, depth: int, bands: int, turn: int | None = None, part: slice = slice(None)
+) -> DataFrame:
+    """Each set with its ``bucket`` in every band, or in a ``part`` of one ``turn``'s bands."""
+    turns = _turns(bands)
     rehashed = F.transform("hashes", lambda item: F.xxhash64(item, "turn"))
     return (
         sets.repartition(shuffle_partitions(sets.sparkSession))
-        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(turns))))
+        .withColumn("turn", F.explode(F.lit([turn] if turn else turns)))
         .withColumn("hashes", rehashed)
-        .select("set_id", _buckets(depth, math.ceil(bands / turns)).alias("bucket"))
+        .withColumn("bucket", _buckets(depth, math.ceil(bands / len(turns)), part))
+        .drop("turn", "hashes")
     )
 
 
 def cheapest_bands(
-    sets: DataFrame, searching: DataFrame, threshold: float, depth: int
+    sets: DataFrame, searching: DataFrame, threshold: float, depth: int, row_cost: int = 1
 ) -> tuple[int, int]:
     """The depth from ``depth`` up, and the number of bands, that keep ``MISS_RATE`` most cheaply.
 
-    The cost is the rows of the index plus the pairs that ``searching`` sets would meet in it.
+    The cost is ``row_cost`` for each row of the index, plus the pairs that ``searching`` sets would
+    meet in it.
     """
     probes = searching.select("set_id", F.lit(True).alias("probe"))
+    marked = sets.join(probes.hint("merge"), "set_id", "left")
 
     def bands(depth: int) -> int:
         return math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**depth)))
 
     def cost(depth: int) -> float:
-        trial = _index(sets, depth, _TRIAL_BANDS).join(probes, "set_id", "left")
-        rows = F.count("*") + F.count("probe") * (F.count("*") - 1.0)
-        buckets = trial.groupBy("bucket").agg(rows.alias("rows"))
+        rows = row_cost * F.count("*") + F.count("probe") * (F.count("*") - 1.0)
+        buckets = _index(marked, depth, _TRIAL_BANDS).groupBy("bucket").agg(rows.alias("rows"))
         return bands(depth) * (buckets.agg(F.sum("rows")).first()[0] or 0)
 
     least = cost(depth)
@@ -94,6 +121,57 @@ def cheapest_bands(
     return depth, bands(depth)
 
 
+def _sketched(sets: DataFrame) -> DataFrame:
+    """The sets with their ``size`` and the words of their sketch."""
+    counts = sets.select(F.explode("hashes").alias("item")).groupBy("item").count()
+    commonest = [row.item for row in counts.orderBy(F.desc("count"), "item").take(_OWN_BITS)]
+    commonest, one = F.lit(commonest).cast("array<bigint>"), F.lit(1).cast("bigint")
+
+    def place(item: Column) -> Column:
+        own = F.nullif(F.array_position(commonest, item), F.lit(0)) - 1
+        return F.coalesce(own, _OWN_BITS + F.pmod(item, 64)).cast("int")
+
+    def word(number: int) -> Column:
+        def marked(bits: Column, at: Column) -> Column:
+            return bits.bitwiseOR(F.call_function("shiftleft", one, at % 64))
+
+        places = F.filter("places", lambda at: F.shiftright(at, 6) == number)
+        return F.aggregate(places, F.lit(0).cast("bigint"), marked)
+
+    words = (word(number).alias(name) for number, name in enumerate(_SKETCH))
+    placed = sets.withColumn("places", F.transform("hashes", place))
+    return placed.select(*sets.columns, F.size("hashes").alias("size"), *words)
+
+
+def _promising(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Once each, the pairs that may qualify and displace a neighbour of either set.
+
+    Their ``similarity`` is null unless the sketches tell it exactly.
+    """
+    ends = F.col("set_id"), F.col("other_id")
+    words = [(F.col(name), F.col(f"other_{name}")) for name in _SKETCH]
+    sizes = F.col("size") + F.col("other_size")
+    # Each bit that differs stands for at least one item that only one of the sets has.
+    at_most = F.shiftright(sizes - sum(F.bit_count(a.bitwiseXOR(b)) for a, b in words), 1)
+    at_least = sum(F.bit_count(a.bitwiseAND(b)) for a, b in words[:-1])
+    bound = at_most / (sizes - at_most)
+
+    def displaces(side: str, newcomer: Column) -> Column:
+        worst, worst_id = F.col(f"{side}worst"), F.col(f"{side}worst_id")
+        return (bound > worst) | (bound == worst) & (newcomer < worst_id)
+
+    is_better = displaces("", ends[1]) | displaces("other_", ends[0])
+    return (
+        pairs.where((bound >= threshold) & is_better & (ends[0] != ends[1]))
+        .select(
+            F.least(*ends).alias("set_id"),
+            F.greatest(*ends).alias("other_id"),
+            F.when(at_least == at_most, bound).alias("similarity"),
+        )
+        .distinct()
+    )
+
+
 def _traits(sets: DataFrame) -> DataFrame:
     """Per ``set_id``, the ``kind`` of sets that it can stand for and a similarity ``ceiling``."""
     items = sets.select("set_id", F.explode("hashes").alias("item")).groupBy("item")
@@ -126,23 +204,54 @@ def _neighbours(sets: DataFrame, k: int, threshold: float, bands: int) -> DataFr
 
     traits = materialize(_traits(sets), "traits")
     targets = top_k(traits, ["kind"], ["set_id"], k + 1).select("set_id")
-
-    def search(index: DataFrame, partners: int | None = None) -> DataFrame:
-        probes = index.join(searching, "set_id", "left_semi")
-        offered = index.join(targets, "set_id", "left_semi").toDF("other_id", "bucket")
+    targets = targets.withColumn("is_target", F.lit(True))
+    sketched = materialize(_sketched(sets).join(targets, "set_id", "left"), "sketches")
+
+    def standings() -> DataFrame:
+        """The sketched sets with the ``worst`` of a full list of neighbours, and ``is_probe``."""
+        last = F.max(F.struct((-F.col("similarity")).alias("worst"), "other_id"))
+        lists = found.groupBy("set_id").agg(
+            F.when(F.count("*") > k, -last["worst"]).otherwise(0.0).alias("worst"),
+            last["other_id"].alias("worst_id"),
+        )
+        probes = searching.withColumn("is_probe", F.lit(True)).hint("merge")
+        return sketched.join(lists.hint("merge"), "set_id").join(probes, "set_id", "left")
+
+    def improved(index: DataFrame, partners: int | None) -> DataFrame:
+        probes = index.where("is_probe").select("bucket", "set_id", *_CARRIED)
+        carried = (F.col(name).alias(f"other_{name}") for name in _CARRIED)
+        offered = may_join(index.where("is_target"), probes, ["bucket"], _FILTER_WORDS)
+        offered = offered.select("bucket", F.col("set_id").alias("other_id"), *carried)
         if partners is not None:
             offered = top_k(offered, ["bucket"], ["other_id"], partners).drop("position")
         pairs = grid_join(materialize(offered, "bands"), probes.hint("merge"), ["bucket"])
         # A pair is compared once and offered to both its sets.
-        pairs = pairs.where(F.col("set_id") != F.col("other_id")).select(
-            F.least(*ends).alias("set_id"), F.greatest(*ends).alias("other_id")
-        )
-        scored = pairs.distinct().join(sets, "set_id").join(others, "other_id")
-        scored = scored.select(*ends, qualifying.alias("similarity"))
+        pairs = materialize(_promising(pairs, threshold), "pairs")
+        known = pairs.where("similarity IS NOT NULL")
+        scored = pairs.where("similarity IS NULL").join(sets, "set_id").join(others, "other_id")
+        scored = scored.select(*ends, qualifying.alias("similarity")).union(known)
         offers = scored.select(F.inline(both_ways), "similarity").union(found).distinct()
         best = top_k(offers, ["set_id"], [F.desc("similarity"), "other_id"], k + 1)
         return materialize(best.drop("position"), "neighbours")
 
+    def search(
+        depth: int,
+        bands: int,
+        parts: Sequence[slice] = _ALL_BANDS,
+        shared: DataFrame | None = None,
+        partners: int | None = None,
+    ) -> None:
+        """Improve what was found, part by part. Buckets that are not ``shared`` may be skipped."""
+        nonlocal found
+        if searching.isEmpty():
+            return
+        for turn, part in product(_turns(bands), parts):
+            with Scratch() as scratch:
+                index = _index(standings(), depth, bands, turn, part)
+                if shared is not None:
+                    index = may_join(index, shared, ["bucket"], _FILTER_WORDS)
+                found = scratch.keep(improved(materialize(index, "bands"), partners))
+
     def unsettled(depth: int | None = None) -> DataFrame:
         """The searching sets that are not near their ceiling, nor sure after a search this deep."""
         mean = (F.sum("similarity") - 1) / k
@@ -153,15 +262,19 @@ def _neighbours(sets: DataFrame, k: int, threshold: float, bands: int) -> DataFr
         return materialize(rated.agg(settled.alias("done")).where("NOT done").select("set_id"))
 
     searching = traits.where(F.col("ceiling") >= threshold).select("set_id")
+    index_rows = traits.count() * bands
     for depth in (shallowest * factor for factor in _DEEP_FACTORS):
-        index = materialize(_index(sets, depth, bands), "bands")
-        if not index.groupBy("bucket").count().where(F.col("count") > _CROWD).isEmpty():
-            found = search(index, partners=k + 1)
+        filled = _index(sets, depth, bands).groupBy("bucket").agg(F.count("*").alias("sets"))
+        shared = materialize(filled.where("sets > 1"), "buckets")
+        largest, pairs = shared.agg(F.max("sets"), F.sum(F.col("sets") ** 2)).first()
+        parts = _RISING_BANDS if (pairs or 0) > _PAIRS_PER_ROW * index_rows else _ALL_BANDS
+        if (largest or 0) > _CROWD:
+            search(depth, bands, parts, shared, partners=k + 1)
             searching = unsettled()
-        found = search(index)
+        search(depth, bands, parts, shared)
         searching = unsettled(depth)
-    last_bands = cheapest_bands(sets, searching, sought, shallowest)
-    return search(materialize(_index(sets, *last_bands), "bands"))
+    search(*cheapest_bands(sets, searching, sought, shallowest, _ROW_COST))
+    return found
 
 
 def most_similar(rows: DataFrame, k: int, threshold: float, bands: int = BANDS) -> DataFrame:
