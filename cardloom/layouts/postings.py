@@ -9,7 +9,8 @@ bounds their rows and lets every block be intersected on its own.
 There are only so many grams, so their lists grow with the catalog, and reading some for each of a
 whole log's terms would take the product of the two. Values are therefore also listed under their
 long grams: the eight characters from each place on, or all that are left. A term of that length or
-more intersects these far shorter lists, and a shorter term unites those that begin with it.
+more intersects these far shorter lists, and a shorter term unites those that begin with it. Most
+long terms have a gram whose list is so short that it is the only one worth reading.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,15 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import floor_divide
 from cardloom.functions.text import contains_ignoring_case
-from cardloom.operators.joins import fits_broadcast, grid_join, may_join, measured_join, salted_join
+from cardloom.operators.joins import (
+    fits_broadcast,
+    grid_join,
+    mark_may_join,
+    may_join,
+    measured_join,
+    salted_join,
+    split_hot_keys,
+)
 from cardloom.operators.ranking import sorted_in_ranges, top_k, with_position
 from cardloom.sinks.editions import current_edition, next_edition, store
 from cardloom.workspace import materialize
@@ -33,8 +42,11 @@ BLOCK_VALUES = 4096
 LISTS_PER_TERM = 3
 # So does a list that is more than this many times as long as the shortest.
 LENGTH_RATIO = 4
+# Checking this many values costs less than looking for a shorter list.
+FEW_VALUES = 4
 
 _MAX_SCAN_RANGES = 64
+_STRETCH_VALUES = 512
 _LIST, _NEEDLE = ["field", "gram"], ["field", "needle"]
 
 
@@ -161,10 +173,9 @@ class SubstringIndex:
     def search_all(self, terms: DataFrame) -> DataFrame:
         """Each distinct ``field`` and ``term`` with every card that ``search`` finds for it."""
         asked = _with_needles(terms)
-        hits = _joined(asked, self._values_containing(asked), _NEEDLE)
-        hits = hits.select("field", "term", F.explode("ids").alias("value_id"))
-        found = _joined(hits, self.cards, ["value_id"])
-        return found.select("field", "term", "card.*")
+        hits = grid_join(self._values_containing(asked), asked, _NEEDLE)
+        hits = materialize(hits.select(F.struct("field", "term").alias("request"), "ids"), "hits")
+        return _with_cards(hits, self.cards).select("request.*", "card.*")
 
     def search_combined(self, requests: DataFrame) -> DataFrame:
         """Each distinct request, as ``terms``, with every ``card`` that contains all its terms.
@@ -232,22 +243,35 @@ class SubstringIndex:
         return materialize(united.union(checked.select(*_NEEDLE, F.array("value_id"))), "hits")
 
     def _shortest_lists(self, needles: DataFrame) -> DataFrame:
-        """Each needle's rarest long grams, and how many were ``chosen``; none if one is unknown."""
-        own = F.explode(_runs(F.col("needle"), LONG_GRAM_LENGTH, LONG_GRAM_LENGTH))
-        measured = salted_join(needles.withColumn("gram", own), self.long_lengths, _LIST, "left")
-        size, of_needle = F.coalesce("gram_values", F.lit(0)), Window.partitionBy(*_NEEDLE)
+        """The long grams whose lists each needle reads, and how many were ``chosen``.
+
+        One gram of few values is enough, and a Bloom filter of the common grams finds it without
+        shuffling the needle once for each of its places. Only needles that have none are measured.
+        """
+        own, place = _runs(F.col("needle"), LONG_GRAM_LENGTH, LONG_GRAM_LENGTH), F.col("place")
+        common = self.long_lengths.where(F.col("gram_values") > FEW_VALUES)
+        placed = needles.select(*_NEEDLE, F.posexplode(own).alias("place", "gram"))
+        # The first rare gram borders on common ones, so its list is longer than that of just any.
+        any_rare = F.min_by(place, F.when(~F.col("is_common"), F.xxhash64("gram"))).alias("place")
+        picked = mark_may_join(placed, common, _LIST, "is_common").groupBy(*_NEEDLE).agg(any_rare)
+        picked = materialize(picked, "places")
+        single = picked.where(place.isNotNull()).select(*_NEEDLE, F.lit(1), F.get(own, place))
+        others = picked.where(place.isNull()).select(*_NEEDLE, F.explode(own).alias("gram"))
+        measured = salted_join(others, common, _LIST, "left")
+        size, of_needle = F.coalesce("gram_values", F.lit(1)), Window.partitionBy(*_NEEDLE)
         return (
             top_k(measured, _NEEDLE, [size, "gram"], LISTS_PER_TERM)
             .withColumn("least", F.min(size).over(of_needle))
-            .where(size.between(1, LENGTH_RATIO * F.col("least")))
+            .where(size <= LENGTH_RATIO * F.col("least"))
             .select(*_NEEDLE, F.count("*").over(of_needle).alias("chosen"), "gram")
+            .union(single)
         )
 
     def _lists_opening_with(self, needles: DataFrame) -> DataFrame:
         """Each needle with the ``block`` and ``ids`` of the long lists whose gram it opens."""
         opening = F.explode(_openings(F.col("gram"))).alias("needle")
         lists = self.long_lists.select("field", opening, "block", "ids")
-        return _joined(needles, may_join(lists, needles, _NEEDLE), _NEEDLE)
+        return _joined(needles, lists, _NEEDLE)
 
     def _lists_containing(self, needles: DataFrame) -> DataFrame:
         """Each short needle with the grams that contain it."""
@@ -272,11 +296,47 @@ def _intersection(lists: DataFrame, *by: str) -> DataFrame:
 
 
 def _joined(requests: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Requests that prove few go to the table. Otherwise either side may have hot keys."""
+    """Requests that prove few go to the table. Otherwise either side may have hot keys.
+
+    Rows of the table that no request asks for are screened out before the shuffle.
+    """
     requests = materialize(requests, "requests")
     if fits_broadcast(requests):
         return table.join(F.broadcast(requests), list(on))
-    return grid_join(table, requests, on)
+    return grid_join(may_join(table, requests, on), requests, on)
+
+
+def _with_cards(hits: DataFrame, cards: DataFrame) -> DataFrame:
+    """Each ``request`` with every ``card`` that is filed under one of its ``ids``.
+
+    Matches can outnumber both the requests and the cards by far. Unless they prove few, they stay
+    in their lists until these have met the cards of the same stretch of values.
+    """
+    pairs = hits.select("request", F.explode("ids").alias("value_id"))
+    if fits_broadcast(pairs):
+        return cards.join(F.broadcast(pairs), "value_id").select("request", "card")
+
+    def stretch_of(value_id: Column) -> Column:
+        return floor_divide(value_id, _STRETCH_VALUES)
+
+    stretches = F.explode(F.array_distinct(F.transform("ids", stretch_of)))
+    within = F.filter("ids", lambda value_id: stretch_of(value_id) == F.col("stretch"))
+    hits = hits.withColumn("stretch", stretches).withColumn("ids", within)
+    cards = cards.withColumn("stretch", stretch_of(F.col("value_id")))
+    # Either side may crowd a stretch, which is then cut into a grid.
+    sides = split_hot_keys(cards, hits, ["stretch"])
+    cards, hits = (side.withColumnRenamed("_salt", "part") for side in sides)
+    hits, cards = split_hot_keys(hits, cards, ["stretch", "part"])
+    cell = ["stretch", "part", "_salt"]
+    requests = F.collect_list("request").over(Window.partitionBy(*cell, "value_id"))
+    return (
+        cards.unionByName(hits, allowMissingColumns=True)
+        .repartition(*cell)
+        .withColumn("value_id", F.explode(F.coalesce("ids", F.array("value_id"))))
+        .select("card", requests.alias("requests"))
+        .where(F.col("card").isNotNull())
+        .select(F.explode("requests").alias("request"), "card")
+    )
 
 
 def _fetch(table: DataFrame, ids: DataFrame) -> DataFrame:

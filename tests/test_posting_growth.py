@@ -1,11 +1,13 @@
 """A log of terms reads about as many postings as it has matches, however common its grams are."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardloom.layouts import postings
+from cardloom.operators.joins import split_hot_keys
 from tests.helpers import assert_rows, frame
 
 
@@ -55,3 +57,43 @@ def test_searches_for_whole_names_read_a_few_postings_each(spark, names, index,
     found = index.search_all(name_terms(spark, terms))
     assert_rows(found, [("name", term, term) for term in terms & set(names)])
     assert 0 < sum(postings_read) < 5 * len(terms)
+
+
+def row_counts(monkeypatch, helper):
+    """Has the index note how many rows it hands to a helper as its first argument."""
+
+    def counted(rows, *args):
+        counts.append(rows.count())
+        return original(rows, *args)
+
+    original, counts = getattr(postings, helper), []
+    monkeypatch.setattr(postings, helper, counted)
+    return counts
+
+
+def test_a_long_term_shuffles_neither_its_places_nor_unasked_lists(
+    spark, names, index, monkeypatch
+):
+    monkeypatch.setattr(postings, "fits_broadcast", lambda rows: False)
+    measured, shuffled = (row_counts(monkeypatch, name) for name in ("salted_join", "grid_join"))
+    terms = [*names[::40], "".join(names[:300])]
+    found = index.search_all(name_terms(spark, terms))
+    assert_rows(found, [("name", name, name) for name in names[::40]])
+    assert sum(measured) < len(terms)
+    assert 0 < max(shuffled) < index.long_lists.count() / 10
+
+
+def test_many_matches_stay_in_lists_until_they_meet_their_cards(spark, tmp_path, monkeypatch):
+    names = [f"Lantern of the Marsh {number}" for number in range(1200)]
+    names += ["Lantern of the Fen"] * 400
+    cards = frame(spark, "name string", zip(names))
+    index = postings.SubstringIndex.build(cards, str(tmp_path), ["name"], block_values=700)
+    monkeypatch.setattr(postings, "fits_broadcast", lambda rows: False)
+    eager_split = partial(split_hot_keys, min_hot_rows=1)
+    monkeypatch.setattr(postings, "split_hot_keys", eager_split, raising=False)
+    written = row_counts(monkeypatch, "materialize")
+    terms = {"lantern of the marsh", "Marsh 117", "the fen", "nowhere"}
+    terms |= {case("lantern"[at:]) for at in range(8) for case in (str.upper, str.lower)}
+    wanted = [("name", t, name) for t in terms for name in names if t.lower() in name.lower()]
+    assert_rows(index.search_all(name_terms(spark, terms)), wanted)
+    assert max(written) < len(wanted) / 10
