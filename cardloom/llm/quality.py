@@ -120,8 +120,14 @@ class QualityModel:
             return np.full(len(texts), 0.5)
         vectors = _unit(term_vectors(texts) @ self.projection)
         count, scores = min(self.neighbours, len(self.labels)), []
+        first = {}
+        keys = (example.tobytes() for example in self.examples)
+        originals = np.array([first.setdefault(key, place) for place, key in enumerate(keys)])
+        copies = np.flatnonzero(originals != np.arange(len(originals)))
         for begin in range(0, len(vectors), _BLOCK_ROWS):
             cosines = vectors[begin : begin + _BLOCK_ROWS] @ self.examples.T
+            # The product may round equal examples differently, which would break their tie.
+            cosines[:, copies] = cosines[:, originals[copies]]
             least = np.partition(cosines, -count, axis=1)[:, -count, None]
             weights = cosines * (cosines >= np.maximum(least, 0))
             good, total = weights @ self.labels, weights.sum(axis=1)
