@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import is_numeric
 from cardloom.operators.cleanse import to_serving
+from cardloom.operators.joins import MIN_HOT_ROWS
 from cardloom.operators.ranking import last_word_per_id
 from cardloom.plans.serving.publishing import serving_files
 from cardloom.schema import PARTITION_FIELDS
@@ -32,27 +33,50 @@ def _reasons() -> Column:
     return F.array_compact(F.array(F.when(bad_id, "bad_id"), F.when(no_name, "no_name")))
 
 
+def _tally(judged: DataFrame, served: DataFrame) -> Row:
+    """All counts that decide on a day, from one pass over its ids and the served ones."""
+    ids = judged.select("id", "_usable").unionByName(
+        served.select("id", F.lit(True).alias("_served")), allowMissingColumns=True
+    )
+    per_id = ids.groupBy("id").agg(
+        F.count_if("_usable").alias("usable"),
+        F.count_if(~F.col("_usable")).alias("quarantined"),
+        F.count_if("_served").alias("known"),
+    )
+    is_accepted = F.col("usable") > 0
+    totals = per_id.agg(
+        *(F.sum(name).alias(name) for name in ("usable", "quarantined", "known")),
+        F.count_if(is_accepted).alias("accepted"),
+        F.sum(F.when(is_accepted, F.col("known"))).alias("kept"),
+        F.max("usable").alias("most_per_id"),
+    )
+    return totals.fillna(0).first()
+
+
 def _decide_and_publish(records: DataFrame, day: date, root: str, min_share: float) -> None:
     spark, served = records.sparkSession, serving_files(records.sparkSession, f"{root}/served")
-    unusable = records.withColumn("reasons", _reasons()).where(F.size("reasons") > 0)
+    judged = records.withColumn("reasons", _reasons()).withColumn("_usable", F.size("reasons") == 0)
+    judged = materialize(judged, "judged")
+    unusable = judged.where(~F.col("_usable")).drop("_usable")
     quarantine = StoredTable(spark, f"{root}/quarantine", unusable.schema, ["snapshot_date"])
     quarantine.overwrite_partitions(unusable, [day])
-    accepted = materialize(last_word_per_id(records.where(F.size(_reasons()) == 0)), "accepted")
 
-    total, quarantined = records.agg(F.count("*"), F.count_if(F.size(_reasons()) > 0)).first()
-    count, known_ids = accepted.count(), served.read().select("id")
-    known = known_ids.count()
-    share = known_ids.join(accepted, "id", "left_semi").count() / known if known else None
+    tally = _tally(judged, served.read())
+    share = tally.kept / tally.known if tally.known else None
     outcome = {
-        "quarantined": quarantined,
-        "superseded": total - quarantined - count,
-        "accepted": count,
+        "quarantined": tally.quarantined,
+        "superseded": tally.usable - tally.accepted,
+        "accepted": tally.accepted,
         "kept_share": share,
-        "published": count > 0 and (share is None or share >= min_share),
+        "published": tally.accepted > 0 and (share is None or share >= min_share),
     }
     run_log(spark, root).note({day: outcome})
     if outcome["published"]:
-        served.overwrite(to_serving(accepted), count)
+        usable = judged.where("_usable")
+        if tally.most_per_id < MIN_HOT_ROWS:
+            # Only a hot id is worth sorting and thinning out the records before the shuffle too.
+            usable = usable.repartition("id")
+        served.overwrite(to_serving(last_word_per_id(usable)), tally.accepted)
 
 
 def _now_served(spark: SparkSession, root: str) -> DataFrame:

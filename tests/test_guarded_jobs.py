@@ -6,11 +6,14 @@ from functools import partial
 from unittest.mock import DEFAULT, MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardloom.operators.cleanse import to_serving
 from cardloom.plans.history import changes
 from cardloom.plans.ingest import members
 from cardloom.plans.ingest.files import compact_days
 from cardloom.plans.serving import bulk, guarded
+from cardloom.plans.serving.publishing import serving_files
 from cardloom.plans.warehouse import cleansing, loading, refresh
 from cardloom.plans.warehouse.star import Star
 from cardloom.schema import CARD_FIELDS
@@ -146,6 +149,46 @@ def test_a_day_that_was_held_back_is_published_once_it_is_complete(spark, tmp_pa
     assert_rows(offer(12), [(True, 10), (True, 11)])
 
 
+def test_a_refresh_goes_through_the_delivered_records_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        seen.add(1)
+        return name
+
+    records = raw_cards(spark, [{"id": card_id, "name": "n"} for card_id in ("1", "1", "2", "x")])
+    records = records.withColumn("name", F.udf(counted).asNondeterministic()("name"))
+    guarded.refresh_if_sound(records, DAYS[0], str(tmp_path))
+    assert seen.value == 4
+
+
+@pytest.mark.parametrize("hot_rows", [2, 100])
+def test_a_refresh_counts_copies_null_ids_and_empty_days(spark, tmp_path, monkeypatch, hot_rows):
+    monkeypatch.setattr(guarded, "MIN_HOT_ROWS", hot_rows)
+    root, served = str(tmp_path), serving_files(spark, f"{tmp_path}/served")
+    named = [("1", "old"), ("1", "new"), ("1", None), ("01", "other"), (None, "n")]
+    cards = [{"id": card_id, "name": name, "uuid": "u"} for card_id, name in named]
+    records = raw_cards(spark, [], cards)
+    records = records.union(records)
+    guarded.refresh_if_sound(records, DAYS[0], root)
+    served.overwrite(to_serving(raw_cards(spark, [{"id": n} for n in ("1", "1", "2", None)])))
+    for day in DAYS[1:3]:
+        guarded.refresh_if_sound(records, day, root, min_share=0.5)
+    wanted = [
+        (DAYS[0], 0, 0, 0, None, False, None, 0),
+        (DAYS[1], 4, 4, 2, 0.5, True, DAYS[1], 2),
+        (DAYS[2], 0, 0, 0, 0.0, False, DAYS[1], 2),
+    ]
+    assert_rows(guarded.run_log(spark, root).read(), wanted)
+    assert_rows(served.read().select("id", "name"), [("1", "new"), ("01", "other")])
+    reasons = {2: ["no_name"], 4: ["bad_id"]}
+    unusable = records.where(F.col("row_id").isin(*reasons)).collect()
+    assert_rows(
+        spark.table(table_name(spark, f"{root}/quarantine")),
+        [row.asDict() | {"reasons": reasons[row.row_id]} for row in unusable],
+    )
+
+
 def test_bulk_files_escape_values_and_leave_out_long_rows(spark, tmp_path):
     card = {"id": "﻿7", "name": "a\\\tb\r\n\0", "text": "x\ny", "colors": "é,", "type": ""}
     long = {"id": "8", "text": "é" * 32_768, "artist": "a" * 65_536, "name": "a" * 65_535}
