card_history: shuffle each card once instead of twice

Symptom: Building the history shuffled 421 MB for 0.06 GB of snapshots.
Evidence: Whole cards were shuffled by day and id to pick each day's last record, and then again by id: 166 and 174 MB in the rebuild, 26 and 27 MB in the merge.
Fix: Both steps now share one partitioning and sort order. The rebuild shuffles by id, after thinning out any hot ids, and takes its days from the caller to pay for that count. The merge joins on id and day. No broadcast is added.
Effect: at 1 GB of input CPU 424 -> 450 s, shuffle 4.36 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.88 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 386 -> 245 MB; at 6 GB of input CPU 1416 -> 1215 s, shuffle 26.40 -> 13.92 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 5.42 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 547 -> 436 s, shuffle 4.27 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 390 -> 281 MB.

@@ -79,6 +79,12 @@ def _salts(rows: DataFrame, on: Sequence[str], min_hot_rows: int) -> Column | No
     return F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))
 
 
+def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Count the keys, and give a condition that holds for all hot ones and few others."""
+    salts = _salts(rows, on, MIN_HOT_ROWS)
+    return F.lit(False) if salts is None else salts > 1
+
+
 def _scatter(
     many: DataFrame, other: DataFrame, salts: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -41,7 +41,7 @@ def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ("row_id",
 
 def last_word_per_id(records: DataFrame) -> DataFrame:
     """Per day and non-null id, the record that landed with the highest number."""
-    return latest(records.where(F.col("id").isNotNull()), ["snapshot_date", "id"])
+    return latest(records.where(F.col("id").isNotNull()), ["id", "snapshot_date"])
 
 
 def sorted_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

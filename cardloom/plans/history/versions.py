@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.operators.calendar import with_neighbour_days
-from cardloom.operators.joins import measured_join
+from cardloom.operators.joins import has_hot_key, measured_join
 from cardloom.operators.ranking import last_word_per_id
 from cardloom.schema import DETAIL_FIELDS
 from cardloom.sinks.tables import StoredTable
@@ -44,6 +44,16 @@ def _cards(records: DataFrame) -> DataFrame:
     return last_word_per_id(records).select("id", "snapshot_date", card)
 
 
+def _gathered_by_id(records: DataFrame) -> DataFrame:
+    """The records after one shuffle, which serves both to pick last words and to compare days.
+
+    Hot ids are reduced to their last words beforehand, so that none overloads its task.
+    """
+    records = records.where(F.col("id").isNotNull())
+    hot = has_hot_key(records, ["id"])
+    return records.where(~hot).unionByName(last_word_per_id(records.where(hot))).repartition("id")
+
+
 def _as_stored(versions: DataFrame, last_day: date | None) -> DataFrame:
     ended = F.col("valid_to")
     is_recent = ended.isNull() | (ended == F.lit(last_day))
@@ -52,19 +62,25 @@ def _as_stored(versions: DataFrame, last_day: date | None) -> DataFrame:
     return versions.select("id", "version", "valid_from", "valid_to", "card.*", closed_on)
 
 
-def rebuild_history(records: DataFrame, table: StoredTable) -> None:
-    """Replace the history with the one that these snapshots give."""
-    day, days = F.col("snapshot_date"), snapshot_days(records)
+def rebuild_history(records: DataFrame, table: StoredTable, days: list[date] | None = None) -> None:
+    """Replace the history with the one that these snapshots give.
+
+    A caller that already has their ``snapshot_days`` saves a scan by passing them as ``days``.
+    """
+    day, days = F.col("snapshot_date"), snapshot_days(records) if days is None else days
     by_day = Window.partitionBy("id").orderBy(day)
     follows = F.lag(day).over(by_day) == F.col("previous_date")
     continues = follows & (F.lag("card").over(by_day) == F.col("card"))
-    valid_to = F.max_by("next_date", day).over(Window.partitionBy("id", "version"))
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier_end, last_end = F.lag("next_date").over(by_day), F.last("next_date").over(all_days)
+    # The first day of a version tells where the one before it ended, so one sort order is enough.
+    valid_to = F.coalesce(F.lead("earlier_end").over(by_day), "last_end")
+    version = F.row_number().over(by_day)
     versions = (
-        with_neighbour_days(_cards(records), days)
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
-        .withColumn("version", F.sum("starts").over(by_day).cast("int"))
-        .withColumns({"valid_from": day, "valid_to": valid_to})
-        .where(F.col("starts") == 1)
+        with_neighbour_days(_cards(_gathered_by_id(records)), days)
+        .withColumns({"continues": continues, "earlier_end": earlier_end, "last_end": last_end})
+        .where(~F.col("continues").eqNullSafe(True))
+        .withColumns({"version": version, "valid_from": day, "valid_to": valid_to})
     )
     table.overwrite(_as_stored(versions, max(days, default=None)))
     if days:
@@ -88,14 +104,16 @@ def merge_snapshot(records: DataFrame, day: date, table: StoredTable) -> None:
 
     before_today = F.col("valid_from") < today
     as_it_stood = F.struct("valid_from", F.struct(*DETAIL_FIELDS).alias("card")).alias("old")
-    stood = before_today & (F.coalesce("valid_to", today) == today)
-    standing = table.read([OPEN]).where(stood).select("id", "version", as_it_stood)
-    cards = _cards(on_day(records, day))
-    arrivals = cards.select("id").join(standing, "id", "left_anti")
+    # The cards come partitioned by id and day, and a join on both leaves them where they are.
+    cards, key = _cards(on_day(records, day)), ["id", "snapshot_date"]
+    recent = table.read([OPEN]).withColumn("snapshot_date", F.coalesce("valid_to", today))
+    standing = on_day(recent, day).where(before_today).select(*key, "version", as_it_stood)
+    arrivals = cards.join(standing, key, "left_anti").select("id")
     past = table.read().where(before_today).select("id", "version")
     returning = measured_join(past, arrivals, ["id"], "left_semi")
-    numbers = returning.groupBy("id").agg(F.max("version").alias("number"))
-    paired = standing.join(cards, "id", "full").join(numbers, "id", "left")
+    numbers = returning.groupBy("id").agg(F.max("version").alias("version"))
+    numbers = numbers.withColumn("snapshot_date", today)
+    paired = standing.unionByName(numbers, allowMissingColumns=True).join(cards, key, "full")
 
     def version(number: Column, valid_from: Column, valid_to: Column, card: Column) -> Column:
         return F.struct(
@@ -105,7 +123,7 @@ def merge_snapshot(records: DataFrame, day: date, table: StoredTable) -> None:
             card.alias("card"),
         )
 
-    old, card, number = F.col("old"), F.col("card"), F.coalesce("version", "number", F.lit(0))
+    old, card, number = F.col("old"), F.col("card"), F.coalesce("version", F.lit(0))
     differs = ~old["card"].eqNullSafe(card)
     carried = version(number, old["valid_from"], F.when(differs, today), old["card"])
     started = version(number + 1, today, F.lit(None), card)
@@ -120,7 +138,8 @@ def card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of all cards: built from the earlier days, with the latest day merged into it."""
     table = version_table(spark, scratch_folder(spark, "versions"))
     records = read_table(spark, data_dir, "raw_cards")
-    for day in snapshot_days(records)[-1:]:
-        rebuild_history(records.where(F.col("snapshot_date") < F.lit(day)), table)
+    days = snapshot_days(records)
+    for day in days[-1:]:
+        rebuild_history(records.where(F.col("snapshot_date") < F.lit(day)), table, days[:-1])
         merge_snapshot(records, day, table)
     return read_history(table)
