name_suggestions: find close names by segments, not by all deletions

Symptom: Suggesting names shuffled 168 MB for 0.02 GB of requests and cards.
Evidence: Each name and failed term was shuffled once for every way to delete up to two characters: 10.9 million rows and 142 MB into one join.
Fix: Texts are now joined on the two of their four segments that two edits leave intact: 6 rows a name and 42 a term, made from lists that are stored once. Deletions remain for names whose segments very many others share, so no match is lost and a term's direct comparisons stay bounded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 337 s, shuffle 3.24 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 286 -> 126 MB; at 6 GB of input CPU 1798 -> 1322 s, shuffle 21.18 -> 9.34 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 4 -> 15 s, peak JVM execution memory of a task 438 -> 303 MB; with hot keys, at 1 GB of input CPU 469 -> 341 s, shuffle 3.24 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 286 -> 126 MB.

@@ -1,15 +1,25 @@
 """Texts within a small edit distance of each other, found exactly and by equality of signatures."""
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import salted_join
 from cardloom.session import shuffle_partitions
+from cardloom.workspace import materialize
 
-# Up to this length a text is known by its deletions, whose number grows with the length squared.
-# Longer ones are known by segments, which by then are long enough to be rare.
+# Up to this length a text may be known by its deletions, whose number grows with the length
+# squared. Longer ones are known by segments alone, which by then are long enough to be rare.
 SHORT_TEXT = 48
 
+# A text is cut into this many segments more than its edits can touch.
+INTACT_SEGMENTS = 2
+
+# Up to this many short texts with the same segments are simply compared with a term. It is about
+# the number of deletions that one text may have to be shuffled with instead.
+CROWD = SHORT_TEXT**2 // 2
+
 _SECTION = 256
 
 
@@ -36,47 +46,97 @@ def _deletions(texts: DataFrame, column: str, edits: int) -> DataFrame:
     return variants.select("_key", F.xxhash64(rest).alias("_signature"))
 
 
+def _layouts(edits: int, slack: int) -> Column:
+    """Each way for ``edits`` segments to be touched and to grow or shrink by up to ``slack``.
+
+    A layout lists the growth of the whole text, then the number and shift of each intact segment.
+    """
+    segments, layouts = range(edits + INTACT_SEGMENTS), set()
+    for touched in combinations(segments, edits):
+        for growths in product(range(-slack, slack + 1), repeat=edits):
+            layout = [sum(growths)]
+            for intact in (number for number in segments if number not in touched):
+                layout += intact, sum(by for number, by in zip(touched, growths) if number < intact)
+            layouts.add(tuple(layout))
+    return F.lit(list(map(list, sorted(layouts))))
+
+
 def _segments(texts: DataFrame, column: str, edits: int, slack: int) -> DataFrame:
-    """Sign each text with ``edits + 1`` segments, of which the edits must leave one intact.
+    """Sign each row with every choice of its text's segments that the edits could leave intact.
 
-    With ``slack`` the segments are cut for every length and shift that a partner could have.
+    With a ``slack`` of 1 the segments are cut for every length and shift that a partner could have.
     """
-    text, offsets = F.col(column), F.lit(list(range(-slack, slack + 1)))
-    length = F.length(text) + F.col("_growth")
+    text, layout = F.col(column), F.col("_layout")
+    length = F.length(text) - layout[0]
 
     def boundary(index: Column) -> Column:
-        return F.floor(index * length / (edits + 1)).cast("int")
+        return F.floor(index * length / (edits + INTACT_SEGMENTS)).cast("int")
 
-    first, end = boundary(F.col("_segment")), boundary(F.col("_segment") + 1)
-    segment = text.substr(first + F.col("_shift") + 1, end - first)
-    return (
-        texts.withColumn("_growth", F.explode(offsets))
-        .withColumn("_shift", F.explode(offsets))
-        .withColumn("_segment", F.explode(F.lit(list(range(edits + 1)))))
-        .select("_key", F.xxhash64(length, "_segment", segment).alias("_signature"))
-    )
+    def segment(number: Column, shift: Column) -> Column:
+        first, end = boundary(number), boundary(number + 1)
+        return F.xxhash64(number, text.substr(first + shift + 1, end - first))
 
+    intact = (segment(layout[2 * n + 1], layout[2 * n + 2]) for n in range(INTACT_SEGMENTS))
+    laid_out = texts.withColumn("_layout", F.explode(_layouts(edits, slack)))
+    return laid_out.select(*texts.columns, F.xxhash64(length, *intact).alias("_signature"))
 
-def near_matches(terms: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """All distinct pairs of ``needle`` and ``haystack`` within ``edits``, with their ``distance``.
 
-    Two such texts always share a signature, so none is overlooked, and each candidate is checked
-    on the whole of both texts. Signatures travel with keys, and common ones are split over tasks.
+def _pairs_by_key(terms: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """Candidates that share a deletion or, if they are long, their intact segments.
+
+    Signatures travel with keys instead of texts, and common ones are split over tasks.
     """
     needles, haystacks = _distinct_texts(terms, "needle"), _distinct_texts(texts, "haystack")
     typed, stored = F.length("needle"), F.length("haystack")
     probes = _deletions(needles.where(typed <= SHORT_TEXT + edits), "needle", edits).union(
-        _segments(needles.where(typed > SHORT_TEXT - edits), "needle", edits, slack=edits)
+        _segments(needles.where(typed > SHORT_TEXT - edits), "needle", edits, 1).drop("needle")
     )
     index = _deletions(haystacks.where(stored <= SHORT_TEXT), "haystack", edits).union(
-        _segments(haystacks.where(stored > SHORT_TEXT), "haystack", edits, slack=0)
+        _segments(haystacks.where(stored > SHORT_TEXT), "haystack", edits, 0).drop("haystack")
     )
     # Spark underestimates both exploded sides, so neither is left for it to broadcast.
     probes = probes.withColumnRenamed("_key", "_typed").hint("merge")
     keys = salted_join(index, probes, ["_signature"]).select("_key", "_typed").distinct()
     pairs = keys.join(haystacks, "_key").join(needles.withColumnRenamed("_key", "_typed"), "_typed")
-    distance = F.levenshtein("needle", "haystack", edits).alias("distance")
-    return pairs.select("needle", "haystack", distance).where(F.col("distance") >= 0)
+    return pairs.select("needle", "haystack")
+
+
+def _sort_out(
+    texts: DataFrame, column: str, crowded: DataFrame, edits: int, slack: int
+) -> tuple[DataFrame, DataFrame]:
+    """The short texts with their signatures, and the texts set aside as long or ``crowded``.
+
+    A text that is among both has a mark ``_<column>_aside`` beside its signatures.
+    """
+    short = texts.where(F.length(column) <= SHORT_TEXT + slack * edits)
+    long = texts.where(F.length(column) > SHORT_TEXT - slack * edits)
+    in_a_crowd = _segments(short, column, edits, slack).join(crowded, "_signature", "left_semi")
+    aside = materialize(in_a_crowd.select(column).union(long).distinct(), "aside")
+    marked = short.join(aside.withColumn(f"_{column}_aside", F.lit(True)), column, "left")
+    return _segments(marked, column, edits, slack), aside
+
+
+def near_matches(terms: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """All distinct pairs of ``needle`` and ``haystack`` within ``edits``, with their ``distance``.
+
+    Two such texts always share a signature, so none is overlooked, and each candidate is checked
+    on the whole of both texts. Short texts travel with their few segment signatures and are checked
+    where they meet. Only long texts, and those whose segments a crowd shares, are paired by key.
+    """
+    needles = materialize(_distinct_texts(terms, "needle").drop("_key"), "needles")
+    haystacks = materialize(_distinct_texts(texts, "haystack").drop("_key"), "haystacks")
+    short, on = haystacks.where(F.length("haystack") <= SHORT_TEXT), ["_signature"]
+    sharers = _segments(short, "haystack", edits, slack=0).groupBy(*on).count()
+    crowded = materialize(sharers.where(F.col("count") > CROWD), "crowded")
+    probes, needles_aside = _sort_out(needles, "needle", crowded, edits, slack=1)
+    index, haystacks_aside = _sort_out(haystacks, "haystack", crowded, edits, slack=0)
+
+    distance = F.levenshtein("needle", "haystack", edits)
+    by_key = _pairs_by_key(needles_aside, haystacks_aside, edits).withColumn("distance", distance)
+    not_by_key = F.isnull("_needle_aside") | F.isnull("_haystack_aside")
+    met = salted_join(probes, index.join(crowded, on, "left_anti").hint("merge"), on)
+    direct = met.select("needle", "haystack", F.when(not_by_key, distance).alias("distance"))
+    return direct.union(by_key).where(F.col("distance") >= 0).distinct()
 
 
 def _patterns(texts: DataFrame, column: str) -> DataFrame:

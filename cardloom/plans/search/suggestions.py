@@ -30,6 +30,7 @@ def complete_all(log: DataFrame, cards: DataFrame, k: int | None = SUGGESTIONS)
 def correct_all(log: DataFrame, cards: DataFrame, k: int = 3, edits: int = 2) -> DataFrame:
     """For every name search that found nothing, the ``k`` closest names within ``edits``."""
     terms, names = terms_of(log, "name"), distinct_names(cards)
+    terms, names = materialize(terms, "terms"), materialize(names, "names")
     found = substring_join(names.select("haystack"), terms.select("needle")).select("needle")
     failed = materialize(terms.join(found.distinct(), "needle", "left_anti"), "failed")
     close = near_matches(failed, names, edits).join(names, "haystack")
